@@ -1,0 +1,120 @@
+"""How training work is spread over tasks, and how their partial sums come together.
+
+This is the one place where the library leaves DataFrames for RDDs. Training makes hundreds of short
+passes over the same cached arrays, and planning a query for each would cost more than the pass.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import functions as F
+
+from paysieve.models.training import TrainingSet, as_matrix
+from paysieve.names import FEATURES, FOLD, KEY, LABEL
+from paysieve.workspace import ship_library
+
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
+MIN_SHARD_ROWS = 12_000
+MAX_SHARD_ROWS = 200_000
+MAX_SHARD_VALUES = 20_000_000
+
+MAX_COLLECTED_BYTES = 8 * 2**20
+MERGE_FAN_IN = 128
+
+
+class Shard(NamedTuple):
+    """The rows of one task. ``row_hashes`` identify rows wherever they are placed."""
+
+    row_hashes: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    features: np.ndarray
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A grid of tasks: each of the row ``shards`` meets each of the ``groups`` of models.
+
+    Every shard adds a set of partial sums to each exchange, so shards are not made smaller than is
+    worthwhile. Cores that are left over share out the models instead. Large data has a single group.
+    """
+
+    shards: int
+    groups: int
+
+    @classmethod
+    def plan(cls, training: TrainingSet, model_count: int) -> Layout:
+        """A grid that keeps the cluster busy and each shard within a fixed size."""
+        cores, rows = training.spark.sparkContext.defaultParallelism, training.row_count
+        largest = min(MAX_SHARD_ROWS, MAX_SHARD_VALUES // max(training.feature_count, 1))
+        worthwhile = max(2, rows // MIN_SHARD_ROWS)
+        groups = max(1, min(model_count, math.ceil(cores / worthwhile)))
+        wave = max(2, min(worthwhile, cores // groups))
+        return cls(wave * math.ceil(rows / largest / wave), groups)
+
+    def deal(self, training: TrainingSet, encode: Callable[[np.ndarray], np.ndarray] = np.asarray) -> RDD:
+        """Shuffle the rows by key into the grid, giving one ``(group, Shard)`` per task that has rows."""
+        ship_library(training.spark)
+        groups = self.groups
+        first_task = F.pmod(F.xxhash64(KEY), F.lit(self.shards)).cast("int") * groups
+        rows = training.rows.select(
+            F.xxhash64(KEY).alias("row_hash"),
+            F.col(LABEL).cast("byte"),
+            F.col(FOLD).cast("short"),
+            FEATURES,
+            F.explode(F.sequence(first_task, first_task + groups - 1)).alias("task"),
+        )
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = [batch[name].to_numpy() for name in ("row_hash", LABEL, FOLD)]
+                yield pa.record_batch({"packed": [pickle.dumps((*columns, encode(as_matrix(batch[FEATURES]))))]})
+
+        def unpack(task: int, packed: Iterable) -> Iterator[tuple[int, Shard]]:
+            pieces = [pickle.loads(row.packed) for row in packed]
+            if pieces:
+                yield task % groups, Shard(*map(np.concatenate, zip(*pieces)))
+
+        dealt = rows.repartitionById(self.shards * groups, "task")
+        return dealt.mapInArrow(pack, "packed binary").rdd.mapPartitionsWithIndex(unpack)
+
+    def merge[T](self, partials: RDD, bytes_per_shard: int, finish: Callable[[int, np.ndarray], T]) -> dict[int, T]:
+        """Add up the tasks' ``(key, array)`` pairs by key and reduce each total to a small result with ``finish``.
+
+        Partial sums of a checked small size are collected as they are, which saves a stage. Others are
+        shuffled, in as many steps as keep any task from adding up more than ``MERGE_FAN_IN`` per key.
+        """
+        if bytes_per_shard * self.shards <= MAX_COLLECTED_BYTES:
+            return {key: finish(key, total) for key, total in _sum_by_key(partials.collect())}
+
+        groups, sources = self.groups, self.shards
+        tasks = max(self.shards * groups, partials.context.defaultParallelism)
+        summed = partials.mapPartitionsWithIndex(lambda task, pairs: (((key, task // groups), part) for key, part in pairs))
+        while sources > 1:
+            sources = math.ceil(sources / MERGE_FAN_IN)
+            narrowed = summed.map(lambda pair: ((pair[0][0], pair[0][1] // MERGE_FAN_IN), pair[1]))
+            summed = narrowed.partitionBy(tasks, _spread(sources)).mapPartitions(_sum_by_key)
+        results = summed.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1])))
+        collected = dict(results.collect())
+        results.cleanShuffleDependencies()
+        return collected
+
+
+def _spread(sources: int) -> Callable[[tuple[int, int]], int]:
+    return lambda key_and_source: key_and_source[0] * sources + key_and_source[1]
+
+
+def _sum_by_key(pairs: Iterable[tuple]) -> Iterable[tuple]:
+    totals = {}
+    for key, part in pairs:
+        totals[key] = totals[key] + part if key in totals else part
+    return totals.items()
