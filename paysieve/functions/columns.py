@@ -30,6 +30,16 @@ def constant_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{fields}>")))
 
 
+def text_literal(text: str) -> str:
+    """SQL for any string. Hex keeps it clear of escaping rules and of Spark's ``${variable}`` substitution."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def evaluated_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that later filters cannot inline and repeat its expression."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "The table") -> None:
     """Raise ``ValueError`` unless ``df`` has all the columns. Like Spark, this ignores case."""
     available = {name.lower() for name in df.columns}

@@ -1,6 +1,5 @@
 """Row-level expressions on times, amounts and fraud probabilities. All of them run inside the JVM."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,11 +43,6 @@ def is_probability(score: Column | str) -> Column:
     return _column(score).between(0.0, 1.0)
 
 
-def positive_probability(vector: Column | str) -> Column:
-    """The probability of fraud in the class-probability vector of an MLlib classifier."""
-    return vector_to_array(_column(vector))[1]
-
-
 def threshold_predict(probability: Column | str, threshold: float = DECISION_THRESHOLD) -> Column:
     """1 strictly above the threshold, 0 at or below it, and null without a probability."""
     return (_column(probability) > threshold).cast("int")

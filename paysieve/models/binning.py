@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.models.training import TrainingSet
 from paysieve.names import FEATURES
 from paysieve.operators.ordering import running_totals
-from paysieve.workspace import checkpointed
 
 MAX_BINS = 64
 
@@ -34,17 +34,12 @@ class Binning:
         if not 2 <= max_bins <= 255:
             raise ValueError("max_bins must lie between 2 and 255.")
         cells = training.rows.select(F.posexplode(FEATURES).alias("feature", "value"))
-        counts = checkpointed(cells.groupBy("feature", "value").count())
-        weighed = counts.withColumns({"one": F.lit(1), "mass": F.least("count", F.lit(training.row_count // max_bins + 1))})
-        number = F.when(F.col("total_one") <= max_bins, F.col("running_one")).otherwise(
-            F.floor((F.col("running_mass") - F.col("mass") / 2) * max_bins / F.col("total_mass"))
-        )
-        bins = (
-            running_totals(weighed, ["value"], ["one", "mass"], by=["feature"])
-            .groupBy("feature", number.alias("bin"))
-            .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("size"))
-        )
-        features = [list(rows) for _, rows in groupby(sorted(bins.collect()), key=lambda row: row.feature)]
+        counts = cells.groupBy("feature", "value").count().persist()
+        try:
+            bins = _bin_ranges(counts, training.row_count, max_bins).collect()
+        finally:
+            counts.unpersist()
+        features = [list(rows) for _, rows in groupby(sorted(bins), key=lambda row: row.feature)]
         return cls(
             [np.array([_between(below.high, above.low) for below, above in pairwise(rows)]) for rows in features],
             np.array([np.argmax([row.size for row in rows]) for rows in features]),
@@ -68,6 +63,18 @@ class Binning:
         return flat[(np.cumsum(self.widths) - self.widths)[features] + bins]
 
 
+def _bin_ranges(counts: DataFrame, row_count: int, max_bins: int) -> DataFrame:
+    """From row counts per feature and value to at most ``max_bins`` rows per feature, with range and size."""
+    weighed = counts.withColumns({"one": F.lit(1), "mass": F.least("count", F.lit(row_count // max_bins + 1))})
+    by_quantile = F.floor((F.col("running_mass") - F.col("mass") / 2) * max_bins / F.col("total_mass"))
+    number = F.when(F.col("total_one") <= max_bins, F.col("running_one")).otherwise(by_quantile)
+    return (
+        running_totals(weighed, ["value"], ["one", "mass"], by=["feature"])
+        .groupBy("feature", number.alias("bin"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("size"))
+    )
+
+
 def _between(below: float, above: float) -> float:
     middle = below / 2 + above / 2
     return middle if middle < above else below

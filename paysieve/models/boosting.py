@@ -79,7 +79,9 @@ class BoostedModel:
     def save(self, version: Version) -> None:
         """Write the model into an open version."""
         self.nodes.save(version)
-        version.write_json("trees.json", {"roots": self.roots.tolist(), "max_depth": self.max_depth, "prior": self.prior})
+        version.write_json(
+            "trees.json", {"roots": self.roots.tolist(), "max_depth": self.max_depth, "prior": self.prior}
+        )
 
     @classmethod
     def load(cls, version: Version) -> BoostedModel:
@@ -141,7 +143,9 @@ class _BoostingRule(GrowthRule):
     def new_tile(self, shard: Shard, lanes: range) -> Tile:
         tile = super().new_tile(shard, lanes)
         is_listed = (shard.features != self.fullest).T
-        index = _SparseIndex(np.nonzero(is_listed)[1].astype(np.int32), shard.features.T[is_listed], is_listed.sum(axis=1))
+        index = _SparseIndex(
+            np.nonzero(is_listed)[1].astype(np.int32), shard.features.T[is_listed], is_listed.sum(axis=1)
+        )
         priors = self.lanes["prior"][lanes.start : lanes.stop, None]
         return replace(tile, log_odds=np.full(tile.places.shape, priors, np.float32), index=index)
 
@@ -151,7 +155,9 @@ class _BoostingRule(GrowthRule):
         sums, totals = np.zeros(cells.count + self.widths.sum(), complex), np.zeros(node_count + 1, complex)
         node_start = np.r_[cells.start[cells.first_segment[:-1]], cells.count]
         for lane, first_node in zip(*np.unique(nodes.lane, return_index=True)):
-            node = np.minimum((tile.places[lane - tile.lanes.start] - np.int32(nodes.first)).view(np.uint32), node_count).astype(np.intp)
+            node = np.minimum(
+                (tile.places[lane - tile.lanes.start] - np.int32(nodes.first)).view(np.uint32), node_count
+            ).astype(np.intp)
             probability = sigmoid(tile.log_odds[lane - tile.lanes.start])
             measured = np.empty(len(node), complex)
             measured.real = np.rint((probability - tile.shard.labels) * UNITS)

@@ -49,7 +49,7 @@ class Grower:
     def __init__(self, training: TrainingSet, lane_count: int) -> None:
         if not training.feature_count:
             raise ValueError("Trees need at least one feature, but no column survived preparation.")
-        self.training = training
+        self.training = training = training.stored()
         self.binning = Binning.learn(training)
         self.layout = Layout.plan(training, lane_count)
         self.shards = self.layout.deal(training, self.binning.encode)
@@ -90,7 +90,9 @@ class Grower:
         node_bytes = (8 * rule.measures * rule.widths.mean() * rule.lanes["features_tried"])[frontier.lane]
         filled = np.cumsum(node_bytes) // HISTOGRAM_BYTES_PER_RUN
         cuts = np.union1d(np.searchsorted(frontier.lane, lane_cuts), np.flatnonzero(np.diff(filled)) + 1)
-        runs = [OpenNodes(start, frontier.lane[start:stop], frontier.draw[start:stop]) for start, stop in pairwise(cuts)]
+        runs = [
+            OpenNodes(start, frontier.lane[start:stop], frontier.draw[start:stop]) for start, stop in pairwise(cuts)
+        ]
         found = []
         for some in batched(runs, RUNS_PER_TASK * self.layout.groups):
             histograms = state.tiles.flatMap(partial(_histograms, rule, list(state.pending), some))
@@ -207,7 +209,9 @@ class _TreeBuilder:
         payout[parent, side] = np.where(stays_open, 0, child_value)
         restart = np.full(len(rule.lanes), CLOSED, np.int32)
         restart[roots.lane] = place[len(opened.lane) :]
-        return Moves(np.pad(splits.feature, (0, 1)), np.pad(splits.bin, (0, 1)), target.ravel(), payout.ravel(), restart)
+        return Moves(
+            np.pad(splits.feature, (0, 1)), np.pad(splits.bin, (0, 1)), target.ravel(), payout.ravel(), restart
+        )
 
     def finish(self, binning: Binning) -> tuple[Nodes, list[np.ndarray]]:
         """All nodes, with thresholds on the features' own scales, and the roots of each lane."""
@@ -226,7 +230,9 @@ class _TreeBuilder:
     def _new_nodes(self, count: int) -> np.ndarray:
         self._node_count += count
         if self._node_count > MAX_NODES:
-            raise ValueError(f"The trees have outgrown {MAX_NODES:,} nodes. Use a lower depth or larger leaves on this much data.")
+            raise ValueError(
+                f"The trees have outgrown {MAX_NODES:,} nodes. Use a lower depth or larger leaves on this much data."
+            )
         return np.arange(self._node_count - count, self._node_count)
 
     def _settle(self, node: np.ndarray, *columns: np.ndarray | int) -> None:

@@ -8,17 +8,17 @@ count, so very wide rows go to MLlib's L-BFGS instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
-from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from paysieve.models.shards import CACHE_LEVEL, Layout, Shard
+from paysieve.functions.vectors import feature_vector
+from paysieve.models import newton
+from paysieve.models.shards import CACHE_LEVEL, Layout
 from paysieve.models.training import TrainingSet, Trial, sigmoid
 from paysieve.names import FEATURES, FOLD, LABEL
 from paysieve.sources.outputs import Version
@@ -28,9 +28,6 @@ C_VALUES = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 
 MAX_NEWTON_FEATURES = 1000
 FITS_PER_BATCH = 25
-ROWS_PER_PRODUCT = 4096
-SUFFICIENT_DECREASE = 1e-4
-SMALLEST_STEP = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -77,17 +74,17 @@ def fit_trials(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[dict[
     layout = Layout.plan(training, min(len(trials), FITS_PER_BATCH))
     shards = layout.deal(training).persist(CACHE_LEVEL)
     try:
-        sums = shards.flatMap(lambda task: [(0, task[1].features.sum(axis=0))] if task[0] == 0 else [])
-        centre = layout.merge(sums, 8 * training.feature_count, lambda _, total: total)[0] / training.row_count
+        centre = newton.feature_means(training, layout, shards)
         for batch in batched(trials, FITS_PER_BATCH):
-            yield dict(zip(batch, _minimise(training, layout, shards, centre, batch)))
+            minima = newton.minimise(training, layout, shards, centre, batch)
+            yield {trial: LogisticModel(*minimum) for trial, minimum in zip(batch, minima)}
     finally:
         shards.unpersist()
 
 
 def fit_with_mllib(training: TrainingSet, trial: Trial) -> LogisticModel:
     """The same objective through MLlib, which averages the loss and so takes the penalty ``1 / (C * n)``."""
-    rows = training.rows.where(F.col(FOLD) != trial.held_out).select(LABEL, array_to_vector(FEATURES).alias(FEATURES))
+    rows = training.rows.where(F.col(FOLD) != trial.held_out).select(LABEL, feature_vector().alias(FEATURES))
     row_count = sum(count for (fold, _), count in training.counts.items() if fold != trial.held_out)
     fitted = LogisticRegression(
         featuresCol=FEATURES,
@@ -99,96 +96,3 @@ def fit_with_mllib(training: TrainingSet, trial: Trial) -> LogisticModel:
         tol=trial.settings.tolerance,
     ).fit(rows)
     return LogisticModel(fitted.coefficients.toArray(), fitted.intercept)
-
-
-@dataclass
-class _Descent:
-    """One fit's progress. A point lists the intercept and then the weights of the centred features."""
-
-    point: np.ndarray
-    objective: float = np.inf
-    direction: np.ndarray | float = 0.0
-    decrement: float = 0.0
-    step: float = 1.0
-    passes: int = 0
-
-    @property
-    def proposal(self) -> np.ndarray:
-        return self.point + self.step * self.direction
-
-    def review(self, objective: float, direction: np.ndarray, decrement: float) -> None:
-        """Move to the proposal if it lowered the objective enough, else halve the step."""
-        self.passes += 1
-        if objective <= self.objective - SUFFICIENT_DECREASE * self.step * self.decrement:
-            self.point, self.objective = self.proposal, objective
-            self.direction, self.decrement, self.step = direction, decrement, 1.0
-        else:
-            self.step /= 2
-
-    def is_done(self, settings: LogisticSettings) -> bool:
-        is_close = self.decrement / 2 <= settings.tolerance * self.objective + np.finfo(float).eps
-        return is_close or self.step < SMALLEST_STEP or self.passes > settings.max_iterations
-
-
-def _minimise(
-    training: TrainingSet, layout: Layout, shards: RDD, centre: np.ndarray, trials: Sequence[Trial]
-) -> list[LogisticModel]:
-    descents = [_Descent(np.r_[training.prior_log_odds(trial.held_out), np.zeros(len(centre))]) for trial in trials]
-    running = list(range(len(trials)))
-    while running:
-        steps = _newton_pass(layout, shards, centre, {number: (trials[number], descents[number].proposal) for number in running})
-        for number, step in steps.items():
-            descents[number].review(*step)
-        running = [number for number in running if not descents[number].is_done(trials[number].settings)]
-    return [LogisticModel(descent.point[1:], float(descent.point[0] - descent.point[1:] @ centre)) for descent in descents]
-
-
-def _newton_pass(
-    layout: Layout, shards: RDD, centre: np.ndarray, proposals: Mapping[int, tuple[Trial, np.ndarray]]
-) -> dict[int, tuple[float, np.ndarray, float]]:
-    """One pass over the rows: the objective, Newton direction and Newton decrement at every proposal."""
-
-    def derivatives(task: tuple[int, Shard]) -> Iterator[tuple[int, np.ndarray]]:
-        group, shard = task
-        for number in list(proposals)[group :: layout.groups]:
-            trial, point = proposals[number]
-            yield number, _loss_derivatives(shard, centre, point, trial.held_out)
-
-    def solve(number: int, totals: np.ndarray) -> tuple[float, np.ndarray, float]:
-        trial, point = proposals[number]
-        return _newton_step(totals, point, trial.settings.c)
-
-    return layout.merge(shards.flatMap(derivatives), len(proposals) * 4 * (len(centre) + 3) ** 2, solve)
-
-
-def _loss_derivatives(shard: Shard, centre: np.ndarray, point: np.ndarray, held_out: int) -> np.ndarray:
-    """A shard's summed log loss, its gradient and the upper triangle of its Hessian, as one array."""
-    size = len(point)
-    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
-    used = np.flatnonzero(shard.folds != held_out)
-    for start in range(0, len(used), ROWS_PER_PRODUCT):
-        rows = used[start : start + ROWS_PER_PRODUCT]
-        design = np.ones((len(rows), size))
-        np.subtract(shard.features[rows], centre, out=design[:, 1:])
-        signs = 1.0 - 2 * shard.labels[rows]
-        against = signs * (design @ point)
-        error = sigmoid(against)
-        loss += np.logaddexp(0, against).sum()
-        gradient += (signs * error) @ design
-        design *= np.sqrt(error * (1 - error))[:, None]
-        hessian += design.T @ design
-    return np.r_[loss, gradient, hessian[np.triu_indices(size)]]
-
-
-def _newton_step(totals: np.ndarray, point: np.ndarray, c: float) -> tuple[float, np.ndarray, float]:
-    size = len(point)
-    penalty = np.r_[0.0, np.full(size - 1, 1 / c)]
-    gradient = totals[1 : size + 1] + penalty * point
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = totals[size + 1 :]
-    hessian = upper + np.triu(upper, 1).T + np.diag(penalty)
-    # A unit diagonal takes the features' scales out of the system; the jitter covers collinear features.
-    scale = np.sqrt(np.diag(hessian)) + 1e-150
-    balanced = hessian / np.outer(scale, scale) + 1e-12 * np.eye(size)
-    direction = -np.linalg.solve(balanced, gradient / scale) / scale
-    return totals[0] + penalty @ point**2 / 2, direction, float(-gradient @ direction)

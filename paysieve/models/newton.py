@@ -1,0 +1,119 @@
+"""Newton's method for many penalised logistic regressions at once, one pass over the rows per step."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD
+
+from paysieve.models.shards import Layout, Shard
+from paysieve.models.training import TrainingSet, Trial, sigmoid
+
+ROWS_PER_PRODUCT = 1024
+SUFFICIENT_DECREASE = 1e-4
+SMALLEST_STEP = 2.0**-30
+
+Proposals = Mapping[int, tuple[Trial, np.ndarray]]
+
+
+@dataclass
+class _Descent:
+    """One fit's progress. A point lists the intercept and then the weights of the centred features."""
+
+    point: np.ndarray
+    objective: float = np.inf
+    direction: np.ndarray | float = 0.0
+    decrement: float = 0.0
+    step: float = 1.0
+    passes: int = 0
+
+    @property
+    def proposal(self) -> np.ndarray:
+        return self.point + self.step * self.direction
+
+    def review(self, objective: float, direction: np.ndarray, decrement: float) -> None:
+        """Move to the proposal if it lowered the objective enough, else halve the step."""
+        self.passes += 1
+        if objective <= self.objective - SUFFICIENT_DECREASE * self.step * self.decrement:
+            self.point, self.objective = self.proposal, objective
+            self.direction, self.decrement, self.step = direction, decrement, 1.0
+        else:
+            self.step /= 2
+
+    def is_done(self, trial: Trial) -> bool:
+        """Half the Newton decrement estimates how far the objective still is above its minimum."""
+        is_close = self.decrement / 2 <= trial.settings.tolerance * self.objective + np.finfo(float).eps
+        return is_close or self.step < SMALLEST_STEP or self.passes > trial.settings.max_iterations
+
+
+def feature_means(training: TrainingSet, layout: Layout, shards: RDD) -> np.ndarray:
+    """The centre of the features. Subtracting it keeps large, nearly constant features apart from the intercept."""
+    sums = shards.flatMap(lambda task: [(0, task[1].features.sum(axis=0))] if task[0] == 0 else [])
+    return layout.merge(sums, 8 * training.feature_count, lambda _, total: total)[0] / training.row_count
+
+
+def minimise(
+    training: TrainingSet, layout: Layout, shards: RDD, centre: np.ndarray, trials: Sequence[Trial]
+) -> list[tuple[np.ndarray, float]]:
+    """The weights and the intercept at which each trial's objective is lowest."""
+    descents = [_Descent(np.r_[training.prior_log_odds(trial.held_out), np.zeros(len(centre))]) for trial in trials]
+    running = range(len(trials))
+    while running:
+        proposals = {number: (trials[number], descents[number].proposal) for number in running}
+        derivatives = shards.flatMap(partial(_loss_derivatives, proposals, centre, layout.groups))
+        steps = layout.merge(derivatives, len(proposals) * 4 * (len(centre) + 3) ** 2, partial(_newton_step, proposals))
+        for number, step in steps.items():
+            descents[number].review(*step)
+        running = [number for number in running if not descents[number].is_done(trials[number])]
+    return [(descent.point[1:], float(descent.point[0] - descent.point[1:] @ centre)) for descent in descents]
+
+
+def _loss_derivatives(
+    proposals: Proposals, centre: np.ndarray, groups: int, task: tuple[int, Shard]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each fit of the task's group: the shard's log loss, its gradient and its Hessian's upper triangle."""
+    group, shard = task
+    own, size = list(proposals)[group::groups], len(centre) + 1
+    losses, gradients, hessians = np.zeros(len(own)), np.zeros((len(own), size)), np.zeros((len(own), size, size))
+    for fold, design, signs in _design_blocks(shard, centre) if own else ():
+        for place, number in enumerate(own):
+            trial, point = proposals[number]
+            if fold == trial.held_out:
+                continue
+            against = signs * (design @ point)
+            error = sigmoid(against)
+            weighted = design * np.sqrt(error * (1 - error))[:, None]
+            losses[place] += np.logaddexp(0, against).sum()
+            gradients[place] += (signs * error) @ design
+            hessians[place] += weighted.T @ weighted
+    upper = np.triu_indices(size)
+    for number, loss, gradient, hessian in zip(own, losses, gradients, hessians):
+        yield number, np.r_[loss, gradient, hessian[upper]]
+
+
+def _design_blocks(shard: Shard, centre: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cache-sized blocks of one fold each: centred rows behind a column of ones, and +1 for honest or -1 for fraud."""
+    for fold in np.unique(shard.folds):
+        members = np.flatnonzero(shard.folds == fold)
+        for start in range(0, len(members), ROWS_PER_PRODUCT):
+            rows = members[start : start + ROWS_PER_PRODUCT]
+            yield fold, np.c_[np.ones(len(rows)), shard.features[rows] - centre], 1.0 - 2 * shard.labels[rows]
+
+
+def _newton_step(proposals: Proposals, number: int, totals: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """The objective, the Newton direction and the Newton decrement at one proposal."""
+    trial, point = proposals[number]
+    size = len(point)
+    penalty = np.r_[0.0, np.full(size - 1, 1 / trial.settings.c)]
+    gradient = totals[1 : size + 1] + penalty * point
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = totals[size + 1 :]
+    hessian = upper + np.triu(upper, 1).T + np.diag(penalty)
+    # A unit diagonal takes the features' scales out of the system; the jitter covers collinear features.
+    scale = np.sqrt(np.diag(hessian)) + 1e-150
+    balanced = hessian / np.outer(scale, scale) + 1e-12 * np.eye(size)
+    direction = -np.linalg.solve(balanced, gradient / scale) / scale
+    return totals[0] + penalty @ point**2 / 2, direction, float(-gradient @ direction)

@@ -15,12 +15,9 @@ from paysieve.functions.scalars import row_log_loss
 from paysieve.models.boosting import BoostedModel
 from paysieve.models.families import Model
 from paysieve.models.training import TrainingSet, as_matrix, sigmoid
-from paysieve.names import FEATURES, FOLD, KEY, LABEL, PROBABILITY
+from paysieve.names import FEATURES, FOLD, LABEL, PROBABILITY
 from paysieve.workspace import ship_library
 
-# Below this many rows per core, a table is read by too few tasks to keep the cluster busy.
-ROWS_WORTH_SPREADING = 100_000
-
 
 def _share(spark: SparkSession, models: object) -> Broadcast:
     ship_library(spark)
@@ -66,10 +63,6 @@ def staged_log_loss(model: BoostedModel, rows: DataFrame, by: Sequence[str] = ()
 def predict_held_out(models: Mapping[tuple[int, int], Model], training: TrainingSet) -> DataFrame:
     """Score each fold with the models, keyed by candidate and fold, that did not learn from it."""
     shared = _share(training.spark, dict(models))
-    cores = training.spark.sparkContext.defaultParallelism
-    rows = training.rows
-    if training.row_count < cores * ROWS_WORTH_SPREADING:
-        rows = rows.repartition(cores, KEY)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,10 +72,12 @@ def predict_held_out(models: Mapping[tuple[int, int], Model], training: Training
                 if (part := parts.get(fold)) is not None:
                     number = np.full(len(part), candidate, np.int32)
                     probability = model.probability(as_matrix(part[FEATURES]))
-                    yield pa.record_batch({"candidate": number, FOLD: part[FOLD], LABEL: part[LABEL], PROBABILITY: probability})
+                    yield pa.record_batch(
+                        {"candidate": number, FOLD: part[FOLD], LABEL: part[LABEL], PROBABILITY: probability}
+                    )
 
     schema = f"candidate int, {FOLD} int, {LABEL} int, {PROBABILITY} double"
-    return rows.select(FOLD, F.col(LABEL).cast("int"), FEATURES).mapInArrow(score, schema)
+    return training.rows.select(FOLD, F.col(LABEL).cast("int"), FEATURES).mapInArrow(score, schema)
 
 
 def _per_row(values: np.ndarray) -> pa.Array:

@@ -98,7 +98,9 @@ class Layout:
 
         groups, sources = self.groups, self.shards
         tasks = max(self.shards * groups, partials.context.defaultParallelism)
-        summed = partials.mapPartitionsWithIndex(lambda task, pairs: (((key, task // groups), part) for key, part in pairs))
+        summed = partials.mapPartitionsWithIndex(
+            lambda task, pairs: (((key, task // groups), part) for key, part in pairs)
+        )
         while sources > 1:
             sources = math.ceil(sources / MERGE_FAN_IN)
             narrowed = summed.map(lambda pair: ((pair[0][0], pair[0][1] // MERGE_FAN_IN), pair[1]))

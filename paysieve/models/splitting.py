@@ -148,7 +148,9 @@ class GrowthRule(ABC):
         node, feature = np.divmod(np.flatnonzero(hashes <= highest[:, None]), len(salts))
         width = self.widths[feature]
         ends = np.cumsum(width)
-        return Cells(node, feature, ends - width, width, np.searchsorted(node, np.arange(len(tried) + 1)), int(ends[-1]))
+        return Cells(
+            node, feature, ends - width, width, np.searchsorted(node, np.arange(len(tried) + 1)), int(ends[-1])
+        )
 
     def best_splits(self, nodes: OpenNodes, histogram: np.ndarray) -> Splits:
         """Choose each node's split from its histogram over all rows. The first feature and bin take a tie."""
@@ -185,7 +187,9 @@ class GrowthRule(ABC):
             return tile
         codes = tile.shard.features
         row_start = np.arange(len(codes)) * codes.shape[1]
-        tile = replace(tile, places=tile.places.copy(), log_odds=None if tile.log_odds is None else tile.log_odds.copy())
+        tile = replace(
+            tile, places=tile.places.copy(), log_odds=None if tile.log_odds is None else tile.log_odds.copy()
+        )
         stride = max(1, CELLS_PER_STEP // len(codes))
         for moves in levels:
             busy = np.flatnonzero(tile.places.max(axis=1) != CLOSED)
@@ -200,5 +204,7 @@ class GrowthRule(ABC):
             fresh = np.flatnonzero(roots != CLOSED)
             for start in range(0, len(fresh), stride):
                 some = fresh[start : start + stride]
-                tile.places[some] = np.where(self.members(tile.shard, some + tile.lanes.start), roots[some, None], CLOSED)
+                tile.places[some] = np.where(
+                    self.members(tile.shard, some + tile.lanes.start), roots[some, None], CLOSED
+                )
         return tile

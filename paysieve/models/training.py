@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from paysieve.functions.scalars import PROBABILITY_MARGIN
 from paysieve.names import FEATURES, FOLD, KEY, LABEL
 from paysieve.operators.splits import stratified_folds
+from paysieve.workspace import checkpointed
 
 NO_FOLD = -1
 
+# Below this many rows per core, a table is read by too few tasks to keep the cluster busy.
+ROWS_WORTH_SPREADING = 100_000
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -35,6 +39,7 @@ class TrainingSet:
     feature_count: int
     fold_count: int
     counts: Mapping[tuple[int, int], int]
+    is_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, feature_count: int, fold_count: int = 1) -> TrainingSet:
@@ -47,7 +52,9 @@ class TrainingSet:
         if None in classes:
             raise ValueError(f"{LABEL} must be 0 or 1 on every fit row.")
         if len(classes) < 2:
-            raise ValueError(f"A classifier needs both classes, but the fit rows hold only {LABEL} in {sorted(classes)}.")
+            raise ValueError(
+                f"A classifier needs both classes, but the fit rows hold only {LABEL} in {sorted(classes)}."
+            )
         if sum(counts.values()) < fold_count:
             raise ValueError(f"{sum(counts.values())} fit rows cannot fill {fold_count} folds.")
         return cls(rows, feature_count, fold_count, counts)
@@ -62,6 +69,14 @@ class TrainingSet:
         """The number of rows in all folds together."""
         return sum(self.counts.values())
 
+    def stored(self) -> TrainingSet:
+        """The same set with its features computed once and checkpointed, for callers that read it several times."""
+        if self.is_stored:
+            return self
+        cores = self.spark.sparkContext.defaultParallelism
+        rows = self.rows.repartition(cores, KEY) if self.row_count < cores * ROWS_WORTH_SPREADING else self.rows
+        return replace(self, rows=checkpointed(rows), is_stored=True)
+
     def prior_log_odds(self, held_out: int = NO_FOLD) -> float:
         """The log odds of fraud outside one fold: the best constant answer, from which every fit starts."""
         honest, frauds = (

@@ -56,7 +56,9 @@ class Nodes(NamedTuple):
 
     def save(self, version: Version) -> None:
         """Write the nodes as a Parquet table into an open version."""
-        version.write("nodes", version.spark.createDataFrame(pa.table({"node": np.arange(len(self.left)), **self._asdict()})))
+        version.write(
+            "nodes", version.spark.createDataFrame(pa.table({"node": np.arange(len(self.left)), **self._asdict()}))
+        )
 
     @classmethod
     def load(cls, version: Version) -> Nodes:

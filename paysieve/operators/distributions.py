@@ -40,7 +40,11 @@ def value_range(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     return (
         _values(df, column, by)
         .groupBy(*by)
-        .agg(F.count("*").alias("value_count"), F.min("value").alias(f"min_{column}"), F.max("value").alias(f"max_{column}"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("value").alias(f"min_{column}"),
+            F.max("value").alias(f"max_{column}"),
+        )
     )
 
 
@@ -117,7 +121,12 @@ def kernel_density(
     bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
     grids = (
         values.groupBy(*by)
-        .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.stddev_samp("value").alias("spread"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
+            F.stddev_samp("value").alias("spread"),
+        )
         .where(F.col("lo") < F.col("hi"))
         .withColumn("bandwidth", F.col("spread") * F.pow("n", -1 / 5))
         .withColumn("start", F.col("lo") - margin * bandwidth)
@@ -132,7 +141,9 @@ def kernel_density(
         )
 
     nearest, reach = (F.col("value") - start) / step, KERNEL_REACH * bandwidth / step
-    reached = F.sequence(F.greatest(F.floor(nearest - reach), F.lit(0)), F.least(F.ceil(nearest + reach), F.lit(points - 1)))
+    reached = F.sequence(
+        F.greatest(F.floor(nearest - reach), F.lit(0)), F.least(F.ceil(nearest + reach), F.lit(points - 1))
+    )
     location = start + F.col("grid_point") * step
     distance = (location - F.col("value")) / bandwidth
     contributions = masses.withColumn("grid_point", F.explode(reached)).select(
@@ -141,7 +152,9 @@ def kernel_density(
     every_point = grids.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_point"), F.lit(0.0).alias("height")
     )
-    curves = contributions.unionByName(every_point).groupBy(*grids.columns, "grid_point").agg(F.sum("height").alias("height"))
+    curves = contributions.unionByName(every_point).groupBy(*grids.columns, "grid_point").agg(
+        F.sum("height").alias("height")
+    )
     return curves.select(
         *by,
         F.col("grid_point").cast("int"),

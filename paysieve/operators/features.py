@@ -13,7 +13,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import constant_array, feature_columns, named, numeric_columns, quoted, text_columns
+from paysieve.functions.columns import (
+    constant_array,
+    feature_columns,
+    named,
+    numeric_columns,
+    quoted,
+    text_columns,
+    text_literal,
+)
 from paysieve.names import FEATURES
 from paysieve.operators.profile import MAX_MISSING, column_means, column_modes, column_statistics, level_counts
 from paysieve.operators.relational import union_all
@@ -75,7 +83,7 @@ def learn_levels(counts: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, d
 
 @dataclass(frozen=True)
 class Indicator:
-    """A 0/1 column for one level. ``stored_name`` is ``name``, with a suffix if Spark would confuse it."""
+    """A 0/1 column for one level. ``stored_name`` is ``name`` unless Spark would confuse or alter that."""
 
     column: str
     level: str
@@ -94,23 +102,29 @@ def one_hot(
     levels = learn_levels(level_counts(df, columns), max_levels)
     others = [name for name in df.columns if name not in columns]
     taken = {name.casefold() for name in others}
-    indicators = []
-    for column in columns:
-        for level in list(levels.get(column, ()))[drop_first:]:
-            name = stored_name = f"{column}_{level}"
-            copies = 1
-            while stored_name.casefold() in taken:
-                copies += 1
-                stored_name = f"{name}~{copies}"
-            taken.add(stored_name.casefold())
-            indicators.append(Indicator(column, level, name, stored_name))
+    indicators = [
+        Indicator(column, level, f"{column}_{level}", _claim_name(f"{column}_{level}", taken))
+        for column in columns
+        for level in list(levels.get(column, ()))[drop_first:]
+    ]
     flags = [
-        f"int(string({quoted(one.column)}) <=> string(X'{one.level.encode().hex()}')) AS {quoted(one.stored_name)}"
+        f"int(string({quoted(one.column)}) <=> {text_literal(one.level)}) AS {quoted(one.stored_name)}"
         for one in indicators
     ]
     return df.selectExpr(*map(quoted, others), *flags), indicators
 
 
+def _claim_name(name: str, taken: set[str]) -> str:
+    # Levels come from the data, and both Spark and Hadoop would replace ${...} with a setting's value.
+    claimed = harmless = name.replace("${", "$_{")
+    copies = 1
+    while claimed.casefold() in taken:
+        copies += 1
+        claimed = f"{harmless}~{copies}"
+    taken.add(claimed.casefold())
+    return claimed
+
+
 def set_indicators(encoded: DataFrame, indicators: Sequence[Indicator], keep: Sequence[str]) -> DataFrame:
     """The sparse view of ``one_hot``: one row with ``column_name`` and ``indicator_name`` per indicator that is 1."""
     positions = defaultdict(list)
@@ -194,13 +208,16 @@ class Preparation:
 
     def describe(self, features: str = FEATURES) -> list[Column]:
         """Summarise a feature array as ``feature_count``, ``numeric_sum`` and the names of its set ``indicators``."""
-        numbers, names = len(self.means), self.feature_names[len(self.means) :]
-        flags = F.slice(features, numbers + 1, len(names))
-        set_names = F.zip_with(constant_array(names, "string"), flags, lambda name, flag: F.when(flag == 1, name))
+        start, set_names = len(self.means) + 1, []
+        for name, (_, *levels) in self.levels.items():
+            place = F.array_position(F.slice(features, start, len(levels)), 1.0)
+            set_names.append(constant_array([None, *(f"{name}_{level}" for level in levels)], "string")[place])
+            start += len(levels)
+        numbers = F.slice(features, 1, len(self.means))
         return [
             F.size(features).alias("feature_count"),
-            F.aggregate(F.slice(features, 1, numbers), F.lit(0.0), lambda total, value: total + value).alias("numeric_sum"),
-            F.array_join(F.sort_array(F.array_compact(set_names)), "|").alias("indicators"),
+            F.aggregate(numbers, F.lit(0.0), lambda total, value: total + value).alias("numeric_sum"),
+            F.array_join(F.sort_array(F.array(*set_names).cast("array<string>")), "|").alias("indicators"),
         ]
 
     def to_dict(self) -> dict:

@@ -38,7 +38,9 @@ def left_join(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
     return null_safe_join(*suffix_shared_columns(left, right, key), [key], "left")
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: str = KEY, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def salted_left_join(
+    left: DataFrame, right: DataFrame, key: str = KEY, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Give the rows of ``left_join`` while spreading each hot key over many tasks.
 
     Adaptive execution judges skew by input size and can only split the left side of a left join. Here
@@ -51,14 +53,15 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str = KEY, rows_per
         return null_safe_join(left, right, [key], "left")
 
     def salted(df: DataFrame, side: str) -> DataFrame:
-        # Repeated rows must part ways too, so the salt is random; the checkpoint fixes it for retried tasks.
+        # Rows take salts in turn, so exact copies part ways too. Sorting first makes a retried task deal alike.
+        marked = null_safe_join(df, F.broadcast(hot_keys), [key], "left").sortWithinPartitions(F.xxhash64("*"))
         salts = (
             F.when(F.col("_dealt").isNull(), F.array(F.lit(0)))
-            .when(F.col("_dealt") == side, F.array((F.rand() * F.col("_salts")).cast("int")))
+            .when(F.col("_dealt") == side, F.array((F.col("_turn") % F.col("_salts")).cast("int")))
             .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
-        marked = null_safe_join(df, F.broadcast(hot_keys), [key], "left")
-        return checkpointed(marked.withColumn("_salts", salts)).withColumn("_salts", F.explode("_salts"))
+        numbered = marked.withColumn("_turn", F.monotonically_increasing_id())
+        return numbered.withColumn("_salts", F.explode(salts)).drop("_turn")
 
     partners = salted(right, "right").drop("_dealt").withColumn("_matched", F.lit(True))
     joined = null_safe_join(salted(left, "left").hint("merge"), partners, [key, "_salts"], "left")

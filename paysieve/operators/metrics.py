@@ -28,7 +28,9 @@ def accuracy(df: DataFrame, by: Sequence[str] = (), label: str = LABEL, probabil
 
 def log_loss(df: DataFrame, by: Sequence[str] = (), label: str = LABEL, probability: str = PROBABILITY) -> DataFrame:
     """The mean negative log-likelihood, which is finite even for probabilities of exactly 0 or 1."""
-    return df.groupBy(*by).agg(F.count("*").alias("row_count"), F.avg(row_log_loss(label, probability)).alias("log_loss"))
+    return df.groupBy(*by).agg(
+        F.count("*").alias("row_count"), F.avg(row_log_loss(label, probability)).alias("log_loss")
+    )
 
 
 def confusion_counts(
@@ -103,7 +105,9 @@ def rank_candidates(fold_scores: DataFrame, score: str, by: Sequence[str] = ())
 
     The highest mean wins, and the lowest candidate number takes a tie.
     """
-    means = fold_scores.groupBy(*by, "candidate").agg(F.avg(score).alias("mean_score"), F.count(score).alias("fold_count"))
+    means = fold_scores.groupBy(*by, "candidate").agg(
+        F.avg(score).alias("mean_score"), F.count(score).alias("fold_count")
+    )
     rivals = Window.partitionBy(*by)
     is_beaten = F.col("mean_score") < F.max("mean_score").over(rivals) - TIE_TOLERANCE
     contenders = means.withColumn("contender", F.when(~is_beaten, F.col("candidate")))

@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import evaluated_once
 from paysieve.workspace import task_count
 
 SLICE = "_slice"
@@ -60,7 +61,8 @@ class Slicing:
             probe = F.col(SLICE) + 2**level
             is_beyond = F.col("_sort_key") > F.element_at(self.cuts, probe)
             df = df.withColumn(SLICE, F.when(is_beyond, probe).otherwise(F.col(SLICE)))
-        return df.drop("_sort_key")
+        # Each step uses the one before several times, so inlining them would blow up exponentially.
+        return evaluated_once(df.drop("_sort_key"), SLICE, F.col(SLICE))
 
 
 def running_totals(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from paysieve.functions.columns import constant_array, feature_columns, numeric_columns, quoted, text_columns
 from paysieve.names import FIT, LABEL, SPLIT, TEST, VALIDATION
@@ -18,23 +19,31 @@ from paysieve.workspace import checkpointed
 MAX_MISSING = 0.25
 
 
-def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: ``position`` in ``columns`` and ``value``, null if missing. Present text reads 0."""
+def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), padded: bool = False) -> DataFrame:
+    """One row per cell: ``position`` in ``columns`` and ``value``, null if missing. Present text reads 0.
+
+    ``padded`` adds one row of missing cells, so that the columns of an empty table still show up.
+    """
     numeric = set(numeric_columns(df))
     cells = [
         f"double({quoted(name)})" if name in numeric else f"if({quoted(name)} IS NULL, NULL, 0D)" for name in columns
     ]
-    return _melt(df, cells, "double", "value", keep).withColumn("value", F.nanvl("value", F.lit(None)))
+    packed = _packed(df, cells, "double", keep)
+    if padded:
+        padding = _packed(df.sparkSession.range(1, numPartitions=1), ["NULL"] * len(cells), "double", ())
+        packed = packed.unionByName(padding, allowMissingColumns=True)
+    melted = packed.select(*keep, F.posexplode("_cells").alias("position", "value"))
+    return melted.withColumn("value", F.nanvl("value", F.lit(None)))
 
 
 def melt_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``position`` in ``columns`` and ``level``."""
-    return _melt(df, [f"string({quoted(name)})" for name in columns], "string", "level", keep)
+    packed = _packed(df, [f"string({quoted(name)})" for name in columns], "string", keep)
+    return packed.select(*keep, F.posexplode("_cells").alias("position", "level"))
 
 
-def _melt(df: DataFrame, cells: Sequence[str], cell_type: str, name: str, keep: Sequence[str]) -> DataFrame:
-    packed = df.select(*keep, F.expr(f"array({', '.join(cells)})").cast(f"array<{cell_type}>").alias("_cells"))
-    return packed.select(*keep, F.posexplode("_cells").alias("position", name))
+def _packed(df: DataFrame, cells: Sequence[str], cell_type: str, keep: Sequence[str]) -> DataFrame:
+    return df.select(*keep, F.expr(f"array({', '.join(cells)})").cast(f"array<{cell_type}>").alias("_cells"))
 
 
 def column_name_at(columns: Sequence[str]) -> Column:
@@ -48,31 +57,24 @@ def column_kind(df: DataFrame) -> Column:
     return F.when(is_numeric, "numeric").otherwise("text").alias("kind")
 
 
-def _with_placeholders(cells: DataFrame, column_count: int) -> DataFrame:
-    """Add one missing cell per column, so that the columns of an empty table are still reported."""
-    positions = cells.sparkSession.range(column_count, numPartitions=1).select(F.col("id").cast("int").alias("position"))
-    return cells.unionByName(positions, allowMissingColumns=True)
-
-
 def column_statistics(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Counts, mean, spread and range of each column, in one scan. Null and NaN are missing.
+    """Counts, sum, mean, spread and range of each column, in one scan. Null and NaN are missing.
 
     Spark computes only the statistics that the caller goes on to select.
     """
     columns = feature_columns(df) if columns is None else columns
+    padded = not by
     measures = {
-        "row_count": F.count("*"),
+        "row_count": F.count("*") - int(padded),
         "present_count": F.count("value"),
         "mean_value": F.avg("value"),
         "deviation": F.stddev_samp("value"),
         "min_value": F.min("value"),
         "max_value": F.max("value"),
+        "total": F.coalesce(F.sum("value"), F.lit(0.0)),
     }
-    cells = melt_numbers(df, columns, by)
+    cells = melt_numbers(df, columns, by, padded)
     measured = cells.groupBy("position", *by).agg(*[measure.alias(name) for name, measure in measures.items()])
-    if not by:
-        completed = _with_placeholders(measured, len(columns)).coalesce(1).groupBy("position")
-        measured = completed.agg(*[F.max(name).alias(name) for name in measures]).fillna(0, ["row_count", "present_count"])
     missing = F.col("row_count") - F.col("present_count")
     return measured.select(column_name_at(columns), *by, *measures).withColumns(
         {"kind": column_kind(df), "missing_count": missing, "missing_fraction": F.try_divide(missing, "row_count")}
@@ -113,7 +115,9 @@ def drift(train: DataFrame, test: DataFrame, max_missing: float = MAX_MISSING) -
     after = column_statistics(test, shared).select(
         "column_name", F.col("missing_fraction").alias("test_missing"), F.col("mean_value").alias("test_mean")
     )
-    sparse_before, sparse_after = [(F.col(name) > max_missing).eqNullSafe(True) for name in ("train_missing", "test_missing")]
+    sparse_before, sparse_after = [
+        (F.col(name) > max_missing).eqNullSafe(True) for name in ("train_missing", "test_missing")
+    ]
     return before.join(after, "column_name").select(
         "column_name",
         "train_missing",
@@ -144,7 +148,8 @@ def commonest(level: str, count: str) -> Column:
 def column_modes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The commonest level of each text column, the smallest on a tie and null without any."""
     columns = text_columns(df) if columns is None else columns
-    counts = _with_placeholders(_level_counts(df, columns), len(columns)).fillna(0, "row_count")
+    zeros = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position", "0L AS row_count")
+    counts = _level_counts(df, columns).unionByName(zeros, allowMissingColumns=True)
     modes = counts.groupBy("position").agg(
         F.sum("row_count").alias("present_count"),
         commonest("level", "row_count").alias("mode_value"),
@@ -178,22 +183,15 @@ def unseen_levels(df: DataFrame, split: str = SPLIT) -> DataFrame:
 
 
 def column_totals(df: DataFrame) -> DataFrame:
-    """A control total for every column: absolute values summed for numbers, lengths for anything else."""
-    cells = [
-        f"double(length(string({quoted(name)})))" if data_type in ("string", "boolean") else f"abs(double({quoted(name)}))"
-        for name, data_type in df.dtypes
+    """A control total for every column, key and label too: absolute values summed for numbers, else lengths."""
+    sizes = [
+        f"abs(double({quoted(field.name)}))"
+        if isinstance(field.dataType, NumericType)
+        else f"length(string({quoted(field.name)}))"
+        for field in df.schema
     ]
-    size = F.nanvl("size", F.lit(None))
-    totals = (
-        _melt(df, cells, "double", "size", ())
-        .groupBy("position")
-        .agg(F.count("*").alias("row_count"), F.count_if(size.isNull()).alias("missing_count"), F.sum(size).alias("total"))
-    )
-    measures = ["row_count", "missing_count", "total"]
-    completed = _with_placeholders(totals, len(cells)).coalesce(1).groupBy("position")
+    statistics = column_statistics(df.selectExpr(*[f"{size} AS `{place}`" for place, size in enumerate(sizes)]))
     data_type = constant_array([data_type for _, data_type in df.dtypes], "string")[F.col("position")]
-    return (
-        completed.agg(*[F.max(name).alias(name) for name in measures])
-        .fillna(0)
-        .select(column_name_at(df.columns), data_type.alias("data_type"), *measures)
+    return statistics.withColumn("position", F.col("column_name").cast("int")).select(
+        column_name_at(df.columns), data_type.alias("data_type"), "row_count", "missing_count", "total"
     )

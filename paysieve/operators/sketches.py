@@ -68,6 +68,17 @@ def approx_quantiles(df: DataFrame, shares: Mapping[str, float] = QUARTILES) ->
     return sketches.selectExpr("column_name", "present_count", *estimates)
 
 
+def approx_quantile(df: DataFrame, column: str, share: float) -> int | None:
+    """A value of one whole-number column whose rank is within 0.1% of ``share``; ``None`` without any."""
+    partial = (
+        df.where(named(column).isNotNull())
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.kll_sketch_agg_bigint(named(column), QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    estimate = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}), {share}D)"
+    return partial.selectExpr(f"if(count(*) > 0, {estimate}, NULL)").first()[0]
+
+
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """The number of distinct present values of each column, to within about 1%."""
     numeric = set(numeric_columns(df))
@@ -89,8 +100,16 @@ def frequent_values(df: DataFrame, column: str, share: float = 0.005, error: flo
     The sketch is sized for a count error below half of ``error``, so the midpoint separates the two.
     """
     cutoff = share - error / 2
-    sketch = F.expr(f"approx_top_k({quoted(column)}, {math.ceil(1 / (share - error))}, {math.ceil(8 / error)})")
-    summary = df.where(named(column).isNotNull()).agg(sketch.alias("top"), F.count("*").alias("total_count"))
+    reported, tracked = math.ceil(1 / (share - error)), math.ceil(8 / error)
+    partial = (
+        df.where(named(column).isNotNull())
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate({quoted(column)}, {tracked}) AS sketch"), F.count("*").alias("rows"))
+    )
+    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(rows) AS rows"))
+    summary = merged.where("rows > 0").selectExpr(
+        f"approx_top_k_estimate(sketch, {reported}) AS top", "rows AS total_count"
+    )
     return (
         summary.select(F.inline("top"), "total_count")
         .where(F.col("count") >= cutoff * F.col("total_count"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paysieve.names import FIT, KEY, LABEL, SPLIT, TIME, VALIDATION
 from paysieve.operators.ordering import Slicing, number_rows, sort_key, sort_keys_at
+from paysieve.operators.sketches import approx_quantile
 
 FIT_SHARE = Fraction(4, 5)
 
@@ -47,11 +48,9 @@ def time_segment(df: DataFrame, shares: Sequence[Fraction | float], time: str =
     return _ends_passed(order, ends, _boundary_keys(df, order, row_count, ends))
 
 
-def approx_time_split(
-    df: DataFrame, time: str = TIME, fit_share: Fraction | float = FIT_SHARE, rank_error: float = 0.0002
-) -> DataFrame:
+def approx_time_split(df: DataFrame, time: str = TIME, fit_share: Fraction | float = FIT_SHARE) -> DataFrame:
     """Add ``cut_dt`` and ``split``, cutting at a time found by a one-pass sketch. Equal times stay together."""
-    cut = df.agg(F.percentile_approx(time, float(fit_share), round(1 / rank_error))).scalar()
+    cut = F.lit(approx_quantile(df, time, float(fit_share))).cast("long")
     return df.withColumn("cut_dt", cut).withColumn(SPLIT, _split_name(F.col(time) <= F.col("cut_dt")))
 
 

@@ -53,7 +53,9 @@ def source_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
     row_faults = _row_faults()
 
     def tallies(name: str) -> DataFrame:
-        own = [fault.cast("int").alias(f"{table}_{check}") for (table, check), fault in row_faults.items() if table == name]
+        own = [
+            fault.cast("int").alias(f"{table}_{check}") for (table, check), fault in row_faults.items() if table == name
+        ]
         return tables[name].select(KEY, F.lit(1).alias(name), *own)
 
     rows = union_all(map(tallies, COUNTERPARTS))
@@ -88,5 +90,8 @@ def summarise_findings(tables: Mapping[str, DataFrame], findings: DataFrame) ->
     return (
         union_all([*map(checked, COUNTERPARTS), findings])
         .groupBy("table_name", "check_name")
-        .agg(F.max("checked_count").alias("checked_count"), F.coalesce(F.sum("finding_count"), F.lit(0)).alias("finding_count"))
+        .agg(
+            F.max("checked_count").alias("checked_count"),
+            F.coalesce(F.sum("finding_count"), F.lit(0)).alias("finding_count"),
+        )
     )

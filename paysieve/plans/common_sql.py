@@ -32,7 +32,9 @@ HOUR_OF_DAY = "((floor(transactiondt / 3600)::BIGINT % 24 + 24) % 24)::INTEGER"
 
 LOG_AMOUNT = "CASE WHEN transactionamt > 0 AND NOT isnan(transactionamt) THEN ln(transactionamt) END"
 
-PAYMENT_TEXT_COLUMNS = ("productcd", "card4", "card6", "p_emaildomain", "r_emaildomain", *(f"m{n}" for n in range(1, 10)))
+PAYMENT_TEXT_COLUMNS = (
+    "productcd", "card4", "card6", "p_emaildomain", "r_emaildomain", *(f"m{n}" for n in range(1, 10))
+)
 
 
 def present(column: str) -> str:

@@ -67,7 +67,9 @@ def approx_kernel_density(spark: SparkSession, folder: str) -> DataFrame:
     """Density curves of log amount per product code and label, within 1% of each curve's peak."""
     payments = _payments(spark, folder).where(F.col("productcd").isNotNull())
     amounts = payments.select("productcd", LABEL, log_amount(AMOUNT).alias("log_amount"))
-    curves = distributions.kernel_density(amounts, "log_amount", ["productcd", LABEL], cells_per_bandwidth=CELLS_PER_BANDWIDTH)
+    curves = distributions.kernel_density(
+        amounts, "log_amount", ["productcd", LABEL], cells_per_bandwidth=CELLS_PER_BANDWIDTH
+    )
     return curves.drop("bandwidth").withColumnRenamed("density", "density_estimate")
 
 
@@ -129,6 +131,9 @@ def exploration_report(spark: SparkSession, folder: str, output: str | None = No
             points("devicetype", "devicetype", F.lit("all"), "devicetype", "row_count"),
             points("hours", "hours", F.lit("count"), "hours", "row_count"),
             points("hours", "hours", F.lit("fraud_rate"), "hours", "fraud_rate"),
-            *[points("log_amount", "log_amount_range", "population", F.lit(end), f"{end}_log_amount") for end in ("min", "max")],
+            *[
+                points("log_amount", "log_amount_range", "population", F.lit(end), f"{end}_log_amount")
+                for end in ("min", "max")
+            ],
         ]
     )

@@ -70,7 +70,9 @@ RATE_BY_HOUR = f"SELECT {HOUR_OF_DAY} AS hours, {_FRAUD_RATE} FROM train_transac
 _HOURS = f"SELECT 'all' AS population, {HOUR_OF_DAY}::DOUBLE AS x FROM train_transaction"
 HOUR_HISTOGRAM = f"SELECT bin, bin_start, bin_end, row_count FROM ({_bars(_HOURS, '24')})"
 
-DENSITY_HISTOGRAM = _bars(_POPULATIONS, "least(50, CASE WHEN h = 0 THEN floor(sqrt(n)) ELSE ceil((most_x - least_x) / h) END)")
+DENSITY_HISTOGRAM = _bars(
+    _POPULATIONS, "least(50, CASE WHEN h = 0 THEN floor(sqrt(n)) ELSE ceil((most_x - least_x) / h) END)"
+)
 
 KERNEL_DENSITY = _curves(_POPULATIONS, "population")
 

@@ -15,7 +15,7 @@ from paysieve.operators.profile import column_totals
 from paysieve.operators.scores import scores_of
 from paysieve.sources import csv_lines, files, reports
 from paysieve.sources.outputs import OutputFolder
-from paysieve.sources.payments import REQUIRED_COLUMNS, PaymentTables, read_csv_source, read_source
+from paysieve.sources.payments import REQUIRED_COLUMNS, PaymentTables, read_csv_source, read_source, read_sources
 from paysieve.sources.tables import read_table
 from paysieve.sources.upsert_table import UpsertTable
 
@@ -75,13 +75,15 @@ def load_source_files(
     with OutputFolder.given_or_new(spark, output, "sources").publish() as version:
         tables = version.write_all({f"{name}.parquet": source for name, source in sources.items()})
     return relational.union_all(
-        column_totals(table).select(F.lit(name).alias("table_name"), "*") for name, table in zip(sources, tables.values())
+        column_totals(table).select(F.lit(name).alias("table_name"), "*") for name, table in zip(
+            sources, tables.values()
+        )
     )
 
 
 def validate_sources(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count what breaks the training jobs' assumptions, and save the offending keys and columns as ``findings``."""
-    tables = {name: read_source(spark, folder, name) for name in REQUIRED_COLUMNS}
+    tables = read_sources(spark, folder)
     for name in ("train_transaction", "test_transaction"):
         require_columns(tables[name], [AMOUNT], name)
     with OutputFolder.given_or_new(spark, output, "validation").publish() as version:
@@ -106,7 +108,9 @@ def merge_transaction_feed(spark: SparkSession, folder: str, output: str | None
 
 
 def _submitted_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return scores_of(read_source(spark, folder, "test_transaction"), read_table(spark, folder, "risk_scores"), SUBMITTED_SCORER)
+    return scores_of(
+        read_source(spark, folder, "test_transaction"), read_table(spark, folder, "risk_scores"), SUBMITTED_SCORER
+    )
 
 
 def submission_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -80,7 +80,10 @@ WHERE own.column_name <> 'isfraud'
 def _side_checks(side: str, other: str) -> list[str]:
     payments, identities, is_in = f"{side}_transaction", f"{side}_identity", "transactionid IN (SELECT transactionid FROM {})"
     return [
-        *[_row_check(table, "repeated_key", "count(*) OVER (PARTITION BY transactionid) > 1") for table in (payments, identities)],
+        *[
+            _row_check(table, "repeated_key", "count(*) OVER (PARTITION BY transactionid) > 1")
+            for table in (payments, identities)
+        ],
         _row_check(payments, "no_identity", "NOT " + is_in.format(identities)),
         _row_check(payments, "bad_amount", "transactionamt IS NULL OR isnan(transactionamt) OR transactionamt <= 0"),
         _row_check(payments, "key_on_both_sides", is_in.format(f"{other}_transaction")),

@@ -5,19 +5,18 @@ from fractions import Fraction
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import constant_table
-from paysieve.functions.scalars import positive_probability
+from paysieve.functions.vectors import feature_vector, positive_probability
 from paysieve.models import search
 from paysieve.models.families import BOOSTED, FAMILIES, FOREST, LOGISTIC, Family
 from paysieve.models.scorer import Scorer
 from paysieve.models.scoring import predict_probability, predict_with_each, staged_log_loss
 from paysieve.models.search import Search
 from paysieve.models.training import TrainingSet
-from paysieve.names import FEATURES, FIT, FOLD, KEY, LABEL, PROBABILITY, SPLIT, TIME, TRAIN, VALIDATION
+from paysieve.names import FEATURES, FIT, FOLD, KEY, LABEL, PROBABILITY, SPLIT, TRAIN, VALIDATION
 from paysieve.operators.features import Preparation
 from paysieve.operators.relational import union_all
 from paysieve.operators.roc import evaluate
@@ -58,9 +57,11 @@ def _fit_and_score(family: Family, data: PreparedData) -> DataFrame:
 def mllib_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Every validation payment's fraud probability from a stock MLlib forest, as a yardstick for tuned models."""
     data = PreparedData.read(spark, folder)
-    fit_rows, validation = (data.split(name).withColumn(FEATURES, array_to_vector(FEATURES)) for name in (FIT, VALIDATION))
+    fit_rows, validation = (data.split(name).withColumn(FEATURES, feature_vector()) for name in (FIT, VALIDATION))
     model = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, seed=42).fit(checkpointed(fit_rows))
-    return model.transform(validation).select(KEY, LABEL, positive_probability(model.getProbabilityCol()).alias(PROBABILITY))
+    return model.transform(validation).select(
+        KEY, LABEL, positive_probability(model.getProbabilityCol()).alias(PROBABILITY)
+    )
 
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def boosted_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The three families with their default settings, measured on the same validation rows."""
     data = PreparedData.read(spark, folder)
-    training = data.training_set()
+    training = data.training_set().stored()
     models = run_together(spark, [partial(family.fit, training) for family in FAMILIES.values()])
     return evaluate(checkpointed(predict_with_each(dict(zip(FAMILIES, models)), data.split(VALIDATION))), ["model"])
 
@@ -106,10 +107,14 @@ def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
     def predictions(period: int) -> DataFrame:
         past, following = tables.where(piece < period), tables.where(piece == period)
         preparation = Preparation.learn(past.blocks(), tables.columns)
-        fit_rows, validation = (preparation.transform(part.stack(preparation.columns), [KEY, LABEL]) for part in (past, following))
+        fit_rows, validation = (
+            preparation.transform(part.stack(preparation.columns), [KEY, LABEL]) for part in (past, following)
+        )
         training = TrainingSet.of(fit_rows, len(preparation.feature_names))
         scored = predict_probability(LOGISTIC.fit(training), validation)
-        return checkpointed(scored.withColumns({"period": F.lit(period), "fit_count": F.lit(training.row_count).cast("long")}))
+        return checkpointed(
+            scored.withColumns({"period": F.lit(period), "fit_count": F.lit(training.row_count).cast("long")})
+        )
 
     scored = union_all(run_together(spark, [partial(predictions, period) for period in periods]))
     return evaluate(scored, ["period", "fit_count"]).selectExpr(
@@ -122,17 +127,23 @@ def cross_validate(spark: SparkSession, folder: str, output: str | None = None)
     training = PreparedData.read(spark, folder).training_set(LOGISTIC.fold_count)
     journal = OutputFolder.given_or_new(spark, output, "cross-validation").subfolder(JOURNAL)
     candidates = LOGISTIC.candidates()
-    scores = search.with_parameters(search.cross_validate(LOGISTIC, training, candidates, journal), LOGISTIC, candidates)
+    scores = search.with_parameters(
+        search.cross_validate(LOGISTIC, training, candidates, journal), LOGISTIC, candidates
+    )
     return scores.select("candidate", FOLD, "c", "held_out_count", "held_out_frauds", "accuracy", "auc")
 
 
 def logistic_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The best logistic penalty by accuracy and by ROC area, each refitted and measured on the validation rows."""
     data, results = PreparedData.read(spark, folder), OutputFolder.given_or_new(spark, output, "logistic-search")
-    found = Search.run(LOGISTIC, data.training_set(LOGISTIC.fold_count), results.subfolder(JOURNAL), metrics=search.METRICS)
+    found = Search.run(
+        LOGISTIC, data.training_set(LOGISTIC.fold_count), results.subfolder(JOURNAL), metrics=search.METRICS
+    )
     with results.publish() as version:
         version.write("fold_scores", found.fold_scores)
-    scored = predict_with_each({metric: winner.model for metric, winner in found.winners.items()}, data.split(VALIDATION))
+    scored = predict_with_each(
+        {metric: winner.model for metric, winner in found.winners.items()}, data.split(VALIDATION)
+    )
     measured = evaluate(checkpointed(scored), ["model"]).selectExpr(
         "model AS metric", "row_count AS validation_count", "accuracy AS validation_accuracy", "auc AS validation_auc"
     )
@@ -143,17 +154,23 @@ def logistic_search(spark: SparkSession, folder: str, output: str | None = None)
     return constant_table(spark, choices, "metric string, best_c double, mean_score double").join(measured, "metric")
 
 
-def forest_search(spark: SparkSession, folder: str, output: str | None = None, candidates: Sequence | None = None) -> DataFrame:
+def forest_search(
+    spark: SparkSession, folder: str, output: str | None = None, candidates: Sequence | None = None
+) -> DataFrame:
     """100 drawn forest settings ranked by cross-validated accuracy. Saves all fold scores and the refitted winner."""
     return _ranked_search(FOREST, spark, folder, output, candidates)
 
 
-def boosted_search(spark: SparkSession, folder: str, output: str | None = None, candidates: Sequence | None = None) -> DataFrame:
+def boosted_search(
+    spark: SparkSession, folder: str, output: str | None = None, candidates: Sequence | None = None
+) -> DataFrame:
     """100 drawn boosting settings ranked by cross-validated accuracy. Saves all fold scores and the refitted winner."""
     return _ranked_search(BOOSTED, spark, folder, output, candidates)
 
 
-def _ranked_search(family: Family, spark: SparkSession, folder: str, output: str | None, candidates: Sequence | None) -> DataFrame:
+def _ranked_search(
+    family: Family, spark: SparkSession, folder: str, output: str | None, candidates: Sequence | None
+) -> DataFrame:
     data, results = PreparedData.read(spark, folder), OutputFolder.given_or_new(spark, output, f"{family.name}-search")
     found = Search.run(family, data.training_set(family.fold_count), results.subfolder(JOURNAL), candidates)
     model = found.winners["accuracy"].model

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from paysieve.operators import features, splits
 from paysieve.operators.features import Preparation
 from paysieve.sources.outputs import OutputFolder, Version
 from paysieve.sources.payments import PaymentTables, read_source, read_transactions
+from paysieve.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -31,9 +33,15 @@ class PreparedData:
         By default, columns, fill values and levels are learnt from all rows, the unlabelled ones included.
         With ``leak_free`` they are learnt from the fit rows alone.
         """
-        tables = tables.with_split()
-        teachers = tables.where(F.col(SPLIT) == FIT) if leak_free else tables
-        preparation = Preparation.learn(teachers.blocks(), tables.columns)
+
+        def learn(teachers: PaymentTables) -> Preparation:
+            return Preparation.learn(teachers.blocks(), teachers.columns)
+
+        if leak_free:
+            tables = tables.with_split()
+            preparation = learn(tables.where(F.col(SPLIT) == FIT))
+        else:
+            tables, preparation = run_together(tables.spark, [tables.with_split, partial(learn, tables)])
         stack = tables.stack([TIME, *preparation.columns])
         return cls(preparation, preparation.transform(stack, [KEY, TIME, SPLIT, F.col(LABEL).cast("int")]))
 
@@ -137,7 +145,9 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, fraud count, identity coverage and time span of the fit, validation and test sets."""
     tables = PaymentTables.read(spark, folder).with_split()
-    marked = {origin: table.select(KEY, F.lit(True).alias("has_identity")) for origin, table in tables.identities.items()}
+    marked = {
+        origin: table.select(KEY, F.lit(True).alias("has_identity")) for origin, table in tables.identities.items()
+    }
     return (
         replace(tables, identities=marked)
         .stack([TIME, "has_identity"])

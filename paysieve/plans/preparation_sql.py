@@ -1,6 +1,15 @@
 """The results of ``preparation`` as DuckDB SQL."""
 
-from paysieve.plans.common_sql import PAYMENT_TEXT_COLUMNS, SPLIT_STACK, STACK, STACK_CELLS, TRANSACTIONS, cells, modes, present
+from paysieve.plans.common_sql import (
+    PAYMENT_TEXT_COLUMNS,
+    SPLIT_STACK,
+    STACK,
+    STACK_CELLS,
+    TRANSACTIONS,
+    cells,
+    modes,
+    present,
+)
 
 _COLUMN_ORDER = f"SELECT column_name, row_number() OVER () AS place FROM (DESCRIBE {STACK})"
 

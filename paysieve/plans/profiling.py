@@ -45,7 +45,9 @@ def column_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How the gaps and means of numeric columns differ between the labelled period and the one to score."""
-    return profile.drift(read_source(spark, folder, "train_transaction"), read_source(spark, folder, "test_transaction"))
+    return profile.drift(
+        read_source(spark, folder, "train_transaction"), read_source(spark, folder, "test_transaction")
+    )
 
 
 def approx_column_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,5 +62,7 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_devices(spark: SparkSession, folder: str) -> DataFrame:
     """The device descriptions on at least 0.5% of the identity records, with counts to within 0.1% of all."""
-    devices = union_all(read_source(spark, folder, name).select("deviceinfo") for name in ("train_identity", "test_identity"))
+    devices = union_all(
+        read_source(spark, folder, name).select("deviceinfo") for name in ("train_identity", "test_identity")
+    )
     return sketches.frequent_values(devices, "deviceinfo")

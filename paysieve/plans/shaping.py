@@ -92,7 +92,9 @@ def hour_and_log_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 def hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled payment's time beside its hour of day."""
-    return read_source(spark, folder, "train_transaction").select(KEY, LABEL, TIME, scalars.hour_of_day(TIME).alias("hours"))
+    return read_source(spark, folder, "train_transaction").select(
+        KEY, LABEL, TIME, scalars.hour_of_day(TIME).alias("hours")
+    )
 
 
 def log_amount(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """The results of ``shaping`` as DuckDB SQL."""
 
-from paysieve.plans.common_sql import HOUR_OF_DAY, LOG_AMOUNT, PAYMENT_TEXT_COLUMNS, TRAIN_JOINED, TRANSACTIONS, present, without_nan
+from paysieve.plans.common_sql import (
+    HOUR_OF_DAY,
+    LOG_AMOUNT,
+    PAYMENT_TEXT_COLUMNS,
+    TRAIN_JOINED,
+    TRANSACTIONS,
+    present,
+    without_nan,
+)
 
 PAYMENTS_WITH_IDENTITY = without_nan("""
 SELECT t.transactionid, isfraud, transactionamt, i.transactionid IS NOT NULL AS has_identity,

@@ -2,13 +2,12 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paysieve.functions.columns import named, quoted, require_columns
+from paysieve.functions.columns import quoted, require_columns, text_literal
 from paysieve.sources import files
-from paysieve.sources.csv_types import infer_types, parse_value, unless_missing
+from paysieve.sources.csv_types import MISSING_TOKENS, infer_types
 
 # RFC 4180: quotes are escaped by doubling them, and outer spaces belong to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -46,15 +45,15 @@ def infer_schema(text: DataFrame) -> T.StructType:
 def apply_schema(text: DataFrame, schema: T.StructType, source: str = "The CSV source") -> DataFrame:
     """Type a table of strings by column name. A value that does not fit stops the job instead of turning null."""
     require_columns(text, schema.names, source)
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
-    def typed(field: T.StructField) -> Column:
-        raw = named(field.name)
-        if isinstance(field.dataType, T.StringType):
-            return unless_missing(raw)
-        complaint = F.concat(F.lit(f"{source}: {field.name} is not a valid {field.dataType.simpleString()}: "), raw)
-        return F.coalesce(parse_value(raw, field.dataType), F.when(unless_missing(raw).isNotNull(), F.raise_error(complaint)))
+    def typed(field: T.StructField) -> str:
+        name, data_type = quoted(field.name), field.dataType.simpleString()
+        complaint = text_literal(f"{source}: {field.name} is not a valid {data_type}: ")
+        value = name if data_type == "string" else f"coalesce(try_cast({name} AS {data_type}), raise_error({complaint} || {name}))"
+        return f"if({name} NOT IN ({tokens}), {value}, NULL) AS {name}"
 
-    return text.select(*[typed(field).alias(field.name) for field in schema])
+    return text.selectExpr(*map(typed, schema))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True) -> DataFrame:

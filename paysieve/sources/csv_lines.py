@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysieve.functions.columns import named
+from paysieve.functions.columns import evaluated_once
 from paysieve.sources import files
 from paysieve.sources.csv_types import infer_types, parse_value, unless_missing
 from paysieve.sources.outputs import Version
@@ -65,12 +65,7 @@ def split_fields(line: Column) -> Column:
 
 def _data_records(lines: DataFrame) -> DataFrame:
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    return _evaluated_once(data.select(*LINE_COLUMNS), split_fields(F.col("line_text")), "fields")
-
-
-def _evaluated_once(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add a column through a generator, so that later filters cannot inline and repeat its expression."""
-    return df.withColumn(name, F.explode(F.array(value)))
+    return evaluated_once(data.select(*LINE_COLUMNS), "fields", split_fields(F.col("line_text")))
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -80,11 +75,13 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     texts = [unless_missing(F.get("fields", position)).alias(f"_{position}") for position in range(len(schema))]
     records = _data_records(lines).select("*", *texts)
-    values = [parse_value(F.col(f"_{position}"), field.dataType).alias(field.name) for position, field in enumerate(schema)]
-    typed = _evaluated_once(records, F.struct(*values), "record")
+    values = [
+        parse_value(F.col(f"_{position}"), field.dataType).alias(field.name) for position, field in enumerate(schema)
+    ]
+    typed = evaluated_once(records, "record", F.struct(*values))
     reason = F.when(F.col("fields").isNull(), "broken quoting").when(F.size("fields") > len(schema), "too many fields")
     for position, field in enumerate(schema):
-        misfit = F.col(f"_{position}").isNotNull() & named("record")[field.name].isNull()
+        misfit = F.col(f"_{position}").isNotNull() & F.col("record")[field.name].isNull()
         reason = reason.when(misfit, f"{field.name} is not a valid {field.dataType.simpleString()}")
     return typed.select(*LINE_COLUMNS, "record", reason.alias(REASON))
 
@@ -103,7 +100,9 @@ def write_parsed(lines: DataFrame, schema: T.StructType, version: Version) -> tu
     """Parse a lines table once into typed ``rows`` and a ``quarantine``, both with their file name."""
     parsed = parse_lines(lines, schema).persist()
     try:
-        return version.write("rows", accepted_rows(parsed, "file_name")), version.write("quarantine", rejected_lines(parsed))
+        return version.write("rows", accepted_rows(parsed, "file_name")), version.write(
+            "quarantine", rejected_lines(parsed)
+        )
     finally:
         parsed.unpersist()
 

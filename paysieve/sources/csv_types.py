@@ -69,12 +69,16 @@ def infer_types(records: DataFrame, names: Sequence[str], fields: str = "fields"
     without values is a double.
     """
     padded = F.concat(fields, F.array_repeat(F.lit(""), len(names) - F.size(fields)))
-    cells = records.select(F.posexplode(padded).alias("position", "text")).withColumn("text", unless_missing(F.col("text")))
+    cells = records.select(F.posexplode(padded).alias("position", "text")).withColumn(
+        "text", unless_missing(F.col("text"))
+    )
     text = F.col("text")
     fitting = [F.when(parse_value(text, candidate).isNotNull(), rank) for rank, candidate in enumerate(INFERRED_TYPES)]
     ranked = cells.select("position", F.when(text.isNotNull(), F.coalesce(*fitting, F.lit(len(fitting)))).alias("rank"))
     seen = ranked.groupBy("position", "rank").count()
-    every_column = records.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS position", "0L AS count")
+    every_column = records.sparkSession.range(len(names), numPartitions=1).selectExpr(
+        "int(id) AS position", "0L AS count"
+    )
     summary = (
         seen.unionByName(every_column, allowMissingColumns=True)
         .groupBy("position")

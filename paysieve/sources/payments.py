@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from paysieve.operators.splits import split_column
 from paysieve.sources import files
 from paysieve.sources.csv_files import read_csv
 from paysieve.sources.tables import read_table
-from paysieve.workspace import new_folder
+from paysieve.workspace import new_folder, run_together
 
 REQUIRED_COLUMNS = {
     "train_transaction": (KEY, TIME, LABEL),
@@ -58,10 +59,17 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parsed)
 
 
+def read_sources(
+    spark: SparkSession, folder: str, names: Sequence[str] = tuple(REQUIRED_COLUMNS)
+) -> dict[str, DataFrame]:
+    """Read several sources, listing their files and footers side by side."""
+    return dict(zip(names, run_together(spark, [partial(read_source, spark, folder, name) for name in names])))
+
+
 def read_transactions(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Labelled and unlabelled transactions in one table, with all their features or only ``columns``."""
-    tables = {origin: read_source(spark, folder, f"{origin}_transaction") for origin in (TRAIN, TEST)}
-    return union_by_name({origin: _narrowed(table, columns) for origin, table in tables.items()})
+    train, test = read_sources(spark, folder, ["train_transaction", "test_transaction"]).values()
+    return union_by_name({TRAIN: _narrowed(train, columns), TEST: _narrowed(test, columns)})
 
 
 def _narrowed(table: DataFrame, columns: Sequence[str] | None) -> DataFrame:
@@ -93,11 +101,14 @@ class PaymentTables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, origins: Sequence[str] = (TRAIN, TEST)) -> PaymentTables:
         """Read ``<origin>_transaction`` and ``<origin>_identity`` for each origin."""
+        names = [f"{origin}_{kind}" for origin in origins for kind in ("transaction", "identity")]
+        tables = read_sources(spark, folder, names)
+        return cls.of({origin: (tables[f"{origin}_transaction"], tables[f"{origin}_identity"]) for origin in origins})
 
-        def pair(origin: str) -> tuple[DataFrame, DataFrame]:
-            return read_source(spark, folder, f"{origin}_transaction"), read_source(spark, folder, f"{origin}_identity")
-
-        return cls.of({origin: pair(origin) for origin in origins})
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return next(iter(self.transactions.values())).sparkSession
 
     @property
     def columns(self) -> list[str]:
@@ -118,7 +129,10 @@ class PaymentTables:
     def blocks(self) -> list[DataFrame]:
         """The stack as two column blocks: the wide one that needs no join, and the narrow one that does."""
         joined = {name for table in self.identities.values() for name in feature_columns(table)}
-        return [self.stack([name for name in self.columns if (name in joined) == needs_join]) for needs_join in (False, True)]
+        return [
+            self.stack([name for name in self.columns if (name in joined) == needs_join])
+            for needs_join in (False, True)
+        ]
 
     def with_split(self) -> PaymentTables:
         """Add ``split``: 'fit' for the earliest four fifths of the labelled rows, 'validation' or 'test' otherwise."""
@@ -130,4 +144,6 @@ class PaymentTables:
         return self._map(lambda _, table: table.where(condition))
 
     def _map(self, change: Callable[[str, DataFrame], DataFrame]) -> PaymentTables:
-        return replace(self, transactions={origin: change(origin, table) for origin, table in self.transactions.items()})
+        return replace(
+            self, transactions={origin: change(origin, table) for origin, table in self.transactions.items()}
+        )

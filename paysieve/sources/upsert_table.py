@@ -32,7 +32,9 @@ class UpsertTable:
         """Store initial rows, older than any message, unless the table exists already."""
         if not self.folder.versions():
             with self.folder.publish() as version:
-                version.write(SNAPSHOT, nan_as_null(rows).withColumns({name: F.lit(None).cast("long") for name in RECENCY}))
+                version.write(
+                    SNAPSHOT, nan_as_null(rows).withColumns({name: F.lit(None).cast("long") for name in RECENCY})
+                )
 
     def merge(self, messages: DataFrame) -> None:
         """Apply messages, all or none."""

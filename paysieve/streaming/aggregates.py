@@ -20,7 +20,9 @@ from paysieve.streaming.batches import CURRENT, UNTIL_IDLE, current_table, first
 def start_hourly_fraud_rate(payments: DataFrame, output: OutputFolder, trigger: Mapping = UNTIL_IDLE) -> StreamingQuery:
     """Keep volume and fraud rate per hour. The state is one row per hour, so no watermark is needed."""
     rates = rate_by_group(payments, [(period_number(TIME, HOUR) * HOUR).alias("hour_start")])
-    rates = rates.select("hour_start", hour_of_day("hour_start").alias("hours"), "row_count", "fraud_count", "fraud_rate")
+    rates = rates.select(
+        "hour_start", hour_of_day("hour_start").alias("hours"), "row_count", "fraud_count", "fraud_rate"
+    )
     return start_publishing(rates, output, lambda table, version: version.write(CURRENT, table), trigger, "complete")
 
 
@@ -55,7 +57,9 @@ def start_fill_statistics(payments: DataFrame, output: OutputFolder, trigger: Ma
     return start_publishing(tallies, output, write, trigger, "complete")
 
 
-def start_daily_confusion(log: DataFrame, payments: DataFrame, output: OutputFolder, trigger: Mapping = UNTIL_IDLE) -> StreamingQuery:
+def start_daily_confusion(
+    log: DataFrame, payments: DataFrame, output: OutputFolder, trigger: Mapping = UNTIL_IDLE
+) -> StreamingQuery:
     """Keep each scorer's confusion counts per day of payment. A repeated score counts once, however late."""
     labels = payments.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, period_number(TIME, DAY).alias("day"))
 

@@ -29,7 +29,9 @@ def start_identity_join(
     last unmatched ones. Here every payment is written at once, matched or not, and an identity message
     that comes later adds its pairs then.
     """
-    both = union_all([payments.select(F.struct("*").alias("payments")), identities.select(F.struct("*").alias("identities"))])
+    both = union_all(
+        [payments.select(F.struct("*").alias("payments")), identities.select(F.struct("*").alias("identities"))]
+    )
 
     def write(batch: DataFrame, version: Version) -> None:
         def store_new(side: str) -> DataFrame:
@@ -42,7 +44,9 @@ def start_identity_join(
         known = new_identities if old_identities is None else new_identities.unionByName(old_identities)
         pairs = [match_identities(new_payments, known, "left", tolerance).withColumn("is_late", F.lit(False))]
         if old_payments is not None:
-            pairs.append(match_identities(old_payments, new_identities, "inner", tolerance).withColumn("is_late", F.lit(True)))
+            pairs.append(
+                match_identities(old_payments, new_identities, "inner", tolerance).withColumn("is_late", F.lit(True))
+            )
         version.write("joined", union_all(pairs))
 
     return start_publishing(both, output, write, trigger)

@@ -18,7 +18,9 @@ FILES_PER_BATCH = 10_000
 
 def load_report(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per file: lines loaded and rejected, and the frauds and total amount among the loaded ones."""
-    lines = union_all([rows.select("file_name", F.lit(True).alias("loaded"), LABEL, AMOUNT), quarantine.select("file_name")])
+    lines = union_all(
+        [rows.select("file_name", F.lit(True).alias("loaded"), LABEL, AMOUNT), quarantine.select("file_name")]
+    )
     return lines.groupBy("file_name").agg(
         F.count("loaded").alias("loaded_count"),
         F.count_if(F.col("loaded").isNull()).alias("rejected_count"),

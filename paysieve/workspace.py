@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Sequence
@@ -17,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "paysieve-library.zip"
 CONCURRENT_ACTIONS = 4
 
+_SETUP_LOCK = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure that checkpoints can use it.
@@ -26,10 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paysieve-"))
+    with _SETUP_LOCK:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paysieve-"))
     return configured or context.getCheckpointDir()
 
 
@@ -60,12 +64,17 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors, present and future, without installing it there."""
     package = Path(__file__).parent
     came_as_archive = not package.is_dir()
-    if came_as_archive or any(path.endswith(LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+    with _SETUP_LOCK:
+        if came_as_archive or any(path.endswith(LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        path = f"{new_folder(spark, 'library')}/{LIBRARY_ARCHIVE}"
+        files.write_bytes(spark, path, _zipped(package))
+        spark.sparkContext.addPyFile(files.uri(spark, path))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}/{LIBRARY_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.uri(spark, path))
+    return content.getvalue()

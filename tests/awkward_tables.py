@@ -90,7 +90,9 @@ def write_awkward_tables(source: str, target: Path) -> None:
     honest = [row["transactionid"] for row in tables["train_transaction"][0] if row["isfraud"] == 0]
     tables["risk_scores"][0].extend({"transactionid": key, "scorer": "one class", "score": 0.9} for key in honest[:3])
     times = [-1, 0, 3599, 3600, 3601, 7200, 7201]
-    tables["transaction_feed"] = load("transaction_feed", ("delivery_id",), transactionid=[1, 1, honest[0], None], receiveddt=times)
+    tables["transaction_feed"] = load(
+        "transaction_feed", ("delivery_id",), transactionid=[1, 1, honest[0], None], receiveddt=times
+    )
     tables["identity_feed"] = load("identity_feed", ("delivery_id",), transactionid=[1, 2], receiveddt=times)
 
     lines, _ = tables["transaction_csv"] = load("transaction_csv")
@@ -103,4 +105,6 @@ def write_awkward_tables(source: str, target: Path) -> None:
         folder = target / f"{name}.parquet"
         folder.mkdir()
         for number, part in enumerate(np.array_split(random.permutation(len(rows)), 3)):
-            pq.write_table(pa.Table.from_pylist([rows[place] for place in part], schema), folder / f"part-{number}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist([rows[place] for place in part], schema), folder / f"part-{number}.parquet"
+            )

@@ -1,15 +1,30 @@
-"""Comparing DataFrames with expected rows and with DuckDB."""
+"""Building small DataFrames, and comparing them with expected rows and with DuckDB."""
 
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from hypothesis import Phase, settings
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Every example runs Spark jobs, so properties are tried on few, repeatable ones.
+FEW_EXAMPLES = settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 
 SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
 
 
+def table(spark: SparkSession, rows: Iterable[Sequence], fields: str) -> DataFrame:
+    """A DataFrame of the given rows. They travel as Arrow, so using it starts no Python workers."""
+    schema = StructType.fromDDL(fields)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table in the folder."""
     connection = duckdb.connect()
@@ -51,3 +66,11 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def pairwise_auc(rows: Iterable[Sequence]) -> float | None:
+    """The ROC area of (label, score) pairs, by comparing every fraud with every honest row."""
+    rows = list(rows)
+    frauds, honest = (np.array([score for label, score in rows if label == wanted]) for wanted in (1, 0))
+    outcomes = np.sign(frauds[:, None] - honest[None, :])
+    return float(outcomes.mean() + 1) / 2 if outcomes.size else None
