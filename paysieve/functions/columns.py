@@ -20,7 +20,7 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal that reaches the JVM in one call, however many elements it has."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 from paysieve.models import grids
-from paysieve.models.growth import Grower, lanes_per_batch
+from paysieve.models.growth import grow_stands
 from paysieve.models.shards import Shard
-from paysieve.models.splitting import Cells, GrowthRule, OpenNodes, Tile, scramble
+from paysieve.models.splitting import CELLS_PER_STEP, Cells, GrowthRule, OpenNodes, Tile, pick, scramble
 from paysieve.models.training import TrainingSet, Trial, sigmoid
 from paysieve.models.trees import Nodes
 from paysieve.sources.outputs import Version
@@ -29,8 +28,8 @@ GRID = {
     "min_leaf_weight": (1, 3, 5, 7),
 }
 
-# Gradients and weights are counted in units of 1 / UNITS, which leaves 64 bits room for 5e11 rows.
-UNITS = 2**24
+# Gradients and weights are counted in units of 1 / UNITS, which leaves 64 bits room for 8e12 rows.
+UNITS = 2**20
 
 _LANE = np.dtype(
     [
@@ -97,39 +96,68 @@ def candidates(count: int = grids.CANDIDATE_COUNT, seed: int = grids.SEED) -> li
 
 def fit_trials(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[dict[Trial, BoostedModel]]:
     """Fit all the trials, yielding them batch by batch as they finish."""
-    with Grower(training, len(trials)) as grower:
-        for batch in batched(trials, lanes_per_batch(training)):
-            lanes = np.array([_lane(trial, training) for trial in batch], _LANE)
-            nodes, roots = grower.grow(_BoostingRule, lanes)
-            yield {
-                trial: BoostedModel(nodes, own_roots, trial.settings.max_depth, float(prior))
-                for trial, own_roots, prior in zip(batch, roots, lanes["prior"])
-            }
+    lanes = [_lane(trial, training) for trial in trials]
+    for stands in grow_stands(training, _BoostingRule, lanes):
+        yield {
+            trials[number]: BoostedModel(*stand, trials[number].settings.max_depth, lanes[number]["prior"].item())
+            for number, stand in stands.items()
+        }
 
 
-def _lane(trial: Trial, training: TrainingSet) -> tuple:
+def _lane(trial: Trial, training: TrainingSet) -> np.ndarray:
     values = {
         **vars(trial.settings),
         "held_out": trial.held_out,
         "features_tried": max(1, int(trial.settings.feature_share * training.feature_count)),
         "prior": training.prior_log_odds(trial.held_out),
     }
-    return tuple(values[name] for name in _LANE.names)
+    return np.array([tuple(values[name] for name in _LANE.names)], _LANE)
 
 
 class _SparseIndex(NamedTuple):
-    """The row and bin of every value outside its feature's fullest bin, by feature, with ``sizes`` per feature."""
+    """The row and bin of every value outside its feature's fullest bin, in runs of ``sizes[fold, feature]``."""
 
     rows: np.ndarray
     bins: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def of(cls, shard: Shard, fullest: np.ndarray) -> _SparseIndex:
+        rows, bins, sizes = [], [], []
+        for fold in range(shard.folds.max() + 1):
+            members = np.flatnonzero(shard.folds == fold).astype(np.min_scalar_type(len(shard.folds)))
+            codes = shard.features[members].T
+            is_listed = codes != fullest[:, None]
+            rows.append(np.broadcast_to(members, codes.shape)[is_listed])
+            bins.append(codes[is_listed])
+            sizes.append(is_listed.sum(axis=1))
+        return cls(np.concatenate(rows), np.concatenate(bins), np.array(sizes))
+
+    def entries(self, held_out: int, features: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Cache-sized pieces of the rows outside a fold, with their bins counted from each feature's start."""
+        wanted = np.zeros(self.sizes.shape, bool)
+        wanted[np.ix_(np.arange(len(wanted)) != held_out, features)] = True
+        is_wanted = np.repeat(wanted.ravel(), self.sizes.ravel())
+        rows, bins = self.rows[is_wanted], self.bins[is_wanted]
+        starts = np.repeat(np.resize(starts.astype(np.int32), wanted.sum()), self.sizes[wanted])
+        for first in range(0, len(rows), CELLS_PER_STEP):
+            piece = slice(first, first + CELLS_PER_STEP)
+            yield rows[piece].astype(np.intp), starts[piece] + bins[piece]
+
+
+def _gradient_and_weight(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Both measures of each row in whole units, as one complex number so that one scatter-add serves both."""
+    probability, measured = sigmoid(log_odds), np.empty(len(labels), complex)
+    measured.real = np.rint((probability - labels) * UNITS)
+    measured.imag = np.rint(probability * (1 - probability) * UNITS)
+    return measured
+
 
 class _BoostingRule(GrowthRule):
     """Measures gradient and weight. All nodes of a tree share its features.
 
     Most values are zeros and unset flags, so histograms visit only the rest and fill each feature's
-    fullest bin by subtraction. Both measures ride in one complex number, which halves the scatter-adds.
+    fullest bin by subtraction.
     """
 
     measures = 2
@@ -142,36 +170,26 @@ class _BoostingRule(GrowthRule):
 
     def new_tile(self, shard: Shard, lanes: range) -> Tile:
         tile = super().new_tile(shard, lanes)
-        is_listed = (shard.features != self.fullest).T
-        index = _SparseIndex(
-            np.nonzero(is_listed)[1].astype(np.int32), shard.features.T[is_listed], is_listed.sum(axis=1)
-        )
         priors = self.lanes["prior"][lanes.start : lanes.stop, None]
-        return replace(tile, log_odds=np.full(tile.places.shape, priors, np.float32), index=index)
+        return replace(
+            tile, log_odds=np.full(tile.places.shape, priors, np.float32), index=_SparseIndex.of(shard, self.fullest)
+        )
 
     def histogram(self, tile: Tile, nodes: OpenNodes, cells: Cells) -> np.ndarray:
-        index, node_count = tile.index, len(nodes.lane)
         # Rows outside these nodes go to one spare node at the end, which is cheaper than filtering them out.
-        sums, totals = np.zeros(cells.count + self.widths.sum(), complex), np.zeros(node_count + 1, complex)
+        spare = len(nodes.lane)
+        sums, totals = np.zeros(cells.count + self.widths.sum(), complex), np.zeros(spare + 1, complex)
         node_start = np.r_[cells.start[cells.first_segment[:-1]], cells.count]
         for lane, first_node in zip(*np.unique(nodes.lane, return_index=True)):
-            node = np.minimum(
-                (tile.places[lane - tile.lanes.start] - np.int32(nodes.first)).view(np.uint32), node_count
-            ).astype(np.intp)
-            probability = sigmoid(tile.log_odds[lane - tile.lanes.start])
-            measured = np.empty(len(node), complex)
-            measured.real = np.rint((probability - tile.shard.labels) * UNITS)
-            measured.imag = np.rint(probability * (1 - probability) * UNITS)
+            node = tile.places[lane - tile.lanes.start] - np.intp(nodes.first)
+            node[(node < 0) | (node > spare)] = spare
+            measured = _gradient_and_weight(tile.log_odds[lane - tile.lanes.start], tile.shard.labels)
             np.add.at(totals, node, measured)
 
-            segments = slice(*cells.first_segment[first_node : first_node + 2])
-            features = cells.feature[segments]
-            is_drawn = np.repeat(np.bincount(features, minlength=len(self.widths)) > 0, index.sizes)
-            rows = index.rows[is_drawn].astype(np.intp)
-            cell = np.repeat(cells.start[segments] - node_start[first_node], index.sizes[features])
-            cell += index.bins[is_drawn]
-            cell += node_start.take(node).take(rows)
-            np.add.at(sums, cell, measured.take(rows))
+            segments, row_start = slice(*cells.first_segment[first_node : first_node + 2]), pick(node_start, node)
+            starts = cells.start[segments] - node_start[first_node]
+            for rows, offsets in tile.index.entries(self.lanes["held_out"][lane], cells.feature[segments], starts):
+                np.add.at(sums, pick(row_start, rows) + offsets, pick(measured, rows))
         sums = sums[: cells.count]
         sums[cells.start + self.fullest[cells.feature]] = totals[cells.node] - np.add.reduceat(sums, cells.start)
         return np.array([sums.real, sums.imag], np.int64)

@@ -8,7 +8,7 @@ every pass 300 times; nor does it offer second-order boosting or a least size fo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark import RDD
 
 from paysieve.models.binning import Binning
 from paysieve.models.shards import CACHE_LEVEL, Layout
-from paysieve.models.splitting import CELLS_PER_STEP, CLOSED, GrowthRule, Moves, OpenNodes, Splits, Tile
+from paysieve.models.splitting import CLOSED, GrowthRule, Moves, OpenNodes, Splits, Tile
 from paysieve.models.training import TrainingSet
 from paysieve.models.trees import LEAF, Nodes
 from paysieve.sources import files
@@ -31,20 +31,51 @@ PLACES_PER_CORE = 8_000_000
 MIN_LANES_PER_BATCH = 50
 
 HISTOGRAM_BYTES_PER_RUN = 2**20
+PLACES_PER_RUN = 2**16
 RUNS_PER_TASK = 256
 REPLAYED_PLACES = 1_000_000
 MAX_REPLAYED_LEVELS = 24
 STATES_PER_CHECKPOINT = 12
 
 
-def lanes_per_batch(training: TrainingSet) -> int:
-    """How many lanes to grow together. Each lane adds a few bytes to every cached row."""
-    cores = training.spark.sparkContext.defaultParallelism
-    return max(MIN_LANES_PER_BATCH, PLACES_PER_CORE * cores // training.row_count)
+class TreesTooLarge(ValueError):
+    """The trees being grown together have more than ``MAX_NODES`` nodes."""
+
+
+class Stand(NamedTuple):
+    """The trees of one model: the ``roots`` of its lanes' trees in order, within ``nodes`` that others share."""
+
+    nodes: Nodes
+    roots: np.ndarray
 
 
-class Grower:
-    """Bins and caches a training set once, then grows batches of lanes on it. Use it in a ``with`` block."""
+def grow_stands(
+    training: TrainingSet, kind: type[GrowthRule], stands: Sequence[np.ndarray]
+) -> Iterator[dict[int, Stand]]:
+    """Grow each array of lanes into a ``Stand``, yielding them by number, batch by batch.
+
+    Every lane adds a few bytes to each cached row, which limits a batch. A batch whose trees turn out too
+    large together is begun again at half the size.
+    """
+    cores = training.spark.sparkContext.defaultParallelism
+    lane_budget = max(MIN_LANES_PER_BATCH, PLACES_PER_CORE * cores // training.row_count)
+    batch_size, done = max(1, lane_budget // max(map(len, stands))), 0
+    with _Grower(training, sum(map(len, stands))) as grower:
+        while batch := stands[done : done + batch_size]:
+            try:
+                nodes, roots = grower.grow(kind, np.concatenate(batch))
+            except TreesTooLarge:
+                if len(batch) == 1:
+                    raise
+                batch_size = len(batch) // 2
+                continue
+            spans = pairwise(np.cumsum([0, *map(len, batch)]))
+            yield {number: Stand(nodes, np.concatenate(roots[slice(*span)])) for number, span in enumerate(spans, done)}
+            done += len(batch)
+
+
+class _Grower:
+    """Bins and caches a training set once, then grows batches of lanes on it."""
 
     def __init__(self, training: TrainingSet, lane_count: int) -> None:
         if not training.feature_count:
@@ -54,7 +85,7 @@ class Grower:
         self.layout = Layout.plan(training, lane_count)
         self.shards = self.layout.deal(training, self.binning.encode)
 
-    def __enter__(self) -> Grower:
+    def __enter__(self) -> _Grower:
         self.shards.persist(CACHE_LEVEL)
         return self
 
@@ -67,13 +98,13 @@ class Grower:
         dealt = [np.arange(group, len(lanes), self.layout.groups) for group in range(self.layout.groups)]
         group_starts = np.cumsum([0, *map(len, dealt)])
         order = np.concatenate(dealt)
-        rule = kind(np.asarray(lanes)[order], self.binning.widths, self.binning.fullest)
+        rule = kind(lanes[order], self.binning.widths, self.binning.fullest)
         shard_rows = max(1, self.training.row_count // self.layout.shards)
 
         tiles = self.shards.map(lambda task: rule.new_tile(task[1], range(*group_starts[task[0] : task[0] + 2])))
         state = _RowState(self.training, tiles, rule, places_per_tile=shard_rows * len(dealt[0]))
         builder = _TreeBuilder(rule)
-        lane_cuts = np.union1d(group_starts, np.arange(0, len(lanes), max(1, CELLS_PER_STEP // shard_rows)))
+        lane_cuts = np.union1d(group_starts, np.arange(0, len(lanes), max(1, PLACES_PER_RUN // shard_rows)))
         try:
             moves = builder.start()
             while len(builder.frontier.lane):
@@ -97,7 +128,7 @@ class Grower:
         for some in batched(runs, RUNS_PER_TASK * self.layout.groups):
             histograms = state.tiles.flatMap(partial(_histograms, rule, list(state.pending), some))
             size = node_bytes[some[0].first : some[-1].first + len(some[-1].lane)].sum()
-            splits = self.layout.merge(histograms, size, partial(_splits_of_run, rule, some))
+            splits = self.layout.merge(histograms, len(some), size, partial(_splits_of_run, rule, some))
             found += [splits[number] for number in range(len(some))]
         return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)])
 
@@ -106,7 +137,9 @@ def _histograms(rule: GrowthRule, pending: list[Moves], runs: tuple[OpenNodes, .
     own = [(number, run) for number, run in enumerate(runs) if int(run.lane[0]) in tile.lanes]
     if own:
         tile = rule.advance(tile, pending)
-    return ((number, rule.histogram(tile, run, rule.cells(run))) for number, run in own)
+    for number, run in own:
+        histogram = rule.histogram(tile, run, rule.cells(run))
+        yield number, histogram.astype(np.min_scalar_type(-max(histogram.max(), -histogram.min()) - 1))
 
 
 def _splits_of_run(rule: GrowthRule, runs: tuple[OpenNodes, ...], number: int, histogram: np.ndarray) -> Splits:
@@ -203,14 +236,18 @@ class _TreeBuilder:
         self.frontier = _Frontier(*[np.concatenate(columns)[order] for columns in zip(opened, roots)])
         place = np.argsort(order)
 
-        target = np.full((len(parents.node) + 1, 2), CLOSED, np.int32)
+        target = np.full((len(parents.node), 2), CLOSED, np.int32)
         target[parent[stays_open], side[stays_open]] = place[: len(opened.lane)]
-        payout = np.repeat(np.r_[value, 0].astype(np.float32), 2).reshape(-1, 2)
+        payout = np.repeat(value.astype(np.float32), 2).reshape(-1, 2)
         payout[parent, side] = np.where(stays_open, 0, child_value)
         restart = np.full(len(rule.lanes), CLOSED, np.int32)
         restart[roots.lane] = place[len(opened.lane) :]
         return Moves(
-            np.pad(splits.feature, (0, 1)), np.pad(splits.bin, (0, 1)), target.ravel(), payout.ravel(), restart
+            feature=np.pad(splits.feature, (1, 0)),
+            bin=np.pad(splits.bin, (1, 0)),
+            target=np.pad(target.ravel(), (2, 0), constant_values=CLOSED),
+            payout=np.pad(payout.ravel(), (2, 0)),
+            restart=restart,
         )
 
     def finish(self, binning: Binning) -> tuple[Nodes, list[np.ndarray]]:
@@ -230,7 +267,7 @@ class _TreeBuilder:
     def _new_nodes(self, count: int) -> np.ndarray:
         self._node_count += count
         if self._node_count > MAX_NODES:
-            raise ValueError(
+            raise TreesTooLarge(
                 f"The trees have outgrown {MAX_NODES:,} nodes. Use a lower depth or larger leaves on this much data."
             )
         return np.arange(self._node_count - count, self._node_count)

@@ -52,7 +52,7 @@ class _Descent:
 def feature_means(training: TrainingSet, layout: Layout, shards: RDD) -> np.ndarray:
     """The centre of the features. Subtracting it keeps large, nearly constant features apart from the intercept."""
     sums = shards.flatMap(lambda task: [(0, task[1].features.sum(axis=0))] if task[0] == 0 else [])
-    return layout.merge(sums, 8 * training.feature_count, lambda _, total: total)[0] / training.row_count
+    return layout.merge(sums, 1, 8 * training.feature_count, lambda _, total: total)[0] / training.row_count
 
 
 def minimise(
@@ -64,7 +64,9 @@ def minimise(
     while running:
         proposals = {number: (trials[number], descents[number].proposal) for number in running}
         derivatives = shards.flatMap(partial(_loss_derivatives, proposals, centre, layout.groups))
-        steps = layout.merge(derivatives, len(proposals) * 4 * (len(centre) + 3) ** 2, partial(_newton_step, proposals))
+        steps = layout.merge(
+            derivatives, len(proposals), len(proposals) * 4 * (len(centre) + 3) ** 2, partial(_newton_step, proposals)
+        )
         for number, step in steps.items():
             descents[number].review(*step)
         running = [number for number in running if not descents[number].is_done(trials[number])]

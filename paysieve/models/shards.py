@@ -27,7 +27,7 @@ MIN_SHARD_ROWS = 12_000
 MAX_SHARD_ROWS = 200_000
 MAX_SHARD_VALUES = 20_000_000
 
-MAX_COLLECTED_BYTES = 8 * 2**20
+MAX_COLLECTED_BYTES = 24 * 2**20
 MERGE_FAN_IN = 128
 
 
@@ -87,7 +87,9 @@ class Layout:
         dealt = rows.repartitionById(self.shards * groups, "task")
         return dealt.mapInArrow(pack, "packed binary").rdd.mapPartitionsWithIndex(unpack)
 
-    def merge[T](self, partials: RDD, bytes_per_shard: int, finish: Callable[[int, np.ndarray], T]) -> dict[int, T]:
+    def merge[T](
+        self, partials: RDD, key_count: int, bytes_per_shard: int, finish: Callable[[int, np.ndarray], T]
+    ) -> dict[int, T]:
         """Add up the tasks' ``(key, array)`` pairs by key and reduce each total to a small result with ``finish``.
 
         Partial sums of a checked small size are collected as they are, which saves a stage. Others are
@@ -97,13 +99,13 @@ class Layout:
             return {key: finish(key, total) for key, total in _sum_by_key(partials.collect())}
 
         groups, sources = self.groups, self.shards
-        tasks = max(self.shards * groups, partials.context.defaultParallelism)
         summed = partials.mapPartitionsWithIndex(
             lambda task, pairs: (((key, task // groups), part) for key, part in pairs)
         )
         while sources > 1:
             sources = math.ceil(sources / MERGE_FAN_IN)
             narrowed = summed.map(lambda pair: ((pair[0][0], pair[0][1] // MERGE_FAN_IN), pair[1]))
+            tasks = min(key_count * sources, partials.context.defaultParallelism)
             summed = narrowed.partitionBy(tasks, _spread(sources)).mapPartitions(_sum_by_key)
         results = summed.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1])))
         collected = dict(results.collect())
@@ -116,7 +118,11 @@ def _spread(sources: int) -> Callable[[tuple[int, int]], int]:
 
 
 def _sum_by_key(pairs: Iterable[tuple]) -> Iterable[tuple]:
+    """Parts may travel in a narrow integer type; their totals are always 64 bits wide."""
     totals = {}
     for key, part in pairs:
-        totals[key] = totals[key] + part if key in totals else part
+        if key in totals:
+            totals[key] += part
+        else:
+            totals[key] = part.astype(np.result_type(part, np.int64))
     return totals.items()

@@ -16,7 +16,7 @@ import numpy as np
 from paysieve.models.shards import Shard
 
 CLOSED = -1
-CELLS_PER_STEP = 2**16
+CELLS_PER_STEP = 2**15
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -27,6 +27,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``values[places]`` without the bounds check, which would take two thirds of the time."""
+    return values.take(places, axis, mode="wrap")
+
+
 class OpenNodes(NamedTuple):
     """A run of open nodes, numbered from ``first`` and sorted by ``lane``. ``draw`` seeds the choice of features."""
 
@@ -57,7 +62,7 @@ class Splits(NamedTuple):
 
 
 class Moves(NamedTuple):
-    """One level's decisions, by open node; a last, idle entry serves the rows that are ``CLOSED``.
+    """One level's decisions, by open node, behind an idle entry that serves the rows that are ``CLOSED``.
 
     ``target`` and ``payout`` have two entries per node: the open node that each side continues in, and
     the leaf value if it ends there. ``restart`` names, per lane, the root of a new tree.
@@ -157,16 +162,16 @@ class GrowthRule(ABC):
         cells = self.cells(nodes)
         total = np.add.reduceat(histogram, cells.start, axis=1)[:, cells.first_segment[:-1]]
         cell = np.flatnonzero(histogram.any(axis=0))
-        segment = np.repeat(np.arange(len(cells.start)), cells.width)[cell]
-        node = cells.node[segment]
-        in_segment = total.take(cells.node, axis=1)
+        segment = pick(np.repeat(np.arange(len(cells.start)), cells.width), cell)
+        node = pick(cells.node, segment)
+        in_segment = pick(total, cells.node, 1)
         before = np.cumsum(in_segment, axis=1) - in_segment
-        left = np.cumsum(histogram.take(cell, axis=1), axis=1) - before.take(segment, axis=1)
-        right = total.take(node, axis=1) - left
+        left = np.cumsum(pick(histogram, cell, 1), axis=1) - pick(before, segment, 1)
+        right = pick(total, node, 1) - left
 
-        allowed = np.flatnonzero(self.allows(left, right, nodes.lane[node]))
-        node, left, right = node[allowed], left.take(allowed, axis=1), right.take(allowed, axis=1)
-        lane = nodes.lane[node]
+        allowed = np.flatnonzero(self.allows(left, right, pick(nodes.lane, node)))
+        node, left, right = pick(node, allowed), pick(left, allowed, 1), pick(right, allowed, 1)
+        lane = pick(nodes.lane.astype(np.intp), node)
         gain = self.cost(total, nodes.lane)[node] - self.cost(left, lane) - self.cost(right, lane)
         best = np.zeros(len(nodes.lane))
         np.maximum.at(best, node, gain)
@@ -192,14 +197,15 @@ class GrowthRule(ABC):
         )
         stride = max(1, CELLS_PER_STEP // len(codes))
         for moves in levels:
-            busy = np.flatnonzero(tile.places.max(axis=1) != CLOSED)
+            feature, busy = moves.feature.astype(np.intp), np.flatnonzero(tile.places.max(axis=1) != CLOSED)
             for start in range(0, len(busy), stride):
                 some = busy[start : start + stride]
-                place = tile.places[some].astype(np.intp)
-                branch = 2 * place + (codes.take(row_start + moves.feature[place]) > moves.bin[place])
-                tile.places[some] = moves.target[branch]
+                place = tile.places[some] - np.intp(CLOSED)
+                goes_right = pick(codes, row_start + pick(feature, place)) > pick(moves.bin, place)
+                branch = 2 * place + goes_right
+                tile.places[some] = pick(moves.target, branch)
                 if tile.log_odds is not None:
-                    tile.log_odds[some] += moves.payout[branch]
+                    tile.log_odds[some] += pick(moves.payout, branch)
             roots = moves.restart[tile.lanes.start : tile.lanes.stop]
             fresh = np.flatnonzero(roots != CLOSED)
             for start in range(0, len(fresh), stride):

@@ -43,20 +43,15 @@ def drop_sparse_columns(df: DataFrame, max_missing: float = MAX_MISSING) -> Data
     return df.drop(*[name for name in feature_columns(df) if name not in kept])
 
 
-def _filled_number(value: str, mean: float | None) -> str:
-    number = f"nanvl(try_cast({value} AS DOUBLE), NULL)"
-    return number if mean is None else f"coalesce({number}, double('{mean!r}'))"
-
-
 def impute_mean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn numeric columns into doubles and fill their gaps with the mean. An empty column stays null."""
     means = dict(column_means(df, columns).select("column_name", "mean_value").collect())
-    return df.selectExpr(
-        *[
-            f"{_filled_number(quoted(name), means[name])} AS {quoted(name)}" if name in means else quoted(name)
-            for name in df.columns
-        ]
-    )
+
+    def filled(name: str) -> str:
+        mean = "NULL" if means[name] is None else f"double('{means[name]!r}')"
+        return f"coalesce(nanvl(double({quoted(name)}), NULL), {mean}) AS {quoted(name)}"
+
+    return df.selectExpr(*[filled(name) if name in means else quoted(name) for name in df.columns])
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -166,8 +161,11 @@ class Preparation:
             if unusable:
                 raise ValueError(f"Features must be numbers, text or booleans; convert or drop {sorted(unusable)}.")
         order = order or [name for block in blocks for name in feature_columns(block)]
-        dense = dense_columns(blocks, max_missing).where(F.col("present_count") > 0)
-        means = dict(dense.select("column_name", "mean_value").collect())
+        statistics = union_all(map(column_statistics, blocks))
+        columns = statistics.select("column_name", "row_count", "missing_fraction", "mean_value").collect()
+        if len({column.row_count for column in columns}) > 1:
+            raise ValueError("The column blocks differ in their number of rows. Does an identity table repeat a key?")
+        means = {name: mean for name, _, missing, mean in columns if mean is not None and missing <= max_missing}
         to_encode = [(block, [name for name in text_columns(block) if name in means]) for block in blocks]
         counts = [level_counts(block, columns) for block, columns in to_encode if columns]
         levels = learn_levels(union_all(counts), max_levels) if counts else {}
@@ -199,8 +197,11 @@ class Preparation:
         def raw(name: str) -> str:
             return quoted(name) if name.lower() in available else "NULL"
 
-        numbers = ", ".join(_filled_number(raw(name), mean) for name, mean in self.means.items())
-        parts = [F.expr(f"array({numbers})").cast("array<double>")]
+        # One lambda fills all the gaps. An expression per column is five times slower, because the
+        # generated method grows too long for the JVM to compile.
+        numbers = ", ".join(f"try_cast({raw(name)} AS DOUBLE)" for name in self.means)
+        values, means = F.expr(f"array({numbers})").cast("array<double>"), constant_array(self.means.values(), "double")
+        parts = [F.zip_with(values, means, lambda value, mean: F.coalesce(F.nanvl(value, mean), mean))]
         for name, levels in self.levels.items():
             filled = F.coalesce(F.expr(f"string({raw(name)})"), F.lit(self.modes[name]))
             parts.append(_indicator_array(filled, levels[1:]))

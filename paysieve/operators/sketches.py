@@ -10,7 +10,8 @@ from paysieve.functions.columns import feature_columns, named, numeric_columns,
 from paysieve.operators.profile import column_kind, column_name_at
 from paysieve.operators.relational import union_all
 
-COLUMNS_PER_SCAN = 50
+# With more columns than this, the generated code grows too long for the JVM to compile.
+COLUMNS_PER_SCAN = 20
 MERGE_GROUPS = 256
 
 # A rank error of 0.1% is seven standard errors of a KLL sketch of this size.

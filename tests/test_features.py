@@ -58,6 +58,13 @@ def test_unusable_types_are_refused_by_name(spark):
         Preparation.learn([table(spark, [], "booked date")])
 
 
+def test_a_repeated_identity_key_is_refused(spark):
+    payments = table(spark, [(1, 5)], "transactionid long, amount int")
+    identities = table(spark, [(1, "a"), (1, "b")], "transactionid long, device string")
+    with pytest.raises(ValueError, match="repeat a key"):
+        Preparation.learn(PaymentTables.of({"train": (payments, identities)}).blocks())
+
+
 def test_a_saved_preparation_handles_gaps_new_levels_and_absent_columns(spark):
     learnt = Preparation.learn(
         [table(spark, [("a", 1, 5), ("b", 2, 5), ("b", 6, 5), ("c", 3, 5)], "c string, n int, m int")]

@@ -168,8 +168,10 @@ def test_boosting_recovers_from_losing_all_its_caches_and_cleans_up(spark, train
     assert not context._jsc.getPersistentRDDs()
 
 
-def test_trees_that_outgrow_the_broadcast_limit_are_refused(training, monkeypatch):
+def test_batches_shrink_to_the_broadcast_limit_and_only_a_single_oversized_model_is_refused(training, monkeypatch):
     monkeypatch.setattr(growth, "MAX_NODES", 20)
+    stumps = [Trial(BoostingSettings(trees=3, max_depth=1), fold) for fold in (-1, 0, 1, 2)]
+    assert [list(batch) for batch in BOOSTED.fit_trials(training, stumps)] == [stumps[:2], stumps[2:]]
     with pytest.raises(ValueError, match="outgrown"):
         FOREST.fit(training, ForestSettings(trees=2))
 
