@@ -42,9 +42,11 @@ def _group_sizes() -> list[Column]:
 
 
 def evaluate(
-    df: DataFrame, by: Sequence[
-        str
-    ] = (), label: str = LABEL, probability: str = PROBABILITY, slicing: Slicing | None = None
+    df: DataFrame,
+    by: Sequence[str] = (),
+    label: str = LABEL,
+    probability: str = PROBABILITY,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Every headline metric in one pass: sizes, ``auc``, ``accuracy``, ``log_loss`` and the confusion counts.
 
@@ -87,9 +89,11 @@ def evaluate(
 
 
 def roc_auc(
-    df: DataFrame, by: Sequence[
-        str
-    ] = (), label: str = LABEL, probability: str = PROBABILITY, slicing: Slicing | None = None
+    df: DataFrame,
+    by: Sequence[str] = (),
+    label: str = LABEL,
+    probability: str = PROBABILITY,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """The share of (fraud, honest) pairs in which the fraud scores higher, ties counting half; null with one class."""
     return evaluate(df, by, label, probability, slicing).select(*by, "row_count", "fraud_count", "auc")

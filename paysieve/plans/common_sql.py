@@ -39,7 +39,7 @@ PAYMENT_TEXT_COLUMNS = (
 
 def present(column: str) -> str:
     """A double column with NaN as null."""
-    return f"nullif({column}, 'NaN'::DOUBLE)"
+    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
 
 
 def without_nan(query: str) -> str:

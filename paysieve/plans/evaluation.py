@@ -60,9 +60,11 @@ def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     sweep = metrics.threshold_sweep(_ScoreLog(spark, folder).rows, [SCORER, "week"], steps=10)
     weekly = sweep.where(F.col("step").between(1, 9)).withColumnRenamed("step", "candidate")
     return metrics.best_params(weekly, "accuracy", [SCORER]).select(
-        SCORER, "candidate", (F.col("candidate") / 10).alias("threshold"), F.col("mean_score").alias(
-            "mean_accuracy"
-        ), "fold_count"
+        SCORER,
+        "candidate",
+        (F.col("candidate") / 10).alias("threshold"),
+        F.col("mean_score").alias("mean_accuracy"),
+        "fold_count",
     )
 
 

@@ -120,9 +120,8 @@ def exploration_report(spark: SparkSession, folder: str, output: str | None = No
         saved = version.write_all(tables)
 
     def points(figure: str, table: str, series: Column | str, item: Column | str, value: str) -> DataFrame:
-        return saved[table].select(F.lit(figure), series, item, value).toDF("figure", "series", "item", "value").selectExpr(
-            "figure", "string(series) AS series", "string(item) AS item", "double(value) AS value"
-        )
+        chosen = saved[table].select(F.lit(figure), series, item, value).toDF("figure", "series", "item", "value")
+        return chosen.selectExpr("figure", "string(series) AS series", "string(item) AS item", "double(value) AS value")
 
     return union_all(
         [

@@ -76,10 +76,10 @@ DENSITY_HISTOGRAM = _bars(
 
 KERNEL_DENSITY = _curves(_POPULATIONS, "population")
 
-EXACT_DENSITY_BY_PRODUCT = _curves(
-    f"SELECT productcd, isfraud, {LOG_AMOUNT} AS x FROM train_transaction WHERE x IS NOT NULL AND productcd IS NOT NULL",
-    "productcd, isfraud",
-)
+_AMOUNTS_BY_PRODUCT = f"""
+SELECT productcd, isfraud, {LOG_AMOUNT} AS x FROM train_transaction WHERE x IS NOT NULL AND productcd IS NOT NULL
+"""
+EXACT_DENSITY_BY_PRODUCT = _curves(_AMOUNTS_BY_PRODUCT, "productcd, isfraud")
 
 LOG_AMOUNT_RANGE = f"""
 SELECT population, count(*) AS value_count, min(x) AS min_log_amount, max(x) AS max_log_amount

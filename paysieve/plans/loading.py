@@ -75,9 +75,7 @@ def load_source_files(
     with OutputFolder.given_or_new(spark, output, "sources").publish() as version:
         tables = version.write_all({f"{name}.parquet": source for name, source in sources.items()})
     return relational.union_all(
-        column_totals(table).select(F.lit(name).alias("table_name"), "*") for name, table in zip(
-            sources, tables.values()
-        )
+        column_totals(tables[f"{name}.parquet"]).select(F.lit(name).alias("table_name"), "*") for name in sources
     )
 
 

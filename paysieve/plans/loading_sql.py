@@ -16,7 +16,8 @@ _SHAPES = {
 def _typed(text: str, sql_type: str) -> str:
     if sql_type == "string":
         return text
-    return f"CASE WHEN regexp_full_match(trim({text}), '{_SHAPES[sql_type]}') THEN TRY_CAST(trim({text}) AS {sql_type}) END"
+    has_shape = f"regexp_full_match(trim({text}), '{_SHAPES[sql_type]}')"
+    return f"CASE WHEN {has_shape} THEN TRY_CAST(trim({text}) AS {sql_type}) END"
 
 
 _SPLIT_LINES = f"""
@@ -78,7 +79,8 @@ WHERE own.column_name <> 'isfraud'
 
 
 def _side_checks(side: str, other: str) -> list[str]:
-    payments, identities, is_in = f"{side}_transaction", f"{side}_identity", "transactionid IN (SELECT transactionid FROM {})"
+    payments, identities = f"{side}_transaction", f"{side}_identity"
+    is_in = "transactionid IN (SELECT transactionid FROM {})"
     return [
         *[
             _row_check(table, "repeated_key", "count(*) OVER (PARTITION BY transactionid) > 1")

@@ -65,7 +65,8 @@ MEAN_FILLED_PAYMENTS = f"SELECT origin, transactionid, {_MEAN_FILLED} FROM ({TRA
 
 _TEXT = f"SELECT origin, transactionid, {', '.join(PAYMENT_TEXT_COLUMNS)} FROM ({TRANSACTIONS})"
 _MODE_FILLED = ", ".join(
-    f"coalesce({name}, (SELECT mode_value FROM m WHERE column_name = '{name}')) AS {name}" for name in PAYMENT_TEXT_COLUMNS
+    f"coalesce({name}, (SELECT mode_value FROM m WHERE column_name = '{name}')) AS {name}"
+    for name in PAYMENT_TEXT_COLUMNS
 )
 MODE_FILLED_PAYMENTS = f"""
 WITH c AS ({cells(_TEXT, "origin, transactionid")}), m AS ({modes("c")})

@@ -50,8 +50,8 @@ def apply_schema(text: DataFrame, schema: T.StructType, source: str = "The CSV s
     def typed(field: T.StructField) -> str:
         name, data_type = quoted(field.name), field.dataType.simpleString()
         complaint = text_literal(f"{source}: {field.name} is not a valid {data_type}: ")
-        value = name if data_type == "string" else f"coalesce(try_cast({name} AS {data_type}), raise_error({complaint} || {name}))"
-        return f"if({name} NOT IN ({tokens}), {value}, NULL) AS {name}"
+        converted = f"coalesce(try_cast({name} AS {data_type}), raise_error({complaint} || {name}))"
+        return f"if({name} NOT IN ({tokens}), {name if data_type == 'string' else converted}, NULL) AS {name}"
 
     return text.selectExpr(*map(typed, schema))
 

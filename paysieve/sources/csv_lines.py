@@ -98,11 +98,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def write_parsed(lines: DataFrame, schema: T.StructType, version: Version) -> tuple[DataFrame, DataFrame]:
     """Parse a lines table once into typed ``rows`` and a ``quarantine``, both with their file name."""
-    parsed = parse_lines(lines, schema).persist()
+    rejected_text = F.when(F.col(REASON).isNotNull(), F.col("line_text"))
+    parsed = parse_lines(lines, schema).withColumn("line_text", rejected_text).persist()
     try:
-        return version.write("rows", accepted_rows(parsed, "file_name")), version.write(
-            "quarantine", rejected_lines(parsed)
-        )
+        rows = version.write("rows", accepted_rows(parsed, "file_name"))
+        return rows, version.write("quarantine", rejected_lines(parsed))
     finally:
         parsed.unpersist()
 

@@ -68,7 +68,6 @@ def history_near(output: OutputFolder, name: str, batch: DataFrame, column: str,
 def first_sightings(batch: DataFrame, output: OutputFolder, name: str, keys: Sequence[str]) -> DataFrame:
     """One copy of each row whose ``keys`` no earlier batch wrote as ``name``. The first key must be a number."""
     seen = history_near(output, name, batch, keys[0])
-    distinct = batch.distinct()
-    return distinct if seen is None else distinct.join(
-        seen.select(*keys), list(keys), "left_anti"
-    ).select(*batch.columns)
+    if seen is None:
+        return batch.distinct()
+    return batch.distinct().join(seen.select(*keys), list(keys), "left_anti").select(*batch.columns)

@@ -21,7 +21,11 @@ def start_upsert(messages: DataFrame, table: UpsertTable, trigger: Mapping = UNT
 
 
 def start_identity_join(
-    payments: DataFrame, identities: DataFrame, output: OutputFolder, tolerance: int = HOUR, trigger: Mapping = UNTIL_IDLE
+    payments: DataFrame,
+    identities: DataFrame,
+    output: OutputFolder,
+    tolerance: int = HOUR,
+    trigger: Mapping = UNTIL_IDLE,
 ) -> StreamingQuery:
     """Left-join two message streams by ``match_identities``; read the result with ``joined_messages``.
 

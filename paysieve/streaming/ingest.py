@@ -30,7 +30,11 @@ def load_report(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 
 def start_csv_ingest(
-    inbox: str, schema: T.StructType, output: OutputFolder, files_per_batch: int = FILES_PER_BATCH, trigger: Mapping = UNTIL_IDLE
+    inbox: str,
+    schema: T.StructType,
+    output: OutputFolder,
+    files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_IDLE,
 ) -> StreamingQuery:
     """Load every file in and below ``inbox`` once. Each batch adds to ``rows``, ``quarantine`` and ``report``."""
     text = output.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).text(inbox)

@@ -41,9 +41,8 @@ def tree_probabilities(features: np.ndarray, labels: np.ndarray, settings) -> np
         return -sum(count * np.log(count / size) for count in (frauds, size - frauds) if count)
 
     def allows(left: np.ndarray, right: np.ndarray) -> bool:
-        return min(len(left), len(right)) >= settings.min_leaf_rows and len(left) + len(
-            right
-        ) >= settings.min_split_rows
+        sizes = len(left), len(right)
+        return min(sizes) >= settings.min_leaf_rows and sum(sizes) >= settings.min_split_rows
 
     probabilities = np.empty(len(labels))
     for leaf in greedy_leaves(features, np.arange(len(labels)), settings.max_depth, impurity, allows, 1e-9):

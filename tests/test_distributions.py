@@ -100,6 +100,5 @@ def test_sketches_keep_their_bounds_once_they_have_to_forget(spark):
     df = spark.range(rows, numPartitions=12).selectExpr(f"double(id * 7919 % {rows}) AS x", device)
     assert sketches.approx_quantiles(df).first()[2:] == pytest.approx([250_000, 500_000, 750_000], abs=1000)
     assert sketches.approx_distinct_counts(df.select("x")).first().distinct_estimate == pytest.approx(rows, rel=0.05)
-    assert dict(
-        sketches.frequent_values(df, "device").drop("total_count").collect()
-    ) == pytest.approx({"just in": 5000}, abs=1000)
+    frequent = dict(sketches.frequent_values(df, "device").drop("total_count").collect())
+    assert frequent == pytest.approx({"just in": 5000}, abs=1000)

@@ -82,9 +82,8 @@ def test_important_features_are_correlated_with_fraud(spark, sample_tables, fit_
 
 def test_the_boosting_loss_falls_on_fit_rows_and_has_one_best_point(spark, small_tables):
     curve = modelling.boosted_loss_curve(spark, small_tables).toPandas().sort_values("tree_count")
-    [(share,)] = connect(small_tables).sql(
-        f"SELECT avg(isfraud) FROM ({preparation_sql.TIME_SPLIT}) WHERE split = 'fit'"
-    ).fetchall()
+    fraud_share = f"SELECT avg(isfraud) FROM ({preparation_sql.TIME_SPLIT}) WHERE split = 'fit'"
+    [(share,)] = connect(small_tables).sql(fraud_share).fetchall()
     assert list(curve.tree_count) == list(range(1, 101))
     assert curve.fit_log_loss.diff().max() <= 0.001
     assert curve.fit_log_loss.iloc[-1] < constant_loss(share)
@@ -120,9 +119,8 @@ def test_the_logistic_search_reports_the_best_of_its_saved_fold_scores(spark, sa
 
 
 def test_the_full_forest_search_picks_one_winner(spark, sample_tables, tmp_path):
-    ranking = modelling.forest_search(spark, sample_tables, str(tmp_path)).toPandas().set_index(
-        "candidate"
-    ).sort_index()
+    ranking = modelling.forest_search(spark, sample_tables, str(tmp_path)).toPandas()
+    ranking = ranking.set_index("candidate").sort_index()
     assert list(ranking.index) == list(range(100))
     assert list(ranking.index[ranking.is_best]) == list(ranking.validation_auc.dropna().index) == [
         ranking.mean_accuracy.idxmax()

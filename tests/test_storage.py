@@ -49,9 +49,8 @@ def test_only_a_runs_own_files_are_ever_removed(spark, tmp_path):
 
 def test_the_submission_has_the_expected_header(spark, small_tables, tmp_path, capsys):
     saved = loading.submission_table(spark, small_tables, str(tmp_path))
-    assert {
-        part.read_text().splitlines()[0] for part in tmp_path.glob("*/submission.csv/*.csv")
-    } == {"TransactionID,isFraud"}
+    headers = {part.read_text().splitlines()[0] for part in tmp_path.glob("*/submission.csv/*.csv")}
+    assert headers == {"TransactionID,isFraud"}
     assert str(min(saved.collect()).transactionid) in capsys.readouterr().out
 
 
