@@ -50,7 +50,7 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str = "The table
 
 def feature_columns(df: DataFrame) -> list[str]:
     """Every column but key, label, origin and split."""
-    return [name for name in df.columns if name not in BOOKKEEPING]
+    return [name for name in df.columns if name.lower() not in BOOKKEEPING]
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -64,7 +64,8 @@ def text_columns(df: DataFrame) -> list[str]:
 
 
 def _features_of_type(df: DataFrame, types: tuple[type, ...]) -> list[str]:
-    return [field.name for field in df.schema if field.name not in BOOKKEEPING and isinstance(field.dataType, types)]
+    of_type = {field.name for field in df.schema if isinstance(field.dataType, types)}
+    return [name for name in feature_columns(df) if name in of_type]
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:

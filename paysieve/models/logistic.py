@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from paysieve.functions.vectors import feature_vector
 from paysieve.models import newton
 from paysieve.models.shards import CACHE_LEVEL, Layout
 from paysieve.models.training import TrainingSet, Trial, sigmoid
@@ -38,6 +36,10 @@ class LogisticSettings:
     max_iterations: int = 10_000
     tolerance: float = 1e-9
 
+    def __post_init__(self) -> None:
+        if self.c <= 0:
+            raise ValueError("c must be positive.")
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -74,17 +76,28 @@ def fit_trials(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[dict[
     layout = Layout.plan(training, min(len(trials), FITS_PER_BATCH))
     shards = layout.deal(training).persist(CACHE_LEVEL)
     try:
-        centre = newton.feature_means(training, layout, shards)
+        solver = newton.Solver(training, layout, shards)
+        solver.solve(_pilots(trials))
         for batch in batched(trials, FITS_PER_BATCH):
-            minima = newton.minimise(training, layout, shards, centre, batch)
-            yield {trial: LogisticModel(*minimum) for trial, minimum in zip(batch, minima)}
+            yield {trial: LogisticModel(*minimum) for trial, minimum in zip(batch, solver.solve(batch))}
     finally:
         shards.unpersist()
 
 
+def _pilots(trials: Sequence[Trial]) -> list[Trial]:
+    """For each held-out fold, the trial with the median penalty: a good starting point for all the others."""
+    ordered = sorted(trials, key=lambda trial: (trial.held_out, trial.settings.c))
+    folds = [list(same_fold) for _, same_fold in groupby(ordered, key=lambda trial: trial.held_out)]
+    return [same_fold[len(same_fold) // 2] for same_fold in folds]
+
+
 def fit_with_mllib(training: TrainingSet, trial: Trial) -> LogisticModel:
     """The same objective through MLlib, which averages the loss and so takes the penalty ``1 / (C * n)``."""
-    rows = training.rows.where(F.col(FOLD) != trial.held_out).select(LABEL, feature_vector().alias(FEATURES))
+    # Every scoring worker imports this module, and MLlib takes seconds to load.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    rows = training.rows.where(F.col(FOLD) != trial.held_out).select(LABEL, array_to_vector(FEATURES).alias(FEATURES))
     row_count = sum(count for (fold, _), count in training.counts.items() if fold != trial.held_out)
     fitted = LogisticRegression(
         featuresCol=FEATURES,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ ROWS_PER_PRODUCT = 1024
 SUFFICIENT_DECREASE = 1e-4
 SMALLEST_STEP = 2.0**-30
 
-Proposals = Mapping[int, tuple[Trial, np.ndarray]]
+Proposals = Sequence[tuple[Trial, np.ndarray]]
 
 
 @dataclass
@@ -49,28 +49,43 @@ class _Descent:
         return is_close or self.step < SMALLEST_STEP or self.passes > trial.settings.max_iterations
 
 
-def feature_means(training: TrainingSet, layout: Layout, shards: RDD) -> np.ndarray:
-    """The centre of the features. Subtracting it keeps large, nearly constant features apart from the intercept."""
-    sums = shards.flatMap(lambda task: [(0, task[1].features.sum(axis=0))] if task[0] == 0 else [])
-    return layout.merge(sums, 1, 8 * training.feature_count, lambda _, total: total)[0] / training.row_count
-
-
-def minimise(
-    training: TrainingSet, layout: Layout, shards: RDD, centre: np.ndarray, trials: Sequence[Trial]
-) -> list[tuple[np.ndarray, float]]:
-    """The weights and the intercept at which each trial's objective is lowest."""
-    descents = [_Descent(np.r_[training.prior_log_odds(trial.held_out), np.zeros(len(centre))]) for trial in trials]
-    running = range(len(trials))
-    while running:
-        proposals = {number: (trials[number], descents[number].proposal) for number in running}
-        derivatives = shards.flatMap(partial(_loss_derivatives, proposals, centre, layout.groups))
-        steps = layout.merge(
-            derivatives, len(proposals), len(proposals) * 4 * (len(centre) + 3) ** 2, partial(_newton_step, proposals)
-        )
-        for number, step in steps.items():
-            descents[number].review(*step)
-        running = [number for number in running if not descents[number].is_done(trials[number])]
-    return [(descent.point[1:], float(descent.point[0] - descent.point[1:] @ centre)) for descent in descents]
+class Solver:
+    """Minimises the objectives of trials on cached shards.
+
+    A trial sets out from the finished fit with the nearest penalty among those that hold out the same fold.
+    The more rows there are, the less the penalty matters, and the fewer steps remain from there.
+    """
+
+    def __init__(self, training: TrainingSet, layout: Layout, shards: RDD) -> None:
+        self.training, self.layout, self.shards = training, layout, shards
+        self._minima: dict[Trial, np.ndarray] = {}
+        # Centring keeps large, nearly constant features apart from the intercept.
+        sums = shards.flatMap(lambda task: [(0, task[1].features.sum(axis=0))] if task[0] == 0 else [])
+        self._centre = layout.merge(sums, 1, 8 * training.feature_count, lambda _, total: total)[0] / training.row_count
+
+    def solve(self, trials: Sequence[Trial]) -> list[tuple[np.ndarray, float]]:
+        """The weights and the intercept at which each trial's objective is lowest."""
+        descents = {trial: _Descent(self._start(trial)) for trial in trials if trial not in self._minima}
+        while descents:
+            proposals = [(trial, descent.proposal) for trial, descent in descents.items()]
+            for number, step in self._evaluate(proposals).items():
+                trial, _ = proposals[number]
+                descents[trial].review(*step)
+                if descents[trial].is_done(trial):
+                    self._minima[trial] = descents.pop(trial).point
+        points = [self._minima[trial] for trial in trials]
+        return [(point[1:], float(point[0] - point[1:] @ self._centre)) for point in points]
+
+    def _start(self, trial: Trial) -> np.ndarray:
+        known = {other.settings.c: point for other, point in self._minima.items() if other.held_out == trial.held_out}
+        if known:
+            return known[min(sorted(known), key=lambda c: abs(np.log(c / trial.settings.c)))]
+        return np.r_[self.training.prior_log_odds(trial.held_out), np.zeros(len(self._centre))]
+
+    def _evaluate(self, proposals: Proposals) -> dict[int, tuple[float, np.ndarray, float]]:
+        derivatives = self.shards.flatMap(partial(_loss_derivatives, proposals, self._centre, self.layout.groups))
+        size = len(proposals) * 4 * (len(self._centre) + 3) ** 2
+        return self.layout.merge(derivatives, len(proposals), size, partial(_newton_step, proposals))
 
 
 def _loss_derivatives(
@@ -78,7 +93,7 @@ def _loss_derivatives(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each fit of the task's group: the shard's log loss, its gradient and its Hessian's upper triangle."""
     group, shard = task
-    own, size = list(proposals)[group::groups], len(centre) + 1
+    own, size = range(group, len(proposals), groups), len(centre) + 1
     losses, gradients, hessians = np.zeros(len(own)), np.zeros((len(own), size)), np.zeros((len(own), size, size))
     for fold, design, signs in _design_blocks(shard, centre) if own else ():
         for place, number in enumerate(own):

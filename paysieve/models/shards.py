@@ -6,10 +6,13 @@ passes over the same cached arrays, and planning a query for each would cost mor
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -95,6 +98,7 @@ class Layout:
         Partial sums of a checked small size are collected as they are, which saves a stage. Others are
         shuffled, in as many steps as keep any task from adding up more than ``MERGE_FAN_IN`` per key.
         """
+        partials = partials.mapPartitions(_with_imports_frozen)
         if bytes_per_shard * self.shards <= MAX_COLLECTED_BYTES:
             return {key: finish(key, total) for key, total in _sum_by_key(partials.collect())}
 
@@ -113,6 +117,17 @@ class Layout:
         return collected
 
 
+def _with_imports_frozen(items: Iterable) -> Iterable:
+    """A Python worker collects garbage after every task, and walking its imported modules takes as long as a pass."""
+    _freeze_once_per(module_count=len(sys.modules))
+    return items
+
+
+@cache
+def _freeze_once_per(module_count: int) -> None:
+    gc.freeze()
+
+
 def _spread(sources: int) -> Callable[[tuple[int, int]], int]:
     return lambda key_and_source: key_and_source[0] * sources + key_and_source[1]
 

@@ -42,8 +42,11 @@ class TrainingSet:
     is_stored: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, feature_count: int, fold_count: int = 1) -> TrainingSet:
-        """Check that ``rows`` can be learnt from. More than one fold needs their time column too."""
+    def of(cls, rows: DataFrame, feature_count: int, fold_count: int = 1, least_classes: int = 2) -> TrainingSet:
+        """Check that ``rows`` can be learnt from. More than one fold needs their time column too.
+
+        With ``least_classes=1``, rows of a single class are accepted and lead to a constant model.
+        """
         fold = stratified_folds(rows, [fold_count])[0] if fold_count > 1 else F.lit(0)
         rows = rows.select(KEY, LABEL, fold.alias(FOLD), FEATURES)
         label = F.when(F.col(LABEL).isin(0, 1), F.col(LABEL).cast("int"))
@@ -51,7 +54,7 @@ class TrainingSet:
         classes = {label for _, label in counts}
         if None in classes:
             raise ValueError(f"{LABEL} must be 0 or 1 on every fit row.")
-        if len(classes) < 2:
+        if len(classes) < least_classes:
             raise ValueError(
                 f"A classifier needs both classes, but the fit rows hold only {LABEL} in {sorted(classes)}."
             )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named
 from paysieve.operators.joins import attach_statistics
 from paysieve.operators.ordering import Slicing, running_totals
+from paysieve.workspace import checkpointed
 
 MAX_AUTOMATIC_BINS = 50
 GRID_POINTS = 200
@@ -87,7 +88,7 @@ def density_histogram(df: DataFrame, column: str, by: Sequence[str] = ()) -> Dat
 def _fill_bins(counts: DataFrame, layouts: DataFrame, by: Sequence[str]) -> DataFrame:
     lo, hi, bins, number = F.col("lo"), F.col("hi"), F.col("bins"), F.col("bin")
     padding = F.when(lo == hi, 0.5).otherwise(0.0)
-    layouts = layouts.where(F.col("n") > 0).withColumns({"lo": lo - padding, "hi": hi + padding})
+    layouts = checkpointed(layouts.where(F.col("n") > 0).withColumns({"lo": lo - padding, "hi": hi + padding}))
     home = F.least(F.floor((F.col("value") - lo) * bins / (hi - lo)), bins - 1).cast("int")
     placed = attach_statistics(counts, layouts, by).select(*layouts.columns, home.alias("bin"), "weight")
     every_bin = layouts.select("*", F.explode(F.sequence(F.lit(0), bins - 1)).alias("bin"), F.lit(0).alias("weight"))
@@ -119,7 +120,7 @@ def kernel_density(
     """
     values = _values(df, column, by)
     bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
-    grids = (
+    grids = checkpointed(
         values.groupBy(*by)
         .agg(
             F.count("*").alias("n"),
@@ -127,18 +128,18 @@ def kernel_density(
             F.max("value").alias("hi"),
             F.stddev_samp("value").alias("spread"),
         )
-        .where(F.col("lo") < F.col("hi"))
+        .where("lo < hi AND spread > 0")
         .withColumn("bandwidth", F.col("spread") * F.pow("n", -1 / 5))
         .withColumn("start", F.col("lo") - margin * bandwidth)
         .withColumn("step", (F.col("hi") + margin * bandwidth - start) / (points - 1))
         .select(*by, "n", "bandwidth", "start", "step")
     )
-    masses = attach_statistics(_value_counts(values), grids, by).where(bandwidth > 0)
     if cells_per_bandwidth:
         cell = F.floor((F.col("value") - start) / bandwidth * cells_per_bandwidth)
-        masses = masses.groupBy(*grids.columns, cell).agg(
-            (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value"), F.sum("weight").alias("weight")
-        )
+        cells = attach_statistics(values, grids, by).groupBy(*grids.columns, cell)
+        masses = cells.agg(F.avg("value").alias("value"), F.count("*").alias("weight"))
+    else:
+        masses = attach_statistics(_value_counts(values), grids, by)
 
     nearest, reach = (F.col("value") - start) / step, KERNEL_REACH * bandwidth / step
     reached = F.sequence(

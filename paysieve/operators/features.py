@@ -190,7 +190,7 @@ class Preparation:
         """The raw column behind each feature, in order."""
         return [*self.means, *(name for name, levels in self.levels.items() for _ in levels[1:])]
 
-    def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def transform(self, df: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
         """Select ``keep`` and the ``features`` array. Absent columns count as gaps; unseen levels set no indicator."""
         available = {name.lower() for name in df.columns}
 

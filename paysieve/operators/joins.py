@@ -10,6 +10,7 @@ from paysieve.names import KEY, LABEL
 from paysieve.workspace import checkpointed, task_count
 
 ROWS_PER_SALT = 200_000
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def suffix_shared_columns(left: DataFrame, right: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +44,7 @@ def salted_left_join(
 ) -> DataFrame:
     """Give the rows of ``left_join`` while spreading each hot key over many tasks.
 
-    Adaptive execution judges skew by input size and can only split the left side of a left join. Here
+    Adaptive execution measures skew by input size and can only split the left side of a left join. Here
     a key is hot by the size of its *output*: its larger side is dealt over several salts, and its
     smaller side is copied to each of them.
     """
@@ -54,7 +55,8 @@ def salted_left_join(
 
     def salted(df: DataFrame, side: str) -> DataFrame:
         # Rows take salts in turn, so exact copies part ways too. Sorting first makes a retried task deal alike.
-        marked = null_safe_join(df, F.broadcast(hot_keys), [key], "left").sortWithinPartitions(F.xxhash64("*"))
+        marked = null_safe_join(df, F.broadcast(hot_keys), [key], "left")
+        marked = marked.sortWithinPartitions(F.xxhash64(*map(named, df.columns)))
         salts = (
             F.when(F.col("_dealt").isNull(), F.array(F.lit(0)))
             .when(F.col("_dealt") == side, F.array((F.col("_turn") % F.col("_salts")).cast("int")))
@@ -95,8 +97,14 @@ def attach_label(rows: DataFrame, labels: DataFrame, key: str = KEY, label: str
 
 
 def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add its group's one row of ``statistics`` to each row. Without groups, this is a scalar subquery."""
-    if by:
-        return null_safe_join(rows, statistics, by)
-    packed = rows.withColumn("_statistics", statistics.select(F.struct("*")).scalar())
-    return packed.select("*", "_statistics.*").drop("_statistics")
+    """Add its group's one row of ``statistics``, a stored table, to each row.
+
+    Few groups would make a skewed shuffle, so they are counted and broadcast. Many groups are shuffled,
+    and adaptive execution splits the hot ones. Without groups, the one row is a scalar subquery.
+    """
+    if not by:
+        packed = rows.withColumn("_statistics", statistics.select(F.struct("*")).scalar())
+        return packed.where(F.col("_statistics").isNotNull()).select("*", "_statistics.*").drop("_statistics")
+    if statistics.count() <= MAX_BROADCAST_GROUPS:
+        statistics = F.broadcast(statistics)
+    return null_safe_join(rows, statistics, by)

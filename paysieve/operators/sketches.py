@@ -107,10 +107,9 @@ def frequent_values(df: DataFrame, column: str, share: float = 0.005, error: flo
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate({quoted(column)}, {tracked}) AS sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(rows) AS rows"))
-    summary = merged.where("rows > 0").selectExpr(
-        f"approx_top_k_estimate(sketch, {reported}) AS top", "rows AS total_count"
-    )
+    # An ungrouped approx_top_k_combine fails on an empty partition; a constant group avoids that.
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    summary = partial.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("rows").alias("total_count"))
     return (
         summary.select(F.inline("top"), "total_count")
         .where(F.col("count") >= cutoff * F.col("total_count"))

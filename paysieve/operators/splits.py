@@ -59,7 +59,7 @@ def stratified_folds(
 ) -> list[Column]:
     """For each of ``fold_counts``, an expression that gives the rows of ``df`` their fold, from 0.
 
-    Each class fills the folds with consecutive blocks of its rows. Spare rows go round the folds, class
+    Each class fills the folds with consecutive blocks of its rows. Spare rows are dealt out in turn, class
     after class in order of first appearance, so sizes differ by at most one overall and per class.
     """
     classes = df.groupBy(label).agg(F.count("*").alias("size"), F.min(sort_key(time_order(time, key))).alias("first"))

@@ -98,7 +98,8 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the logistic model holds up over time: it is refitted after each fifth and measured on the next.
 
-    Every period learns its own preparation too, so no later row has any influence on it.
+    Every period learns its own preparation too, so no later row has any influence on it. An early
+    period without any fraud predicts none.
     """
     tables = PaymentTables.read(spark, folder, [TRAIN])
     periods = range(1, BACKTEST_PIECES)
@@ -110,7 +111,7 @@ def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
         fit_rows, validation = (
             preparation.transform(part.stack(preparation.columns), [KEY, LABEL]) for part in (past, following)
         )
-        training = TrainingSet.of(fit_rows, len(preparation.feature_names))
+        training = TrainingSet.of(fit_rows, len(preparation.feature_names), least_classes=1)
         scored = predict_probability(LOGISTIC.fit(training), validation)
         return checkpointed(
             scored.withColumns({"period": F.lit(period), "fit_count": F.lit(training.row_count).cast("long")})

@@ -22,7 +22,7 @@ def csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> D
     """Load each CSV export in ``folder`` exactly once, and report per file what was loaded and rejected."""
     results = OutputFolder.given_or_new(spark, output, "ingest")
     ingest.start_csv_ingest(folder, EXPORT_SCHEMA, results).awaitTermination()
-    return results.read_all("report")
+    return ingest.ingest_report(results)
 
 
 def hourly_fraud_rate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -34,7 +34,8 @@ def checked_source(table: DataFrame, name: str) -> DataFrame:
     reserved = [column for column in table.columns if column.lower() in (ORIGIN, SPLIT)]
     if reserved:
         raise ValueError(f"{name} uses the reserved column name(s): {', '.join(reserved)}")
-    respelt = {column: column.lower() for column in table.columns if column != column.lower() in (KEY, TIME, LABEL)}
+    fixed = (KEY, TIME, LABEL)
+    respelt = {column: column.lower() for column in table.columns if column.lower() in fixed and column not in fixed}
     return table.withColumnsRenamed(respelt) if respelt else table
 
 

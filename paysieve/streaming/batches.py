@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paysieve.sources import files
 from paysieve.sources.outputs import OutputFolder, Version
 
 # Work through what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
@@ -32,6 +33,8 @@ def start_publishing(
     After a stop, Spark offers the last batch again; it is skipped if its version is complete already.
     In 'complete' mode every version replaces the one before, so a running query keeps only its latest few.
     """
+    if output.versions() and not files.exists(output.spark, checkpoint_path(output)):
+        raise ValueError(f"{output.path} holds versions that this stream did not write; it would skip its own batches.")
 
     def publish(batch: DataFrame, number: int) -> None:
         if output.versions(number):

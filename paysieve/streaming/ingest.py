@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from paysieve.functions.columns import constant_table
 from paysieve.names import AMOUNT, LABEL
 from paysieve.operators.relational import union_all
 from paysieve.sources.csv_lines import located_text, number_lines, write_parsed
@@ -14,6 +15,7 @@ from paysieve.sources.outputs import OutputFolder, Version
 from paysieve.streaming.batches import UNTIL_IDLE, start_publishing
 
 FILES_PER_BATCH = 10_000
+REPORT_FIELDS = "file_name string, loaded_count bigint, rejected_count bigint, fraud_count bigint, amount_total double"
 
 
 def load_report(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -43,3 +45,9 @@ def start_csv_ingest(
         version.write("report", load_report(*write_parsed(number_lines(batch), schema, version)))
 
     return start_publishing(located_text(text, inbox), output, write, trigger)
+
+
+def ingest_report(output: OutputFolder) -> DataFrame:
+    """The ``load_report`` of all the files loaded so far."""
+    report = output.read_all("report")
+    return constant_table(output.spark, [], REPORT_FIELDS) if report is None else report

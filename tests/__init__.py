@@ -1 +1,5 @@
 """Tests of the paysieve library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

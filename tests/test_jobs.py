@@ -1,6 +1,7 @@
-"""The modelling jobs from raw tables to results, judged on held-out rows."""
+"""The modelling jobs from raw tables to results, measured on held-out rows."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from paysieve.models.logistic import C_VALUES, LogisticSettings
 from paysieve.plans import jobs, modelling, preparation_sql
 from paysieve.sources.outputs import OutputFolder
 from paysieve.sources.payments import PaymentTables
+from paysieve.workspace import run_together
 from tests import brute_force
 from tests.support import assert_rows, connect, pairwise_auc
 
@@ -137,16 +139,20 @@ def test_the_winner_of_a_boosting_search_can_score_later(spark, small_tables, tm
 
 @pytest.mark.parametrize("family", [LOGISTIC, FOREST, BOOSTED], ids=lambda family: family.name)
 def test_validation_labels_never_influence_a_job(spark, awkward_tables, tmp_path, family):
-    tables, results = PaymentTables.read(spark, awkward_tables), OutputFolder(spark, tmp_path)
-    predictions = jobs.run_fraud_job(family, tables, results, FEW_CANDIDATES[family.name]).read("predictions")
-    held_out = [key for (key,) in predictions.where("split = 'validation'").select("transactionid").collect()]
+    tables = PaymentTables.read(spark, awkward_tables)
+    validation = f"SELECT transactionid FROM ({preparation_sql.TIME_SPLIT}) WHERE split = 'validation'"
+    held_out = [key for (key,) in connect(awkward_tables).sql(validation).fetchall()]
     flipped = F.when(F.col("transactionid").isin(held_out), 1 - F.col("isfraud")).otherwise(F.col("isfraud"))
-    tampered = replace(
-        tables,
-        transactions={**tables.transactions, "train": tables.transactions["train"].withColumn("isfraud", flipped)},
-    )
-    rerun = jobs.run_fraud_job(family, tampered, results, FEW_CANDIDATES[family.name])
-    assert_rows(rerun.read("predictions").drop("isfraud"), predictions.drop("isfraud").collect())
+    relabelled = tables.transactions["train"].withColumn("isfraud", flipped)
+    tampered = replace(tables, transactions={**tables.transactions, "train": relabelled})
+
+    def predict(sources, output):
+        version = jobs.run_fraud_job(family, sources, OutputFolder(spark, output), FEW_CANDIDATES[family.name])
+        return version.read("predictions")
+
+    runs = [partial(predict, tables, tmp_path), partial(predict, tampered, tmp_path / "tampered")]
+    predictions, after_tampering = run_together(spark, runs)
+    assert_rows(after_tampering.drop("isfraud"), predictions.drop("isfraud").collect())
 
     later = jobs.score_payments(spark, awkward_tables, str(tmp_path)).select("transactionid", "probability")
     assert_rows(later, predictions.where("split = 'test'").select("transactionid", "probability").collect())

@@ -94,6 +94,13 @@ def test_unusable_labels_are_refused(spark, labels, complaint):
         training_set(spark, labels=labels)
 
 
+@each_family
+def test_rows_of_one_class_lead_to_a_constant_model_where_that_is_allowed(spark, family, settings):
+    rows = table(spark, [(key, key, 0, row) for key, row in enumerate(FEATURES[:3].tolist())], ROW)
+    model = family.fit(TrainingSet.of(rows, FEATURES.shape[1], least_classes=1), settings)
+    np.testing.assert_allclose(model.probability(FEATURES), 0, atol=1e-12)
+
+
 def test_unsampled_trees_equal_an_exhaustive_search(training, folds):
     plain = ForestSettings(trees=1, max_features="all", bootstrap=False, max_depth=30, min_leaf_rows=8)
     variants = [plain, replace(plain, max_depth=2), replace(plain, criterion="entropy", min_split_rows=80)]

@@ -20,6 +20,8 @@ from paysieve.plans import (
 )
 from tests.support import assert_matches_sql
 
+TABLE_SETS = ["sample_tables", "awkward_tables"]
+
 CASES = [
     (loading.csv_scan, loading_sql.TYPED_EXPORT_ROWS),
     (loading.csv_infer_schema, loading_sql.INFERRED_EXPORT_TYPES),
@@ -93,6 +95,24 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all the selected comparisons a few at a time; each alone would leave most cores idle."""
+
+    def compare(job, sql, folder):
+        assert_matches_sql(job(spark, folder), sql, folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {name: request.getfixturevalue(name) for name in TABLE_SETS}
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["job"], case["table_set"]): pool.submit(compare, case["job"], case["sql"], folders[case["table_set"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
 @pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_sql(spark, tables, job, sql):
-    assert_matches_sql(job(spark, tables), sql, tables)
+def test_job_matches_sql(comparisons, job, sql, table_set):
+    comparisons[job, table_set].result()

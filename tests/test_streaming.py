@@ -57,12 +57,20 @@ def test_restarts_neither_lose_nor_double_input(spark, awkward_tables, tmp_path,
     assert [version.number for version in OutputFolder(spark, tmp_path / "out").versions()] == [0, 1, 2]
 
 
+def test_a_stream_refuses_a_folder_that_another_job_wrote(spark, small_tables, tmp_path):
+    with OutputFolder(spark, tmp_path).publish():
+        pass
+    with pytest.raises(ValueError, match="did not write"):
+        streams.upsert_transactions(spark, small_tables, str(tmp_path))
+
+
 def test_each_export_is_loaded_once(spark, tmp_path, monkeypatch):
     def run():
         return streams.csv_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
-    # These exports, bad lines included, are made up for the test.
     (tmp_path / "in").mkdir()
+    assert run().isEmpty()
+    # These exports, bad lines included, are made up for the test.
     (tmp_path / "in/a.csv").write_text("header\n1,1,0,2.5\n1,1,0,2.5\nheader\n")
     (tmp_path / "in/empty.csv").write_text("header\n\n")
     crash(run, monkeypatch, after_commit=True)
