@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A long backlog is worked through in steps, so that a stop costs one step and not the whole of it.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as it is now."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its files, those already there and those added later."""
-    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema).options(maxFilesPerTrigger=files_per_batch)
     # A file stream insists on a folder unless its path is a pattern, so the name is written as one.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")

@@ -14,7 +14,7 @@ from paysieve.operators.metrics import CONFUSION_CELLS, confusion_counts
 from paysieve.operators.profile import MAX_MISSING, column_name_at, commonest, melt_numbers, melt_text
 from paysieve.operators.scores import valid_scores
 from paysieve.sources.outputs import OutputFolder, Version
-from paysieve.streaming.batches import CURRENT, UNTIL_IDLE, current_table, first_sightings, start_publishing
+from paysieve.streaming.batches import CURRENT, UNTIL_IDLE, current_table, first_sightings, near_batch, start_publishing
 
 
 def start_hourly_fraud_rate(payments: DataFrame, output: OutputFolder, trigger: Mapping = UNTIL_IDLE) -> StreamingQuery:
@@ -65,7 +65,7 @@ def start_daily_confusion(
 
     def write(batch: DataFrame, version: Version) -> None:
         fresh = version.write("scores", first_sightings(batch, output, "scores", [KEY, SCORER]))
-        counts = confusion_counts(fresh.join(labels, KEY), [SCORER, "day"])
+        counts = confusion_counts(fresh.join(near_batch(labels, fresh, KEY), KEY), [SCORER, "day"])
         if version.number:
             combined = counts.unionByName(current_table(output)).groupBy(SCORER, "day")
             counts = combined.agg(*[F.sum(cell).alias(cell) for cell in CONFUSION_CELLS])

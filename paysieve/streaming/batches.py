@@ -55,17 +55,20 @@ def current_table(output: OutputFolder) -> DataFrame:
     return output.current().read(CURRENT)
 
 
+def near_batch(table: DataFrame, batch: DataFrame, column: str, reach: int = 0) -> DataFrame:
+    """Narrow a large table to a batch's range of ``column`` plus ``reach``, so that Parquet skips the other files."""
+    low, high = batch.agg(F.min(column) - reach, F.max(column) + reach).first()
+    return table.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 def history_near(output: OutputFolder, name: str, batch: DataFrame, column: str, reach: int = 0) -> DataFrame | None:
-    """The rows that earlier batches wrote as ``name``, narrowed to the batch's range of ``column`` plus ``reach``.
+    """The rows ``near_batch`` that earlier batches wrote as ``name``, or ``None`` in the first batch.
 
     Nothing may be forgotten when nothing counts as too late, so history lives in Parquet and not in a
-    state store. The range is pushed down to it, and old files are skipped by their statistics.
+    state store.
     """
     history = output.read_all(name)
-    if history is None:
-        return None
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return None if low is None else history.where(F.col(column).between(low - reach, high + reach))
+    return None if history is None else near_batch(history, batch, column, reach)
 
 
 def first_sightings(batch: DataFrame, output: OutputFolder, name: str, keys: Sequence[str]) -> DataFrame:

@@ -12,9 +12,9 @@ from paysieve.names import AMOUNT, LABEL
 from paysieve.operators.relational import union_all
 from paysieve.sources.csv_lines import located_text, number_lines, write_parsed
 from paysieve.sources.outputs import OutputFolder, Version
+from paysieve.sources.tables import FILES_PER_BATCH
 from paysieve.streaming.batches import UNTIL_IDLE, start_publishing
 
-FILES_PER_BATCH = 10_000
 REPORT_FIELDS = "file_name string, loaded_count bigint, rejected_count bigint, fraud_count bigint, amount_total double"
 
 
