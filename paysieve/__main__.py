@@ -5,15 +5,20 @@ import inspect
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
+from paysieve.models.search import METRICS
 from paysieve.plans import evaluation, exploration, jobs, loading, modelling, preparation, profiling, shaping, streams
 from paysieve.session import build_session
+from paysieve.sources.outputs import OutputFolder
 
 GROUPS = (jobs, preparation, modelling, evaluation, exploration, profiling, shaping, loading, streams)
 
-PATH_ARGUMENTS = {
-    "folder": "the folder with the input tables",
-    "model": "the folder of a saved preparation and model",
-    "output": "the folder to publish results in; by default a new one under spark.checkpoint.dir",
+# How each parameter of a job appears on the command line.
+JOB_ARGUMENTS = {
+    "folder": {"help": "the folder with the input tables"},
+    "model": {"help": "the folder of a saved preparation and model"},
+    "output": {"help": "the folder for the job's outputs; by default one under spark.checkpoint.dir"},
+    "metric": {"help": "what to choose the settings by", "choices": METRICS, "default": "accuracy"},
+    "leak_free": {"help": "learn the preparation from the fit rows alone", "action": "store_true"},
 }
 
 
@@ -43,10 +48,13 @@ def build_parser() -> argparse.ArgumentParser:
             command = commands.add_parser(name.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job))
             command.set_defaults(job=job)
             for parameter in inspect.signature(job).parameters.values():
-                if parameter.name in PATH_ARGUMENTS:
+                if parameter.name in JOB_ARGUMENTS:
                     prefix = "" if parameter.default is parameter.empty else "--"
-                    command.add_argument(prefix + parameter.name, help=PATH_ARGUMENTS[parameter.name])
+                    command.add_argument(prefix + parameter.name.replace("_", "-"), **JOB_ARGUMENTS[parameter.name])
             command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+            command.add_argument("--save", metavar="FOLDER", help="also publish the whole result, as Parquet")
+            command.add_argument("--master", help="the Spark master, when not run by spark-submit")
+            command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -54,12 +62,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    job, rows = arguments.pop("job"), arguments.pop("show")
+    job, rows, save, master, conf = map(arguments.pop, ("job", "show", "save", "master", "conf"))
     try:
-        result = job(build_session(), **arguments)
+        spark = build_session(master, dict(setting.split("=", 1) for setting in conf))
+        result = job(spark, **arguments)
     except (FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"paysieve: {problem}\n")
-    if result is not None and rows:
+    if result is None:
+        return
+    if save:
+        with OutputFolder(spark, save).publish() as version:
+            result = version.write("result", result)
+    if rows:
         result.show(rows, truncate=40)
 
 

@@ -48,8 +48,12 @@ def threshold_predict(probability: Column | str, threshold: float = DECISION_THR
     return (_column(probability) > threshold).cast("int")
 
 
-def row_log_loss(label: Column | str, probability: Column | str, margin: float = PROBABILITY_MARGIN) -> Column:
-    """The negative logarithm of the probability given to the true class, clipped to stay finite."""
+def surprise(probability: Column | str, margin: float = PROBABILITY_MARGIN) -> Column:
+    """The negative logarithm of a probability, clipped to stay finite."""
+    return -F.log(F.least(F.greatest(_column(probability), F.lit(margin)), F.lit(1 - margin)))
+
+
+def row_log_loss(label: Column | str, probability: Column | str) -> Column:
+    """The ``surprise`` at the probability that was given to the true class."""
     probability = _column(probability)
-    of_true_class = F.when(_column(label) == 1, probability).otherwise(1 - probability)
-    return -F.log(F.least(F.greatest(of_true_class, F.lit(margin)), F.lit(1 - margin)))
+    return surprise(F.when(_column(label) == 1, probability).otherwise(1 - probability))

@@ -13,10 +13,11 @@ from typing import NamedTuple
 import numpy as np
 
 from paysieve.models import grids
+from paysieve.models.arrays import pick, scramble, sigmoid
 from paysieve.models.growth import grow_stands
 from paysieve.models.shards import Shard
-from paysieve.models.splitting import CELLS_PER_STEP, Cells, GrowthRule, OpenNodes, Tile, pick, scramble
-from paysieve.models.training import TrainingSet, Trial, sigmoid
+from paysieve.models.splitting import CELLS_PER_STEP, Cells, GrowthRule, OpenNodes, Tile
+from paysieve.models.training import TrainingSet, Trial
 from paysieve.models.trees import Nodes
 from paysieve.sources.outputs import Version
 

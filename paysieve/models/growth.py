@@ -82,7 +82,7 @@ class _Grower:
             raise ValueError("Trees need at least one feature, but no column survived preparation.")
         self.training = training = training.stored()
         self.binning = Binning.learn(training)
-        self.layout = Layout.plan(training, lane_count)
+        self.layout = Layout.plan(training, lane_count, bytes_per_value=1)
         self.shards = self.layout.deal(training, self.binning.encode)
 
     def __enter__(self) -> _Grower:

@@ -1,7 +1,7 @@
 """Logistic regression that minimises ``C * summed log loss + ||weights||^2 / 2`` on unscaled features.
 
 Unscaled features range from 0/1 flags to times in the millions, and quasi-Newton solvers need
-hundreds of passes for each fit. Newton's method is blind to scale: about fifteen passes reach the
+hundreds of passes for each fit. Newton's method is blind to scale: about ten passes reach the
 minimum, and each pass serves a whole batch of fits. Its Hessian grows with the square of the feature
 count, so very wide rows go to MLlib's L-BFGS instead.
 """
@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from paysieve.models import newton
+from paysieve.models.arrays import sigmoid
 from paysieve.models.shards import CACHE_LEVEL, Layout
-from paysieve.models.training import TrainingSet, Trial, sigmoid
+from paysieve.models.training import TrainingSet, Trial
 from paysieve.names import FEATURES, FOLD, LABEL
 from paysieve.sources.outputs import Version
 

@@ -9,8 +9,9 @@ from functools import partial
 import numpy as np
 from pyspark import RDD
 
+from paysieve.models.arrays import sigmoid
 from paysieve.models.shards import Layout, Shard
-from paysieve.models.training import TrainingSet, Trial, sigmoid
+from paysieve.models.training import TrainingSet, Trial
 
 ROWS_PER_PRODUCT = 1024
 SUFFICIENT_DECREASE = 1e-4

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.scalars import row_log_loss
+from paysieve.models.arrays import as_matrix, sigmoid
 from paysieve.models.boosting import BoostedModel
 from paysieve.models.families import Model
-from paysieve.models.training import TrainingSet, as_matrix, sigmoid
+from paysieve.models.training import TrainingSet
 from paysieve.names import FEATURES, FOLD, LABEL, PROBABILITY
 from paysieve.workspace import ship_library
 

@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import functions as F
 
-from paysieve.models.training import TrainingSet, as_matrix
+from paysieve.models.arrays import as_matrix
+from paysieve.models.training import TrainingSet
 from paysieve.names import FEATURES, FOLD, KEY, LABEL
 from paysieve.workspace import ship_library
 
 CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 
 MIN_SHARD_ROWS = 12_000
-MAX_SHARD_ROWS = 200_000
-MAX_SHARD_VALUES = 20_000_000
+MAX_SHARD_ROWS = 250_000
+MAX_SHARD_BYTES = 128 * 2**20
 
 MAX_COLLECTED_BYTES = 24 * 2**20
 MERGE_FAN_IN = 128
@@ -55,10 +56,10 @@ class Layout:
     groups: int
 
     @classmethod
-    def plan(cls, training: TrainingSet, model_count: int) -> Layout:
+    def plan(cls, training: TrainingSet, model_count: int, bytes_per_value: int = 8) -> Layout:
         """A grid that keeps the cluster busy and each shard within a fixed size."""
         cores, rows = training.spark.sparkContext.defaultParallelism, training.row_count
-        largest = min(MAX_SHARD_ROWS, MAX_SHARD_VALUES // max(training.feature_count, 1))
+        largest = min(MAX_SHARD_ROWS, MAX_SHARD_BYTES // max(training.feature_count * bytes_per_value, 1))
         worthwhile = max(2, rows // MIN_SHARD_ROWS)
         groups = max(1, min(model_count, math.ceil(cores / worthwhile)))
         wave = max(2, min(worthwhile, cores // groups))
@@ -109,7 +110,7 @@ class Layout:
         while sources > 1:
             sources = math.ceil(sources / MERGE_FAN_IN)
             narrowed = summed.map(lambda pair: ((pair[0][0], pair[0][1] // MERGE_FAN_IN), pair[1]))
-            tasks = min(key_count * sources, partials.context.defaultParallelism)
+            tasks = min(key_count * sources, max(groups * sources, partials.context.defaultParallelism))
             summed = narrowed.partitionBy(tasks, _spread(sources)).mapPartitions(_sum_by_key)
         results = summed.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1])))
         collected = dict(results.collect())

@@ -13,25 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from paysieve.models.arrays import pick, scramble
 from paysieve.models.shards import Shard
 
 CLOSED = -1
 CELLS_PER_STEP = 2**15
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A 64-bit hash (the SplitMix64 finaliser). All randomness comes from it, so a retried task repeats itself."""
-    mixed = np.asarray(values).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> np.uint64(31))
-
-
-def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """``values[places]`` without the bounds check, which would take two thirds of the time."""
-    return values.take(places, axis, mode="wrap")
-
-
 class OpenNodes(NamedTuple):
     """A run of open nodes, numbered from ``first`` and sorted by ``lane``. ``draw`` seeds the choice of features."""
 

@@ -7,21 +7,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.scalars import PROBABILITY_MARGIN
 from paysieve.names import FEATURES, FOLD, KEY, LABEL
 from paysieve.operators.splits import stratified_folds
-from paysieve.workspace import checkpointed
+from paysieve.workspace import checkpointed, spread
 
 NO_FOLD = -1
 
-# Below this many rows per core, a table is read by too few tasks to keep the cluster busy.
-ROWS_WORTH_SPREADING = 100_000
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -76,9 +71,7 @@ class TrainingSet:
         """The same set with its features computed once and checkpointed, for callers that read it several times."""
         if self.is_stored:
             return self
-        cores = self.spark.sparkContext.defaultParallelism
-        rows = self.rows.repartition(cores, KEY) if self.row_count < cores * ROWS_WORTH_SPREADING else self.rows
-        return replace(self, rows=checkpointed(rows), is_stored=True)
+        return replace(self, rows=checkpointed(spread(self.rows, self.row_count)), is_stored=True)
 
     def prior_log_odds(self, held_out: int = NO_FOLD) -> float:
         """The log odds of fraud outside one fold: the best constant answer, from which every fit starts."""
@@ -87,15 +80,3 @@ class TrainingSet:
             for wanted in (0, 1)
         )
         return math.log(max(frauds, PROBABILITY_MARGIN) / max(honest, PROBABILITY_MARGIN))
-
-
-def as_matrix(features: pa.Array) -> np.ndarray:
-    """View an Arrow batch of equally long feature arrays as a rows-by-features matrix."""
-    values = features.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(features), len(values) // max(len(features), 1))
-
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probabilities that belong to log odds."""
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-log_odds))

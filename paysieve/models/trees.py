@@ -7,9 +7,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from paysieve.models.arrays import pick
 from paysieve.sources.outputs import Version
 
 LEAF = -1
+PATHS_PER_STEP = 2**16
 
 
 class Nodes(NamedTuple):
@@ -28,20 +30,22 @@ class Nodes(NamedTuple):
 
     def answers(self, roots: np.ndarray, features: np.ndarray, max_depth: int, min_size: float = 0) -> np.ndarray:
         """The value that each tree gives each row, trees by rows, treating deep or small nodes as leaves."""
+        pieces = np.array_split(features, len(roots) * len(features) // PATHS_PER_STEP + 1)
+        return pick(self.value, np.hstack([self._descend(roots, piece, max_depth, min_size) for piece in pieces]))
+
+    def _descend(self, roots: np.ndarray, features: np.ndarray, max_depth: int, min_size: float) -> np.ndarray:
         row_count, width = features.shape
         flat = features.ravel()
-        position = np.repeat(roots.astype(np.intp), row_count)
-        moving = np.arange(len(position))
-        row_start = np.tile(np.arange(row_count) * width, len(roots))
-        node = position
+        node = reached = np.repeat(roots.astype(np.intp), row_count)
+        moving, row_start = np.arange(len(node)), np.tile(np.arange(row_count) * width, len(roots))
         for _ in range(max_depth):
-            goes_on = np.flatnonzero((self.left[node] != LEAF) & (self.size[node] >= min_size))
+            goes_on = np.flatnonzero((pick(self.left, node) != LEAF) & (pick(self.size, node) >= min_size))
             if not len(goes_on):
                 break
-            moving, row_start, node = moving[goes_on], row_start[goes_on], node[goes_on]
-            node = self.left[node].astype(np.intp) + (flat[row_start + self.feature[node]] > self.threshold[node])
-            position[moving] = node
-        return self.value[position].reshape(len(roots), row_count)
+            moving, row_start, node = pick(moving, goes_on), pick(row_start, goes_on), pick(node, goes_on)
+            goes_right = pick(flat, row_start + pick(self.feature, node)) > pick(self.threshold, node)
+            reached[moving] = node = pick(self.left, node).astype(np.intp) + goes_right
+        return reached.reshape(len(roots), row_count)
 
     def gains(self, roots: np.ndarray, feature_count: int, max_depth: int, min_size: float = 0) -> np.ndarray:
         """The summed gain of each tree's splits on each feature, trees by features."""

@@ -6,6 +6,7 @@ single projection, so it needs no shuffle and works on streams.
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -193,6 +194,8 @@ class Preparation:
     def transform(self, df: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
         """Select ``keep`` and the ``features`` array. Absent columns count as gaps; unseen levels set no indicator."""
         available = {name.lower() for name in df.columns}
+        if absent := [name for name in self.columns if name.lower() not in available]:
+            warnings.warn(f"Filling the absent column(s) {', '.join(absent)} with their learnt values.", stacklevel=2)
 
         def raw(name: str) -> str:
             return quoted(name) if name.lower() in available else "NULL"

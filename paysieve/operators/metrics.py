@@ -103,7 +103,8 @@ def calibration(
 def rank_candidates(fold_scores: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Each ``candidate``'s unweighted ``mean_score`` over its folds with a score, and whether it ``is_best``.
 
-    The highest mean wins, and the lowest candidate number takes a tie.
+    The highest mean wins, and the lowest candidate number takes a tie. The window that compares them
+    sees one row per candidate.
     """
     means = fold_scores.groupBy(*by, "candidate").agg(
         F.avg(score).alias("mean_score"), F.count(score).alias("fold_count")

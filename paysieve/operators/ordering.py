@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import evaluated_once
+from paysieve.functions.columns import constant_array, evaluated_once
 from paysieve.workspace import task_count
 
 SLICE = "_slice"
@@ -85,6 +85,7 @@ def running_totals(
     )
 
     # Each slice gets one opening row that sums up the slices before it, so nothing has to be joined back.
+    # This window sees at most MAX_SLICES rows per group.
     across = Window.partitionBy(*by).orderBy(SLICE)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -113,6 +114,10 @@ def number_rows(
     df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), slicing: Slicing | None = None
 ) -> DataFrame:
     """Add ``ordinal``, which counts each group's rows from 1 along ``order``."""
+    slicing = slicing or Slicing.of(df, [*by, *order])
+    if not by:
+        sliced = slicing.assign(df)
+        return sliced.withColumn("ordinal", _ordinal(_rows_before(sliced, slicing), order)).drop(SLICE)
     counted = running_totals(df.withColumn("_row", F.lit(1)), order, ["_row"], by, slicing)
     return counted.withColumnRenamed("running__row", "ordinal").drop("_row", "total__row", "previous__row")
 
@@ -124,14 +129,22 @@ def sort_keys_at(df: DataFrame, slicing: Slicing, ordinals: Sequence[int]) -> di
     any width at exact row counts without moving it.
     """
     sliced = slicing.assign(df).select(SLICE, sort_key(slicing.order).alias("key"))
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    rows_before = [0, *accumulate(sizes.get(number, 0) for number in range(2**slicing.depth))]
-    homes = {bisect_left(rows_before, ordinal) - 1 for ordinal in ordinals}
-    offsets = F.create_map(*[F.lit(part).cast("long") for home in homes for part in (home, rows_before[home])])
-    ordinal = offsets[F.col(SLICE)] + F.row_number().over(Window.partitionBy(SLICE).orderBy("key"))
-    numbered = sliced.where(F.col(SLICE).isin(homes)).select(ordinal.alias("ordinal"), "key")
+    rows_before = _rows_before(sliced, slicing)
+    homes = sliced.where(F.col(SLICE).isin({bisect_left(rows_before, ordinal) - 1 for ordinal in ordinals}))
+    numbered = homes.select(_ordinal(rows_before, ["key"]).alias("ordinal"), "key")
     fields = sliced.schema["key"].dataType
     return {
         ordinal: sort_key([F.lit(value).cast(field.dataType) for value, field in zip(key, fields)])
         for ordinal, key in numbered.where(F.col("ordinal").isin(list(ordinals))).collect()
     }
+
+
+def _rows_before(sliced: DataFrame, slicing: Slicing) -> list[int]:
+    """For each slice, the number of rows in the slices before it."""
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    return list(accumulate((sizes.get(number, 0) for number in range(2**slicing.depth)), initial=0))
+
+
+def _ordinal(rows_before: Sequence[int], order: Sequence[Column | str]) -> Column:
+    within = Window.partitionBy(SLICE).orderBy(*order)
+    return constant_array(rows_before, "bigint")[F.col(SLICE)] + F.row_number().over(within)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.scalars import DECISION_THRESHOLD, row_log_loss
+from paysieve.functions.scalars import DECISION_THRESHOLD, surprise
 from paysieve.names import LABEL, PROBABILITY
 from paysieve.operators.joins import null_safe_join
 from paysieve.operators.ordering import SLICE, Slicing, running_totals
@@ -60,7 +60,7 @@ def evaluate(
         "honest": honest,
         "tp": frauds * flagged,
         "fp": honest * flagged,
-        "loss": frauds * row_log_loss(F.lit(1), probability) + honest * row_log_loss(F.lit(0), probability),
+        "loss": frauds * surprise(probability) + honest * surprise(1 - F.col(probability)),
         "won_inside": F.col("won"),
     }
     per_score = slicing.assign(df.groupBy(*by, probability).agg(*_class_counts(label)))

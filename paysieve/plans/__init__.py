@@ -1,5 +1,5 @@
 """Ready-made jobs. Each takes a session and a folder of tables, and returns its result as a DataFrame.
 
-Jobs that save something also take an ``output`` folder; without one, they write to a new folder under
+Jobs that save something also take an ``output`` folder; without one, they write to a folder under
 ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results as plain DuckDB SQL, for the tests.
 """

@@ -24,7 +24,7 @@ from paysieve.operators.splits import time_segment
 from paysieve.plans.preparation import PreparedData
 from paysieve.sources.outputs import OutputFolder
 from paysieve.sources.payments import PaymentTables
-from paysieve.workspace import checkpointed, run_together
+from paysieve.workspace import checkpointed, run_together, spread
 
 JOURNAL = "search"
 BACKTEST_PIECES = 5
@@ -50,7 +50,7 @@ def boosted_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_and_score(family: Family, data: PreparedData) -> DataFrame:
-    scored = predict_probability(family.fit(data.training_set()), data.split(FIT, VALIDATION))
+    scored = predict_probability(family.fit(data.training_set()), spread(data.split(FIT, VALIDATION)))
     return scored.select(KEY, SPLIT, LABEL, PROBABILITY)
 
 
@@ -80,7 +80,7 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and validation log loss after each boosted tree, to see where overfitting starts."""
     data = PreparedData.read(spark, folder)
-    losses = staged_log_loss(BOOSTED.fit(data.training_set()), data.split(FIT, VALIDATION), [SPLIT])
+    losses = staged_log_loss(BOOSTED.fit(data.training_set()), spread(data.split(FIT, VALIDATION)), [SPLIT])
     curve = losses.groupBy("tree_count").pivot(SPLIT, [FIT, VALIDATION]).max("log_loss")
     curve = checkpointed(curve.toDF("tree_count", "fit_log_loss", "validation_log_loss"))
     best = curve.orderBy("validation_log_loss", "tree_count").limit(1).select("tree_count").scalar()
@@ -124,19 +124,19 @@ def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every logistic candidate's scores on every fold. Rerun with the same ``output`` to resume after a stop."""
-    training = PreparedData.read(spark, folder).training_set(LOGISTIC.fold_count)
-    journal = OutputFolder.given_or_new(spark, output, "cross-validation").subfolder(JOURNAL)
-    candidates = LOGISTIC.candidates()
-    scores = search.with_parameters(
-        search.cross_validate(LOGISTIC, training, candidates, journal), LOGISTIC, candidates
-    )
-    return scores.select("candidate", FOLD, "c", "held_out_count", "held_out_frauds", "accuracy", "auc")
+    """Every logistic candidate's scores on every fold. A restart after a stop runs only the unfinished fits."""
+    training, candidates = PreparedData.read(spark, folder).training_set(LOGISTIC.fold_count), LOGISTIC.candidates()
+    results = OutputFolder.given_or_unfinished(spark, output, "cross-validation")
+    scores = search.cross_validate(LOGISTIC, training, candidates, results.subfolder(JOURNAL))
+    with results.publish() as version:
+        saved = version.write("fold_scores", search.with_parameters(scores, LOGISTIC, candidates))
+    return saved.select("candidate", FOLD, "c", "held_out_count", "held_out_frauds", "accuracy", "auc")
 
 
 def logistic_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The best logistic penalty by accuracy and by ROC area, each refitted and measured on the validation rows."""
-    data, results = PreparedData.read(spark, folder), OutputFolder.given_or_new(spark, output, "logistic-search")
+    data = PreparedData.read(spark, folder)
+    results = OutputFolder.given_or_unfinished(spark, output, "logistic-search")
     found = Search.run(
         LOGISTIC, data.training_set(LOGISTIC.fold_count), results.subfolder(JOURNAL), metrics=search.METRICS
     )
@@ -172,11 +172,12 @@ def boosted_search(
 def _ranked_search(
     family: Family, spark: SparkSession, folder: str, output: str | None, candidates: Sequence | None
 ) -> DataFrame:
-    data, results = PreparedData.read(spark, folder), OutputFolder.given_or_new(spark, output, f"{family.name}-search")
+    data = PreparedData.read(spark, folder)
+    results = OutputFolder.given_or_unfinished(spark, output, f"{family.name}-search")
     found = Search.run(family, data.training_set(family.fold_count), results.subfolder(JOURNAL), candidates)
     model = found.winners["accuracy"].model
     with results.publish() as version:
         version.write("fold_scores", found.fold_scores)
         Scorer(data.preparation, model).save(version)
-    auc = evaluate(checkpointed(predict_probability(model, data.split(VALIDATION)))).select("auc").scalar()
-    return found.ranking().withColumn("validation_auc", F.when(F.col("is_best"), auc))
+    measured = evaluate(checkpointed(predict_probability(model, data.split(VALIDATION))), [SPLIT])
+    return found.ranking().withColumn("validation_auc", F.when(F.col("is_best"), measured.select("auc").scalar()))

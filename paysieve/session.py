@@ -10,12 +10,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training runs hundreds of short Python tasks; loopback TCP adds about 40 ms to each of them.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
+# Training runs hundreds of short Python tasks, and loopback TCP adds up to 40 ms to each of them. A cluster
+# gains from this too, but only once spark.python.unix.domain.socket.dir names a short path on its executors.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("paysieve").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("paysieve").config(map=DEFAULT_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

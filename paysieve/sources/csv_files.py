@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysieve.functions.columns import quoted, require_columns, text_literal
@@ -24,14 +25,17 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.options(**DIALECT, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex).csv(path, schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read a header CSV file, or a folder of them, as strings.
 
-    ``multiline`` allows line breaks in quoted fields, at the price of one task per file. Turn it off
-    for huge files that have none, and Spark splits them.
+    Files can be split among tasks only if no quoted field holds a line break. Unless ``multiline`` tells,
+    a quick pass finds out: such a field leaves a line with an odd number of quotes.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The CSV source {path} does not exist.")
+    if multiline is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multiline = spark.read.text(path).where(quotes % 2 == 1).count() > 0
     return spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
 
 
@@ -56,7 +60,9 @@ def apply_schema(text: DataFrame, schema: T.StructType, source: str = "The CSV s
     return text.selectExpr(*map(typed, schema))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool | None = None
+) -> DataFrame:
     """Read header CSV into typed columns, honouring every spelling of a missing value.
 
     Without a ``schema``, an extra pass infers one from all the values.

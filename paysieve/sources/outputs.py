@@ -15,12 +15,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.sources import files
 from paysieve.sources.csv_files import read_written_csv, write_csv
-from paysieve.workspace import new_folder, run_together
+from paysieve.workspace import new_folder, run_together, shared_folder
 
 MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"/v(\d{8,})-[0-9a-f]{8}$")
@@ -80,6 +81,14 @@ class OutputFolder:
         """The folder at ``path``, or else a new one on shared storage."""
         return cls(spark, path or new_folder(spark, purpose))
 
+    @classmethod
+    def given_or_unfinished(cls, spark: SparkSession, path: str | None, purpose: str) -> OutputFolder:
+        """The folder at ``path``, or else the one on shared storage where the last such run stopped, or a new one."""
+        if path:
+            return cls(spark, path)
+        runs = (cls(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}/run-{number}") for number in count())
+        return next(run for run in runs if not run.versions())
+
     def subfolder(self, name: str) -> OutputFolder:
         """A folder with versions of its own."""
         return OutputFolder(self.spark, f"{self.path}/{name}")

@@ -39,11 +39,9 @@ def checked_source(table: DataFrame, name: str) -> DataFrame:
     return table.withColumnsRenamed(respelt) if respelt else table
 
 
-def read_csv_source(
-    spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None, multiline: bool = True
-) -> DataFrame:
+def read_csv_source(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<name>.csv``, one header CSV file or a folder of them."""
-    return checked_source(read_csv(spark, f"{folder}/{name}.csv", schema, multiline), name)
+    return checked_source(read_csv(spark, f"{folder}/{name}.csv", schema), name)
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from paysieve.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "paysieve-library.zip"
 CONCURRENT_ACTIONS = 4
+ROWS_PER_BUSY_CORE = 100_000
 
 _SETUP_LOCK = threading.RLock()
 
@@ -53,6 +54,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(df: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Deal a small table out to all cores before heavy work on each row. A large one has enough partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    row_count = df.count() if row_count is None else row_count
+    return df.repartition(cores) if row_count < cores * ROWS_PER_BUSY_CORE else df
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -59,6 +59,16 @@ def test_awkward_text_and_extreme_numbers_survive_a_round_trip(spark, tmp_path):
     assert sorted(read_csv(spark, path, df.schema).collect(), key=lambda row: -row.whole) == as_source
 
 
+@pytest.mark.parametrize(("field", "is_split"), [('"a,""b"', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, field, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    (tmp_path / "a.csv").write_text("id,text\n" + "".join(f"{number},{field}\n" for number in range(300)))
+    df = read_csv(session, str(tmp_path / "a.csv"))
+    assert (df.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(df, pd.read_csv(tmp_path / "a.csv").itertuples(index=False))
+
+
 def test_a_value_that_does_not_fit_its_declared_type_stops_the_load(spark, tmp_path):
     (tmp_path / "a.csv").write_text("addr\n12\nabroad\n")
     with pytest.raises(PySparkException, match="addr is not a valid bigint: abroad"):

@@ -72,8 +72,10 @@ def test_a_saved_preparation_handles_gaps_new_levels_and_absent_columns(spark):
     restored = Preparation.from_dict(json.loads(json.dumps(learnt.to_dict())))
     later = table(spark, [(1, None, NAN), (2, "new", 7.0), (3, "c", None), (4, "a", 0.0)], "id int, C string, n double")
     assert restored.feature_names == ["n", "m", "c_b", "c_c"]
+    with pytest.warns(UserWarning, match=r"absent column\(s\) m "):
+        prepared = restored.transform(later, ["id"])
     assert_rows(
-        restored.transform(later, ["id"]),
+        prepared,
         [(1, [3.0, 5.0, 1.0, 0.0]), (2, [7.0, 5.0, 0.0, 0.0]), (3, [3.0, 5.0, 0.0, 1.0]), (4, [0.0, 5.0, 0.0, 0.0])],
     )
 

@@ -110,8 +110,9 @@ def test_the_backtest_grows_its_fit_rows_fifth_by_fifth(spark, sample_tables):
 
 def test_the_logistic_search_reports_the_best_of_its_saved_fold_scores(spark, sample_tables, tmp_path):
     winners = modelling.logistic_search(spark, sample_tables, str(tmp_path)).collect()
+    saved = OutputFolder(spark, tmp_path).current().read("fold_scores")
     scores = modelling.cross_validate(spark, sample_tables, str(tmp_path))
-    assert_rows(OutputFolder(spark, tmp_path).current().read("fold_scores").select(scores.columns), scores.collect())
+    assert_rows(saved.select(scores.columns), scores.collect())
     assert scores.count() == 50
     assert len(list((tmp_path / "search").iterdir())) == 1
     for winner in winners:
@@ -189,6 +190,12 @@ def test_saved_state_scores_every_awkward_payment(spark, awkward_tables):
     assert (scores.predicted == (scores.probability > 0.5)).all()
 
 
+def test_the_command_line_saves_and_shows_a_result(spark, small_tables, tmp_path, capsys):
+    main(["exploration", "class-balance", small_tables, "--save", str(tmp_path)])
+    assert "Not Fraud" in capsys.readouterr().out
+    assert OutputFolder(spark, tmp_path).current().read("result").count() == 2
+
+
 def test_the_command_line_explains_an_absent_source(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         main(["preparation", "prepare-features", str(tmp_path)])

@@ -105,6 +105,14 @@ def test_default_outputs_go_to_the_configured_shared_folder(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_without_a_folder_a_stopped_run_is_taken_up_but_a_finished_one_is_not(spark):
+    stopped = OutputFolder.given_or_unfinished(spark, None, "example")
+    assert OutputFolder.given_or_unfinished(spark, None, "example").path == stopped.path
+    with stopped.publish():
+        pass
+    assert OutputFolder.given_or_unfinished(spark, None, "example").path != stopped.path
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
