@@ -100,9 +100,10 @@ def merge_transaction_feed(spark: SparkSession, folder: str, output: str | None
     table = UpsertTable(OutputFolder.given_or_new(spark, output, "payments"), max_change_sets=0)
     table.create(original)
     table.merge(feed)
-    outcome = F.when(F.col(DELIVERY).isNull(), "kept").when(F.col("was_known"), "updated").otherwise("inserted")
-    merged = table.read().join(original.select(KEY, F.lit(True).alias("was_known")), KEY, "left")
-    return merged.select(*columns, outcome.alias("outcome"))
+    merged, from_feed = table.read(), F.col(DELIVERY).isNotNull()
+    kept = merged.where(~from_feed).withColumn("outcome", F.lit("kept"))
+    changed = merged.where(from_feed).join(original.select(KEY, F.lit("updated").alias("outcome")), KEY, "left")
+    return kept.unionByName(changed.fillna("inserted", "outcome")).select(*columns, "outcome")
 
 
 def _submitted_scores(spark: SparkSession, folder: str) -> DataFrame:
