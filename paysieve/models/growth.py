@@ -27,12 +27,16 @@ from paysieve.workspace import shared_folder
 # Trees are broadcast to be applied, and a level's decisions travel with every task; this bounds both.
 MAX_NODES = 20_000_000
 
+# A place is one row's position in one lane. These size a batch by the places that it has to cache.
 PLACES_PER_CORE = 8_000_000
 MIN_LANES_PER_BATCH = 50
 
+# A run of open nodes shares one histogram array. These bound its size, and how many a task builds in a job.
 HISTOGRAM_BYTES_PER_RUN = 2**20
 PLACES_PER_RUN = 2**16
 RUNS_PER_TASK = 256
+
+# How much a task may replay before its tile is cached anew, and how often that goes to shared storage.
 REPLAYED_PLACES = 1_000_000
 MAX_REPLAYED_LEVELS = 24
 STATES_PER_CHECKPOINT = 12

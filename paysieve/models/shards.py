@@ -111,7 +111,7 @@ class Layout:
             sources = math.ceil(sources / MERGE_FAN_IN)
             narrowed = summed.map(lambda pair: ((pair[0][0], pair[0][1] // MERGE_FAN_IN), pair[1]))
             tasks = min(key_count * sources, max(groups * sources, partials.context.defaultParallelism))
-            summed = narrowed.partitionBy(tasks, _spread(sources)).mapPartitions(_sum_by_key)
+            summed = narrowed.partitionBy(tasks, _in_turn(sources)).mapPartitions(_sum_by_key)
         results = summed.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1])))
         collected = dict(results.collect())
         results.cleanShuffleDependencies()
@@ -129,7 +129,8 @@ def _freeze_once_per(module_count: int) -> None:
     gc.freeze()
 
 
-def _spread(sources: int) -> Callable[[tuple[int, int]], int]:
+def _in_turn(sources: int) -> Callable[[tuple[int, int]], int]:
+    """Numbers the keys consecutively, which loads the tasks more evenly than hashing so few would."""
     return lambda key_and_source: key_and_source[0] * sources + key_and_source[1]
 
 
