@@ -19,10 +19,10 @@ MAX_BINS = 64
 
 @dataclass(frozen=True)
 class Binning:
-    """Per feature, the ascending ``borders`` between its bins and the number of its ``fullest`` bin."""
+    """Per feature, the ascending ``borders`` between its bins and the number of its ``median`` bin."""
 
     borders: Sequence[np.ndarray]
-    fullest: np.ndarray
+    median: np.ndarray
 
     @classmethod
     def learn(cls, training: TrainingSet, max_bins: int = MAX_BINS) -> Binning:
@@ -42,7 +42,7 @@ class Binning:
         features = [list(rows) for _, rows in groupby(sorted(bins), key=lambda row: row.feature)]
         return cls(
             [np.array([_between(below.high, above.low) for below, above in pairwise(rows)]) for rows in features],
-            np.array([np.argmax([row.size for row in rows]) for rows in features]),
+            np.array([np.cumsum([row.size for row in rows]).searchsorted(training.row_count / 2) for rows in features]),
         )
 
     @property

@@ -16,7 +16,7 @@ from paysieve.models import grids
 from paysieve.models.arrays import pick, scramble, sigmoid
 from paysieve.models.growth import grow_stands
 from paysieve.models.shards import Shard
-from paysieve.models.splitting import CELLS_PER_STEP, Cells, GrowthRule, OpenNodes, Tile
+from paysieve.models.splitting import Cells, GrowthRule, OpenNodes, Tile
 from paysieve.models.training import TrainingSet, Trial
 from paysieve.models.trees import Nodes
 from paysieve.sources.outputs import Version
@@ -32,6 +32,8 @@ GRID = {
 # Gradients and weights are counted in units of 1 / UNITS, which leaves 64 bits room for 8e12 rows.
 UNITS = 2**20
 
+ROWS_PER_STEP = 512
+
 _LANE = np.dtype(
     [
         *[(name, np.int32) for name in ("held_out", "trees", "max_depth", "features_tried")],
@@ -116,34 +118,25 @@ def _lane(trial: Trial, training: TrainingSet) -> np.ndarray:
 
 
 class _SparseIndex(NamedTuple):
-    """The row and bin of every value outside its feature's fullest bin, in runs of ``sizes[fold, feature]``."""
+    """Row by row from ``starts``, the bins other than a feature's median bin, numbered across all features."""
 
-    rows: np.ndarray
+    starts: np.ndarray
     bins: np.ndarray
-    sizes: np.ndarray
 
     @classmethod
-    def of(cls, shard: Shard, fullest: np.ndarray) -> _SparseIndex:
-        rows, bins, sizes = [], [], []
-        for fold in range(shard.folds.max() + 1):
-            members = np.flatnonzero(shard.folds == fold).astype(np.min_scalar_type(len(shard.folds)))
-            codes = shard.features[members].T
-            is_listed = codes != fullest[:, None]
-            rows.append(np.broadcast_to(members, codes.shape)[is_listed])
-            bins.append(codes[is_listed])
-            sizes.append(is_listed.sum(axis=1))
-        return cls(np.concatenate(rows), np.concatenate(bins), np.array(sizes))
-
-    def entries(self, held_out: int, features: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Cache-sized pieces of the rows outside a fold, with their bins counted from each feature's start."""
-        wanted = np.zeros(self.sizes.shape, bool)
-        wanted[np.ix_(np.arange(len(wanted)) != held_out, features)] = True
-        is_wanted = np.repeat(wanted.ravel(), self.sizes.ravel())
-        rows, bins = self.rows[is_wanted], self.bins[is_wanted]
-        starts = np.repeat(np.resize(starts.astype(np.int32), wanted.sum()), self.sizes[wanted])
-        for first in range(0, len(rows), CELLS_PER_STEP):
-            piece = slice(first, first + CELLS_PER_STEP)
-            yield rows[piece].astype(np.intp), starts[piece] + bins[piece]
+    def of(cls, codes: np.ndarray, widths: np.ndarray, median: np.ndarray) -> _SparseIndex:
+        is_listed = codes != median
+        first_bins = (np.cumsum(widths) - widths).astype(np.min_scalar_type(widths.sum()))
+        return cls(np.r_[0, np.cumsum(is_listed.sum(axis=1))], (codes + first_bins)[is_listed])
+
+    def add_to(self, sums: np.ndarray, rows: np.ndarray, offsets: np.ndarray, amounts: np.ndarray) -> None:
+        """Add each row's amount to ``sums`` at its offset plus each of its bins, in cache-sized steps."""
+        for first in range(0, len(rows), ROWS_PER_STEP):
+            some = slice(first, first + ROWS_PER_STEP)
+            ends = pick(self.starts[1:], rows[some])
+            sizes = ends - pick(self.starts, rows[some])
+            entries = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            np.add.at(sums, np.repeat(offsets[some], sizes) + pick(self.bins, entries), np.repeat(amounts[some], sizes))
 
 
 def _gradient_and_weight(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -158,10 +151,12 @@ class _BoostingRule(GrowthRule):
     """Measures gradient and weight. All nodes of a tree share its features.
 
     Most values are zeros and unset flags, so histograms visit only the rest and fill each feature's
-    fullest bin by subtraction.
+    median bin by subtraction.
     """
 
     measures = 2
+    size_measure = 1
+    children_inherit_features = True
 
     def root_draw(self, lane: np.ndarray, trees_grown: np.ndarray) -> np.ndarray:
         return scramble(scramble(self.lanes["seed"][lane]) + trees_grown.astype(np.uint64))
@@ -172,31 +167,25 @@ class _BoostingRule(GrowthRule):
     def new_tile(self, shard: Shard, lanes: range) -> Tile:
         tile = super().new_tile(shard, lanes)
         priors = self.lanes["prior"][lanes.start : lanes.stop, None]
-        return replace(
-            tile, log_odds=np.full(tile.places.shape, priors, np.float32), index=_SparseIndex.of(shard, self.fullest)
-        )
+        index = _SparseIndex.of(shard.features, self.widths, self.median)
+        return replace(tile, log_odds=np.full(tile.places.shape, priors, np.float32), index=index)
 
     def histogram(self, tile: Tile, nodes: OpenNodes, cells: Cells) -> np.ndarray:
-        # Rows outside these nodes go to one spare node at the end, which is cheaper than filtering them out.
-        spare = len(nodes.lane)
-        sums, totals = np.zeros(cells.count + self.widths.sum(), complex), np.zeros(spare + 1, complex)
-        node_start = np.r_[cells.start[cells.first_segment[:-1]], cells.count]
-        for lane, first_node in zip(*np.unique(nodes.lane, return_index=True)):
-            node = tile.places[lane - tile.lanes.start] - np.intp(nodes.first)
-            node[(node < 0) | (node > spare)] = spare
-            measured = _gradient_and_weight(tile.log_odds[lane - tile.lanes.start], tile.shard.labels)
-            np.add.at(totals, node, measured)
-
-            segments, row_start = slice(*cells.first_segment[first_node : first_node + 2]), pick(node_start, node)
-            starts = cells.start[segments] - node_start[first_node]
-            for rows, offsets in tile.index.entries(self.lanes["held_out"][lane], cells.feature[segments], starts):
-                np.add.at(sums, pick(row_start, rows) + offsets, pick(measured, rows))
-        sums = sums[: cells.count]
-        sums[cells.start + self.fullest[cells.feature]] = totals[cells.node] - np.add.reduceat(sums, cells.start)
+        position, row, node = tile.occupants(nodes)
+        measured = _gradient_and_weight(pick(tile.log_odds, position), pick(tile.shard.labels, row))
+        node = pick(np.cumsum(~nodes.is_derived) - 1, node)
+        node_count, bin_count = len(cells.first_segment) - 1, self.widths.sum()
+        every_bin, totals = np.zeros(node_count * bin_count, complex), np.zeros(node_count, complex)
+        tile.index.add_to(every_bin, row, node * bin_count, measured)
+        np.add.at(totals, node, measured)
+
+        source = cells.node * bin_count + (np.cumsum(self.widths) - self.widths)[cells.feature]
+        sums = pick(every_bin, np.repeat(source - cells.start, cells.width) + np.arange(cells.count))
+        sums[cells.start + self.median[cells.feature]] = totals[cells.node] - np.add.reduceat(sums, cells.start)
         return np.array([sums.real, sums.imag], np.int64)
 
-    def allows(self, left: np.ndarray, right: np.ndarray, lane: np.ndarray) -> np.ndarray:
-        return np.minimum(left[1], right[1]) >= np.maximum(self.lanes["min_leaf_weight"] * UNITS, 1)[lane]
+    def least_size(self, lane: np.ndarray) -> np.ndarray:
+        return np.maximum(self.lanes["min_leaf_weight"][lane] * UNITS, 1).astype(np.int64)
 
     def cost(self, statistics: np.ndarray, lane: np.ndarray) -> np.ndarray:
         gradient, weight = statistics / UNITS

@@ -1,14 +1,14 @@
 """Growing many trees at once over rows that stay spread across the cluster.
 
 Each pass grows every unfinished tree by one level, as in PLANET (Panda et al., 2009): tasks build
-histograms of their own rows, the histograms are added up by node, and only the chosen splits come
-back. MLlib grows its trees the same way, but for one model at a time, so that a search would repeat
+histograms of their own rows, the histograms are added up by node, and the sums decide the
+splits. MLlib grows its trees the same way, but for one model at a time, so that a search would repeat
 every pass 300 times; nor does it offer second-order boosting or a least size for splitting a node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -36,8 +36,11 @@ HISTOGRAM_BYTES_PER_RUN = 2**20
 PLACES_PER_RUN = 2**16
 RUNS_PER_TASK = 256
 
+# A level's histograms up to this size are collected and kept for subtraction. Larger ones stay in the tasks.
+MAX_REMEMBERED_BYTES = 128 * 2**20
+
 # How much a task may replay before its tile is cached anew, and how often that goes to shared storage.
-REPLAYED_PLACES = 1_000_000
+REPLAYED_PLACES = 600_000
 MAX_REPLAYED_LEVELS = 24
 STATES_PER_CHECKPOINT = 12
 
@@ -102,52 +105,95 @@ class _Grower:
         dealt = [np.arange(group, len(lanes), self.layout.groups) for group in range(self.layout.groups)]
         group_starts = np.cumsum([0, *map(len, dealt)])
         order = np.concatenate(dealt)
-        rule = kind(lanes[order], self.binning.widths, self.binning.fullest)
+        rule = kind(lanes[order], self.binning.widths, self.binning.median)
         shard_rows = max(1, self.training.row_count // self.layout.shards)
 
         tiles = self.shards.map(lambda task: rule.new_tile(task[1], range(*group_starts[task[0] : task[0] + 2])))
         state = _RowState(self.training, tiles, rule, places_per_tile=shard_rows * len(dealt[0]))
-        builder = _TreeBuilder(rule)
         lane_cuts = np.union1d(group_starts, np.arange(0, len(lanes), max(1, PLACES_PER_RUN // shard_rows)))
+        builder, finder = _TreeBuilder(rule), _SplitFinder(self.layout, state, lane_cuts)
         try:
             moves = builder.start()
             while len(builder.frontier.lane):
                 state.record(moves)
-                moves = builder.extend(self._find_splits(state, builder.frontier, lane_cuts))
+                moves = builder.extend(finder.find(builder.frontier))
         finally:
             state.release()
         nodes, roots = builder.finish(self.binning)
         return nodes, [roots[place] for place in np.argsort(order)]
 
-    def _find_splits(self, state: _RowState, frontier: _Frontier, lane_cuts: np.ndarray) -> Splits:
-        """Cut the open nodes into runs with small histograms, and work through a bounded number per job."""
-        rule = state.rule
-        node_bytes = (8 * rule.measures * rule.widths.mean() * rule.lanes["features_tried"])[frontier.lane]
-        filled = np.cumsum(node_bytes) // HISTOGRAM_BYTES_PER_RUN
-        cuts = np.union1d(np.searchsorted(frontier.lane, lane_cuts), np.flatnonzero(np.diff(filled)) + 1)
+
+class _SplitFinder:
+    """Runs the Spark jobs that find the best split of every open node."""
+
+    def __init__(self, layout: Layout, state: _RowState, lane_cuts: np.ndarray) -> None:
+        self.layout, self.state, self.rule, self.lane_cuts = layout, state, state.rule, lane_cuts
+        self._parent_histograms: dict[int, np.ndarray] = {}
+
+    def find(self, frontier: _Frontier) -> Splits:
+        """Cut the open nodes into runs with small histograms, and find the splits of each run."""
+        rule = self.rule
+        filled = np.cumsum(self._bytes(frontier.lane))
+        subtracts = rule.children_inherit_features and filled[-1] <= MAX_REMEMBERED_BYTES
+        if not subtracts:
+            self._parent_histograms = {}
+        is_derived = (frontier.sibling != 0) & bool(self._parent_histograms)
+        size_cuts = np.flatnonzero(np.diff(filled // HISTOGRAM_BYTES_PER_RUN)) + 1
         runs = [
-            OpenNodes(start, frontier.lane[start:stop], frontier.draw[start:stop]) for start, stop in pairwise(cuts)
+            OpenNodes(start, frontier.lane[start:stop], frontier.draw[start:stop], is_derived[start:stop])
+            for start, stop in pairwise(np.union1d(np.searchsorted(frontier.lane, self.lane_cuts), size_cuts))
         ]
-        found = []
-        for some in batched(runs, RUNS_PER_TASK * self.layout.groups):
-            histograms = state.tiles.flatMap(partial(_histograms, rule, list(state.pending), some))
-            size = node_bytes[some[0].first : some[-1].first + len(some[-1].lane)].sum()
-            splits = self.layout.merge(histograms, len(some), size, partial(_splits_of_run, rule, some))
-            found += [splits[number] for number in range(len(some))]
+        found = self._by_subtraction(frontier, runs) if subtracts else self._measure(runs, partial(_best_splits, rule))
         return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)])
 
+    def _by_subtraction(self, frontier: _Frontier, runs: list[OpenNodes]) -> list[Splits]:
+        """Measure only the smaller of two siblings; the larger is what it leaves of their parent."""
+        layouts = [self.rule.cells(run.lane, run.draw) for run in runs]
+        by_node = {}
+        for run, cells, measured in zip(runs, layouts, self._measure(runs, lambda _, total: total)):
+            own = np.flatnonzero(~run.is_derived)
+            by_node.update(zip(run.first + own, np.split(measured, np.cumsum(cells.per_node[own]), axis=1)))
+        for node in set(range(len(frontier.node))) - by_node.keys():
+            by_node[node] = self._parent_histograms[frontier.parent[node]] - by_node[node + frontier.sibling[node]]
+        self._parent_histograms = by_node
+        return [
+            self.rule.best_splits(run, cells, np.hstack([by_node[run.first + node] for node in range(len(run.lane))]))
+            for run, cells in zip(runs, layouts)
+        ]
+
+    def _measure[T](self, runs: list[OpenNodes], finish: Callable[[OpenNodes, np.ndarray], T]) -> Iterator[T]:
+        """What ``finish`` makes of each run's histogram over all rows, with a bounded number of runs per job."""
+        for some in batched(runs, RUNS_PER_TASK * self.layout.groups):
+            histograms = self.state.tiles.flatMap(partial(_histograms, self.rule, list(self.state.pending), some))
+            size = self._bytes(np.concatenate([run.lane[~run.is_derived] for run in some])).sum()
+            results = self.layout.merge(histograms, len(some), size, partial(_finish_run, finish, some))
+            yield from (results[number] for number in range(len(some)))
+
+    def _bytes(self, lane: np.ndarray) -> np.ndarray:
+        """About how large the histogram of a node in each lane is."""
+        return 8 * self.rule.measures * self.rule.widths.mean() * self.rule.lanes["features_tried"][lane]
 
-def _histograms(rule: GrowthRule, pending: list[Moves], runs: tuple[OpenNodes, ...], tile: Tile) -> Iterator[tuple]:
+
+def _histograms(rule: GrowthRule, pending: list[Moves], runs: Sequence[OpenNodes], tile: Tile) -> Iterator[tuple]:
     own = [(number, run) for number, run in enumerate(runs) if int(run.lane[0]) in tile.lanes]
     if own:
         tile = rule.advance(tile, pending)
     for number, run in own:
-        histogram = rule.histogram(tile, run, rule.cells(run))
-        yield number, histogram.astype(np.min_scalar_type(-max(histogram.max(), -histogram.min()) - 1))
+        cells = rule.cells(run.lane[~run.is_derived], run.draw[~run.is_derived])
+        yield number, _narrowed(rule.histogram(tile, run, cells))
+
+
+def _narrowed(histogram: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest signed type that holds them, for the journey between tasks."""
+    return histogram.astype(np.min_scalar_type(-np.abs(histogram).max(initial=0) - 1))
+
+
+def _finish_run(finish: Callable, runs: Sequence[OpenNodes], number: int, histogram: np.ndarray) -> object:
+    return finish(runs[number], histogram)
 
 
-def _splits_of_run(rule: GrowthRule, runs: tuple[OpenNodes, ...], number: int, histogram: np.ndarray) -> Splits:
-    return rule.best_splits(runs[number], histogram)
+def _best_splits(rule: GrowthRule, run: OpenNodes, histogram: np.ndarray) -> Splits:
+    return rule.best_splits(run, rule.cells(run.lane, run.draw), histogram)
 
 
 class _RowState:
@@ -160,7 +206,7 @@ class _RowState:
     def __init__(self, training: TrainingSet, tiles: RDD, rule: GrowthRule, places_per_tile: int) -> None:
         self.spark, self.tiles, self.rule = training.spark, tiles, rule
         self.pending: list[Moves] = []
-        self._replay_limit = min(MAX_REPLAYED_LEVELS, REPLAYED_PLACES // places_per_tile)
+        self._replay_limit = min(MAX_REPLAYED_LEVELS, 2 + REPLAYED_PLACES // places_per_tile)
         self._state_count = 0
         self._cached: list[RDD] = []
         self._checkpoints: list[RDD] = []
@@ -193,12 +239,18 @@ class _RowState:
 
 
 class _Frontier(NamedTuple):
-    """The open nodes of all lanes, sorted by lane."""
+    """The open nodes of all lanes, sorted by lane.
+
+    ``parent`` is a place in the previous frontier. A node that can be derived by subtraction finds its
+    smaller ``sibling`` that many places on; for any other node it is 0.
+    """
 
     node: np.ndarray
     lane: np.ndarray
-    depth: np.ndarray
     draw: np.ndarray
+    depth: np.ndarray
+    parent: np.ndarray
+    sibling: np.ndarray
 
 
 class _TreeBuilder:
@@ -206,11 +258,11 @@ class _TreeBuilder:
 
     def __init__(self, rule: GrowthRule) -> None:
         self.rule = rule
-        self.frontier = _Frontier(*[np.empty(0, kind) for kind in (np.int64, np.int32, np.int32, np.uint64)])
         self._node_count = 0
         self._trees_begun = np.zeros(len(rule.lanes), np.int64)
         self._roots = np.zeros((len(rule.lanes), rule.lanes["trees"].max()), np.int64)
         self._settled: list[tuple[np.ndarray, ...]] = []
+        self.frontier = self._begin_trees(np.empty(0, int))
 
     def start(self) -> Moves:
         """Open the first root of every lane."""
@@ -224,8 +276,13 @@ class _TreeBuilder:
         side = np.arange(len(parent)) % 2
         statistics = np.where(side, splits.total[:, parent] - splits.left[:, parent], splits.left[:, parent])
         lane, depth = parents.lane[parent], parents.depth[parent] + 1
-        children = _Frontier(self._new_nodes(len(parent)), lane, depth, rule.child_draw(parents.draw[parent], side))
         stays_open = (depth < rule.lanes["max_depth"][lane]) & rule.may_split(statistics, lane)
+        # The side with the feature's median usually has more rows. Its sibling is measured even if it cannot split.
+        is_larger = side == (rule.median[splits.feature] > splits.bin)[parent]
+        is_derivable = stays_open & is_larger & rule.children_inherit_features
+        stays_open |= is_derivable[np.arange(len(parent)) ^ 1]
+        draw = rule.child_draw(parents.draw[parent], side)
+        children = _Frontier(self._new_nodes(len(parent)), lane, draw, depth, parent, is_derivable * (1 - 2 * side))
 
         left = np.full(len(parents.node), LEAF)
         left[parent[::2]] = children.node[::2]
@@ -266,7 +323,7 @@ class _TreeBuilder:
         node, begun = self._new_nodes(len(lane)), self._trees_begun[lane]
         self._roots[lane, begun] = node
         self._trees_begun[lane] += 1
-        return _Frontier(node, lane.astype(np.int32), np.zeros(len(lane), np.int32), self.rule.root_draw(lane, begun))
+        return _Frontier(node, lane.astype(np.int32), self.rule.root_draw(lane, begun), *np.zeros((3, len(lane)), int))
 
     def _new_nodes(self, count: int) -> np.ndarray:
         self._node_count += count

@@ -31,7 +31,7 @@ MIN_SHARD_ROWS = 12_000
 MAX_SHARD_ROWS = 250_000
 MAX_SHARD_BYTES = 128 * 2**20
 
-MAX_COLLECTED_BYTES = 24 * 2**20
+MAX_COLLECTED_BYTES = 32 * 2**20
 MERGE_FAN_IN = 128
 
 

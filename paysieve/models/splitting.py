@@ -21,11 +21,15 @@ CELLS_PER_STEP = 2**15
 
 
 class OpenNodes(NamedTuple):
-    """A run of open nodes, numbered from ``first`` and sorted by ``lane``. ``draw`` seeds the choice of features."""
+    """A run of open nodes, numbered from ``first`` and sorted by ``lane``.
+
+    ``draw`` seeds the choice of features. Tasks skip the nodes whose histogram ``is_derived`` from others.
+    """
 
     first: int
     lane: np.ndarray
     draw: np.ndarray
+    is_derived: np.ndarray
 
 
 class Cells(NamedTuple):
@@ -38,6 +42,11 @@ class Cells(NamedTuple):
     first_segment: np.ndarray
     count: int
 
+    @property
+    def per_node(self) -> np.ndarray:
+        """The number of cells of each node."""
+        return np.add.reduceat(self.width, self.first_segment[:-1])
+
 
 class Splits(NamedTuple):
     """Per open node: its ``total`` statistics and its best split, whose ``gain`` is 0 if it has none."""
@@ -76,6 +85,16 @@ class Tile:
     log_odds: np.ndarray | None = None
     index: tuple | None = None
 
+    def occupants(self, nodes: OpenNodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row in a node that is not derived: its flat position in ``places``, row, and node in the run."""
+        row_count = self.places.shape[1]
+        first, last = (int(lane) - self.lanes.start for lane in nodes.lane[[0, -1]])
+        # Rows in other nodes are clipped to one place before or after the run, where the padding leaves them out.
+        before, after = int(nodes.first) - 1, int(nodes.first) + len(nodes.lane)
+        padded = self.places[first : last + 1].ravel().clip(before, after) - np.intp(before)
+        found = np.flatnonzero(pick(np.r_[False, ~nodes.is_derived, False], padded))
+        return found + first * row_count, found - found // row_count * row_count, pick(padded, found) - 1
+
 
 @dataclass(frozen=True)
 class GrowthRule(ABC):
@@ -87,9 +106,11 @@ class GrowthRule(ABC):
 
     lanes: np.ndarray
     widths: np.ndarray
-    fullest: np.ndarray
+    median: np.ndarray
 
     measures = 0
+    size_measure = 0
+    children_inherit_features = False
 
     @abstractmethod
     def root_draw(self, lane: np.ndarray, trees_grown: np.ndarray) -> np.ndarray:
@@ -101,11 +122,11 @@ class GrowthRule(ABC):
 
     @abstractmethod
     def histogram(self, tile: Tile, nodes: OpenNodes, cells: Cells) -> np.ndarray:
-        """The statistics of a tile's rows in every cell."""
+        """The statistics of a tile's rows in ``cells``, which lays out those of ``nodes`` that are not derived."""
 
     @abstractmethod
-    def allows(self, left: np.ndarray, right: np.ndarray, lane: np.ndarray) -> np.ndarray:
-        """Whether both sides of a split are large enough."""
+    def least_size(self, lane: np.ndarray) -> np.ndarray:
+        """How much of the measure ``size_measure`` each side of a split must have."""
 
     @abstractmethod
     def cost(self, statistics: np.ndarray, lane: np.ndarray) -> np.ndarray:
@@ -131,35 +152,33 @@ class GrowthRule(ABC):
         """Which rows a new tree of each lane learns from, lanes by rows."""
         return shard.folds != self.lanes["held_out"][lane, None]
 
-    def cells(self, nodes: OpenNodes) -> Cells:
+    def cells(self, lane: np.ndarray, draw: np.ndarray) -> Cells:
         """Draw each node's features, the ones whose hashes are lowest, and lay out their bins."""
         salts = scramble(np.arange(len(self.widths))).astype(np.uint32) | np.uint32(1)
-        hashes = (nodes.draw.astype(np.uint32) | np.uint32(1))[:, None] * salts
+        hashes = (draw.astype(np.uint32) | np.uint32(1))[:, None] * salts
         hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        tried = self.lanes["features_tried"][nodes.lane]
+        tried = self.lanes["features_tried"][lane]
         highest = np.sort(hashes, axis=1)[np.arange(len(tried)), tried - 1]
         node, feature = np.divmod(np.flatnonzero(hashes <= highest[:, None]), len(salts))
         width = self.widths[feature]
-        ends = np.cumsum(width)
-        return Cells(
-            node, feature, ends - width, width, np.searchsorted(node, np.arange(len(tried) + 1)), int(ends[-1])
-        )
+        first_segment = np.searchsorted(node, np.arange(len(tried) + 1))
+        return Cells(node, feature, np.cumsum(width) - width, width, first_segment, int(width.sum()))
 
-    def best_splits(self, nodes: OpenNodes, histogram: np.ndarray) -> Splits:
+    def best_splits(self, nodes: OpenNodes, cells: Cells, histogram: np.ndarray) -> Splits:
         """Choose each node's split from its histogram over all rows. The first feature and bin take a tie."""
-        cells = self.cells(nodes)
-        total = np.add.reduceat(histogram, cells.start, axis=1)[:, cells.first_segment[:-1]]
-        cell = np.flatnonzero(histogram.any(axis=0))
-        segment = pick(np.repeat(np.arange(len(cells.start)), cells.width), cell)
-        node = pick(cells.node, segment)
-        in_segment = pick(total, cells.node, 1)
-        before = np.cumsum(in_segment, axis=1) - in_segment
-        left = np.cumsum(pick(histogram, cell, 1), axis=1) - pick(before, segment, 1)
+        in_segment = np.add.reduceat(histogram, cells.start, axis=1)
+        total, per_node = pick(in_segment, cells.first_segment[:-1], 1), cells.per_node
+        left = histogram.copy()
+        left[:, cells.start[1:]] -= in_segment[:, :-1]
+        np.cumsum(left, axis=1, out=left)
+
+        least = self.least_size(nodes.lane)
+        size, most = left[self.size_measure], total[self.size_measure] - least
+        is_allowed = (size >= np.repeat(least, per_node)) & (size <= np.repeat(most, per_node))
+        cell = np.flatnonzero(is_allowed & (np.bitwise_or.reduce(histogram) != 0))
+        node = pick(np.repeat(np.arange(len(per_node)), per_node), cell)
+        lane, left = pick(nodes.lane.astype(np.intp), node), pick(left, cell, 1)
         right = pick(total, node, 1) - left
-
-        allowed = np.flatnonzero(self.allows(left, right, pick(nodes.lane, node)))
-        node, left, right = pick(node, allowed), pick(left, allowed, 1), pick(right, allowed, 1)
-        lane = pick(nodes.lane.astype(np.intp), node)
         gain = self.cost(total, nodes.lane)[node] - self.cost(left, lane) - self.cost(right, lane)
         best = np.zeros(len(nodes.lane))
         np.maximum.at(best, node, gain)
@@ -167,11 +186,12 @@ class GrowthRule(ABC):
 
         leaders = np.flatnonzero((gain == best[node]) & (gain > 0))
         split_node, first = np.unique(node[leaders], return_index=True)
-        winner = allowed[leaders[first]]
+        winner = leaders[first]
+        segment = np.searchsorted(cells.start, cell[winner], side="right") - 1
         splits = Splits(total, np.zeros_like(total), np.zeros(len(best), np.int32), np.zeros(len(best), np.uint8), best)
-        splits.left[:, split_node] = left[:, leaders[first]]
-        splits.feature[split_node] = cells.feature[segment[winner]]
-        splits.bin[split_node] = cell[winner] - cells.start[segment[winner]]
+        splits.left[:, split_node] = left[:, winner]
+        splits.feature[split_node] = cells.feature[segment]
+        splits.bin[split_node] = cell[winner] - cells.start[segment]
         return splits
 
     def advance(self, tile: Tile, levels: list[Moves]) -> Tile:

@@ -151,10 +151,18 @@ def test_many_shards_and_a_shuffled_merge_give_the_same_model(training, monkeypa
     monkeypatch.setattr(shards, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(growth, "HISTOGRAM_BYTES_PER_RUN", 2000)
     monkeypatch.setattr(growth, "RUNS_PER_TASK", 2)
-    monkeypatch.setattr(growth, "REPLAYED_PLACES", 0)
+    monkeypatch.setattr(growth, "MAX_REPLAYED_LEVELS", 0)
     np.testing.assert_allclose(family.fit(training, settings).probability(FEATURES), expected, rtol=1e-9)
 
 
+@pytest.mark.parametrize("budget", [0, 4000])
+def test_subtracting_histograms_changes_no_tree(training, monkeypatch, budget):
+    settings = BoostingSettings(trees=3, max_depth=7)
+    expected = BOOSTED.fit(training, settings).probability(FEATURES)
+    monkeypatch.setattr(growth, "MAX_REMEMBERED_BYTES", budget)
+    np.testing.assert_array_equal(BOOSTED.fit(training, settings).probability(FEATURES), expected)
+
+
 def test_boosting_recovers_from_losing_all_its_caches_and_cleans_up(spark, training, monkeypatch):
     settings = BoostingSettings(trees=4, max_depth=3)
     expected = BOOSTED.fit(training, settings).probability(FEATURES)
