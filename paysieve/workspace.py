@@ -5,8 +5,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -15,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LIBRARY_ARCHIVE = "paysieve-library.zip"
 CONCURRENT_ACTIONS = 4
 ROWS_PER_BUSY_CORE = 100_000
 
 _SETUP_LOCK = threading.RLock()
+# One list of tables for each open ``scratch`` block, the innermost last.
+_SCRATCH_TABLES: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_tables", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +54,48 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside this block when the block ends, however it ends."""
+    own_tables: list[str] = []
+    token = _SCRATCH_TABLES.set((*_SCRATCH_TABLES.get(), own_tables))
+    try:
+        yield
+    finally:
+        _SCRATCH_TABLES.reset(token)
+        for path in own_tables:
+            files.discard(spark, path)
+
+
+def stored(df: DataFrame, purpose: str, is_result: bool = False) -> DataFrame:
+    """Compute ``df`` once into a new table on shared storage, where it outlives any executor.
+
+    The table lasts until the innermost ``scratch`` block ends or, if it is that block's result, until the next one
+    does. Outside any block it stays. The shuffle files that led to it are released at once.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, f"scratch-{purpose}")
+    blocks = _SCRATCH_TABLES.get()[: -1 if is_result else None]
+    if blocks:
+        blocks[-1].append(path)
+    with _releasing_shuffles(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _SETUP_LOCK:
+        was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() == "false"
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _SETUP_LOCK:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that this session spreads a shuffle over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -64,7 +111,7 @@ def spread(df: DataFrame, row_count: int | None = None) -> DataFrame:
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 
