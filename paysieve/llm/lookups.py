@@ -1,0 +1,16 @@
+"""Joining rows to a keyed table when a few keys hold most of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEYS = 10_000
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
+    """Inner join to a table of narrow rows with one row per ``key``, in which ``frequency`` says how common it is.
+
+    The ``HOT_KEYS`` commonest keys are broadcast. Only rows with other keys are shuffled, and none of those keys can
+    hold more than one row in ``HOT_KEYS``. Both inputs are read more than once, so they should be stored or cheap.
+    """
+    hot = F.broadcast(table.orderBy(F.desc(frequency), key).limit(HOT_KEYS))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key))
