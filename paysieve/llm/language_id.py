@@ -1,4 +1,8 @@
-"""Language identification by compression: a text is in the language whose dictionary shrinks it most."""
+"""Language identification by compression: a text is in the language whose dictionary shrinks it most.
+
+The encoder is set up so that only dictionary matches pay. Literals are left uncompressed, and words are lower-cased and
+set apart by two spaces, which makes even the shortest of them long enough to be matched.
+"""
 
 from __future__ import annotations
 
@@ -19,12 +23,16 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 # A long text soon becomes its own best dictionary, so it is encoded in pieces that each start afresh.
 PIECE_BYTES = 2048
-LEVEL = 3
-MIN_MARGIN = 0.01
+# Spaces after each piece let the encoder search to its very end, and keep it from storing a short one verbatim.
+PADDING = b" " * 64
+SEPARATOR = "  "
+ENCODER = {"strategy": zstandard.STRATEGY_FAST, "min_match": 6, "target_length": 1, "hash_log": 15, "window_log": 17}
+MIN_MARGIN = 0.02
 # The margin at which the score reaches one half.
 HALF_SCORE_MARGIN = 0.02
-# Scripts without spaces are cut into entries of this length.
-ENTRY = r"\S{1,24}"
+# Words consist of anything but ASCII punctuation, digits and space. Scripts without spaces are cut into short entries.
+ENTRY = r"[a-z[^\x00-\x7F]]{1,24}"
+ONLY_WORDS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -48,22 +56,22 @@ class LanguageDictionaries:
         words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(ENTRY), 0))
         counts = sample.select("lang", body()).distinct().select("lang", F.explode(words).alias("word"))
         commonest = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
-        filled = F.sum(F.octet_length("word") + 1).over(commonest.rowsBetween(Window.unboundedPreceding, 0))
+        filled = F.sum(F.octet_length("word") + len(SEPARATOR)).over(commonest)
         entries = counts.groupBy("lang", "word").count().withColumn("filled", filled)
         in_order = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
-        contents = entries.where(F.col("filled") <= dictionary_bytes).groupBy("lang").agg(F.array_join(in_order, " "))
-        rows = contents.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+        contents = entries.where(F.col("filled") <= dictionary_bytes).groupBy("lang")
+        rows = contents.agg(F.array_join(in_order, SEPARATOR)).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
         if len(rows) > MAX_LANGUAGES:
             raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values.")
-        return cls({lang: f" {content} ".encode() for lang, content in rows})
+        return cls({lang: (SEPARATOR + content + SEPARATOR).encode() + PADDING for lang, content in rows})
 
 
 def identify_languages(docs: DataFrame, dictionaries: LanguageDictionaries, min_margin: float = MIN_MARGIN) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred``, ``score``, ``margin`` and ``rejected``.
 
     The whole lower-cased text is encoded with every dictionary, and the smallest result names the language; a tie goes
-    to the first in alphabetical order. ``margin`` is the share of bytes saved against the runner-up, which may be
-    encoding with no dictionary, and ``score`` maps it to [0, 1). A margin below ``min_margin`` is ``rejected``.
+    to the first in alphabetical order. ``margin`` is the share of bytes saved against the runner-up, and ``score``
+    maps it to [0, 1). A margin below ``min_margin`` is ``rejected``.
 
     A null text, one without a letter, and any text when no language was learnt is ``und``, scores 0 and is rejected.
     """
@@ -89,21 +97,24 @@ def keep_identified(docs: DataFrame, dictionaries: LanguageDictionaries, min_mar
 
 def _classify(texts: pa.Array, contents: dict[str, bytes], min_margin: float) -> dict:
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    pieces = [text[start : start + PIECE_BYTES] for text in lowered for start in range(0, len(text), PIECE_BYTES)]
-    owners = np.repeat(np.arange(len(texts)), [-(-len(text) // PIECE_BYTES) for text in lowered])
-
-    def encoded_sizes(content: bytes | None) -> np.ndarray:
-        dictionary = content and zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        compress = zstandard.ZstdCompressor(LEVEL, dictionary).compress
+    spaced = [SEPARATOR.encode().join([b"", *text.translate(ONLY_WORDS).split(), b""]) for text in lowered]
+    pieces = [text[at : at + PIECE_BYTES] + PADDING for text in spaced for at in range(0, len(text), PIECE_BYTES)]
+    owners = np.repeat(np.arange(len(texts)), [-(-len(text) // PIECE_BYTES) for text in spaced])
+    encoder = zstandard.ZstdCompressionParameters(**ENCODER)
+
+    def encoded_sizes(content: bytes) -> np.ndarray:
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=encoder)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=encoder).compress
         return np.bincount(owners, [len(compress(piece)) for piece in pieces], len(texts))
 
     languages = sorted(contents) or [UNDETERMINED]
-    sizes = np.array([encoded_sizes(content) for content in [*map(contents.get, languages), None]])
-    winners, rows = sizes[:-1].argmin(axis=0), np.arange(len(texts))
-    best = sizes[winners, rows]
-    sizes[winners, rows] = sizes[-1]
+    # A lone language competes with a blank dictionary.
+    rivals = [contents.get(language, PADDING) for language in languages] + [PADDING] * (len(languages) == 1)
+    sizes = np.array([encoded_sizes(content) for content in rivals])
+    winners, (best, second) = sizes[: len(languages)].argmin(axis=0), np.sort(sizes, axis=0)[:2]
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    margins = np.where(has_letter, np.maximum(1 - best / np.maximum(sizes.min(axis=0), 1), 0), 0)
+    margins = np.where(has_letter, 1 - best / second, 0)
     return {
         "lang_pred": np.where(has_letter, np.array(languages, object)[winners], UNDETERMINED),
         "score": margins / (margins + HALF_SCORE_MARGIN),
