@@ -11,6 +11,7 @@ from paysieve.workspace import checkpointed, task_count
 
 ROWS_PER_SALT = 200_000
 MAX_BROADCAST_GROUPS = 100_000
+BROADCAST_KEYS = 10_000
 
 
 def suffix_shared_columns(left: DataFrame, right: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
@@ -108,3 +109,14 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str])
     if statistics.count() <= MAX_BROADCAST_GROUPS:
         statistics = F.broadcast(statistics)
     return null_safe_join(rows, statistics, by)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], frequency: str) -> DataFrame:
+    """Inner join to a table of narrow rows with one row per ``key``, in which ``frequency`` says how common it is.
+
+    The ``BROADCAST_KEYS`` commonest keys are broadcast. Only rows with other keys are shuffled, and none of those can
+    hold more than one row in ``BROADCAST_KEYS``. Both inputs are read more than once, so they should be stored or cheap.
+    """
+    keys = [key] if isinstance(key, str) else key
+    hot = F.broadcast(table.orderBy(F.desc(frequency), *keys).limit(BROADCAST_KEYS))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys))
