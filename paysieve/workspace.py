@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: shared storage, checkpoints, concurrent actions and this package's code."""
+"""What jobs need from the cluster: shared storage, scratch tables, concurrent actions and this package's code."""
 
 import io
 import tempfile
@@ -6,9 +6,10 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,7 @@ from paysieve.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LIBRARY_ARCHIVE = "paysieve-library.zip"
-CONCURRENT_ACTIONS = 4
+CONCURRENT_ACTIONS = 5
 ROWS_PER_BUSY_CORE = 100_000
 
 _SETUP_LOCK = threading.RLock()
@@ -49,14 +50,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it on shared storage, where it outlives any executor."""
+    """Compute a small table once and keep it on shared storage. Large ones are ``stored``, which can release them."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stored`` writes inside this block when the block ends, however it ends."""
+    """Remove every ``scratch_folder`` that is made inside this block when the block ends, however it ends."""
     own_tables: list[str] = []
     token = _SCRATCH_TABLES.set((*_SCRATCH_TABLES.get(), own_tables))
     try:
@@ -67,33 +68,54 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             files.discard(spark, path)
 
 
-def stored(df: DataFrame, purpose: str, is_result: bool = False) -> DataFrame:
-    """Compute ``df`` once into a new table on shared storage, where it outlives any executor.
+def scratch_folder(spark: SparkSession, purpose: str, is_result: bool = False) -> str:
+    """Name an unused folder on shared storage for intermediate data.
 
-    The table lasts until the innermost ``scratch`` block ends or, if it is that block's result, until the next one
-    does. Outside any block it stays. The shuffle files that led to it are released at once.
+    It lasts until the innermost ``scratch`` block ends or, if it holds that block's result, until the next one does.
+    Outside any block it stays.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, f"scratch-{purpose}")
+    path = new_folder(spark, f"{'result' if is_result else 'scratch'}-{purpose}")
     blocks = _SCRATCH_TABLES.get()[: -1 if is_result else None]
     if blocks:
         blocks[-1].append(path)
-    with _releasing_shuffles(spark):
-        df.write.parquet(path)
+    return path
+
+
+def stored(df: DataFrame, purpose: str, is_result: bool = False, rows_per_file: int = 0) -> DataFrame:
+    """Compute ``df`` once into a ``scratch_folder``, where it outlives any executor, and read on from there.
+
+    The shuffle files that led to it are released at once.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose, is_result)
+    with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def leaves_only_its_result[Job: Callable[..., DataFrame]](job: Job) -> Job:
+    """Make a job store the table that it returns, and then remove all its other scratch tables."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with scratch(spark):
+            return stored(job(spark, *arguments, **options), job.__name__, is_result=True)
+
+    return run
+
+
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of the block, unless the session has been given one of its own."""
     with _SETUP_LOCK:
-        was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() == "false"
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        was_unset = spark.conf.get(name, None) is None
+        if was_unset:
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        if was_off:
-            with _SETUP_LOCK:
-                spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+        if was_unset:
+            spark.conf.unset(name)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -111,10 +133,24 @@ def spread(df: DataFrame, row_count: int | None = None) -> DataFrame:
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        running = [_submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
 
 
+def as_finished[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> Iterator[T]:
+    """Like ``run_together``, but yield each result when it is ready. If one fails, those not yet begun never are."""
+    pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+    try:
+        for action in as_completed([_submit(pool, spark, action) for action in actions]):
+            yield action.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _submit[T](pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors, present and future, without installing it there."""
     package = Path(__file__).parent
