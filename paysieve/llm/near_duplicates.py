@@ -31,9 +31,9 @@ from pyspark.sql.types import StructType
 from paysieve.functions.columns import named
 from paysieve.llm.census import BLOCK_BYTES, Blocks, read_census
 from paysieve.llm.components import connected_components
-from paysieve.llm.lookups import look_up
 from paysieve.llm.prefix_join import TokenSet, choose_matches, least_overlap, spanning_links
 from paysieve.llm.text import Words, body
+from paysieve.operators.joins import look_up
 from paysieve.workspace import scratch, stored
 
 VISITORS = 8

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import constant_table, evaluated_once
-from paysieve.llm.lookups import look_up
+from paysieve.operators.joins import look_up
 from paysieve.workspace import scratch, ship_library, stored
 
 ALLOW, BLOCK = "allow", "block"
