@@ -36,6 +36,7 @@ ANCHOR_BYTES = 24
 PASSAGE_WINDOWS = 2048
 HASHING_STEP = 1 << 15
 BLOCKS_PER_COMBINER = 1024
+SEPARATOR = 0xFF
 LAST_ID = np.iinfo(np.int64).max
 
 PASSAGE_FIELDS = "route long, passage binary, doc_id long, block int, start long, windows long"
@@ -149,14 +150,16 @@ class _Text:
 
     def repeated_windows(self) -> tuple[np.ndarray, np.ndarray]:
         """The start and length of each run of windows that a smaller document also has."""
-        suffixes = suffix_array(self.data)
-        groups = np.flatnonzero((permuted_lcp(self.data, suffixes) < self.width)[suffixes])
+        # A separator after each string keeps runs of one byte, which are induced one step at a time, short.
+        data, is_window = np.insert(self.data, self.ends, SEPARATOR), np.insert(self.is_window, self.ends, False)
+        suffixes = suffix_array(data)
+        groups = np.flatnonzero((permuted_lcp(data, suffixes) < self.width)[suffixes])
         ranks = np.unique(self.doc_ids, return_inverse=True)[1].astype(np.int32)
-        owners = np.where(self.is_window, np.repeat(ranks, self.lengths), len(ranks))[suffixes]
+        owners = np.where(is_window, np.repeat(ranks, self.lengths + 1), len(ranks))[suffixes]
         earliest = np.repeat(np.minimum.reduceat(owners, groups), np.diff(groups, append=len(suffixes)))
         is_later = np.empty(len(suffixes), bool)
         is_later[suffixes] = owners > earliest
-        return _runs(is_later & self.is_window)
+        return _runs(np.delete(is_later & is_window, self.ends + np.arange(len(ranks))))
 
 
 def _text_of(table: pa.Table, column: str, width: int) -> _Text:
