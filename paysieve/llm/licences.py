@@ -51,7 +51,7 @@ def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     known = stored(known.agg(F.min("license").alias("license")), "licence-digests")
     count, longest = known.agg(F.count("*"), F.max("size")).first()
 
-    texts = evaluated_once(docs.select("doc_id", "text"), "text", _squeezed())
+    texts = evaluated_once(docs.select("doc_id", "text"), "text", F.btrim(_squeezed(), F.lit("\n")))
     parts = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n\n+"), F.split("text", "\n")))
     parts = texts.select("doc_id", F.posexplode(parts).alias("place", "part"))
     parts = parts.withColumn("part", F.replace("part", F.lit("\n")))
