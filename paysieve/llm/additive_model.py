@@ -55,7 +55,9 @@ class AdditiveModel:
     terms: list[Term]
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings = BoostingSettings()) -> AdditiveModel:
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings = BoostingSettings()
+    ) -> AdditiveModel:
         """Minimise the logistic loss. With one class or no rows, the model is the smoothed share of label 1."""
         positives = int(labels.sum())
         intercept = float(np.log((positives + 1) / (len(labels) - positives + 1)))
@@ -67,7 +69,8 @@ class AdditiveModel:
         singles = [Term.empty((feature,), borders) for feature in range(len(borders))]
         _boost(singles, rows, labels, log_odds, settings)
 
-        borders, derivatives = [_borders(column, settings.pair_bins) for column in rows.T], _derivatives(labels, log_odds)
+        borders = [_borders(column, settings.pair_bins) for column in rows.T]
+        derivatives = _derivatives(labels, log_odds)
 
         def gain(term: Term) -> float:
             sums = _histogram(term, term.cells(rows), derivatives)

@@ -66,7 +66,9 @@ class LanguageDictionaries:
         return cls({lang: (SEPARATOR + content + SEPARATOR).encode() + PADDING for lang, content in rows})
 
 
-def identify_languages(docs: DataFrame, dictionaries: LanguageDictionaries, min_margin: float = MIN_MARGIN) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, dictionaries: LanguageDictionaries, min_margin: float = MIN_MARGIN
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred``, ``score``, ``margin`` and ``rejected``.
 
     The whole lower-cased text is encoded with every dictionary, and the smallest result names the language; a tie goes

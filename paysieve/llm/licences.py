@@ -80,7 +80,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 
 def _squeezed() -> Column:
-    """The ``text`` in lower case, less copyright lines and numbering, with only letters, digits and line breaks left."""
+    """The lower-case letters, digits and line breaks of ``text``, less copyright lines and numbering."""
     lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower("text")), LINE_NOISE, "\n")
     return F.regexp_replace(F.replace(lines, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]++", "")
 

@@ -32,7 +32,7 @@ from paysieve.functions.columns import named
 from paysieve.llm.census import BLOCK_BYTES, Blocks, read_census
 from paysieve.llm.components import connected_components
 from paysieve.llm.prefix_join import TokenSet, choose_matches, least_overlap, spanning_links
-from paysieve.llm.text import Words, body
+from paysieve.llm.text import Words, body, text_slices
 from paysieve.operators.joins import look_up
 from paysieve.workspace import scratch, stored
 
@@ -115,11 +115,10 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     Of several rows with that id, the one whose text sorts first stays. Rows with a null ``doc_id`` stay, one per text.
     """
     groups = near_duplicate_groups(docs, settings)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", F.col("doc_id").alias("key"))
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key")
-    rows = docs.select(key, F.struct(*map(named, docs.columns)).alias("row"))
-    firsts = rows.join(later, (rows["key"] == later["key"]) & (F.col("row.doc_id") >= later["doc_id"]), "left_anti")
-    repeats = Window.partitionBy("key", "row.doc_id").orderBy(F.asc_nulls_last("row.text"))
+    firsts = docs.select(key, F.struct(*map(named, docs.columns)).alias("row")).join(later, "key", "left_anti")
+    repeats = Window.partitionBy("key").orderBy(F.asc_nulls_last("row.text"))
     return firsts.withColumn("place", F.row_number().over(repeats)).where(F.col("place") == 1).select("row.*")
 
 
@@ -216,7 +215,7 @@ def _join_tiles(seats: DataFrame, sets: DataFrame, settings: JoinSettings) -> Da
 
 
 def _links(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for place in range(0, len(batch), 256) for row in batch.slice(place, 256).to_pylist())
+    rows = (row for batch in text_slices(batches, column="tokens") for row in batch.to_pylist())
     links = (link for _, tile in groupby(rows, itemgetter(*TILE)) for link in _tile_links(list(tile), threshold))
     for some in batched(links, LINKS_PER_BATCH):
         yield pa.record_batch([*np.array(some, np.int64).T], ["node", "component"])

@@ -15,7 +15,7 @@ Hashes only decide where bytes are compared, so a collision costs time and never
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -36,6 +36,7 @@ ANCHOR_BYTES = 24
 PASSAGE_WINDOWS = 2048
 HASHING_STEP = 1 << 15
 BLOCKS_PER_COMBINER = 1024
+MAX_CHARACTER_BYTES = 4
 SEPARATOR = 0xFF
 LAST_ID = np.iinfo(np.int64).max
 
@@ -45,9 +46,13 @@ RESULT_FIELDS = "doc_id long, n_bytes long, spans array<struct<start: long, end:
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """``width`` is the shortest repeat that counts. The rest size the tasks and never change a result."""
+    """``width`` is the shortest repeat that counts, and with ``whole_characters`` no span ends inside a character.
+
+    The other settings size the tasks and never change a result.
+    """
 
     width: int = 50
+    whole_characters: bool = False
     block_bytes: int = BLOCK_BYTES
     shard_bytes: int = 1 << 19
     common_anchor: int = 256
@@ -76,20 +81,20 @@ def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings(), *
         partial(_search_shards, settings), "block int, start long, windows long"
     )
     schema = StructType([*StructType.fromDDL(RESULT_FIELDS), *docs.select(*carried).schema])
-    return blocks.beside(repeated, partial(_cut, settings.width), schema)
+    return blocks.beside(repeated, partial(_cut, settings), schema)
 
 
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """The documents, with all their columns, after ``find_repeats`` has cut their texts.
 
     A character that lost some of its bytes goes entirely, and ``n_chars``, if present, follows the new text. A document
-    that is cut down to white space is dropped. Documents without repeats, even null or empty ones, are left as they are.
+    that is cut down to white space is dropped. Documents without repeats, even null or empty ones, stay as they are.
     """
     others = {name: f"column_{place}" for place, name in enumerate(docs.columns) if name.lower() != "text"}
     carried = [F.col("text").isNull().alias("was_null"), *[named(name).alias(alias) for name, alias in others.items()]]
     was_cut = F.size("spans") > 0
-    text = F.when(~F.col("was_null"), _whole_characters())
-    cut = find_repeats(docs, settings, *carried).withColumn("text", text).where(~was_cut | F.col("text").rlike(r"\S"))
+    cut = find_repeats(docs, replace(settings, whole_characters=True), *carried)
+    cut = cut.withColumn("text", F.when(~F.col("was_null"), F.col("kept").cast("string")))
 
     def restored(name: str) -> Column:
         column = F.col(others.get(name, "text"))
@@ -97,14 +102,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
             column = F.when(was_cut, F.length("text").cast(docs.schema[name].dataType)).otherwise(column)
         return column.alias(name)
 
-    return cut.select(*map(restored, docs.columns))
-
-
-def _whole_characters() -> Column:
-    """``kept`` as text, less the stray bytes that are left where a span begins or ends inside a character."""
-    text = F.col("kept").cast("string")
-    mended = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.when((F.size("spans") == 0) | F.is_valid_utf8(text), text).otherwise(mended)
+    return cut.where(~was_cut | F.col("text").rlike(r"\S")).select(*map(restored, docs.columns))
 
 
 class _Text:
@@ -267,12 +265,17 @@ def _search_shards(settings: RepeatSettings, batches: Iterable[pa.RecordBatch])
         yield pa.record_batch({"block": rows["block"].to_numpy()[owners], "start": starts, "windows": windows})
 
 
-def _cut(width: int, block: pa.Table, repeated: pa.Table) -> dict:
+def _cut(settings: RepeatSettings, block: pa.Table, repeated: pa.Table) -> dict:
     """Merge a block's runs of repeated windows into spans of bytes, and take these out of its texts."""
-    text, repeated = _text_of(block, "text", width), repeated.sort_by("start")
+    text, repeated = _text_of(block, "text", settings.width), repeated.sort_by("start")
     starts = repeated["start"].to_numpy()
-    ends = np.maximum.accumulate(starts + repeated["windows"].to_numpy() + width - 1)
+    ends = np.maximum.accumulate(starts + repeated["windows"].to_numpy() + settings.width - 1)
     owners = text.string_at(starts)
+    if settings.whole_characters:
+        is_inside = np.append(text.data >> 6 == 0b10, False)
+        is_inside[text.starts] = False
+        for _ in range(MAX_CHARACTER_BYTES - 1):
+            starts, ends = starts - is_inside[starts], ends + is_inside[ends]
     is_new = np.ones(len(starts), bool)
     is_new[1:] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
     starts, ends, owners = starts[is_new], ends[np.roll(is_new, -1)], owners[is_new]

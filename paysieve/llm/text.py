@@ -27,10 +27,12 @@ def body() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``slice_bytes`` of text, which bounds the arrays built from them."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about ``slice_bytes`` in ``column``, which bounds the arrays built from them."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
+        lengths = pc.binary_length(batch[column]).to_numpy()
         starts = run_starts((np.cumsum(lengths) - lengths) // slice_bytes)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

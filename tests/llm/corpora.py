@@ -46,7 +46,7 @@ def write_corpus(folder, rows: list[tuple]) -> str:
     def cycled(values: list, kind: pa.DataType) -> pa.Array:
         return pa.array([values[place % len(values)] for place in range(len(rows))], kind)
 
-    urls = [None, "", "no scheme", "http://", "HTTP://Éx.ORG", "a://x.org/es/?q=b://c", "h://" + "a" * 5000 + ".com/de/"]
+    urls = [None, "", "bare", "http://", "HTTP://Éx.ORG", "a://x.org/es/?q=b://c", "h://" + "a" * 5000 + ".com/de/"]
     tables = {
         "documents": {
             "doc_id": ids,

@@ -11,7 +11,8 @@ from tests.support import assert_rows, physical_plan, table
 QUESTION = "{0} walks {1} {2} to the market and then {3} walks {4} {2} more, so how far does she walk in {5} days?"
 ORIGINAL = QUESTION.format("Ann", 3, "miles", "Ann", 3, 5)
 SHORT = "which river runs under both bridges"
-BENCHMARK = [(7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (10, "yes or no"), (11, " ".join(map(str, range(20)))), (12, None)]
+NUMBERS = " ".join(map(str, range(20)))
+BENCHMARK = [(7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (10, "yes or no"), (11, NUMBERS), (12, None)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffled"])

@@ -79,7 +79,8 @@ def test_null_and_empty_texts_have_their_documented_results(odd, job, expected):
 
 def test_scores_of_odd_rows_are_in_range(odd):
     assert all(-np.inf < score <= 0 for score in odd[jobs.language_model_scores]["score"].to_pylist())
-    assert all(0 <= score <= 1 for job in (jobs.quality_scores, jobs.languages) for score in odd[job]["score"].to_pylist())
+    for job in (jobs.quality_scores, jobs.languages):
+        assert all(0 <= score <= 1 for score in odd[job]["score"].to_pylist())
     assert [row["doc_id"] for row in odd[jobs.benchmark_leaks].to_pylist() if row["contaminated"]] == [2**62]
 
 
@@ -135,7 +136,8 @@ def test_quality_and_language_are_right_on_held_out_texts(sample, documents):
 def test_exactly_the_documents_with_a_benchmark_item_or_a_licence_line_are_found(sample, sample_tables, documents):
     items = [" ".join(text.split()) for text in pd.read_parquet(f"{sample_tables}/benchmark.parquet").text]
     flagged, scanned = sample[jobs.benchmark_leaks].merge(documents), sample[jobs.licences].merge(documents)
-    assert list(flagged.contaminated) == [any(item in " ".join(text.split()) for item in items) for text in flagged.text]
+    texts = [" ".join(text.split()) for text in flagged.text]
+    assert list(flagged.contaminated) == [any(item in text for item in items) for text in texts]
     assert list(scanned.has_license) == list(scanned.text.str.contains("icensed under|Released under|rights reserved"))
 
 

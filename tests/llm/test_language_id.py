@@ -8,11 +8,11 @@ from paysieve.llm.language_id import LanguageDictionaries, identify_languages, k
 from tests.llm.corpora import DOCUMENT, prose
 from tests.support import assert_rows, table
 
-VOCABULARIES = {"first": prose(1, 200).split(), "second": prose(2, 200).split(), "greek": prose(3, 200, "αβγδε").split()}
+VOCABULARIES = {"first": prose(1, 200), "second": prose(2, 200), "greek": prose(3, 200, "αβγδε")}
 
 
 def text_in(language: str, seed: int, count: int = 40) -> str:
-    return " ".join(random.Random(seed).choices(VOCABULARIES[language], k=count))
+    return " ".join(random.Random(seed).choices(VOCABULARIES[language].split(), k=count))
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,7 @@ def test_the_whole_text_decides_whatever_its_case_and_punctuation(spark, diction
     ]
     found = identify_languages(table(spark, enumerate(texts), DOCUMENT), dictionaries)
     assert set(dictionaries.contents) == set(VOCABULARIES)
-    assert_rows(found.select("doc_id", "lang_pred", "rejected"), [(0, "greek", False), (1, "first", False), (2, "second", False)])
+    assert_rows(found.where("NOT rejected").select("doc_id", "lang_pred"), [(0, "greek"), (1, "first"), (2, "second")])
 
 
 def test_unknown_and_evenly_mixed_languages_are_rejected(spark, dictionaries):

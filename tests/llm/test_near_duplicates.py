@@ -40,7 +40,8 @@ def test_groups_equal_those_from_all_pairs(spark, settings):
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words, other = prose(1, 14).split(), prose(2, 23).split()
-    texts = [(5, words), (2, words[:12]), (2, words[:12]), (7, other), (8, other[:19]), (9, []), (10, []), (None, words)]
+    texts = [(5, words), (2, words[:12]), (2, words[:12]), (7, other), (8, other[:19])]
+    texts += [(9, []), (10, []), (None, words)]
     rows = [(doc_id, " ".join(text), "extra") for doc_id, text in texts]
     assert_rows(drop_near_duplicates(table(spark, rows, f"{DOCUMENT}, key string")), rows[2:])
 

@@ -44,7 +44,7 @@ def test_batches_hold_every_token_once_and_keep_to_the_budget(spark):
 
 
 def test_a_dominant_length_fills_whole_batches_whatever_the_partitioning(spark):
-    lengths = table(spark, [(doc_id, 10 if doc_id % 50 else 30) for doc_id in range(1001)], "doc_id long, n_tokens long")
+    lengths = table(spark, [(key, 10 if key % 50 else 30) for key in range(1001)], "doc_id long, n_tokens long")
     sizes = PackingSettings(max_length=30, buckets=2, token_budget=100)
     plan = plan_batches(lengths, sizes)
     assert sorted(plan.collect()) == sorted(plan_batches(lengths.repartition(3), sizes).collect())

@@ -24,7 +24,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
 
 def test_odd_and_empty_corpora_pass_through_all_stages(spark, odd_corpus, empty_corpus):
-    odd, empty = run_together(spark, [partial(corpus_pipeline.run, spark, folder) for folder in (odd_corpus, empty_corpus)])
+    runs = [partial(corpus_pipeline.run, spark, folder) for folder in (odd_corpus, empty_corpus)]
+    odd, empty = run_together(spark, runs)
     packed = {row.doc_id for row in odd.collect()}
     assert packed and packed.isdisjoint({1, 2, 3, 4, 2**62})
     assert empty.isEmpty() and empty.dtypes == odd.dtypes

@@ -53,7 +53,7 @@ def test_a_stratum_whose_good_texts_look_like_junk_elsewhere_is_spared(spark):
 def test_pair_tables_learn_what_single_features_cannot():
     rows = np.random.default_rng(0).normal(size=(6000, 4))
     labels = ((rows[:, 1] > 0) ^ (rows[:, 3] > 0)).astype(int)
-    paired, unpaired = (AdditiveModel.fit(rows[:4000], labels[:4000], BoostingSettings(pairs=count)) for count in (1, 0))
+    paired, unpaired = (AdditiveModel.fit(rows[:4000], labels[:4000], BoostingSettings(pairs=n)) for n in (1, 0))
     assert paired.terms[-1].features == (1, 3)
     assert np.mean((paired.predict(rows[4000:]) > 0.5) == labels[4000:]) > 0.95
     assert np.mean((unpaired.predict(rows[4000:]) > 0.5) == labels[4000:]) < 0.6

@@ -28,7 +28,9 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
-@given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 50)))
+@given(
+    st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 50))
+)
 def test_no_other_split_is_likelier(name, counts):
     def chance(words: list[str]) -> float:
         return math.prod(counts.get(word, 10.0 ** -len(word)) / 1000 for word in words)
