@@ -1,6 +1,5 @@
 """Training, tuning and applying fraud classifiers.
 
-A search needs up to 300 fits on the same rows. Here they share their passes over the data: rows stay
-spread over the cluster, each pass sums up small statistics for all unfinished fits at once, and only
-those sums are exchanged.
+A search needs up to 300 fits on the same rows. Here a batch of fits shares its passes over the data: rows stay in the
+partitions that they were read into, each pass sums up small statistics for the whole batch, and Spark merges the sums.
 """

@@ -4,17 +4,64 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-from paysieve.models.training import TrainingSet
-from paysieve.names import FEATURES
-from paysieve.operators.ordering import running_totals
+from paysieve.models.training import Block
 
 MAX_BINS = 64
+SKETCH_RANGES = 4096
+
+
+class Sketch(NamedTuple):
+    """A feature's values as at most ``SKETCH_RANGES`` ranges, each of values that agree but for their last bits.
+
+    As few bits as possible are ``dropped``, as in UDDSketch (Epicoco et al., 2020). Unlike a sampling sketch, this one
+    comes out the same however the rows are partitioned and merged, and so do the trees.
+    """
+
+    dropped: int
+    lows: np.ndarray
+    highs: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Sketch:
+        """Sketch some values."""
+        distinct, counts = np.unique(values + 0.0, return_counts=True)
+        return cls(0, distinct, distinct, counts)._collapsed()
+
+    def merge(self, other: Sketch) -> Sketch:
+        """The sketch of both sets of values."""
+        lows, highs, counts = map(np.concatenate, zip(self[1:], other[1:]))
+        order = np.argsort(lows)
+        return Sketch(max(self.dropped, other.dropped), lows[order], highs[order], counts[order])._collapsed()
+
+    def _collapsed(self) -> Sketch:
+        bits, dropped = self.lows.view(np.uint64), self.dropped
+        steps = bits[1:] ^ bits[:-1]
+        if len(steps) >= SKETCH_RANGES:
+            dropped = max(dropped, int(np.partition(steps, -SKETCH_RANGES)[-SKETCH_RANGES]).bit_length())
+        starts = np.flatnonzero(np.r_[True, steps >> np.uint64(dropped) != 0])
+        highs, counts = np.maximum.reduceat(self.highs, starts), np.add.reduceat(self.counts, starts)
+        return Sketch(dropped, self.lows[starts], highs, counts)
+
+    def bins(self, max_bins: int) -> tuple[np.ndarray, int]:
+        """The borders of at most ``max_bins`` quantile bins, and the bin that holds the median.
+
+        No range counts for more than one bin's share of the rows, so a feature that is mostly zero keeps its
+        resolution for the rest. A feature with few values gets a bin for each.
+        """
+        numbers, total = np.arange(len(self.counts)), self.counts.sum()
+        if len(numbers) > max_bins:
+            masses = np.minimum(self.counts, total // max_bins + 1)
+            numbers = (np.cumsum(masses) - masses / 2) * max_bins // masses.sum()
+        lasts = np.flatnonzero(np.diff(numbers))
+        below, above = self.highs[lasts], self.lows[lasts + 1]
+        middles = below / 2 + above / 2
+        return np.where(middles < above, middles, below), int(np.cumsum(self.counts)[lasts].searchsorted(total / 2))
 
 
 @dataclass(frozen=True)
@@ -25,25 +72,14 @@ class Binning:
     median: np.ndarray
 
     @classmethod
-    def learn(cls, training: TrainingSet, max_bins: int = MAX_BINS) -> Binning:
-        """Bin by exact quantiles of all the rows; a feature with few values gets a bin for each.
-
-        No value counts for more than one bin's share of the rows, so a feature that is mostly zero
-        keeps its resolution for the rest.
-        """
+    def learn(cls, blocks: RDD[Block], max_bins: int = MAX_BINS) -> Binning:
+        """Bin by the quantiles of all the rows, from one pass."""
         if not 2 <= max_bins <= 255:
             raise ValueError("max_bins must lie between 2 and 255.")
-        cells = training.rows.select(F.posexplode(FEATURES).alias("feature", "value"))
-        counts = cells.groupBy("feature", "value").count().persist()
-        try:
-            bins = _bin_ranges(counts, training.row_count, max_bins).collect()
-        finally:
-            counts.unpersist()
-        features = [list(rows) for _, rows in groupby(sorted(bins), key=lambda row: row.feature)]
-        return cls(
-            [np.array([_between(below.high, above.low) for below, above in pairwise(rows)]) for rows in features],
-            np.array([np.cumsum([row.size for row in rows]).searchsorted(training.row_count / 2) for rows in features]),
-        )
+        sketches = blocks.map(lambda block: [Sketch.of(values) for values in block.features.T])
+        merged = sketches.treeReduce(lambda some, others: list(map(Sketch.merge, some, others)))
+        borders, median = zip(*[sketch.bins(max_bins) for sketch in merged])
+        return cls(borders, np.array(median, np.uint8))
 
     @property
     def widths(self) -> np.ndarray:
@@ -61,20 +97,3 @@ class Binning:
         """The largest value that belongs to each of the given bins."""
         flat = np.concatenate([np.r_[borders, np.inf] for borders in self.borders])
         return flat[(np.cumsum(self.widths) - self.widths)[features] + bins]
-
-
-def _bin_ranges(counts: DataFrame, row_count: int, max_bins: int) -> DataFrame:
-    """From row counts per feature and value to at most ``max_bins`` rows per feature, with range and size."""
-    weighed = counts.withColumns({"one": F.lit(1), "mass": F.least("count", F.lit(row_count // max_bins + 1))})
-    by_quantile = F.floor((F.col("running_mass") - F.col("mass") / 2) * max_bins / F.col("total_mass"))
-    number = F.when(F.col("total_one") <= max_bins, F.col("running_one")).otherwise(by_quantile)
-    return (
-        running_totals(weighed, ["value"], ["one", "mass"], by=["feature"])
-        .groupBy("feature", number.alias("bin"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("size"))
-    )
-
-
-def _between(below: float, above: float) -> float:
-    middle = below / 2 + above / 2
-    return middle if middle < above else below

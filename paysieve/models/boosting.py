@@ -6,19 +6,24 @@ sums ``G`` and ``H`` moves its rows' log odds by ``-learning_rate * G / (H + lea
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
+from pyspark.sql import SparkSession
 
 from paysieve.models import grids
 from paysieve.models.arrays import pick, scramble, sigmoid
-from paysieve.models.growth import grow_stands
-from paysieve.models.shards import Shard
-from paysieve.models.splitting import Cells, GrowthRule, OpenNodes, Tile
-from paysieve.models.training import TrainingSet, Trial
-from paysieve.models.trees import Nodes
+from paysieve.models.binning import MAX_BINS
+from paysieve.models.growth import BinnedRows, fit_batches, grow
+from paysieve.models.scoring import Model
+from paysieve.models.splitting import Cells, GrowthRule
+from paysieve.models.training import CACHE_LEVEL, Block, TrainingSet, Trial
+from paysieve.models.trees import Nodes, StoredPiece, load_trees, save_trees
+from paysieve.sources import files
 from paysieve.sources.outputs import Version
 
 # The 480 combinations that a search draws from.
@@ -34,18 +39,25 @@ UNITS = 2**20
 
 ROWS_PER_STEP = 512
 
-_LANE = np.dtype(
+# How many fits grow their trees in the same passes. A stopped search loses only the batches that are under way.
+FITS_PER_BATCH = 30
+UPDATES_PER_CHECKPOINT = 12
+
+_TREE = np.dtype(
     [
-        *[(name, np.int32) for name in ("held_out", "trees", "max_depth", "features_tried")],
-        *[(name, float) for name in ("min_leaf_weight", "min_split_gain", "learning_rate", "leaf_penalty", "prior")],
-        ("seed", np.uint64),
+        *[(name, np.int32) for name in ("held_out", "max_depth", "features_tried")],
+        *[(name, float) for name in ("min_leaf_weight", "min_split_gain", "learning_rate", "leaf_penalty")],
+        ("draw", np.uint64),
     ]
 )
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``min_split_gain`` is a decrease in summed loss, and each tree draws ``feature_share`` of the features."""
+    """A split's gain is its children's summed ``G^2 / (H + leaf_penalty)`` less its parent's.
+
+    Each tree draws ``feature_share`` of the features, and can split one at the borders of ``max_bins`` quantile bins.
+    """
 
     max_depth: int = 6
     min_leaf_weight: int = 1
@@ -55,6 +67,7 @@ class BoostingSettings:
     learning_rate: float = 0.3
     leaf_penalty: float = 1.0
     seed: int = grids.SEED
+    max_bins: int = MAX_BINS
 
     def __post_init__(self) -> None:
         if min(self.trees, self.max_depth) < 1 or self.leaf_penalty <= 0 or not 0 < self.feature_share <= 1:
@@ -62,34 +75,27 @@ class BoostingSettings:
 
 
 @dataclass(frozen=True)
-class BoostedModel:
-    """The ``prior`` log odds, corrected by the trees below ``roots`` in turn."""
+class BoostedModel(Model):
+    """The ``prior`` log odds, corrected by some ``trees`` of a table in turn."""
 
-    nodes: Nodes
-    roots: np.ndarray
-    max_depth: int
+    pieces: tuple[StoredPiece, ...]
+    feature_count: int
+    trees: range
     prior: float
 
-    def staged_log_odds(self, features: np.ndarray) -> np.ndarray:
-        """Each row's log odds after the first tree, the first two, and so on: trees by rows."""
-        return self.prior + np.cumsum(self.nodes.answers(self.roots, features, self.max_depth), axis=0)
+    def contribution(self, piece: Nodes, features: np.ndarray) -> np.ndarray:
+        leaves = piece.router().leaves(piece.roots(self.trees), features)
+        return sum(pick(piece.value, leaves), np.zeros(len(features)))
 
-    def probability(self, features: np.ndarray) -> np.ndarray:
-        """Each row's probability of fraud."""
-        return sigmoid(self.staged_log_odds(features)[-1])
+    def link(self, total: np.ndarray) -> np.ndarray:
+        return sigmoid(self.prior + total)
 
     def save(self, version: Version) -> None:
-        """Write the model into an open version."""
-        self.nodes.save(version)
-        version.write_json(
-            "trees.json", {"roots": self.roots.tolist(), "max_depth": self.max_depth, "prior": self.prior}
-        )
+        save_trees(self, version)
 
     @classmethod
     def load(cls, version: Version) -> BoostedModel:
-        """Read what ``save`` wrote."""
-        saved = version.read_json("trees.json")
-        return cls(Nodes.load(version), np.array(saved.pop("roots")), **saved)
+        return cls(**load_trees(version))
 
 
 def candidates(count: int = grids.CANDIDATE_COUNT, seed: int = grids.SEED) -> list[BoostingSettings]:
@@ -99,35 +105,138 @@ def candidates(count: int = grids.CANDIDATE_COUNT, seed: int = grids.SEED) -> li
 
 def fit_trials(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[dict[Trial, BoostedModel]]:
     """Fit all the trials, yielding them batch by batch as they finish."""
-    lanes = [_lane(trial, training) for trial in trials]
-    for stands in grow_stands(training, _BoostingRule, lanes):
-        yield {
-            trials[number]: BoostedModel(*stand, trials[number].settings.max_depth, lanes[number]["prior"].item())
-            for number, stand in stands.items()
-        }
 
+    def likely_depth(trial: Trial) -> float:
+        return min(trial.settings.max_depth, 20 / max(trial.settings.min_leaf_weight, 1) ** 0.5)
 
-def _lane(trial: Trial, training: TrainingSet) -> np.ndarray:
-    values = {
-        **vars(trial.settings),
-        "held_out": trial.held_out,
-        "features_tried": max(1, int(trial.settings.feature_share * training.feature_count)),
-        "prior": training.prior_log_odds(trial.held_out),
+    # A round takes a pass per level of its deepest tree, so fits of like depth share a batch.
+    ordered = sorted(trials, key=lambda trial: (-likely_depth(trial), trial.settings.feature_share))
+    return fit_batches(training, [[trial] for trial in ordered], FITS_PER_BATCH, _fit_batch)
+
+
+def _fit_batch(rows: BinnedRows, batch: Sequence[Sequence[Trial]]) -> dict[Trial, BoostedModel]:
+    trials = [trial for (trial,) in batch]
+    priors = [rows.training.prior_log_odds(trial.held_out) for trial in trials]
+    rounds = max(trial.settings.trees for trial in trials)
+    model = partial(BoostedModel, rows.store(_boost(rows, trials, priors, rounds)), rows.training.feature_count)
+    return {
+        trial: model(range(number * rounds, number * rounds + trial.settings.trees), prior)
+        for number, (trial, prior) in enumerate(zip(trials, priors))
     }
-    return np.array([tuple(values[name] for name in _LANE.names)], _LANE)
+
+
+def _boost(rows: BinnedRows, trials: Sequence[Trial], priors: Sequence[float], rounds: int) -> Iterator[Nodes]:
+    """Grow one tree per trial in each round. The trees of the trial at place ``n`` are numbered from ``n * rounds``."""
+    state = _CachedState(rows.training.spark, rows.blocks.map(partial(_ScoredBlock.of, priors)))
+    try:
+        for number in range(rounds):
+            rule = _BoostingRule(_round_trees(rows, trials, number), rows.binning.widths, rows.binning.median)
+            for piece in grow(state.cached_with(partial(_ScoredBlock.indexed, rule=rule)), rule):
+                state.update(partial(_ScoredBlock.corrected, piece=piece))
+                yield piece._replace(tree=piece.tree * rounds + number)
+    finally:
+        state.release()
+
+
+def _round_trees(rows: BinnedRows, trials: Sequence[Trial], number: int) -> np.ndarray:
+    def record(trial: Trial) -> tuple:
+        values = vars(trial.settings) | {
+            "held_out": trial.held_out,
+            "features_tried": max(1, int(trial.settings.feature_share * rows.training.feature_count)),
+            "draw": trial.settings.seed,
+        }
+        return tuple(values[name] for name in _TREE.names)
+
+    trees = np.array([record(trial) for trial in trials], _TREE)
+    trees["draw"] = scramble(scramble(trees["draw"]) + np.uint64(number))
+    return trees
+
+
+class _CachedState:
+    """An RDD that is mapped again and again. As in MLlib's boosting, it is cached, and checkpointed now and then."""
+
+    def __init__(self, spark: SparkSession, rows: RDD) -> None:
+        self.spark, self.rows = spark, rows
+        self._kept: list[RDD] = []
+        self._in_use: RDD | None = None
+        self._is_updated = False
+        self._version = 0
+
+    def cached_with(self, change: Callable) -> RDD:
+        """The rows after ``change``, for many passes. The rows that the last call returned must have been computed."""
+        self._release(keep=1)
+        self.rows = self.rows.map(change)
+        self._in_use = self._cache()
+        return self._in_use
+
+    def update(self, change: Callable) -> None:
+        """Change the rows lazily. An earlier update is carried out first, so that no task is sent two of them."""
+        if self._is_updated:
+            self._cache().count()
+            if self._kept[-2] is not self._in_use:
+                self._kept[-2].unpersist()
+        self.rows, self._is_updated = self.rows.map(change), True
+
+    def release(self) -> None:
+        """Drop the caches and checkpoints that this object made."""
+        self._release(keep=0)
+
+    def _cache(self) -> RDD:
+        self._kept.append(self.rows.persist(CACHE_LEVEL))
+        self._version, self._is_updated = self._version + 1, False
+        if self._version % UPDATES_PER_CHECKPOINT == 0:
+            self.rows.checkpoint()
+        return self.rows
+
+    def _release(self, keep: int) -> None:
+        checkpoints = [rows for rows in self._kept if rows.isCheckpointed()]
+        needed = checkpoints[-1:] + self._kept[-1:] if keep else []
+        for rows in [rows for rows in self._kept if rows not in needed]:
+            self._kept.remove(rows.unpersist())
+            if rows in checkpoints:
+                files.discard(self.spark, rows.getCheckpointFile())
+
+
+class _ScoredBlock(NamedTuple):
+    """A block of binned rows with their ``log_odds`` in each fit, and an index for each set of features in use."""
+
+    labels: np.ndarray
+    folds: np.ndarray
+    features: np.ndarray
+    log_odds: np.ndarray
+    indexes: Sequence[_SparseIndex] = ()
+    index_of_tree: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, priors: Sequence[float], block: Block) -> _ScoredBlock:
+        log_odds = np.repeat(np.array(priors, np.float32)[:, None], len(block.labels), axis=1)
+        return cls(block.labels, block.folds, block.features, log_odds)
+
+    def corrected(self, piece: Nodes) -> _ScoredBlock:
+        roots, log_odds = piece.roots(range(len(self.log_odds))), self.log_odds.copy()
+        for tree, leaves in zip(piece.tree[roots], piece.router().leaves(roots, self.features)):
+            log_odds[tree] += pick(piece.value, leaves)
+        return self._replace(log_odds=log_odds, indexes=())
+
+    def indexed(self, rule: _BoostingRule) -> _ScoredBlock:
+        _, examples, index_of_tree = np.unique(rule.trees[["draw", "features_tried"]], True, True)
+        layouts = [rule.cells(tree, rule.trees["draw"][tree]) for tree in examples[:, None]]
+        indexes = [_SparseIndex.of(self.features, cells, rule.median) for cells in layouts]
+        return self._replace(indexes=indexes, index_of_tree=index_of_tree)
 
 
 class _SparseIndex(NamedTuple):
-    """Row by row from ``starts``, the bins other than a feature's median bin, numbered across all features."""
+    """Row by row from ``starts``, the cells of a node's histogram that the row falls in, other than median bins."""
 
     starts: np.ndarray
     bins: np.ndarray
 
     @classmethod
-    def of(cls, codes: np.ndarray, widths: np.ndarray, median: np.ndarray) -> _SparseIndex:
-        is_listed = codes != median
-        first_bins = (np.cumsum(widths) - widths).astype(np.min_scalar_type(widths.sum()))
-        return cls(np.r_[0, np.cumsum(is_listed.sum(axis=1))], (codes + first_bins)[is_listed])
+    def of(cls, codes: np.ndarray, cells: Cells, median: np.ndarray) -> _SparseIndex:
+        codes = pick(codes, cells.feature, 1)
+        listed = np.flatnonzero(codes != median[cells.feature])
+        bins = pick(codes + cells.start.astype(np.min_scalar_type(cells.count)), listed)
+        return cls(np.searchsorted(listed, np.arange(len(codes) + 1) * codes.shape[1]), bins)
 
     def add_to(self, sums: np.ndarray, rows: np.ndarray, offsets: np.ndarray, amounts: np.ndarray) -> None:
         """Add each row's amount to ``sums`` at its offset plus each of its bins, in cache-sized steps."""
@@ -156,47 +265,37 @@ class _BoostingRule(GrowthRule):
 
     measures = 2
     size_measure = 1
-    children_inherit_features = True
-
-    def root_draw(self, lane: np.ndarray, trees_grown: np.ndarray) -> np.ndarray:
-        return scramble(scramble(self.lanes["seed"][lane]) + trees_grown.astype(np.uint64))
 
     def child_draw(self, draw: np.ndarray, side: np.ndarray) -> np.ndarray:
         return draw
 
-    def new_tile(self, shard: Shard, lanes: range) -> Tile:
-        tile = super().new_tile(shard, lanes)
-        priors = self.lanes["prior"][lanes.start : lanes.stop, None]
-        index = _SparseIndex.of(shard.features, self.widths, self.median)
-        return replace(tile, log_odds=np.full(tile.places.shape, priors, np.float32), index=index)
-
-    def histogram(self, tile: Tile, nodes: OpenNodes, cells: Cells) -> np.ndarray:
-        position, row, node = tile.occupants(nodes)
-        measured = _gradient_and_weight(pick(tile.log_odds, position), pick(tile.shard.labels, row))
-        node = pick(np.cumsum(~nodes.is_derived) - 1, node)
-        node_count, bin_count = len(cells.first_segment) - 1, self.widths.sum()
-        every_bin, totals = np.zeros(node_count * bin_count, complex), np.zeros(node_count, complex)
-        tile.index.add_to(every_bin, row, node * bin_count, measured)
+    def histogram(
+        self, block: _ScoredBlock, row: np.ndarray, node: np.ndarray, tree: np.ndarray, cells: Cells
+    ) -> np.ndarray:
+        owner = pick(tree.astype(np.intp), node)
+        measured = _gradient_and_weight(pick(block.log_odds, owner * len(block.labels) + row), pick(block.labels, row))
+        sums, totals = np.zeros(cells.count, complex), np.zeros(len(tree), complex)
         np.add.at(totals, node, measured)
-
-        source = cells.node * bin_count + (np.cumsum(self.widths) - self.widths)[cells.feature]
-        sums = pick(every_bin, np.repeat(source - cells.start, cells.width) + np.arange(cells.count))
+        offsets, index_numbers = pick(cells.start[cells.first_segment[:-1]], node), pick(block.index_of_tree, owner)
+        for number, index in enumerate(block.indexes):
+            own = np.flatnonzero(index_numbers == number)
+            index.add_to(sums, pick(row, own), pick(offsets, own), pick(measured, own))
         sums[cells.start + self.median[cells.feature]] = totals[cells.node] - np.add.reduceat(sums, cells.start)
         return np.array([sums.real, sums.imag], np.int64)
 
-    def least_size(self, lane: np.ndarray) -> np.ndarray:
-        return np.maximum(self.lanes["min_leaf_weight"][lane] * UNITS, 1).astype(np.int64)
+    def least_size(self, tree: np.ndarray) -> np.ndarray:
+        return np.maximum(self.trees["min_leaf_weight"][tree] * UNITS, 1).astype(np.int64)
 
-    def cost(self, statistics: np.ndarray, lane: np.ndarray) -> np.ndarray:
+    def cost(self, statistics: np.ndarray, tree: np.ndarray) -> np.ndarray:
         gradient, weight = statistics / UNITS
-        return -gradient * gradient / (2 * (weight + self.lanes["leaf_penalty"][lane]))
+        return -gradient * gradient / (weight + self.trees["leaf_penalty"][tree])
 
-    def least_gain(self, lane: np.ndarray) -> np.ndarray:
-        return np.maximum(self.lanes["min_split_gain"][lane], 1e-6)
+    def least_gain(self, tree: np.ndarray) -> np.ndarray:
+        return np.maximum(self.trees["min_split_gain"][tree], 1e-6)
 
-    def may_split(self, statistics: np.ndarray, lane: np.ndarray) -> np.ndarray:
-        return statistics[1] >= 2 * UNITS * self.lanes["min_leaf_weight"][lane]
+    def may_split(self, statistics: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        return statistics[1] >= 2 * UNITS * self.trees["min_leaf_weight"][tree]
 
-    def value_and_size(self, statistics: np.ndarray, lane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def value_and_size(self, statistics: np.ndarray, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gradient, weight = statistics / UNITS
-        return -self.lanes["learning_rate"][lane] * gradient / (weight + self.lanes["leaf_penalty"][lane]), weight
+        return -self.trees["learning_rate"][tree] * gradient / (weight + self.trees["leaf_penalty"][tree]), weight

@@ -5,24 +5,23 @@ from dataclasses import dataclass
 from typing import Any
 
 from paysieve.models import boosting, forest, logistic
+from paysieve.models.scoring import Model
 from paysieve.models.training import TrainingSet, Trial
 from paysieve.sources.outputs import Version
 
-Model = logistic.LogisticModel | forest.ForestModel | boosting.BoostedModel
-
 
 @dataclass(frozen=True)
 class Family:
     """How to fit one kind of classifier, and how it is tuned by default.
 
-    ``parameters`` gives the name and SQL type of each setting that a search varies.
+    ``candidates`` optionally takes a count. ``parameters`` gives the name and SQL type of each setting that they vary.
     """
 
     name: str
-    model_type: type
+    model_type: type[Model]
     default_settings: Any
     fit_trials: Callable[[TrainingSet, Sequence[Trial]], Iterator[dict[Trial, Model]]]
-    candidates: Callable[[], list]
+    candidates: Callable[..., list]
     fold_count: int
     parameters: str
 

@@ -1,14 +1,19 @@
-"""Growing many trees at once over rows that stay spread across the cluster.
+"""Growing many trees at once over rows that stay where they were read.
 
-Each pass grows every unfinished tree by one level, as in PLANET (Panda et al., 2009): tasks build
-histograms of their own rows, the histograms are added up by node, and the sums decide the
-splits. MLlib grows its trees the same way, but for one model at a time, so that a search would repeat
-every pass 300 times; nor does it offer second-order boosting or a least size for splitting a node.
+Each pass grows every unfinished tree by one level, as in PLANET (Panda et al., 2009). Tasks send their rows down to
+the open nodes and build histograms, ``reduceByKey`` adds these up, and the reducers choose the splits. MLlib grows its
+trees the same way, but for one model at a time, so that a search would repeat every pass 300 times; nor does it offer
+second-order boosting or a least size for splitting a node.
+
+The driver sees only the chosen splits, and hands finished nodes on whenever it holds a piece's worth of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -16,323 +21,214 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
+from paysieve.models import trees
+from paysieve.models.arrays import pick
 from paysieve.models.binning import Binning
-from paysieve.models.shards import CACHE_LEVEL, Layout
-from paysieve.models.splitting import CLOSED, GrowthRule, Moves, OpenNodes, Splits, Tile
-from paysieve.models.training import TrainingSet
-from paysieve.models.trees import LEAF, Nodes
-from paysieve.sources import files
-from paysieve.workspace import shared_folder
-
-# Trees are broadcast to be applied, and a level's decisions travel with every task; this bounds both.
-MAX_NODES = 20_000_000
-
-# A place is one row's position in one lane. These size a batch by the places that it has to cache.
-PLACES_PER_CORE = 8_000_000
-MIN_LANES_PER_BATCH = 50
+from paysieve.models.splitting import GrowthRule, Splits
+from paysieve.models.training import CACHE_LEVEL, Block, TrainingSet, Trial
+from paysieve.models.trees import LEAF, PATHS_PER_STEP, Nodes, Router, StoredPiece, store_nodes
+from paysieve.workspace import as_finished
 
-# A run of open nodes shares one histogram array. These bound its size, and how many a task builds in a job.
+# A run of open nodes shares one histogram array, which is a value of the shuffle. These bound what a task holds.
 HISTOGRAM_BYTES_PER_RUN = 2**20
-PLACES_PER_RUN = 2**16
-RUNS_PER_TASK = 256
-
-# A level's histograms up to this size are collected and kept for subtraction. Larger ones stay in the tasks.
-MAX_REMEMBERED_BYTES = 128 * 2**20
-
-# How much a task may replay before its tile is cached anew, and how often that goes to shared storage.
-REPLAYED_PLACES = 600_000
-MAX_REPLAYED_LEVELS = 24
-STATES_PER_CHECKPOINT = 12
-
-
-class TreesTooLarge(ValueError):
-    """The trees being grown together have more than ``MAX_NODES`` nodes."""
-
-
-class Stand(NamedTuple):
-    """The trees of one model: the ``roots`` of its lanes' trees in order, within ``nodes`` that others share."""
-
-    nodes: Nodes
-    roots: np.ndarray
-
-
-def grow_stands(
-    training: TrainingSet, kind: type[GrowthRule], stands: Sequence[np.ndarray]
-) -> Iterator[dict[int, Stand]]:
-    """Grow each array of lanes into a ``Stand``, yielding them by number, batch by batch.
-
-    Every lane adds a few bytes to each cached row, which limits a batch. A batch whose trees turn out too
-    large together is begun again at half the size.
-    """
-    cores = training.spark.sparkContext.defaultParallelism
-    lane_budget = max(MIN_LANES_PER_BATCH, PLACES_PER_CORE * cores // training.row_count)
-    batch_size, done = max(1, lane_budget // max(map(len, stands))), 0
-    with _Grower(training, sum(map(len, stands))) as grower:
-        while batch := stands[done : done + batch_size]:
-            try:
-                nodes, roots = grower.grow(kind, np.concatenate(batch))
-            except TreesTooLarge:
-                if len(batch) == 1:
-                    raise
-                batch_size = len(batch) // 2
-                continue
-            spans = pairwise(np.cumsum([0, *map(len, batch)]))
-            yield {number: Stand(nodes, np.concatenate(roots[slice(*span)])) for number, span in enumerate(spans, done)}
-            done += len(batch)
-
-
-class _Grower:
-    """Bins and caches a training set once, then grows batches of lanes on it."""
-
-    def __init__(self, training: TrainingSet, lane_count: int) -> None:
+TREES_PER_RUN = 10
+RUNS_PER_PASS = 128
+
+_NODE = np.dtype(
+    [
+        *[(name, np.int32) for name in ("tree", "depth", "parent", "left", "feature")],
+        *[("threshold", np.uint8), ("draw", np.uint64), ("value", float), ("size", np.float32), ("gain", np.float32)],
+    ],
+    align=True,
+)
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """A training set as cached ``blocks`` in which every feature is the number of its bin."""
+
+    training: TrainingSet
+    binning: Binning
+    blocks: RDD[Block]
+
+    @classmethod
+    @contextmanager
+    def cached(cls, training: TrainingSet, max_bins: int) -> Iterator[BinnedRows]:
+        """Bin the rows in place, for the length of a ``with`` block."""
         if not training.feature_count:
             raise ValueError("Trees need at least one feature, but no column survived preparation.")
-        self.training = training = training.stored()
-        self.binning = Binning.learn(training)
-        self.layout = Layout.plan(training, lane_count, bytes_per_value=1)
-        self.shards = self.layout.deal(training, self.binning.encode)
-
-    def __enter__(self) -> _Grower:
-        self.shards.persist(CACHE_LEVEL)
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.shards.unpersist()
-
-    def grow(self, kind: type[GrowthRule], lanes: np.ndarray) -> tuple[Nodes, list[np.ndarray]]:
-        """Grow all the lanes to the end. Returns their nodes, and the roots of each lane's trees in order."""
-        # Similar lanes are neighbours, so dealing them out in turn gives the groups equal work.
-        dealt = [np.arange(group, len(lanes), self.layout.groups) for group in range(self.layout.groups)]
-        group_starts = np.cumsum([0, *map(len, dealt)])
-        order = np.concatenate(dealt)
-        rule = kind(lanes[order], self.binning.widths, self.binning.median)
-        shard_rows = max(1, self.training.row_count // self.layout.shards)
-
-        tiles = self.shards.map(lambda task: rule.new_tile(task[1], range(*group_starts[task[0] : task[0] + 2])))
-        state = _RowState(self.training, tiles, rule, places_per_tile=shard_rows * len(dealt[0]))
-        lane_cuts = np.union1d(group_starts, np.arange(0, len(lanes), max(1, PLACES_PER_RUN // shard_rows)))
-        builder, finder = _TreeBuilder(rule), _SplitFinder(self.layout, state, lane_cuts)
+        raw = training.blocks()
+        binning = Binning.learn(raw, max_bins)
+        blocks = raw.map(lambda block: block._replace(features=binning.encode(block.features))).persist(CACHE_LEVEL)
         try:
-            moves = builder.start()
-            while len(builder.frontier.lane):
-                state.record(moves)
-                moves = builder.extend(finder.find(builder.frontier))
+            yield cls(training, binning, blocks)
         finally:
-            state.release()
-        nodes, roots = builder.finish(self.binning)
-        return nodes, [roots[place] for place in np.argsort(order)]
-
-
-class _SplitFinder:
-    """Runs the Spark jobs that find the best split of every open node."""
-
-    def __init__(self, layout: Layout, state: _RowState, lane_cuts: np.ndarray) -> None:
-        self.layout, self.state, self.rule, self.lane_cuts = layout, state, state.rule, lane_cuts
-        self._parent_histograms: dict[int, np.ndarray] = {}
-
-    def find(self, frontier: _Frontier) -> Splits:
-        """Cut the open nodes into runs with small histograms, and find the splits of each run."""
-        rule = self.rule
-        filled = np.cumsum(self._bytes(frontier.lane))
-        subtracts = rule.children_inherit_features and filled[-1] <= MAX_REMEMBERED_BYTES
-        if not subtracts:
-            self._parent_histograms = {}
-        is_derived = (frontier.sibling != 0) & bool(self._parent_histograms)
-        size_cuts = np.flatnonzero(np.diff(filled // HISTOGRAM_BYTES_PER_RUN)) + 1
-        runs = [
-            OpenNodes(start, frontier.lane[start:stop], frontier.draw[start:stop], is_derived[start:stop])
-            for start, stop in pairwise(np.union1d(np.searchsorted(frontier.lane, self.lane_cuts), size_cuts))
-        ]
-        found = self._by_subtraction(frontier, runs) if subtracts else self._measure(runs, partial(_best_splits, rule))
-        return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)])
-
-    def _by_subtraction(self, frontier: _Frontier, runs: list[OpenNodes]) -> list[Splits]:
-        """Measure only the smaller of two siblings; the larger is what it leaves of their parent."""
-        layouts = [self.rule.cells(run.lane, run.draw) for run in runs]
-        by_node = {}
-        for run, cells, measured in zip(runs, layouts, self._measure(runs, lambda _, total: total)):
-            own = np.flatnonzero(~run.is_derived)
-            by_node.update(zip(run.first + own, np.split(measured, np.cumsum(cells.per_node[own]), axis=1)))
-        for node in set(range(len(frontier.node))) - by_node.keys():
-            by_node[node] = self._parent_histograms[frontier.parent[node]] - by_node[node + frontier.sibling[node]]
-        self._parent_histograms = by_node
-        return [
-            self.rule.best_splits(run, cells, np.hstack([by_node[run.first + node] for node in range(len(run.lane))]))
-            for run, cells in zip(runs, layouts)
-        ]
-
-    def _measure[T](self, runs: list[OpenNodes], finish: Callable[[OpenNodes, np.ndarray], T]) -> Iterator[T]:
-        """What ``finish`` makes of each run's histogram over all rows, with a bounded number of runs per job."""
-        for some in batched(runs, RUNS_PER_TASK * self.layout.groups):
-            histograms = self.state.tiles.flatMap(partial(_histograms, self.rule, list(self.state.pending), some))
-            size = self._bytes(np.concatenate([run.lane[~run.is_derived] for run in some])).sum()
-            results = self.layout.merge(histograms, len(some), size, partial(_finish_run, finish, some))
-            yield from (results[number] for number in range(len(some)))
-
-    def _bytes(self, lane: np.ndarray) -> np.ndarray:
-        """About how large the histogram of a node in each lane is."""
-        return 8 * self.rule.measures * self.rule.widths.mean() * self.rule.lanes["features_tried"][lane]
-
-
-def _histograms(rule: GrowthRule, pending: list[Moves], runs: Sequence[OpenNodes], tile: Tile) -> Iterator[tuple]:
-    own = [(number, run) for number, run in enumerate(runs) if int(run.lane[0]) in tile.lanes]
-    if own:
-        tile = rule.advance(tile, pending)
-    for number, run in own:
-        cells = rule.cells(run.lane[~run.is_derived], run.draw[~run.is_derived])
-        yield number, _narrowed(rule.histogram(tile, run, cells))
-
-
-def _narrowed(histogram: np.ndarray) -> np.ndarray:
-    """The same integers in the smallest signed type that holds them, for the journey between tasks."""
-    return histogram.astype(np.min_scalar_type(-np.abs(histogram).max(initial=0) - 1))
-
-
-def _finish_run(finish: Callable, runs: Sequence[OpenNodes], number: int, histogram: np.ndarray) -> object:
-    return finish(runs[number], histogram)
-
-
-def _best_splits(rule: GrowthRule, run: OpenNodes, histogram: np.ndarray) -> Splits:
-    return rule.best_splits(run, rule.cells(run.lane, run.draw), histogram)
-
-
-class _RowState:
-    """Where every row stands in every lane: cached tiles, plus the ``pending`` levels that tasks replay.
-
-    New tiles are cached once replaying would cost more than storing them, and every few states go to a
-    reliable checkpoint. A lost executor therefore costs a short recomputation of its own tiles.
+            blocks.unpersist()
+
+    def store(self, pieces: Iterable[Nodes]) -> tuple[StoredPiece, ...]:
+        """Write grown nodes to a table, with their thresholds on the features' own scales."""
+        borders = self.binning.upper_borders
+        rescaled = (piece._replace(threshold=borders(piece.feature, piece.threshold)) for piece in pieces)
+        return store_nodes(self.training.spark, rescaled)
+
+
+def fit_batches[M](
+    training: TrainingSet,
+    groups: Sequence[Sequence[Trial]],
+    batch_size: int,
+    fit: Callable[[BinnedRows, Sequence[Sequence[Trial]]], dict[Trial, M]],
+) -> Iterator[dict[Trial, M]]:
+    """Apply ``fit`` to a few batches of groups of trials at a time, and yield each batch when it is finished."""
+    training, by_bins = training.stored(), defaultdict(list)
+    for group in groups:
+        by_bins[group[0].settings.max_bins].append(group)
+    for max_bins, alike in by_bins.items():
+        with BinnedRows.cached(training, max_bins) as rows:
+            yield from as_finished(training.spark, [partial(fit, rows, batch) for batch in batched(alike, batch_size)])
+
+
+def grow(blocks: RDD, rule: GrowthRule) -> Iterator[Nodes]:
+    """Grow the rule's trees to the end, and yield them in pieces of at most ``PIECE_NODES`` nodes.
+
+    Trees that would outgrow a piece hand over what is finished and go on as several smaller sets of open nodes, one
+    after another. Thresholds are bin numbers.
     """
-
-    def __init__(self, training: TrainingSet, tiles: RDD, rule: GrowthRule, places_per_tile: int) -> None:
-        self.spark, self.tiles, self.rule = training.spark, tiles, rule
-        self.pending: list[Moves] = []
-        self._replay_limit = min(MAX_REPLAYED_LEVELS, 2 + REPLAYED_PLACES // places_per_tile)
-        self._state_count = 0
-        self._cached: list[RDD] = []
-        self._checkpoints: list[RDD] = []
-        shared_folder(self.spark)
-
-    def record(self, moves: Moves) -> None:
-        """Take in one more level. The previous pass has computed the current tiles, so older ones can go."""
-        self._forget(keep=1)
-        self.pending.append(moves)
-        if self._state_count and len(self.pending) <= self._replay_limit:
-            return
-        self.tiles = self.tiles.map(partial(self.rule.advance, levels=self.pending)).persist(CACHE_LEVEL)
-        self.pending = []
-        self._cached.append(self.tiles)
-        self._state_count += 1
-        if self._state_count % STATES_PER_CHECKPOINT == 0:
-            self.tiles.checkpoint()
-            self._checkpoints.append(self.tiles)
-
-    def release(self) -> None:
-        """Drop the caches and checkpoints that this object made."""
-        self._forget(keep=0)
-
-    def _forget(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-        while len(self._checkpoints) > keep:
-            if own_checkpoint := self._checkpoints.pop(0).getCheckpointFile():
-                files.discard(self.spark, own_checkpoint)
-
-
-class _Frontier(NamedTuple):
-    """The open nodes of all lanes, sorted by lane.
-
-    ``parent`` is a place in the previous frontier. A node that can be derived by subtraction finds its
-    smaller ``sibling`` that many places on; for any other node it is 0.
-    """
-
-    node: np.ndarray
-    lane: np.ndarray
+    waiting = _Growth.of_roots(rule).divided()
+    while waiting:
+        growth = waiting.pop()
+        growth = growth.extended(rule, _find_splits(blocks, rule, growth))
+        if len(growth.open) and growth.next_size <= trees.PIECE_NODES:
+            waiting.append(growth)
+        else:
+            yield Nodes(*[np.ascontiguousarray(growth.nodes[name]) for name in Nodes._fields])
+            waiting += growth.divided()
+
+
+class _Growth(NamedTuple):
+    """The records of some nodes, and which of them are ``open``, in the order of their trees."""
+
+    nodes: np.ndarray
+    open: np.ndarray
+
+    @classmethod
+    def of_roots(cls, rule: GrowthRule) -> _Growth:
+        roots, numbers = np.zeros(len(rule.trees), _NODE), np.arange(len(rule.trees))
+        roots["tree"], roots["parent"], roots["left"], roots["draw"] = numbers, numbers, LEAF, rule.trees["draw"]
+        return cls(roots, numbers)
+
+    @property
+    def next_size(self) -> int:
+        return len(self.nodes) + 2 * len(self.open)
+
+    def extended(self, rule: GrowthRule, splits: Splits) -> _Growth:
+        """Settle the open nodes, add their children, and open those that may split in turn."""
+        split = np.flatnonzero(splits.gain > 0)
+        both, side = np.repeat(split, 2), np.arange(2 * len(split)) % 2
+        nodes = np.concatenate([self.nodes, self.nodes[self.open[both]]])
+        children, numbers = nodes[len(self.nodes) :], np.arange(len(self.nodes), len(nodes))
+        children["parent"], children["draw"] = self.open[both], rule.child_draw(children["draw"], side)
+        children["depth"] += 1
+        sums = np.where(side, splits.total[:, both] - splits.left[:, both], splits.left[:, both])
+        tree = children["tree"]
+        is_open = (children["depth"] < rule.trees["max_depth"][tree]) & rule.may_split(sums, tree)
+
+        settled, sums = np.r_[self.open, numbers[~is_open]], np.c_[splits.total, sums[:, ~is_open]]
+        nodes["value"][settled], nodes["size"][settled] = rule.value_and_size(sums, nodes["tree"][settled])
+        nodes["left"][self.open[split]] = numbers[::2]
+        for name, values in {"feature": splits.feature, "threshold": splits.bin, "gain": splits.gain}.items():
+            nodes[name][self.open] = values
+        return _Growth(nodes, numbers[is_open])
+
+    def towards(self, wanted: np.ndarray) -> _Growth:
+        """Only the ``wanted`` open nodes and the ways to them, which carry no values."""
+        parent, is_on_way, level = self.nodes["parent"], np.zeros(len(self.nodes), bool), wanted
+        while len(level := level[~is_on_way[level]]):
+            is_on_way[level], level = True, parent[level]
+        is_kept = is_on_way[parent]
+        nodes, numbers = self.nodes[is_kept], np.cumsum(is_kept) - 1
+        nodes["left"] = np.where(is_on_way[is_kept] & (nodes["left"] != LEAF), numbers[nodes["left"]], LEAF)
+        nodes["parent"], nodes["value"], nodes["gain"] = numbers[nodes["parent"]], 0, 0
+        return _Growth(nodes, numbers[wanted])
+
+    def divided(self) -> list[_Growth]:
+        """The open nodes in parts that have room to grow."""
+        whole = self.towards(self.open)
+        if whole.next_size <= trees.PIECE_NODES // 2 or len(whole.open) == 1:
+            return [whole] if len(whole.open) else []
+        return [part for half in np.array_split(whole.open, 2) for part in whole._replace(open=half).divided()]
+
+
+class _Level(NamedTuple):
+    """What the tasks of a pass know: the way to each open node, which has a ``slot``, and how these form ``runs``."""
+
+    router: Router
+    roots: np.ndarray
+    slots: np.ndarray
+    tree: np.ndarray
     draw: np.ndarray
-    depth: np.ndarray
-    parent: np.ndarray
-    sibling: np.ndarray
-
-
-class _TreeBuilder:
-    """Turns each level's splits into nodes, and into the moves that take rows to the next level."""
-
-    def __init__(self, rule: GrowthRule) -> None:
-        self.rule = rule
-        self._node_count = 0
-        self._trees_begun = np.zeros(len(rule.lanes), np.int64)
-        self._roots = np.zeros((len(rule.lanes), rule.lanes["trees"].max()), np.int64)
-        self._settled: list[tuple[np.ndarray, ...]] = []
-        self.frontier = self._begin_trees(np.empty(0, int))
-
-    def start(self) -> Moves:
-        """Open the first root of every lane."""
-        nothing = np.empty((self.rule.measures, 0), np.int64)
-        return self.extend(Splits(nothing, nothing, np.empty(0, np.int32), np.empty(0, np.uint8), np.empty(0)))
-
-    def extend(self, splits: Splits) -> Moves:
-        """Settle the open nodes, open those children that may split, and begin a new tree where one has ended."""
-        rule, parents = self.rule, self.frontier
-        parent = np.repeat(np.flatnonzero(splits.gain > 0), 2)
-        side = np.arange(len(parent)) % 2
-        statistics = np.where(side, splits.total[:, parent] - splits.left[:, parent], splits.left[:, parent])
-        lane, depth = parents.lane[parent], parents.depth[parent] + 1
-        stays_open = (depth < rule.lanes["max_depth"][lane]) & rule.may_split(statistics, lane)
-        # The side with the feature's median usually has more rows. Its sibling is measured even if it cannot split.
-        is_larger = side == (rule.median[splits.feature] > splits.bin)[parent]
-        is_derivable = stays_open & is_larger & rule.children_inherit_features
-        stays_open |= is_derivable[np.arange(len(parent)) ^ 1]
-        draw = rule.child_draw(parents.draw[parent], side)
-        children = _Frontier(self._new_nodes(len(parent)), lane, draw, depth, parent, is_derivable * (1 - 2 * side))
-
-        left = np.full(len(parents.node), LEAF)
-        left[parent[::2]] = children.node[::2]
-        value, size = rule.value_and_size(splits.total, parents.lane)
-        child_value, child_size = rule.value_and_size(statistics, lane)
-        self._settle(parents.node, splits.feature, splits.bin, left, value, size, splits.gain)
-        self._settle(children.node[~stays_open], 0, 0, LEAF, child_value[~stays_open], child_size[~stays_open], 0)
-
-        opened = _Frontier(*[column[stays_open] for column in children])
-        roots = self._begin_trees(np.setdiff1d(np.flatnonzero(self._trees_begun < rule.lanes["trees"]), opened.lane))
-        order = np.argsort(np.r_[opened.lane, roots.lane], kind="stable")
-        self.frontier = _Frontier(*[np.concatenate(columns)[order] for columns in zip(opened, roots)])
-        place = np.argsort(order)
-
-        target = np.full((len(parents.node), 2), CLOSED, np.int32)
-        target[parent[stays_open], side[stays_open]] = place[: len(opened.lane)]
-        payout = np.repeat(value.astype(np.float32), 2).reshape(-1, 2)
-        payout[parent, side] = np.where(stays_open, 0, child_value)
-        restart = np.full(len(rule.lanes), CLOSED, np.int32)
-        restart[roots.lane] = place[len(opened.lane) :]
-        return Moves(
-            feature=np.pad(splits.feature, (1, 0)),
-            bin=np.pad(splits.bin, (1, 0)),
-            target=np.pad(target.ravel(), (2, 0), constant_values=CLOSED),
-            payout=np.pad(payout.ravel(), (2, 0)),
-            restart=restart,
-        )
-
-    def finish(self, binning: Binning) -> tuple[Nodes, list[np.ndarray]]:
-        """All nodes, with thresholds on the features' own scales, and the roots of each lane."""
-        node, *columns = map(np.concatenate, zip(*self._settled))
-        order = np.argsort(node)
-        feature, bins, left, value, size, gain = (column[order] for column in columns)
-        nodes = Nodes(feature, binning.upper_borders(feature, bins), left, value, size, gain)
-        return nodes, [roots[:count] for roots, count in zip(self._roots, self._trees_begun)]
-
-    def _begin_trees(self, lane: np.ndarray) -> _Frontier:
-        node, begun = self._new_nodes(len(lane)), self._trees_begun[lane]
-        self._roots[lane, begun] = node
-        self._trees_begun[lane] += 1
-        return _Frontier(node, lane.astype(np.int32), self.rule.root_draw(lane, begun), *np.zeros((3, len(lane)), int))
-
-    def _new_nodes(self, count: int) -> np.ndarray:
-        self._node_count += count
-        if self._node_count > MAX_NODES:
-            raise TreesTooLarge(
-                f"The trees have outgrown {MAX_NODES:,} nodes. Use a lower depth or larger leaves on this much data."
-            )
-        return np.arange(self._node_count - count, self._node_count)
-
-    def _settle(self, node: np.ndarray, *columns: np.ndarray | int) -> None:
-        kinds = (np.int32, np.uint8, np.int32, np.float64, np.float32, np.float32)
-        self._settled.append((node, *[np.full(len(node), column, kind) for column, kind in zip(columns, kinds)]))
+    runs: list[slice]
+
+    @classmethod
+    def of(cls, growth: _Growth, runs: list[slice]) -> _Level:
+        nodes, slots = growth.nodes, np.full(len(growth.nodes), -1)
+        slots[growth.open] = np.arange(len(growth.open))
+        roots = np.zeros(nodes["tree"].max() + 1, np.intp)
+        roots[nodes["tree"][nodes["depth"] == 0]] = np.flatnonzero(nodes["depth"] == 0)
+        router = Router.of(nodes["feature"], nodes["threshold"], nodes["left"])
+        return cls(router, roots, slots, nodes["tree"][growth.open], nodes["draw"][growth.open], runs)
+
+
+def _find_splits(blocks: RDD, rule: GrowthRule, growth: _Growth) -> Splits:
+    """The best split of every open node, from as many passes as keep a task's histograms small."""
+    tree = growth.nodes["tree"][growth.open]
+    filled = np.cumsum(8 * rule.measures * rule.widths.mean() * rule.trees["features_tried"][tree])
+    is_cut = (np.diff(filled // HISTOGRAM_BYTES_PER_RUN) > 0) | (np.diff(tree // TREES_PER_RUN) > 0)
+    found = []
+    for bounds in batched(pairwise([0, *np.flatnonzero(is_cut) + 1, len(tree)]), RUNS_PER_PASS):
+        first, last = bounds[0][0], bounds[-1][1]
+        runs = [slice(start - first, stop - first) for start, stop in bounds]
+        level = _Level.of(growth.towards(growth.open[first:last]), runs)
+        histograms = blocks.flatMap(partial(_histograms, rule, level))
+        totals = histograms.reduceByKey(_add, min(len(runs), blocks.getNumPartitions()))
+        chosen = totals.map(partial(_choose_splits, rule, level))
+        found += [splits for _, splits in sorted(chosen.collect())]
+        chosen.cleanShuffleDependencies()
+    return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)])
+
+
+def _histograms(rule: GrowthRule, level: _Level, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """A block's histogram for each run. The rows of a tree that spans several runs are sent down it only once."""
+    row = slot = np.empty(0, np.intp)
+    last_tree = -1
+    for number, run in enumerate(level.runs):
+        tree = level.tree[run]
+        fresh = np.unique(tree[tree > last_tree])
+        steps = batched(fresh, PATHS_PER_STEP // len(block.labels) + 1)
+        placed = [_occupants(rule, level, block, np.array(some)) for some in steps]
+        row, slot = map(np.concatenate, zip((row, slot), *placed))
+        is_inside, last_tree = slot < run.stop, tree[-1]
+        cells = rule.cells(tree, level.draw[run])
+        histogram = rule.histogram(block, row[is_inside], slot[is_inside] - run.start, tree, cells)
+        row, slot = row[~is_inside], slot[~is_inside]
+        # Sums travel in the smallest signed type that holds them.
+        yield number, histogram.astype(np.min_scalar_type(-np.abs(histogram).max(initial=0) - 1))
+
+
+def _occupants(rule: GrowthRule, level: _Level, block: Block, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that are in an open node of each tree, and the slots of those nodes."""
+    places = np.flatnonzero(rule.members(block, tree))
+    owner = places // len(block.labels)
+    row = places - owner * len(block.labels)
+    slot = pick(level.slots, level.router.descend(pick(level.roots[tree], owner), row, block.features))
+    is_open = np.flatnonzero(slot >= 0)
+    return pick(row, is_open), pick(slot, is_open)
+
+
+def _add(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.add(some, others, dtype=np.int64)
+
+
+def _choose_splits(rule: GrowthRule, level: _Level, total: tuple[int, np.ndarray]) -> tuple[int, Splits]:
+    number, histogram = total
+    tree, draw = level.tree[level.runs[number]], level.draw[level.runs[number]]
+    return number, rule.best_splits(tree, rule.cells(tree, draw), histogram.astype(np.int64, copy=False))

@@ -1,37 +1,33 @@
-"""Logistic regression that minimises ``C * summed log loss + ||weights||^2 / 2`` on unscaled features.
-
-Unscaled features range from 0/1 flags to times in the millions, and quasi-Newton solvers need
-hundreds of passes for each fit. Newton's method is blind to scale: about ten passes reach the
-minimum, and each pass serves a whole batch of fits. Its Hessian grows with the square of the feature
-count, so very wide rows go to MLlib's L-BFGS instead.
-"""
+"""Logistic regression that minimises ``C * summed log loss + ||weights||^2 / 2`` on unscaled features."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
+from functools import partial
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from paysieve.models import newton
+from paysieve.models import descent
 from paysieve.models.arrays import sigmoid
-from paysieve.models.shards import CACHE_LEVEL, Layout
-from paysieve.models.training import TrainingSet, Trial
-from paysieve.names import FEATURES, FOLD, LABEL
+from paysieve.models.scoring import Model
+from paysieve.models.training import CACHE_LEVEL, TrainingSet, Trial
 from paysieve.sources.outputs import Version
+from paysieve.workspace import as_finished
 
-# The values of C that a search tries: ten, log-spaced from 1e-4 to 1e4.
-C_VALUES = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
+# A search tries ten values of C, log-spaced from 1e-4 to 1e4.
+CANDIDATE_COUNT, LOWEST_EXPONENT, HIGHEST_EXPONENT = 10, -4, 4
 
-MAX_NEWTON_FEATURES = 1000
+# A batch of fits shares its passes, whose sums take no more than this.
 FITS_PER_BATCH = 25
+BYTES_PER_PASS = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class LogisticSettings:
-    """A larger ``c`` means a weaker penalty. A fit ends within the share ``tolerance`` of the minimum."""
+    """A larger ``c`` means a weaker penalty. A fit ends within about the share ``tolerance`` of the minimum."""
 
     c: float = 1.0
     max_iterations: int = 10_000
@@ -42,71 +38,65 @@ class LogisticSettings:
             raise ValueError("c must be positive.")
 
 
+@dataclass(frozen=True, eq=False)
+class _Weights:
+    """The one piece of a logistic model."""
+
+    values: np.ndarray
+    size: int
+
+    def load(self, spark: SparkSession) -> np.ndarray:
+        return self.values
+
+
 @dataclass(frozen=True)
-class LogisticModel:
+class LogisticModel(Model):
     """Weights on the features' own scales, and an intercept."""
 
     weights: np.ndarray
     intercept: float
 
-    def probability(self, features: np.ndarray) -> np.ndarray:
-        """Each row's probability of fraud. Rows are summed one by one, so batching cannot change a last digit."""
-        return sigmoid((features * self.weights).sum(axis=1) + self.intercept)
+    @property
+    def feature_count(self) -> int:
+        return len(self.weights)
+
+    @property
+    def pieces(self) -> list[_Weights]:
+        return [_Weights(self.weights, len(self.weights))]
+
+    def contribution(self, piece: np.ndarray, features: np.ndarray) -> np.ndarray:
+        # Rows are summed one by one, so batching cannot change a last digit.
+        return (features * piece).sum(axis=1)
+
+    def link(self, total: np.ndarray) -> np.ndarray:
+        return sigmoid(total + self.intercept)
 
     def save(self, version: Version) -> None:
-        """Write the model into an open version."""
         version.write_json("weights.json", {"weights": self.weights.tolist(), "intercept": self.intercept})
 
     @classmethod
     def load(cls, version: Version) -> LogisticModel:
-        """Read what ``save`` wrote."""
         saved = version.read_json("weights.json")
         return cls(np.array(saved["weights"]), saved["intercept"])
 
 
-def candidates() -> list[LogisticSettings]:
+def candidates(count: int = CANDIDATE_COUNT) -> list[LogisticSettings]:
     """The settings that a search compares, strongest penalty first."""
-    return [LogisticSettings(c) for c in C_VALUES]
+    span = HIGHEST_EXPONENT - LOWEST_EXPONENT
+    return [LogisticSettings(10 ** (LOWEST_EXPONENT + span * step / max(count - 1, 1))) for step in range(count)]
 
 
 def fit_trials(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[dict[Trial, LogisticModel]]:
     """Fit all the trials, yielding them batch by batch as they finish."""
-    if training.feature_count > MAX_NEWTON_FEATURES:
-        yield from ({trial: fit_with_mllib(training, trial)} for trial in trials)
-        return
-    layout = Layout.plan(training, min(len(trials), FITS_PER_BATCH))
-    shards = layout.deal(training).persist(CACHE_LEVEL)
+    blocks = training.stored().blocks().persist(CACHE_LEVEL)
+    batch_size = min(FITS_PER_BATCH, BYTES_PER_PASS // descent.bytes_per_fit(training.feature_count) or 1)
+
+    def fit(batch: Sequence[Trial], centre: np.ndarray) -> dict[Trial, LogisticModel]:
+        minima = descent.minimise(training, blocks, centre, batch)
+        return {trial: LogisticModel(*minimum) for trial, minimum in zip(batch, minima)}
+
     try:
-        solver = newton.Solver(training, layout, shards)
-        solver.solve(_pilots(trials))
-        for batch in batched(trials, FITS_PER_BATCH):
-            yield {trial: LogisticModel(*minimum) for trial, minimum in zip(batch, solver.solve(batch))}
+        centre = training.means(blocks)
+        yield from as_finished(training.spark, [partial(fit, batch, centre) for batch in batched(trials, batch_size)])
     finally:
-        shards.unpersist()
-
-
-def _pilots(trials: Sequence[Trial]) -> list[Trial]:
-    """For each held-out fold, the trial with the median penalty: a good starting point for all the others."""
-    ordered = sorted(trials, key=lambda trial: (trial.held_out, trial.settings.c))
-    folds = [list(same_fold) for _, same_fold in groupby(ordered, key=lambda trial: trial.held_out)]
-    return [same_fold[len(same_fold) // 2] for same_fold in folds]
-
-
-def fit_with_mllib(training: TrainingSet, trial: Trial) -> LogisticModel:
-    """The same objective through MLlib, which averages the loss and so takes the penalty ``1 / (C * n)``."""
-    # Every scoring worker imports this module, and MLlib takes seconds to load.
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    rows = training.rows.where(F.col(FOLD) != trial.held_out).select(LABEL, array_to_vector(FEATURES).alias(FEATURES))
-    row_count = sum(count for (fold, _), count in training.counts.items() if fold != trial.held_out)
-    fitted = LogisticRegression(
-        featuresCol=FEATURES,
-        labelCol=LABEL,
-        family="binomial",
-        standardization=False,
-        regParam=1 / (trial.settings.c * row_count),
-        maxIter=trial.settings.max_iterations,
-        tol=trial.settings.tolerance,
-    ).fit(rows)
-    return LogisticModel(fitted.coefficients.toArray(), fitted.intercept)
+        blocks.unpersist()

@@ -1,87 +1,176 @@
-"""Applying fitted models to prepared rows, batch or stream, in Arrow batches and without a shuffle.
+"""Applying fitted models to prepared rows, in Arrow batches and without a shuffle.
 
-Models are broadcast. Their size is bounded where they are made, by the limits on levels and on nodes.
+A model of any size is a sum over pieces. Pieces are broadcast a checked number of nodes at a time. The running sums
+are written after each such step, and its broadcast is destroyed.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import constant_array
 from paysieve.functions.scalars import row_log_loss
-from paysieve.models.arrays import as_matrix, sigmoid
-from paysieve.models.boosting import BoostedModel
-from paysieve.models.families import Model
+from paysieve.models import trees
+from paysieve.models.arrays import as_matrix
 from paysieve.models.training import TrainingSet
 from paysieve.names import FEATURES, FOLD, LABEL, PROBABILITY
-from paysieve.workspace import ship_library
+from paysieve.sources import files
+from paysieve.sources.outputs import Version
+from paysieve.workspace import scratch_folder, ship_library
 
+TOTALS = "_totals"
 
-def _share(spark: SparkSession, models: object) -> Broadcast:
-    ship_library(spark)
-    return spark.sparkContext.broadcast(models)
 
+class Piece(Protocol):
+    """A part of a model, with its ``size`` in nodes or weights."""
 
-def predict_probability(model: Model, rows: DataFrame) -> DataFrame:
-    """Replace ``features`` with the ``probability`` of fraud."""
-    shared = _share(rows.sparkSession, model)
+    size: int
 
-    @F.arrow_udf("double")
-    def probability(features: pa.Array) -> pa.Array:
-        return pa.array(shared.value.probability(as_matrix(features)))
+    def load(self, spark: SparkSession) -> Any:
+        """Bring it to the driver."""
 
-    return rows.withColumn(PROBABILITY, probability(FEATURES)).drop(FEATURES)
 
+class Model(ABC):
+    """A classifier whose probability is a ``link`` function of the summed contributions of its ``pieces``."""
 
-def predict_with_each(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    """Score the rows with several models in one pass, giving each row once per ``model``."""
-    shared = _share(rows.sparkSession, list(models.values()))
+    pieces: Sequence[Piece]
+    feature_count: int
 
-    @F.arrow_udf("array<double>")
-    def probabilities(features: pa.Array) -> pa.Array:
-        return _per_row(np.array([model.probability(as_matrix(features)) for model in shared.value]))
+    @abstractmethod
+    def contribution(self, piece: Any, features: np.ndarray) -> np.ndarray:
+        """What one loaded piece adds to each row's total."""
 
-    scored = rows.select("*", F.posexplode(probabilities(FEATURES)).alias("model", PROBABILITY)).drop(FEATURES)
-    return scored.withColumn("model", F.lit(list(models))[F.col("model")])
+    @abstractmethod
+    def link(self, total: np.ndarray) -> np.ndarray:
+        """The probabilities that belong to totals."""
 
+    @abstractmethod
+    def save(self, version: Version) -> None:
+        """Write the model into an open version."""
 
-def staged_log_loss(model: BoostedModel, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``log_loss`` of a boosted model cut off after each ``tree_count``, from one pass."""
-    shared = _share(rows.sparkSession, model)
+    @classmethod
+    @abstractmethod
+    def load(cls, version: Version) -> Model:
+        """Read what ``save`` wrote."""
+
+    def loaded_pieces(self) -> Iterator[Any]:
+        """The pieces on the driver, one at a time."""
+        return (piece.load(SparkSession.active()) for piece in self.pieces)
+
+    def probability(self, features: np.ndarray) -> np.ndarray:
+        """The probability of fraud for a few rows on the driver. For a table, use ``predict_probability``."""
+        self.check_width(features.shape[1])
+        return self.link(sum(self.contribution(piece, features) for piece in self.loaded_pieces()))
+
+    def check_width(self, width: int | None) -> None:
+        """Refuse rows that were not prepared for this model."""
+        if width != self.feature_count:
+            raise ValueError(f"The model takes {self.feature_count} features, but a row has {width}.")
 
-    @F.arrow_udf("array<double>")
-    def probabilities(features: pa.Array) -> pa.Array:
-        return _per_row(sigmoid(shared.value.staged_log_odds(as_matrix(features))))
 
-    staged = rows.select(*by, LABEL, F.posexplode(probabilities(FEATURES)).alias("stage", PROBABILITY))
+def predict_probability(model: Model, rows: DataFrame) -> DataFrame:
+    """Replace ``features`` with the ``probability`` of fraud. The result is a stored table."""
+    return _scored(rows, [[model]]).withColumn(PROBABILITY, F.col(TOTALS)[0]).drop(TOTALS)
+
+
+def predict_with_each(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
+    """Score the rows with several models at once, giving each row once per ``model``."""
+    scored = _scored(rows, [list(models.values())]).select("*", F.posexplode(TOTALS).alias("model", PROBABILITY))
+    return scored.withColumn("model", F.lit(list(models))[F.col("model")]).drop(TOTALS)
+
+
+def staged_log_loss(model: Model, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``log_loss`` of a boosted model cut off after each ``tree_count``."""
+    singles = [replace(model, trees=range(tree, tree + 1)) for tree in model.trees]
+    scored = _scored(rows.select(*by, LABEL, FEATURES), [singles], combine=partial(np.cumsum, axis=0))
+    staged = scored.select(*by, LABEL, F.posexplode(TOTALS).alias("stage", PROBABILITY))
     tree_count = (F.col("stage") + 1).alias("tree_count")
     return staged.groupBy(*by, tree_count).agg(F.avg(row_log_loss(LABEL, PROBABILITY)).alias("log_loss"))
 
 
 def predict_held_out(models: Mapping[tuple[int, int], Model], training: TrainingSet) -> DataFrame:
     """Score each fold with the models, keyed by candidate and fold, that did not learn from it."""
-    shared = _share(training.spark, dict(models))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            folds = batch[FOLD].to_numpy()
-            parts = {fold: batch.filter(pa.array(folds == fold)) for fold in np.unique(folds)}
-            for (candidate, fold), model in shared.value.items():
-                if (part := parts.get(fold)) is not None:
-                    number = np.full(len(part), candidate, np.int32)
-                    probability = model.probability(as_matrix(part[FEATURES]))
-                    yield pa.record_batch(
-                        {"candidate": number, FOLD: part[FOLD], LABEL: part[LABEL], PROBABILITY: probability}
-                    )
-
-    schema = f"candidate int, {FOLD} int, {LABEL} int, {PROBABILITY} double"
-    return training.rows.select(FOLD, F.col(LABEL).cast("int"), FEATURES).mapInArrow(score, schema)
-
-
-def _per_row(values: np.ndarray) -> pa.Array:
-    """Turn a matrix with one column per row into an array column."""
-    width, row_count = values.shape
-    return pa.ListArray.from_arrays(np.arange(row_count + 1, dtype=np.int32) * width, values.T.ravel())
+    candidates = [[number for number, own in models if own == fold] for fold in range(training.fold_count)]
+    panels = [[models[number, fold] for number in numbers] for fold, numbers in enumerate(candidates)]
+    rows = training.rows.where(F.col(FOLD).isin({fold for _, fold in models}))
+    scored = _scored(rows.select(FOLD, F.col(LABEL).cast("int"), FEATURES), panels, F.col(FOLD))
+    candidate = constant_array(candidates, "array<int>")[F.col(FOLD)][F.col("seat")].alias("candidate")
+    seated = scored.select(FOLD, LABEL, F.posexplode(TOTALS).alias("seat", PROBABILITY))
+    return seated.select(candidate, FOLD, LABEL, PROBABILITY)
+
+
+def _scored(
+    rows: DataFrame, panels: Sequence[Sequence[Model]], panel: Column | None = None, combine: Callable = np.asarray
+) -> DataFrame:
+    """Replace ``features`` with an array of the probabilities from each model of the row's ``panel``.
+
+    ``combine`` may turn the models' totals, models by rows, into others before they become probabilities.
+    """
+    spark, panel = rows.sparkSession, F.lit(0) if panel is None else panel
+    ship_library(spark)
+    users = defaultdict(list)
+    for number, models in enumerate(panels):
+        for seat, model in enumerate(models):
+            for piece in model.pieces:
+                users[piece].append((number, seat))
+
+    rows = rows.withColumn(TOTALS, F.array_repeat(F.lit(0.0), constant_array(map(len, panels), "int")[panel]))
+    loads, own_folders = _loads(list(users)), []
+    for pieces in loads:
+        finish = combine if pieces is loads[-1] else None
+        shared = spark.sparkContext.broadcast([(piece.load(spark), users[piece]) for piece in pieces])
+        try:
+            rows = rows.withColumn(TOTALS, _adder(panels, shared, finish)(FEATURES, panel, TOTALS))
+            rows = rows.drop(FEATURES) if finish else rows
+            own_folders.append(scratch_folder(spark, "scores"))
+            rows.write.parquet(own_folders[-1])
+        finally:
+            shared.destroy()
+        rows = spark.read.schema(rows.schema).parquet(own_folders[-1])
+        if own_folders[1:]:
+            files.discard(spark, own_folders.pop(0))
+    return rows
+
+
+def _loads(pieces: Sequence[Piece]) -> list[list[Piece]]:
+    """Group pieces for broadcasting, up to ``PIECE_NODES`` together."""
+    loads: list[list[Piece]] = []
+    for piece in pieces:
+        if not loads or sum(other.size for other in loads[-1]) + piece.size > trees.PIECE_NODES:
+            loads.append([])
+        loads[-1].append(piece)
+    return loads
+
+
+def _adder(panels: Sequence[Sequence[Model]], pieces: Broadcast, finish: Callable | None) -> Callable[..., Column]:
+    """A function that adds the pieces to each row's totals and, with ``finish``, turns those into probabilities."""
+
+    @F.arrow_udf("array<double>")
+    def add(features: pa.Array, panel: pa.Array, totals: pa.Array) -> pa.Array:
+        values, offsets = totals.values.to_numpy().copy(), totals.offsets.to_numpy()
+        for number in np.unique(panel.to_numpy()):
+            models, rows = panels[number], np.flatnonzero(panel.to_numpy() == number)
+            own = features.take(rows)
+            for width in own.value_lengths().unique().to_pylist():
+                for model in models:
+                    model.check_width(width)
+            places, matrix = offsets[rows] + np.arange(len(models))[:, None], as_matrix(own)
+            sums = values[places]
+            for piece, users in pieces.value:
+                for seat in [seat for user, seat in users if user == number]:
+                    sums[seat] += models[seat].contribution(piece, matrix)
+            values[places] = [model.link(total) for model, total in zip(models, finish(sums))] if finish else sums
+        return pa.ListArray.from_arrays(offsets, values)
+
+    return add

@@ -1,35 +1,19 @@
-"""What a task does for a growing tree: lay out histograms, move rows down a level and pick splits.
+"""The arithmetic of a growing tree: laying out histograms, and picking splits from them.
 
-A *lane* grows trees one after another: one tree of a forest, or all the trees of a boosted model. A
-node is *open* while its split is still to be chosen. All statistics are integers, so their sums, and
-with them the trees, do not depend on how rows are partitioned or in which order tasks finish.
+A node is *open* while its split is still to be chosen. All statistics are integers, so their sums, and with them the
+trees, do not depend on how rows are partitioned or in which order tasks finish.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from paysieve.models.arrays import pick, scramble
-from paysieve.models.shards import Shard
-
-CLOSED = -1
-CELLS_PER_STEP = 2**15
-
-
-class OpenNodes(NamedTuple):
-    """A run of open nodes, numbered from ``first`` and sorted by ``lane``.
-
-    ``draw`` seeds the choice of features. Tasks skip the nodes whose histogram ``is_derived`` from others.
-    """
-
-    first: int
-    lane: np.ndarray
-    draw: np.ndarray
-    is_derived: np.ndarray
+from paysieve.models.training import Block
 
 
 class Cells(NamedTuple):
@@ -58,113 +42,67 @@ class Splits(NamedTuple):
     gain: np.ndarray
 
 
-class Moves(NamedTuple):
-    """One level's decisions, by open node, behind an idle entry that serves the rows that are ``CLOSED``.
-
-    ``target`` and ``payout`` have two entries per node: the open node that each side continues in, and
-    the leaf value if it ends there. ``restart`` names, per lane, the root of a new tree.
-    """
-
-    feature: np.ndarray
-    bin: np.ndarray
-    target: np.ndarray
-    payout: np.ndarray
-    restart: np.ndarray
-
-
-@dataclass(frozen=True)
-class Tile:
-    """A shard of binned rows, and for each of its ``lanes`` the open node that every row sits in.
-
-    Boosting also tracks each row's ``log_odds`` per lane, and keeps an ``index`` of the shard.
-    """
-
-    shard: Shard
-    lanes: range
-    places: np.ndarray
-    log_odds: np.ndarray | None = None
-    index: tuple | None = None
-
-    def occupants(self, nodes: OpenNodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each row in a node that is not derived: its flat position in ``places``, row, and node in the run."""
-        row_count = self.places.shape[1]
-        first, last = (int(lane) - self.lanes.start for lane in nodes.lane[[0, -1]])
-        # Rows in other nodes are clipped to one place before or after the run, where the padding leaves them out.
-        before, after = int(nodes.first) - 1, int(nodes.first) + len(nodes.lane)
-        padded = self.places[first : last + 1].ravel().clip(before, after) - np.intp(before)
-        found = np.flatnonzero(pick(np.r_[False, ~nodes.is_derived, False], padded))
-        return found + first * row_count, found - found // row_count * row_count, pick(padded, found) - 1
-
-
 @dataclass(frozen=True)
 class GrowthRule(ABC):
     """What sets one kind of tree apart from another.
 
-    ``lanes`` is a record array with at least ``held_out``, ``trees``, ``max_depth`` and ``features_tried``.
+    ``trees`` is a record array of the trees that grow together. It has at least ``held_out``, ``max_depth``,
+    ``features_tried`` and the ``draw`` that seeds the choice of features at the root.
     Statistics are arrays with one row per measure, such as row count and fraud count.
     """
 
-    lanes: np.ndarray
+    trees: np.ndarray
     widths: np.ndarray
     median: np.ndarray
 
     measures = 0
     size_measure = 0
-    children_inherit_features = False
-
-    @abstractmethod
-    def root_draw(self, lane: np.ndarray, trees_grown: np.ndarray) -> np.ndarray:
-        """The seed for the features that the next tree of each lane may split its root on."""
 
     @abstractmethod
     def child_draw(self, draw: np.ndarray, side: np.ndarray) -> np.ndarray:
         """The seed of a child node."""
 
     @abstractmethod
-    def histogram(self, tile: Tile, nodes: OpenNodes, cells: Cells) -> np.ndarray:
-        """The statistics of a tile's rows in ``cells``, which lays out those of ``nodes`` that are not derived."""
+    def histogram(self, block: Block, row: np.ndarray, node: np.ndarray, tree: np.ndarray, cells: Cells) -> np.ndarray:
+        """The statistics in ``cells`` of some rows of a block. Each is in a ``node``, which is in a ``tree``."""
 
     @abstractmethod
-    def least_size(self, lane: np.ndarray) -> np.ndarray:
+    def least_size(self, tree: np.ndarray) -> np.ndarray:
         """How much of the measure ``size_measure`` each side of a split must have."""
 
     @abstractmethod
-    def cost(self, statistics: np.ndarray, lane: np.ndarray) -> np.ndarray:
+    def cost(self, statistics: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """What a node costs as a leaf. The gain of a split is the cost that it saves."""
 
     @abstractmethod
-    def least_gain(self, lane: np.ndarray) -> np.ndarray | float:
+    def least_gain(self, tree: np.ndarray) -> np.ndarray | float:
         """The gain that a split must exceed."""
 
     @abstractmethod
-    def may_split(self, statistics: np.ndarray, lane: np.ndarray) -> np.ndarray:
+    def may_split(self, statistics: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """Whether a node is worth looking for a split in."""
 
     @abstractmethod
-    def value_and_size(self, statistics: np.ndarray, lane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def value_and_size(self, statistics: np.ndarray, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What a node answers as a leaf, and how large it is."""
 
-    def new_tile(self, shard: Shard, lanes: range) -> Tile:
-        """A tile whose rows are in no tree yet."""
-        return Tile(shard, lanes, np.full((len(lanes), len(shard.labels)), CLOSED, np.int32))
-
-    def members(self, shard: Shard, lane: np.ndarray) -> np.ndarray:
-        """Which rows a new tree of each lane learns from, lanes by rows."""
-        return shard.folds != self.lanes["held_out"][lane, None]
+    def members(self, block: Block, tree: np.ndarray) -> np.ndarray:
+        """Which rows each tree learns from, trees by rows."""
+        return block.folds != self.trees["held_out"][tree, None]
 
-    def cells(self, lane: np.ndarray, draw: np.ndarray) -> Cells:
+    def cells(self, tree: np.ndarray, draw: np.ndarray) -> Cells:
         """Draw each node's features, the ones whose hashes are lowest, and lay out their bins."""
         salts = scramble(np.arange(len(self.widths))).astype(np.uint32) | np.uint32(1)
         hashes = (draw.astype(np.uint32) | np.uint32(1))[:, None] * salts
         hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        tried = self.lanes["features_tried"][lane]
+        tried = self.trees["features_tried"][tree]
         highest = np.sort(hashes, axis=1)[np.arange(len(tried)), tried - 1]
         node, feature = np.divmod(np.flatnonzero(hashes <= highest[:, None]), len(salts))
         width = self.widths[feature]
         first_segment = np.searchsorted(node, np.arange(len(tried) + 1))
         return Cells(node, feature, np.cumsum(width) - width, width, first_segment, int(width.sum()))
 
-    def best_splits(self, nodes: OpenNodes, cells: Cells, histogram: np.ndarray) -> Splits:
+    def best_splits(self, tree: np.ndarray, cells: Cells, histogram: np.ndarray) -> Splits:
         """Choose each node's split from its histogram over all rows. The first feature and bin take a tie."""
         in_segment = np.add.reduceat(histogram, cells.start, axis=1)
         total, per_node = pick(in_segment, cells.first_segment[:-1], 1), cells.per_node
@@ -172,17 +110,17 @@ class GrowthRule(ABC):
         left[:, cells.start[1:]] -= in_segment[:, :-1]
         np.cumsum(left, axis=1, out=left)
 
-        least = self.least_size(nodes.lane)
+        least = self.least_size(tree)
         size, most = left[self.size_measure], total[self.size_measure] - least
         is_allowed = (size >= np.repeat(least, per_node)) & (size <= np.repeat(most, per_node))
         cell = np.flatnonzero(is_allowed & (np.bitwise_or.reduce(histogram) != 0))
         node = pick(np.repeat(np.arange(len(per_node)), per_node), cell)
-        lane, left = pick(nodes.lane.astype(np.intp), node), pick(left, cell, 1)
+        owner, left = pick(tree.astype(np.intp), node), pick(left, cell, 1)
         right = pick(total, node, 1) - left
-        gain = self.cost(total, nodes.lane)[node] - self.cost(left, lane) - self.cost(right, lane)
-        best = np.zeros(len(nodes.lane))
+        gain = self.cost(total, tree)[node] - self.cost(left, owner) - self.cost(right, owner)
+        best = np.zeros(len(tree))
         np.maximum.at(best, node, gain)
-        best[(best <= self.least_gain(nodes.lane)) | ~self.may_split(total, nodes.lane)] = 0
+        best[(best <= self.least_gain(tree)) | ~self.may_split(total, tree)] = 0
 
         leaders = np.flatnonzero((gain == best[node]) & (gain > 0))
         split_node, first = np.unique(node[leaders], return_index=True)
@@ -193,32 +131,3 @@ class GrowthRule(ABC):
         splits.feature[split_node] = cells.feature[segment]
         splits.bin[split_node] = cell[winner] - cells.start[segment]
         return splits
-
-    def advance(self, tile: Tile, levels: list[Moves]) -> Tile:
-        """Move a tile's rows as ``levels`` say, a few lanes at a time so that the arrays stay in cache."""
-        if not levels:
-            return tile
-        codes = tile.shard.features
-        row_start = np.arange(len(codes)) * codes.shape[1]
-        tile = replace(
-            tile, places=tile.places.copy(), log_odds=None if tile.log_odds is None else tile.log_odds.copy()
-        )
-        stride = max(1, CELLS_PER_STEP // len(codes))
-        for moves in levels:
-            feature, busy = moves.feature.astype(np.intp), np.flatnonzero(tile.places.max(axis=1) != CLOSED)
-            for start in range(0, len(busy), stride):
-                some = busy[start : start + stride]
-                place = tile.places[some] - np.intp(CLOSED)
-                goes_right = pick(codes, row_start + pick(feature, place)) > pick(moves.bin, place)
-                branch = 2 * place + goes_right
-                tile.places[some] = pick(moves.target, branch)
-                if tile.log_odds is not None:
-                    tile.log_odds[some] += pick(moves.payout, branch)
-            roots = moves.restart[tile.lanes.start : tile.lanes.stop]
-            fresh = np.flatnonzero(roots != CLOSED)
-            for start in range(0, len(fresh), stride):
-                some = fresh[start : start + stride]
-                tile.places[some] = np.where(
-                    self.members(tile.shard, some + tile.lanes.start), roots[some, None], CLOSED
-                )
-        return tile

@@ -3,19 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import partial
+from itertools import islice
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.scalars import PROBABILITY_MARGIN
 from paysieve.names import FEATURES, FOLD, KEY, LABEL
 from paysieve.operators.splits import stratified_folds
-from paysieve.workspace import checkpointed, spread
+from paysieve.workspace import ship_library, stored
 
 NO_FOLD = -1
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
+# Every partition adds a set of sums to each pass, which is not worth it for fewer rows than this.
+WORTHWHILE_ROWS = 12_000
+MAX_BLOCK_ROWS = 2**16
+MAX_BLOCK_VALUES = 2**23
+
+
+class Block(NamedTuple):
+    """Consecutive rows of a partition as arrays. ``row_hashes`` identify rows however they are partitioned."""
+
+    row_hashes: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    features: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -28,13 +47,16 @@ class Trial:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with key, label, ``fold`` and ``features``, and their counts by fold and label."""
+    """Rows with key, label, ``fold`` and ``features``, and their counts by fold and label.
+
+    A set that is ``stored`` also has a ``digest`` of its rows.
+    """
 
     rows: DataFrame
     feature_count: int
     fold_count: int
     counts: Mapping[tuple[int, int], int]
-    is_stored: bool = False
+    digest: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, feature_count: int, fold_count: int = 1, least_classes: int = 2) -> TrainingSet:
@@ -68,10 +90,33 @@ class TrainingSet:
         return sum(self.counts.values())
 
     def stored(self) -> TrainingSet:
-        """The same set with its features computed once and checkpointed, for callers that read it several times."""
-        if self.is_stored:
+        """The same set with its features computed once and written, unshuffled, for callers that read it often.
+
+        Features enter the digest in single precision, because a recomputed mean may differ in its last digit.
+        """
+        if self.digest is not None:
             return self
-        return replace(self, rows=checkpointed(spread(self.rows, self.row_count)), is_stored=True)
+        written = Observation()
+        row_hash = F.xxhash64(KEY, LABEL, FOLD, F.col(FEATURES).cast("array<float>"))
+        file_count = max(2, min(self.row_count // WORTHWHILE_ROWS, self.spark.sparkContext.defaultParallelism))
+        rows = self.rows.observe(written, F.bit_xor(row_hash).alias("digest"))
+        rows = stored(rows, "training", rows_per_file=math.ceil(self.row_count / file_count))
+        return replace(self, rows=rows, digest=written.get["digest"])
+
+    def blocks(self) -> RDD[Block]:
+        """The rows as blocks of bounded size, where they are.
+
+        Learners work on this RDD, as MLlib's do: they make hundreds of short passes over the same cached arrays, and
+        planning a query for each would cost more than the pass.
+        """
+        ship_library(self.spark)
+        rows = self.rows.select(F.xxhash64(KEY), F.col(LABEL).cast("int"), FOLD, FEATURES)
+        return rows.rdd.mapPartitions(partial(_blocks, self.feature_count))
+
+    def means(self, blocks: RDD[Block] | None = None) -> np.ndarray:
+        """Each feature's mean. Pass the set's ``blocks`` if they are cached."""
+        sums = (blocks or self.blocks()).map(lambda block: block.features.sum(axis=0))
+        return sums.treeReduce(np.add) / self.row_count
 
     def prior_log_odds(self, held_out: int = NO_FOLD) -> float:
         """The log odds of fraud outside one fold: the best constant answer, from which every fit starts."""
@@ -80,3 +125,10 @@ class TrainingSet:
             for wanted in (0, 1)
         )
         return math.log(max(frauds, PROBABILITY_MARGIN) / max(honest, PROBABILITY_MARGIN))
+
+
+def _blocks(feature_count: int, rows: Iterable[tuple]) -> Iterator[Block]:
+    record = np.dtype(list(zip(Block._fields, (np.int64, np.int8, np.int16, (np.float64, (feature_count,))))))
+    rows, size = map(tuple, rows), min(MAX_BLOCK_ROWS, MAX_BLOCK_VALUES // (feature_count + 1) + 1)
+    while len(records := np.fromiter(islice(rows, size), record)):
+        yield Block(*[np.ascontiguousarray(records[name]) for name in Block._fields])

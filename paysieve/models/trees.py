@@ -1,26 +1,39 @@
-"""Finished decision trees: a flat table of nodes, which can be applied to rows and stored."""
+"""Decision trees of any size, as a table of nodes that is written and read in pieces of bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.models.arrays import pick
 from paysieve.sources.outputs import Version
+from paysieve.workspace import scratch_folder
 
+# How many nodes the driver grows, and a scoring task holds, at a time: 20 MB. It never changes a model.
+PIECE_NODES = 500_000
 LEAF = -1
-PATHS_PER_STEP = 2**16
+PATHS_PER_STEP = 2**15
+LEVELS_PER_STEP = 3
+NODE_FIELDS = "tree int, depth int, feature int, threshold double, left int, value double, size float, gain float"
 
 
 class Nodes(NamedTuple):
-    """The nodes of any number of trees, one array element per node.
+    """A piece of some trees, one array element per node.
 
-    A row goes to the node ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``.
-    Inner nodes have a ``value`` and ``size`` too, so a tree can be cut short when it is applied.
+    A row goes to the node ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``. Inner nodes have
+    a ``value`` and ``size`` too, so a tree can be cut short when it is applied.
+
+    A piece stands alone: it repeats the way from the root to its own nodes, with a value and gain of 0 on the way and
+    on every branch that leaves it. So a tree's answer is the sum of the answers of its pieces.
     """
 
+    tree: np.ndarray
+    depth: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
@@ -28,44 +41,104 @@ class Nodes(NamedTuple):
     size: np.ndarray
     gain: np.ndarray
 
-    def answers(self, roots: np.ndarray, features: np.ndarray, max_depth: int, min_size: float = 0) -> np.ndarray:
-        """The value that each tree gives each row, trees by rows, treating deep or small nodes as leaves."""
-        pieces = np.array_split(features, len(roots) * len(features) // PATHS_PER_STEP + 1)
-        return pick(self.value, np.hstack([self._descend(roots, piece, max_depth, min_size) for piece in pieces]))
-
-    def _descend(self, roots: np.ndarray, features: np.ndarray, max_depth: int, min_size: float) -> np.ndarray:
-        row_count, width = features.shape
-        flat = features.ravel()
-        node = reached = np.repeat(roots.astype(np.intp), row_count)
-        moving, row_start = np.arange(len(node)), np.tile(np.arange(row_count) * width, len(roots))
-        for _ in range(max_depth):
-            goes_on = np.flatnonzero((pick(self.left, node) != LEAF) & (pick(self.size, node) >= min_size))
-            if not len(goes_on):
-                break
-            moving, row_start, node = pick(moving, goes_on), pick(row_start, goes_on), pick(node, goes_on)
-            goes_right = pick(flat, row_start + pick(self.feature, node)) > pick(self.threshold, node)
-            reached[moving] = node = pick(self.left, node).astype(np.intp) + goes_right
-        return reached.reshape(len(roots), row_count)
-
-    def gains(self, roots: np.ndarray, feature_count: int, max_depth: int, min_size: float = 0) -> np.ndarray:
-        """The summed gain of each tree's splits on each feature, trees by features."""
-        totals = np.zeros((len(roots), feature_count))
-        tree, node = np.arange(len(roots)), roots
-        for _ in range(max_depth):
-            splits = (self.left[node] != LEAF) & (self.size[node] >= min_size)
-            tree, node = tree[splits], node[splits]
-            np.add.at(totals, (tree, self.feature[node]), self.gain[node])
-            tree, node = np.r_[tree, tree], np.r_[self.left[node], self.left[node] + 1]
-        return totals
-
-    def save(self, version: Version) -> None:
-        """Write the nodes as a Parquet table into an open version."""
-        version.write(
-            "nodes", version.spark.createDataFrame(pa.table({"node": np.arange(len(self.left)), **self._asdict()}))
-        )
+    @classmethod
+    def joined(cls, pieces: Sequence[Nodes]) -> Nodes:
+        """Several pieces as one."""
+        nodes, sizes = cls(*map(np.concatenate, zip(*pieces))), [len(piece.left) for piece in pieces]
+        shifts = np.repeat(np.cumsum(sizes) - sizes, sizes).astype(np.int32)
+        return nodes._replace(left=np.where(nodes.left == LEAF, LEAF, nodes.left + shifts))
+
+    def roots(self, trees: range) -> np.ndarray:
+        """The roots that belong to these trees. A tree may have none in a piece, or several."""
+        return np.flatnonzero((self.depth == 0) & (self.tree >= trees.start) & (self.tree < trees.stop))
+
+    def router(self, may_split: np.ndarray | bool = True) -> Router:
+        """What takes rows to their leaves, treating the nodes that may not split as leaves."""
+        return Router.of(self.feature, self.threshold, np.where(may_split, self.left, LEAF))
+
+
+class Router(NamedTuple):
+    """Nodes in the form that is quickest to descend: two ``children`` each, which for a leaf are itself."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    is_inner: np.ndarray
 
     @classmethod
-    def load(cls, version: Version) -> Nodes:
-        """Read what ``save`` wrote."""
-        table = version.read("nodes").toArrow().sort_by("node")
-        return cls(*[table[name].to_numpy() for name in cls._fields])
+    def of(cls, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray) -> Router:
+        """Build from the columns of ``Nodes``."""
+        children = np.where(left[:, None] == LEAF, np.arange(len(left))[:, None], left[:, None] + [0, 1])
+        return cls(feature.astype(np.intp), np.ascontiguousarray(threshold), children.ravel(), left != LEAF)
+
+    def descend(self, node: np.ndarray, row: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The leaf that each ``row`` of ``features`` reaches from its ``node``."""
+        reached = node = node.astype(np.intp)
+        moving, row_start = np.arange(len(node)), row * features.shape[1]
+        while len(goes_on := np.flatnonzero(pick(self.is_inner, node))):
+            moving, row_start, node = pick(moving, goes_on), pick(row_start, goes_on), pick(node, goes_on)
+            for _ in range(LEVELS_PER_STEP):
+                goes_right = pick(features, row_start + pick(self.feature, node)) > pick(self.threshold, node)
+                node = pick(self.children, 2 * node + goes_right)
+            reached[moving] = node
+        return reached
+
+    def leaves(self, roots: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The leaf that every row reaches from every root, roots by rows."""
+        reached = np.empty((len(roots), len(features)), np.intp)
+        for rows in np.array_split(np.arange(len(features)), reached.size // PATHS_PER_STEP + 1):
+            found = self.descend(np.repeat(roots, len(rows)), np.tile(rows, len(roots)), features)
+            reached[:, rows] = found.reshape(len(roots), len(rows))
+        return reached
+
+
+@dataclass(frozen=True)
+class StoredPiece:
+    """One partition of a table of nodes."""
+
+    path: str
+    size: int
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The nodes with their numbers."""
+        return spark.read.schema(f"node long, {NODE_FIELDS}").parquet(self.path)
+
+    def load(self, spark: SparkSession) -> Nodes:
+        """Bring the nodes to the driver."""
+        table = self.table(spark).toArrow().sort_by("node")
+        return Nodes(*[table[name].to_numpy() for name in Nodes._fields])
+
+
+def store_nodes(spark: SparkSession, pieces: Iterable[Nodes]) -> tuple[StoredPiece, ...]:
+    """Write pieces to a scratch table as they come, joining small ones up to ``PIECE_NODES``."""
+    folder, written, waiting = scratch_folder(spark, "nodes"), [], []
+
+    def write() -> None:
+        nodes = Nodes.joined(waiting)
+        written.append(StoredPiece(f"{folder}/piece={len(written)}", len(nodes.left)))
+        table = pa.table({"node": np.arange(len(nodes.left)), **nodes._asdict()})
+        spark.createDataFrame(table).coalesce(1).write.parquet(written[-1].path)
+        waiting.clear()
+
+    for piece in pieces:
+        if waiting and sum(len(nodes.left) for nodes in [*waiting, piece]) > PIECE_NODES:
+            write()
+        waiting.append(piece)
+    write()
+    return tuple(written)
+
+
+def save_trees(model: object, version: Version) -> None:
+    """Copy a tree model's ``pieces`` into an open version as the table ``nodes``, and its other fields beside it."""
+    for number, piece in enumerate(model.pieces):
+        version.write(f"nodes/piece={number}", piece.table(version.spark))
+    layout = {"pieces": [piece.size for piece in model.pieces], "trees": [model.trees.start, model.trees.stop]}
+    version.write_json("trees.json", vars(model) | layout)
+
+
+def load_trees(version: Version) -> dict:
+    """The fields of the model that ``save_trees`` wrote. Its nodes stay in their table."""
+    saved = version.read_json("trees.json")
+    table = version.path_of("nodes")
+    pieces = [StoredPiece(f"{table}/piece={number}", size) for number, size in enumerate(saved["pieces"])]
+    return saved | {"pieces": tuple(pieces), "trees": range(*saved["trees"])}

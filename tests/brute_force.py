@@ -16,6 +16,18 @@ def logistic_objective(
     return c * (np.logaddexp(0, log_odds) - labels * log_odds).sum() + weights @ weights / 2
 
 
+def logistic_minimum(features: np.ndarray, labels: np.ndarray, c: float) -> tuple[np.ndarray, float]:
+    """The weights and intercept with the lowest objective, by damped Newton steps with the whole Hessian."""
+    centre, scale = features.mean(axis=0), features.std(axis=0) + 1
+    design, penalty = np.c_[np.ones(len(labels)), (features - centre) / scale], np.r_[0, 1 / (c * scale**2)]
+    point = np.zeros(design.shape[1])
+    for damping in [0.3] * 8 + [1] * 12:
+        chances = sigmoid(design @ point)
+        hessian = (design.T * chances * (1 - chances)) @ design + np.diag(penalty)
+        point -= damping * np.linalg.solve(hessian, (chances - labels) @ design + penalty * point)
+    return point[1:] / scale, point[0] - point[1:] / scale @ centre
+
+
 def greedy_leaves(
     features: np.ndarray, rows: np.ndarray, depth: int, cost: Callable, allows: Callable, least_gain: float
 ) -> list[np.ndarray]:
@@ -56,7 +68,7 @@ def boosted_probabilities(features: np.ndarray, labels: np.ndarray, settings) ->
     gradient, weight = np.empty(len(labels)), np.empty(len(labels))
 
     def cost(rows: np.ndarray) -> float:
-        return -(gradient[rows].sum() ** 2) / (weight[rows].sum() + settings.leaf_penalty) / 2
+        return -(gradient[rows].sum() ** 2) / (weight[rows].sum() + settings.leaf_penalty)
 
     def allows(left: np.ndarray, right: np.ndarray) -> bool:
         return min(weight[left].sum(), weight[right].sum()) >= settings.min_leaf_weight

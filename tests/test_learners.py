@@ -1,23 +1,29 @@
 """The distributed learners against brute force, against MLlib and against themselves under other layouts."""
 
 from dataclasses import replace
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
+from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
 
-from paysieve.models import boosting, forest, growth, logistic, shards
-from paysieve.models.binning import Binning
+from paysieve.functions.vectors import feature_vector
+from paysieve.models import boosting, forest, growth, logistic, trees
+from paysieve.models.binning import Binning, Sketch
 from paysieve.models.boosting import BoostingSettings
 from paysieve.models.families import BOOSTED, FOREST, LOGISTIC, load_model, save_model
 from paysieve.models.forest import ForestSettings
 from paysieve.models.logistic import LogisticSettings
-from paysieve.models.scoring import staged_log_loss
+from paysieve.models.scoring import predict_probability, staged_log_loss
 from paysieve.models.search import Search, cross_validate
 from paysieve.models.training import TrainingSet, Trial
+from paysieve.models.trees import LEAF, Nodes
 from paysieve.sources.outputs import OutputFolder
 from tests import brute_force
-from tests.support import assert_rows, pairwise_auc, table
+from tests.support import assert_rows, pairwise_auc, physical_plan, table
 
 ROW = "transactionid long, transactiondt long, isfraud int, features array<double>"
 SMALL_SETTINGS = [
@@ -59,6 +65,14 @@ def fit_all(family, training, trials):
     return {trial: model for batch in family.fit_trials(training, trials) for trial, model in batch.items()}
 
 
+def all_nodes(model) -> Nodes:
+    return Nodes.joined(list(model.loaded_pieces()))
+
+
+def scores_of(model, training) -> list[float]:
+    return [row.probability for row in sorted(predict_probability(model, training.rows).collect())]
+
+
 def test_every_logistic_fit_has_a_vanishing_gradient(training, folds):
     trials = [Trial(LogisticSettings(c), fold) for c in (1e-4, 1.0, 1e4) for fold in (-1, 2)]
     for trial, model in fit_all(LOGISTIC, training, trials).items():
@@ -69,16 +83,25 @@ def test_every_logistic_fit_has_a_vanishing_gradient(training, folds):
         assert (np.abs(gradient) < 0.01 * (1 + features.std(axis=0))).all()
 
 
-def test_wide_rows_go_to_mllib_and_reach_the_same_minimum(training, monkeypatch):
-    by_newton = LOGISTIC.fit(training)
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 2)
-    by_mllib = LOGISTIC.fit(training)
-    lowest, other = (
-        brute_force.logistic_objective(FEATURES, LABELS, model.weights, model.intercept, 1.0)
-        for model in (by_newton, by_mllib)
-    )
-    assert lowest <= other * (1 + 1e-9)
-    np.testing.assert_allclose(by_newton.probability(FEATURES), by_mllib.probability(FEATURES), atol=1e-3)
+def test_mllib_finds_no_lower_objective(training):
+    own = LOGISTIC.fit(training)
+    solver = LogisticRegression(labelCol="isfraud", standardization=False, regParam=1 / len(LABELS), tol=1e-9)
+    other = solver.fit(training.rows.withColumn("features", feature_vector()))
+    weights = other.coefficients.toArray()
+    lowest = brute_force.logistic_objective(FEATURES, LABELS, own.weights, own.intercept, 1.0)
+    assert lowest <= brute_force.logistic_objective(FEATURES, LABELS, weights, other.intercept, 1.0) * (1 + 1e-8)
+    expected = brute_force.sigmoid(FEATURES @ weights + other.intercept)
+    np.testing.assert_allclose(own.probability(FEATURES), expected, atol=1e-3)
+
+
+def test_over_a_thousand_correlated_features_reach_the_minimum(spark):
+    random = np.random.default_rng(5)
+    hidden = random.normal(size=(2000, 20))
+    features = (hidden @ random.normal(size=(20, 1100)) + random.normal(size=(2000, 1100))) * random.lognormal(-3, 1, 1100)
+    labels = (random.random(2000) < brute_force.sigmoid(hidden[:, 0] - 1)).astype(int)
+    model = LOGISTIC.fit(training_set(spark, features, labels))
+    lowest = brute_force.logistic_objective(features, labels, *brute_force.logistic_minimum(features, labels, 1.0), 1.0)
+    assert brute_force.logistic_objective(features, labels, model.weights, model.intercept, 1.0) < lowest * 1.0001
 
 
 def test_separable_classes_still_give_finite_weights(spark):
@@ -131,71 +154,104 @@ def test_a_forest_cut_from_shared_trees_equals_one_grown_alone(training):
     together = fit_all(FOREST, training, [Trial(modest), Trial(ForestSettings(trees=9, max_depth=30))])[Trial(modest)]
     alone = FOREST.fit(training, modest)
     np.testing.assert_array_equal(together.probability(FEATURES), alone.probability(FEATURES))
-    np.testing.assert_allclose(together.importances(6), alone.importances(6))
+    np.testing.assert_allclose(together.importances(), alone.importances())
 
 
 def test_bootstrapped_trees_differ_and_rely_on_the_real_signal(training):
     model = FOREST.fit(training, ForestSettings(trees=40, max_depth=4))
-    importances = model.importances(6)
-    assert model.nodes.size[model.roots].mean() / len(LABELS) == pytest.approx(1 - 1 / np.e, abs=0.02)
-    assert len(set(model.nodes.feature[model.roots])) >= 4
+    importances, nodes = model.importances(), all_nodes(model)
+    assert nodes.size[nodes.depth == 0].mean() / len(LABELS) == pytest.approx(1 - 1 / np.e, abs=0.02)
+    assert len(set(nodes.feature[nodes.depth == 0])) >= 4
     assert model.probability(FEATURES).mean() == pytest.approx(LABELS.mean(), abs=0.01)
     assert (importances.sum(), importances.argmax(), importances[3]) == (pytest.approx(1), 0, 0)
 
 
 @each_family
-def test_many_shards_and_a_shuffled_merge_give_the_same_model(training, monkeypatch, family, settings):
+def test_other_partitions_blocks_and_passes_give_the_same_model(training, monkeypatch, family, settings):
     expected = family.fit(training, settings).probability(FEATURES)
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 100)
-    monkeypatch.setattr(shards, "MAX_COLLECTED_BYTES", 0)
-    monkeypatch.setattr(shards, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(growth, "HISTOGRAM_BYTES_PER_RUN", 2000)
-    monkeypatch.setattr(growth, "RUNS_PER_TASK", 2)
-    monkeypatch.setattr(growth, "MAX_REPLAYED_LEVELS", 0)
-    np.testing.assert_allclose(family.fit(training, settings).probability(FEATURES), expected, rtol=1e-9)
+    monkeypatch.setattr(growth, "RUNS_PER_PASS", 9)
+    scattered = replace(training, rows=training.rows.repartition(7))
+    np.testing.assert_allclose(family.fit(scattered, settings).probability(FEATURES), expected, rtol=1e-8)
 
 
-@pytest.mark.parametrize("budget", [0, 4000])
-def test_subtracting_histograms_changes_no_tree(training, monkeypatch, budget):
-    settings = BoostingSettings(trees=3, max_depth=7)
-    expected = BOOSTED.fit(training, settings).probability(FEATURES)
-    monkeypatch.setattr(growth, "MAX_REMEMBERED_BYTES", budget)
-    np.testing.assert_array_equal(BOOSTED.fit(training, settings).probability(FEATURES), expected)
+def test_training_rows_are_spread_over_tasks_without_a_shuffle(training):
+    assert "Exchange" not in physical_plan(training.rows)
+    assert training.blocks().map(lambda block: len(block.labels)).max() <= len(LABELS) / 2
 
 
 def test_boosting_recovers_from_losing_all_its_caches_and_cleans_up(spark, training, monkeypatch):
-    settings = BoostingSettings(trees=4, max_depth=3)
+    settings = BoostingSettings(trees=6, max_depth=2)
     expected = BOOSTED.fit(training, settings).probability(FEATURES)
-    context, merge = spark.sparkContext, shards.Layout.merge
+    context, find_splits = spark.sparkContext, growth._find_splits
     checkpoints = Path(context.getCheckpointDir().removeprefix("file:"))
     before = set(checkpoints.iterdir())
 
-    def merge_after_losing_caches(*arguments):
+    def find_after_losing_caches(*arguments):
         for cached in context._jsc.getPersistentRDDs():
             context._jsc.sc().env().blockManager().master().removeRdd(cached, True)
-        return merge(*arguments)
+        return find_splits(*arguments)
 
-    monkeypatch.setattr(shards.Layout, "merge", merge_after_losing_caches)
-    monkeypatch.setattr(growth, "MAX_REPLAYED_LEVELS", 1)
-    monkeypatch.setattr(growth, "STATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(growth, "_find_splits", find_after_losing_caches)
+    monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
     np.testing.assert_array_equal(BOOSTED.fit(training, settings).probability(FEATURES), expected)
     assert set(checkpoints.iterdir()) == before
     assert not context._jsc.getPersistentRDDs()
 
 
-def test_batches_shrink_to_the_broadcast_limit_and_only_a_single_oversized_model_is_refused(training, monkeypatch):
-    monkeypatch.setattr(growth, "MAX_NODES", 20)
-    stumps = [Trial(BoostingSettings(trees=3, max_depth=1), fold) for fold in (-1, 0, 1, 2)]
-    assert [list(batch) for batch in BOOSTED.fit_trials(training, stumps)] == [stumps[:2], stumps[2:]]
-    with pytest.raises(ValueError, match="outgrown"):
-        FOREST.fit(training, ForestSettings(trees=2))
+@pytest.mark.parametrize(
+    ("family", "settings"),
+    [(FOREST, ForestSettings(trees=2, max_depth=30, max_features="all")), (BOOSTED, BoostingSettings(30, trees=2))],
+    ids=["forest", "boosted"],
+)
+def test_a_model_of_many_pieces_is_grown_and_scored_like_one_of_a_single_piece(training, monkeypatch, family, settings):
+    whole, destroyed, destroy = family.fit(training, settings), [], Broadcast.destroy
+    monkeypatch.setattr(trees, "PIECE_NODES", 60)
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: destroyed.append(destroy(shared)))
+    pieced = family.fit(training, settings)
+    assert len(whole.pieces) == 1 and whole.pieces[0].size > 120
+    assert max(piece.size for piece in pieced.pieces) <= 60
+    np.testing.assert_allclose(scores_of(pieced, training), whole.probability(FEATURES), rtol=1e-12)
+    assert len(destroyed) == len(pieced.pieces)
+
+
+@each_family
+def test_features_of_another_width_are_refused(spark, training, family, settings):
+    model = family.fit(training, settings)
+    with pytest.raises(ValueError, match="takes 6 features, but a row has 3"):
+        model.probability(FEATURES[:, :3])
+    with pytest.raises(PySparkException, match="takes 6 features, but a row has 3"):
+        scores_of(model, training_set(spark, FEATURES[:, :3]))
+
+
+def test_each_boosted_tree_keeps_to_its_share_of_the_features(training):
+    nodes = all_nodes(BOOSTED.fit(training, BoostingSettings(trees=8, max_depth=4, feature_share=0.34)))
+    used = [set(nodes.feature[(nodes.tree == tree) & (nodes.left != LEAF)]) for tree in range(8)]
+    assert max(map(len, used)) == 2
+    assert len(set().union(*used)) >= 4
+
+
+def test_trees_split_a_feature_at_fewer_than_max_bins_places(training):
+    def most_thresholds(max_bins: int) -> int:
+        nodes = all_nodes(FOREST.fit(training, ForestSettings(trees=20, max_depth=4, max_bins=max_bins)))
+        return len(set(nodes.threshold[(nodes.feature == 0) & (nodes.left != LEAF)]))
+
+    assert most_thresholds(4) == 3 < most_thresholds(64)
+
+
+def test_a_sketch_is_bounded_and_does_not_depend_on_how_it_is_merged():
+    values = np.r_[1.7e9 + 1e6 * np.random.default_rng(1).random(60_000), -np.arange(2000.0)]
+    whole, merged = Sketch.of(values), reduce(Sketch.merge, map(Sketch.of, np.array_split(values[::-1], 9)))
+    np.testing.assert_equal(tuple(merged), tuple(whole))
+    assert len(whole.counts) <= 4096
+    assert np.bincount(np.searchsorted(whole.bins(10)[0], values)) == pytest.approx([6200] * 10, rel=0.02)
 
 
 def test_a_mostly_zero_feature_keeps_bins_for_its_other_values(spark):
     values = np.r_[np.zeros(5000), np.arange(1.0, 1001)]
     close = np.where(np.arange(6000) % 2, 1.0, np.nextafter(1.0, 0))
     features = np.c_[values, close]
-    binning = Binning.learn(training_set(spark, features, np.arange(6000) % 2), max_bins=32)
+    binning = Binning.learn(training_set(spark, features, np.arange(6000) % 2).blocks(), max_bins=32)
     sizes = np.bincount(binning.encode(features)[:, 0])
     assert sizes[0] == 5000 and 24 <= len(sizes) <= 32 and sizes[1:].max() < 50
     assert np.bincount(binning.encode(features)[:, 1]).tolist() == [3000, 3000]
@@ -213,7 +269,7 @@ def test_the_loss_curve_follows_models_with_fewer_trees(training):
     model = BOOSTED.fit(training, BoostingSettings(trees=3, max_depth=2))
     expected = []
     for count in (1, 2, 3):
-        probability = replace(model, roots=model.roots[:count]).probability(FEATURES)
+        probability = replace(model, trees=model.trees[:count]).probability(FEATURES)
         expected.append((count, float(-np.log(np.where(LABELS, probability, 1 - probability)).mean())))
     assert_rows(staged_log_loss(model, training.rows), expected)
 
@@ -259,6 +315,27 @@ def test_a_restart_runs_only_the_unfinished_fits(spark, training, tmp_path):
     assert asked == [6, 2, 6]
 
 
+def test_a_boosting_search_stopped_midway_repeats_no_finished_fit(spark, training, tmp_path, monkeypatch):
+    candidates, journal = [BoostingSettings(depth, trees=2) for depth in (1, 2)], OutputFolder(spark, tmp_path)
+    fit_batch, fitted = boosting._fit_batch, []
+
+    def fit_until_stopped(rows, batch):
+        if len(fitted) == limit:
+            raise InterruptedError
+        fitted.extend(trial for (trial,) in batch)
+        return fit_batch(rows, batch)
+
+    monkeypatch.setattr(boosting, "_fit_batch", fit_until_stopped)
+    monkeypatch.setattr(boosting, "FITS_PER_BATCH", 2)
+    monkeypatch.setattr("paysieve.workspace.CONCURRENT_ACTIONS", 1)
+    limit = 4
+    with pytest.raises(InterruptedError):
+        cross_validate(BOOSTED, training, candidates, journal, ["accuracy"])
+    limit = None
+    assert cross_validate(BOOSTED, training, candidates, journal, ["accuracy"]).count() == 6
+    assert len(fitted) == len(set(fitted)) == 6
+
+
 def test_the_winner_is_refitted_on_all_rows(spark, training, tmp_path):
     candidates = [LogisticSettings(1e-9), LogisticSettings(1.0), LogisticSettings(1.0)]
     winner = Search.run(LOGISTIC, training, OutputFolder(spark, tmp_path), candidates).winners["accuracy"]
