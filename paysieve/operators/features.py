@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import warnings
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from paysieve.functions.columns import (
     text_columns,
     text_literal,
 )
-from paysieve.names import FEATURES
+from paysieve.names import FEATURES, KEY
 from paysieve.operators.profile import MAX_MISSING, column_means, column_modes, column_statistics, level_counts
 from paysieve.operators.relational import union_all
 
@@ -110,14 +110,14 @@ def one_hot(
     return df.selectExpr(*map(quoted, others), *flags), indicators
 
 
-def _claim_name(name: str, taken: set[str]) -> str:
+def _claim_name(name: str, taken: set[str], fold: Callable[[str], str] = str.casefold) -> str:
     # Levels come from the data, and both Spark and Hadoop would replace ${...} with a setting's value.
     claimed = harmless = name.replace("${", "$_{")
     copies = 1
-    while claimed.casefold() in taken:
+    while fold(claimed) in taken:
         copies += 1
         claimed = f"{harmless}~{copies}"
-    taken.add(claimed.casefold())
+    taken.add(fold(claimed))
     return claimed
 
 
@@ -141,12 +141,13 @@ class Preparation:
     """Everything needed to turn a raw row into features: the kept columns, their fill values and levels.
 
     The features are the numeric columns, unscaled, followed for each text column by an indicator for
-    every level but the smallest.
+    every level but the smallest. ``types`` are those of the raw columns, for reading later CSV files alike.
     """
 
     means: Mapping[str, float]
     modes: Mapping[str, str]
     levels: Mapping[str, Sequence[str]]
+    types: Mapping[str, str]
 
     @classmethod
     def learn(
@@ -174,6 +175,7 @@ class Preparation:
             means={name: means[name] for name in order if name in means and name not in levels},
             modes={name: max(levels[name], key=levels[name].get) for name in order if name in levels},
             levels={name: list(levels[name]) for name in order if name in levels},
+            types={name: kind for block in blocks for name, kind in block.dtypes if name in means or name == KEY},
         )
 
     @property
@@ -210,6 +212,19 @@ class Preparation:
             parts.append(_indicator_array(filled, levels[1:]))
         return df.select(*keep, F.concat(*parts).alias(FEATURES))
 
+    def named_features(self, df: DataFrame) -> DataFrame:
+        """Replace the ``features`` array with one column per feature, after the other columns.
+
+        Columns take the ``feature_names``. One that the session could not tell from an earlier one gets the suffix
+        ``~2``, ``~3``..., so set ``spark.sql.caseSensitive`` to keep levels that differ only in case apart by name.
+        """
+        others = [name for name in df.columns if name != FEATURES]
+        fold = str if df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true" else str.casefold
+        taken = set(map(fold, others))
+        names = [_claim_name(name, taken, fold) for name in self.feature_names]
+        columns = df.selectExpr(*map(quoted, others), *[f"{FEATURES}[{place}]" for place in range(len(names))])
+        return columns.toDF(*others, *names)
+
     def describe(self, features: str = FEATURES) -> list[Column]:
         """Summarise a feature array as ``feature_count``, ``numeric_sum`` and the names of its set ``indicators``."""
         start, set_names = len(self.means) + 1, []
@@ -231,7 +246,7 @@ class Preparation:
     @classmethod
     def from_dict(cls, saved: Mapping) -> Preparation:
         """The inverse of ``to_dict``."""
-        return cls(saved["means"], saved["modes"], saved["levels"])
+        return cls(saved["means"], saved["modes"], saved["levels"], saved["types"])
 
 
 def _indicator_array(value: Column, levels: Sequence[str]) -> Column:

@@ -33,7 +33,7 @@ def time_split(df: DataFrame, time: str = TIME, key: str = KEY, fit_share: Fract
     """Add ``ordinal`` and ``split``: the earliest ``fit_share`` of the rows, rounded down, are for fitting."""
     row_count, order = df.count(), time_order(time, key)
     numbered = number_rows(df, order, slicing=Slicing.of(df, order, row_count))
-    return numbered.withColumn(SPLIT, _split_name(F.col("ordinal") <= int(row_count * fit_share)))
+    return numbered.withColumn(SPLIT, _split_name(F.col("ordinal") <= _rows_in(row_count, fit_share)))
 
 
 def split_column(df: DataFrame, time: str = TIME, key: str = KEY, fit_share: Fraction | float = FIT_SHARE) -> Column:
@@ -44,7 +44,7 @@ def split_column(df: DataFrame, time: str = TIME, key: str = KEY, fit_share: Fra
 def time_segment(df: DataFrame, shares: Sequence[Fraction | float], time: str = TIME, key: str = KEY) -> Column:
     """Cut the time order after each of the cumulative ``shares`` of the rows, and number the pieces from 0."""
     row_count, order = df.count(), time_order(time, key)
-    ends = [int(row_count * share) for share in shares]
+    ends = [_rows_in(row_count, share) for share in shares]
     return _ends_passed(order, ends, _boundary_keys(df, order, row_count, ends))
 
 
@@ -85,6 +85,11 @@ def stratified_folds(
     ]
 
 
+def _rows_in(row_count: int, share: Fraction | float) -> int:
+    """The share as it is written, rounded down: 0.29 of 100 rows are 29, although that double is a little less."""
+    return int(row_count * Fraction(str(share)))
+
+
 def _split_name(is_fit: Column) -> Column:
     return F.when(is_fit, FIT).otherwise(VALIDATION)
 

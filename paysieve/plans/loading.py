@@ -15,7 +15,7 @@ from paysieve.operators.profile import column_totals
 from paysieve.operators.scores import scores_of
 from paysieve.sources import csv_lines, files, reports
 from paysieve.sources.outputs import OutputFolder
-from paysieve.sources.payments import REQUIRED_COLUMNS, PaymentTables, read_csv_source, read_source, read_sources
+from paysieve.sources.payments import REQUIRED_COLUMNS, PaymentTables, parse_csv_sources, read_source, read_sources
 from paysieve.sources.tables import read_table
 from paysieve.sources.upsert_table import UpsertTable
 
@@ -71,7 +71,7 @@ def load_source_files(
 
     A source without an entry in ``schemas`` has its types inferred. Any job can run on the saved version.
     """
-    sources = {name: read_csv_source(spark, folder, name, (schemas or {}).get(name)) for name in REQUIRED_COLUMNS}
+    sources = parse_csv_sources(spark, folder, list(REQUIRED_COLUMNS), schemas)
     with OutputFolder.given_or_new(spark, output, "sources").publish() as version:
         tables = version.write_all({f"{name}.parquet": source for name, source in sources.items()})
     return relational.union_all(

@@ -1,8 +1,9 @@
-"""Well-formed header CSV files, read and written with Spark's CSV source. For dirty exports see ``csv_lines``."""
+"""Header CSV files, read and written with Spark's CSV source. To set bad lines aside instead, see ``csv_lines``."""
 
 import uuid
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +14,13 @@ from paysieve.sources.csv_types import MISSING_TOKENS, infer_types
 # RFC 4180: quotes are escaped by doubling them, and outer spaces belong to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Only a quote at the start of a field opens it; any other, as in `5" screen`, is an ordinary character.
+QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:{QUOTED_TEXT}"|(?!"))[^,]*+'
+ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{QUOTED_TEXT}\z"
+IRREGULAR = "_irregular_record"
+NUMBER_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of header CSV files. Null is an empty field, and empty text is ``""``."""
@@ -25,25 +33,55 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.options(**DIALECT, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex).csv(path, schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV file, or a folder of them, as strings.
 
-    Files can be split among tasks only if no quoted field holds a line break. Unless ``multiline`` tells,
-    a quick pass finds out: such a field leaves a line with an odd number of quotes.
+    A short record is padded with nulls. One with surplus fields, or a quote that is never closed, stops the job.
+
+    A quick pass finds the files in which a quoted field holds a line break. Each of those is read by a single task,
+    since a task that started midway could not tell where a record begins. All other files are split among tasks.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The CSV source {path} does not exist.")
-    if multiline is None:
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        multiline = spark.read.text(path).where(quotes % 2 == 1).count() > 0
-    return spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    file, line = F.col("_metadata.file_path"), F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    by_file = spark.read.text(path).where(line.contains('"')).groupBy(file.alias("file"))
+    quoting = by_file.agg(F.sum(quotes).alias("quotes"), F.bool_or(line.rlike(ENDS_INSIDE_QUOTES)).alias("spans_lines"))
+    multiline = dict(quoting.where("spans_lines").select("file", "quotes").collect())
+    if unclosed := [name for name, count in multiline.items() if count % 2]:
+        raise ValueError(f"{min(unclosed)} has broken quoting: a field spans lines, and the quotes do not pair up.")
+    is_multiline = file.isin(list(multiline))
+    records = _read_records(spark, path, ~is_multiline, multiline=False)
+    return records.union(_read_records(spark, path, is_multiline, multiline=True)) if multiline else records
+
+
+def _read_records(spark: SparkSession, path: str, chosen_files: Column, multiline: bool) -> DataFrame:
+    options = DIALECT | {"multiLine": multiline, "enforceSchema": False, "columnNameOfCorruptRecord": IRREGULAR}
+    options |= {"columnPruning": False, "unescapedQuoteHandling": "RAISE_ERROR" if multiline else "STOP_AT_DELIMITER"}
+    header = spark.read.options(**DIALECT).csv(path).schema
+    records = spark.read.options(**options).csv(path, T.StructType([*header, T.StructField(IRREGULAR, T.StringType())]))
+    record = F.col(IRREGULAR)
+    complaint = F.format_string(f"%s has a record of more than {len(header)} fields: %s", "_metadata.file_path", record)
+    is_accepted = F.when(record.rlike(rf"\A(?:{FIELD},){{{len(header)}}}+"), F.raise_error(complaint)).otherwise(True)
+    return records.where(chosen_files).where(is_accepted).drop(IRREGULAR)
+
+
+def observed_types(text: DataFrame) -> dict[str, str]:
+    """For each column of strings that has a value, the narrowest type that fits all its values."""
+    records = text.selectExpr(f"array({', '.join(map(quoted, text.columns))}) AS fields")
+    inferred = infer_types(records, text.columns).where(F.col("missing_count") < F.col("row_count"))
+    return dict(inferred.select("column_name", "data_type").collect())
 
 
-def infer_schema(text: DataFrame) -> T.StructType:
-    """The narrowest types that fit all the values of a table of strings."""
-    records = text.selectExpr(f"array({', '.join(map(quoted, text.columns))}) AS fields")
-    inferred = dict(infer_types(records, text.columns).select("column_name", "data_type").collect())
-    return T.StructType.fromDDL(", ".join(f"{quoted(name)} {inferred[name]}" for name in text.columns))
+def common_schema(columns: Iterable[str], observations: Iterable[Mapping[str, str]], default: str) -> T.StructType:
+    """For each column, a type that fits all the types observed under its name in any case, or else ``default``."""
+    observations = [{name.lower(): kind for name, kind in observed.items()} for observed in observations]
+
+    def common(name: str) -> str:
+        kinds = {observed[name] for observed in observations if name in observed} or {default}
+        return min(kinds) if len(kinds) == 1 else "double" if kinds <= NUMBER_TYPES else "string"
+
+    return T.StructType.fromDDL(", ".join(f"{quoted(name)} {common(name.lower())}" for name in columns))
 
 
 def apply_schema(text: DataFrame, schema: T.StructType, source: str = "The CSV source") -> DataFrame:
@@ -60,12 +98,10 @@ def apply_schema(text: DataFrame, schema: T.StructType, source: str = "The CSV s
     return text.selectExpr(*map(typed, schema))
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read header CSV into typed columns, honouring every spelling of a missing value.
 
-    Without a ``schema``, an extra pass infers one from all the values.
+    Without a ``schema``, an extra pass infers one from all the values. A column without values is then a double.
     """
-    text = read_csv_text(spark, path, multiline)
-    return apply_schema(text, schema or infer_schema(text), path)
+    text = read_csv_text(spark, path)
+    return apply_schema(text, schema or common_schema(text.columns, [observed_types(text)], "double"), path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.sources import files
 from paysieve.sources.csv_files import read_written_csv, write_csv
-from paysieve.workspace import new_folder, run_together, shared_folder
+from paysieve.workspace import CHECKPOINT_SETTING, new_folder, run_together, shared_folder
 
 MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"/v(\d{8,})-[0-9a-f]{8}$")
@@ -86,6 +87,8 @@ class OutputFolder:
         """The folder at ``path``, or else the one on shared storage where the last such run stopped, or a new one."""
         if path:
             return cls(spark, path)
+        if not spark.conf.get(CHECKPOINT_SETTING, None):
+            warnings.warn(f"Without an output folder or {CHECKPOINT_SETTING}, a restart cannot resume.", stacklevel=2)
         runs = (cls(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}/run-{number}") for number in count())
         return next(run for run in runs if not run.versions())
 

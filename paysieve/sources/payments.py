@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,11 @@ from paysieve.functions.columns import feature_columns, quoted, require_columns
 from paysieve.names import BOOKKEEPING, KEY, LABEL, ORIGIN, SPLIT, TEST, TIME, TRAIN
 from paysieve.operators.joins import suffix_shared_columns
 from paysieve.operators.relational import union_by_name
-from paysieve.operators.splits import split_column
+from paysieve.operators.splits import FIT_SHARE, split_column
 from paysieve.sources import files
-from paysieve.sources.csv_files import read_csv
+from paysieve.sources.csv_files import NUMBER_TYPES, apply_schema, common_schema, observed_types, read_csv_text
 from paysieve.sources.tables import read_table
-from paysieve.workspace import new_folder, run_together
+from paysieve.workspace import run_together, stored
 
 REQUIRED_COLUMNS = {
     "train_transaction": (KEY, TIME, LABEL),
@@ -39,30 +40,66 @@ def checked_source(table: DataFrame, name: str) -> DataFrame:
     return table.withColumnsRenamed(respelt) if respelt else table
 
 
-def read_csv_source(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<name>.csv``, one header CSV file or a folder of them."""
-    return checked_source(read_csv(spark, f"{folder}/{name}.csv", schema), name)
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<name>.parquet``, or else ``<name>.csv``."""
+    return read_sources(spark, folder, [name])[name]
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, or else ``<name>.csv``.
+def read_sources(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str] = tuple(REQUIRED_COLUMNS),
+    learnt_types: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Read each ``<name>.parquet``, or else ``<name>.csv`` as ``parse_csv_sources`` does.
 
-    CSV is parsed once into Parquet on shared storage, because jobs make several passes over few columns.
+    CSV is parsed once into a scratch table, because jobs make several passes over few columns.
     """
-    if files.exists(spark, f"{folder}/{name}.parquet"):
-        return checked_source(read_table(spark, folder, name), name)
-    if not files.exists(spark, f"{folder}/{name}.csv"):
-        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv.")
-    parsed = new_folder(spark, name)
-    read_csv_source(spark, folder, name).write.parquet(parsed)
-    return spark.read.parquet(parsed)
+    as_csv = [name for name in names if not files.exists(spark, f"{folder}/{name}.parquet")]
+    for name in as_csv:
+        if not files.exists(spark, f"{folder}/{name}.csv"):
+            raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv.")
+    parsed = parse_csv_sources(spark, folder, as_csv, learnt_types=learnt_types)
 
+    def read(name: str) -> DataFrame:
+        return stored(parsed[name], name) if name in parsed else checked_source(read_table(spark, folder, name), name)
 
-def read_sources(
-    spark: SparkSession, folder: str, names: Sequence[str] = tuple(REQUIRED_COLUMNS)
+    return _for_each(spark, names, read)
+
+
+def parse_csv_sources(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    schemas: Mapping[str, T.StructType] | None = None,
+    learnt_types: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read several sources, listing their files and footers side by side."""
-    return dict(zip(names, run_together(spark, [partial(read_source, spark, folder, name) for name in names])))
+    """Type each ``<name>.csv``, which is one header CSV file or a folder of them.
+
+    A source without an entry in ``schemas`` takes each column's type from its values in all such sources together, so
+    a code like ``02`` stays text on both sides if either side has a word in that column.
+
+    With ``learnt_types``, nothing is inferred, and so no row bears on how another is read. Whole-number features are
+    then read as doubles, and columns that were not learnt as text.
+    """
+    schemas = schemas or {}
+    texts = _for_each(spark, names, lambda name: read_csv_text(spark, f"{folder}/{name}.csv"))
+    if learnt_types is None:
+        untyped = [name for name in names if name not in schemas]
+        observations, default = _for_each(spark, untyped, lambda name: observed_types(texts[name])).values(), "double"
+    else:
+        numbers = [name for name, kind in learnt_types.items() if kind in NUMBER_TYPES and name not in (KEY, TIME)]
+        observations, default = [learnt_types, dict.fromkeys(numbers, "double")], "string"
+
+    def typed(name: str) -> DataFrame:
+        schema = schemas.get(name) or common_schema(texts[name].columns, observations, default)
+        return checked_source(apply_schema(texts[name], schema, f"{folder}/{name}.csv"), name)
+
+    return {name: typed(name) for name in names}
+
+
+def _for_each[R](spark: SparkSession, names: Sequence[str], action: Callable[[str], R]) -> dict[str, R]:
+    return dict(zip(names, run_together(spark, [partial(action, name) for name in names])))
 
 
 def read_transactions(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -98,10 +135,17 @@ class PaymentTables:
         return cls(*[{origin: pair[half] for origin, pair in distinct.items()} for half in (0, 1)])
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, origins: Sequence[str] = (TRAIN, TEST)) -> PaymentTables:
-        """Read ``<origin>_transaction`` and ``<origin>_identity`` for each origin."""
+    def read(
+        cls, spark: SparkSession, folder: str, origins: Sequence[str] = (TRAIN, TEST), leak_free: bool = False
+    ) -> PaymentTables:
+        """Read ``<origin>_transaction`` and ``<origin>_identity`` for each origin.
+
+        With ``leak_free``, the first origin alone decides the types of CSV columns.
+        """
         names = [f"{origin}_{kind}" for origin in origins for kind in ("transaction", "identity")]
-        tables = read_sources(spark, folder, names)
+        tables = read_sources(spark, folder, names[:2] if leak_free else names)
+        if later := names[len(tables) :]:
+            tables |= read_sources(spark, folder, later, dict(pair for own in tables.values() for pair in own.dtypes))
         return cls.of({origin: (tables[f"{origin}_transaction"], tables[f"{origin}_identity"]) for origin in origins})
 
     @property
@@ -133,9 +177,20 @@ class PaymentTables:
             for needs_join in (False, True)
         ]
 
-    def with_split(self) -> PaymentTables:
-        """Add ``split``: 'fit' for the earliest four fifths of the labelled rows, 'validation' or 'test' otherwise."""
-        split = split_column(self.transactions[TRAIN])
+    def blocks_within(self, max_missing: float) -> list[DataFrame]:
+        """The ``blocks``, less the joined one if identity records are too few for any of its columns to stay."""
+        tables = [*self.transactions.values(), *self.identities.values()]
+        counts = run_together(self.spark, [table.count for table in tables])
+        payments, identities = sum(counts[: len(self.transactions)]), sum(counts[len(self.transactions) :])
+        own = {name for table in self.transactions.values() for name in feature_columns(table)}
+        is_apart = own.isdisjoint(name for table in self.identities.values() for name in feature_columns(table))
+        if is_apart and payments and (payments - identities) / payments > max_missing:
+            return [self.stack(list(own))]
+        return self.blocks()
+
+    def with_split(self, fit_share: Fraction | float = FIT_SHARE) -> PaymentTables:
+        """Add ``split``: 'fit' for the earliest ``fit_share`` of the labelled rows, else 'validation' or 'test'."""
+        split = split_column(self.transactions[TRAIN], fit_share=fit_share)
         return self._map(lambda origin, table: table.withColumn(SPLIT, split if origin == TRAIN else F.lit(TEST)))
 
     def where(self, condition: Column) -> PaymentTables:

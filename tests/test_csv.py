@@ -6,12 +6,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from paysieve.functions.columns import nan_as_null
-from paysieve.plans import loading, preparation, preparation_sql
+from paysieve.plans import jobs, loading, preparation, preparation_sql
 from paysieve.sources import csv_lines
 from paysieve.sources.csv_files import read_csv, read_written_csv, write_csv
 from paysieve.sources.csv_types import MISSING_TOKENS
 from paysieve.sources.outputs import OutputFolder
-from paysieve.sources.payments import REQUIRED_COLUMNS, read_source, read_sources
+from paysieve.sources.payments import REQUIRED_COLUMNS, PaymentTables, read_source, read_sources
 from tests.awkward_tables import AWKWARD_TEXT
 from tests.support import assert_matches_sql, assert_rows, table
 
@@ -46,7 +46,7 @@ def test_the_missing_tokens_are_those_of_pandas(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,text\n" + "".join(f"{number},{text}\n" for number, text in enumerate(texts)))
     present = pd.read_csv(tmp_path / "a.csv").dropna()
     assert list(present.text) == ["na", " NA", "none"]
-    assert_rows(read_csv(spark, str(tmp_path), multiline=False).dropna(), present.itertuples(index=False))
+    assert_rows(read_csv(spark, str(tmp_path)).dropna(), present.itertuples(index=False))
 
 
 def test_awkward_text_and_extreme_numbers_survive_a_round_trip(spark, tmp_path):
@@ -59,14 +59,57 @@ def test_awkward_text_and_extreme_numbers_survive_a_round_trip(spark, tmp_path):
     assert sorted(read_csv(spark, path, df.schema).collect(), key=lambda row: -row.whole) == as_source
 
 
-@pytest.mark.parametrize(("field", "is_split"), [('"a,""b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, field, is_split):
+@pytest.mark.parametrize("field", ['"a,""b"', '5" screen'])
+def test_a_large_file_is_split_whatever_its_quotes_and_its_neighbours(spark, tmp_path, field):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     (tmp_path / "a.csv").write_text("id,text\n" + "".join(f"{number},{field}\n" for number in range(300)))
-    df = read_csv(session, str(tmp_path / "a.csv"))
-    assert (df.rdd.getNumPartitions() > 1) == is_split
-    assert_rows(df, pd.read_csv(tmp_path / "a.csv").itertuples(index=False))
+    (tmp_path / "b [1]%.csv").write_text('id,text\n-1,"two\nlines, ""quoted"""\n')
+    df = read_csv(session, str(tmp_path))
+    assert max(df.rdd.glom().map(len).collect()) < 60
+    assert_rows(df, pd.concat(map(pd.read_csv, tmp_path.iterdir())).itertuples(index=False))
+
+
+@pytest.mark.parametrize("line", ["3,visa,1,234.5", "3,visa,,234.5", '3,"vi\nsa",1,'])
+def test_surplus_fields_stop_the_load_even_if_their_columns_are_not_read(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f"id,card,amount\n1,visa,2.5\n{line}\n")
+    with pytest.raises(PySparkException, match="a.csv has a record of more than 3 fields"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("id long")).collect()
+
+
+def test_short_records_are_padded_and_an_unclosed_quote_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,card,amount\n1,"a,b,c"\n2,visa,2.5\n')
+    assert_rows(read_csv(spark, str(tmp_path)), [(1, "a,b,c", None), (2, "visa", 2.5)])
+    (tmp_path / "b.csv").write_text('id,card,amount\n3,visa,"1\n4,visa,2\n')
+    with pytest.raises(ValueError, match="b.csv has broken quoting"):
+        read_csv(spark, str(tmp_path))
+
+
+def write_coded_sources(folder, test_codes: list[str]) -> str:
+    """Payments with a code that looks like a number on some rows, and a flag spelt as a capitalised word."""
+    folder.mkdir()
+    codes = ["01", "02", "A1"] * 20
+    train = [f"{n},{int(code == '02' or n % 10 == 0)},{n},{code},{n % 5 == 0}" for n, code in enumerate(codes)]
+    test = [f"{100 + n},70,{code},True" for n, code in enumerate(test_codes)]
+    (folder / "train_transaction.csv").write_text("\n".join(["TransactionID,isFraud,TransactionDT,Code,flag", *train]))
+    (folder / "test_transaction.csv").write_text("\n".join(["TransactionID,TransactionDT,Code,flag", *test]))
+    for origin in ("train", "test"):
+        (folder / f"{origin}_identity.csv").write_text("TransactionID,device\n1,phone\n")
+    return str(folder)
+
+
+def test_a_payment_from_csv_scores_the_same_whatever_else_is_in_its_file(spark, tmp_path):
+    alone, mixed = write_coded_sources(tmp_path / "a", ["02"]), write_coded_sources(tmp_path / "b", ["02", "A1"])
+    jobs.train_scorer(spark, alone, str(tmp_path / "model"))
+    first, second = (min(jobs.score_payments(spark, one, str(tmp_path / "model")).collect()) for one in (alone, mixed))
+    assert first == second
+    assert first.predicted == 1
+
+
+@pytest.mark.parametrize("leak_free", [False, True])
+def test_a_code_stays_text_on_the_side_where_it_looks_like_a_number(spark, tmp_path, leak_free):
+    tables = PaymentTables.read(spark, write_coded_sources(tmp_path / "in", ["02"]), leak_free=leak_free)
+    assert_rows(tables.transactions["test"], [(100, 70, "02", True)])
 
 
 def test_a_value_that_does_not_fit_its_declared_type_stops_the_load(spark, tmp_path):
