@@ -12,6 +12,7 @@ from paysieve.names import DELIVERY, KEY, RECEIVED
 RECENCY = (RECEIVED, DELIVERY)
 IDENTITY_DELIVERY = f"identity_{DELIVERY}"
 IDENTITY_RECEIVED = f"identity_{RECEIVED}"
+SALTS = 8
 
 
 def latest_per_key(messages: DataFrame, key: str = KEY, recency: Sequence[str] = RECENCY) -> DataFrame:
@@ -30,18 +31,25 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str = KEY, recency: Seque
     return stored.join(touched, key, "left_anti").unionByName(latest_per_key(contested, key, recency))
 
 
-def match_identities(payments: DataFrame, identities: DataFrame, how: str = "left", tolerance: int = HOUR) -> DataFrame:
+def match_identities(
+    payments: DataFrame, identities: DataFrame, how: str = "left", tolerance: int = HOUR, salts: int = SALTS
+) -> DataFrame:
     """Pair each payment message with the identity messages on its key received within ``tolerance`` seconds.
 
-    The period of receipt is part of the join key, so a busy key is spread over tasks and only messages
-    that are close in time ever meet.
+    The period of receipt is part of the join key, so only messages that are close in time ever meet. A burst on one
+    key is further dealt over ``salts`` tasks: payments by a hash of their number, with the identities copied to each.
     """
     identities = identities.withColumnsRenamed({DELIVERY: IDENTITY_DELIVERY, RECEIVED: IDENTITY_RECEIVED, KEY: "_key"})
-    period = period_number(IDENTITY_RECEIVED, tolerance)
-    nearby = identities.withColumn("_period", F.explode(F.array(period - 1, period, period + 1)))
+    span = 2 * tolerance + 1
+    periods = F.sequence(*[period_number(F.col(IDENTITY_RECEIVED) + reach, span) for reach in (-tolerance, tolerance)])
+    nearby = identities.withColumn("_periods", F.explode(periods))
+    nearby = nearby.withColumn("_salts", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.hash(DELIVERY), F.lit(salts))
+    placed = payments.withColumns({"_period": period_number(RECEIVED, span), "_salt": salt})
     matches = [
         F.col(KEY) == F.col("_key"),
-        period_number(RECEIVED, tolerance) == F.col("_period"),
+        F.col("_period") == F.col("_periods"),
+        F.col("_salt") == F.col("_salts"),
         F.abs(F.col(RECEIVED) - F.col(IDENTITY_RECEIVED)) <= tolerance,
     ]
-    return payments.join(nearby, matches, how).drop("_key", "_period")
+    return placed.join(nearby, matches, how).drop("_key", "_period", "_periods", "_salt", "_salts")

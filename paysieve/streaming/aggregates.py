@@ -10,11 +10,11 @@ from paysieve.functions.columns import numeric_columns, text_columns
 from paysieve.functions.scalars import DAY, HOUR, hour_of_day, period_number
 from paysieve.names import KEY, LABEL, PROBABILITY, SCORER, TIME
 from paysieve.operators.counts import rate_by_group
-from paysieve.operators.metrics import CONFUSION_CELLS, confusion_counts
+from paysieve.operators.metrics import confusion_counts
 from paysieve.operators.profile import MAX_MISSING, column_name_at, commonest, melt_numbers, melt_text
 from paysieve.operators.scores import valid_scores
 from paysieve.sources.outputs import OutputFolder, Version
-from paysieve.streaming.batches import CURRENT, UNTIL_IDLE, current_table, first_sightings, near_batch, start_publishing
+from paysieve.streaming.batches import CURRENT, STATE_ON_DISK, UNTIL_IDLE, start_publishing
 
 
 def start_hourly_fraud_rate(payments: DataFrame, output: OutputFolder, trigger: Mapping = UNTIL_IDLE) -> StreamingQuery:
@@ -23,7 +23,7 @@ def start_hourly_fraud_rate(payments: DataFrame, output: OutputFolder, trigger:
     rates = rates.select(
         "hour_start", hour_of_day("hour_start").alias("hours"), "row_count", "fraud_count", "fraud_rate"
     )
-    return start_publishing(rates, output, lambda table, version: version.write(CURRENT, table), trigger, "complete")
+    return start_publishing(rates, output, _write_current, trigger, "complete")
 
 
 def start_fill_statistics(payments: DataFrame, output: OutputFolder, trigger: Mapping = UNTIL_IDLE) -> StreamingQuery:
@@ -62,13 +62,10 @@ def start_daily_confusion(
 ) -> StreamingQuery:
     """Keep each scorer's confusion counts per day of payment. A repeated score counts once, however late."""
     labels = payments.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, period_number(TIME, DAY).alias("day"))
+    scores = valid_scores(log).select(KEY, SCORER, PROBABILITY).dropDuplicates([KEY, SCORER])
+    counts = confusion_counts(scores.join(labels, KEY), [SCORER, "day"])
+    return start_publishing(counts, output, _write_current, trigger, "complete", STATE_ON_DISK)
 
-    def write(batch: DataFrame, version: Version) -> None:
-        fresh = version.write("scores", first_sightings(batch, output, "scores", [KEY, SCORER]))
-        counts = confusion_counts(fresh.join(near_batch(labels, fresh, KEY), KEY), [SCORER, "day"])
-        if version.number:
-            combined = counts.unionByName(current_table(output)).groupBy(SCORER, "day")
-            counts = combined.agg(*[F.sum(cell).alias(cell) for cell in CONFUSION_CELLS])
-        version.write(CURRENT, counts)
 
-    return start_publishing(valid_scores(log).select(KEY, SCORER, PROBABILITY), output, write, trigger)
+def _write_current(table: DataFrame, version: Version) -> None:
+    version.write(CURRENT, table)

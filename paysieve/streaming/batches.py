@@ -1,13 +1,14 @@
 """Writing each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.sources import files
 from paysieve.sources.outputs import OutputFolder, Version
+from paysieve.workspace import scratch, session_setting
 
 # Work through what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_IDLE = {"availableNow": True}
@@ -15,6 +16,15 @@ UNTIL_IDLE = {"availableNow": True}
 CURRENT = "current"
 SNAPSHOTS_KEPT = 10
 
+# Nothing may be forgotten when nothing counts as too late. State that grows for ever belongs on disk, where a batch
+# looks up only its own keys and checkpoints only its own changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def checkpoint_path(output: OutputFolder) -> str:
     """Where the stream that writes to ``output`` keeps its offsets and state."""
@@ -27,11 +37,13 @@ def start_publishing(
     write: Callable[[DataFrame, Version], object],
     trigger: Mapping = UNTIL_IDLE,
     mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Publish what ``write`` makes of each micro-batch as the version with that batch's number.
 
     After a stop, Spark offers the last batch again; it is skipped if its version is complete already.
     In 'complete' mode every version replaces the one before, so a running query keeps only its latest few.
+    ``settings`` apply to this query, where the session has no value of its own.
     """
     if output.versions() and not files.exists(output.spark, checkpoint_path(output)):
         raise ValueError(f"{output.path} holds versions that this stream did not write; it would skip its own batches.")
@@ -41,39 +53,20 @@ def start_publishing(
             # Stateful operators commit only when their batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(number) as version:
+        with scratch(output.spark), output.publish(number) as version:
             write(batch, version)
         if mode == "complete":
             output.discard_own_history(keep=SNAPSHOTS_KEPT)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_path(output))
-    return writer.foreachBatch(publish).trigger(**trigger).start()
+    # Every state partition is a store to open and commit in each batch, so the default of 200 suits few clusters.
+    partitions = {"spark.sql.shuffle.partitions": str(output.spark.sparkContext.defaultParallelism)}
+    with ExitStack() as query_settings:
+        for name, value in {**partitions, **(settings or {})}.items():
+            query_settings.enter_context(session_setting(stream.sparkSession, name, value))
+        return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
 def current_table(output: OutputFolder) -> DataFrame:
     """The result table that a stream keeps current in ``output``."""
     return output.current().read(CURRENT)
-
-
-def near_batch(table: DataFrame, batch: DataFrame, column: str, reach: int = 0) -> DataFrame:
-    """Narrow a large table to a batch's range of ``column`` plus ``reach``, so that Parquet skips the other files."""
-    low, high = batch.agg(F.min(column) - reach, F.max(column) + reach).first()
-    return table.where(F.col(column).between(F.lit(low), F.lit(high)))
-
-
-def history_near(output: OutputFolder, name: str, batch: DataFrame, column: str, reach: int = 0) -> DataFrame | None:
-    """The rows ``near_batch`` that earlier batches wrote as ``name``, or ``None`` in the first batch.
-
-    Nothing may be forgotten when nothing counts as too late, so history lives in Parquet and not in a
-    state store.
-    """
-    history = output.read_all(name)
-    return None if history is None else near_batch(history, batch, column, reach)
-
-
-def first_sightings(batch: DataFrame, output: OutputFolder, name: str, keys: Sequence[str]) -> DataFrame:
-    """One copy of each row whose ``keys`` no earlier batch wrote as ``name``. The first key must be a number."""
-    seen = history_near(output, name, batch, keys[0])
-    if seen is None:
-        return batch.distinct()
-    return batch.distinct().join(seen.select(*keys), list(keys), "left_anti").select(*batch.columns)

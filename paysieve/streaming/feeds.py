@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.scalars import HOUR
-from paysieve.names import DELIVERY, RECEIVED
-from paysieve.operators.messages import IDENTITY_DELIVERY, match_identities
+from paysieve.names import DELIVERY
+from paysieve.operators.messages import IDENTITY_DELIVERY, SALTS, match_identities
 from paysieve.operators.relational import union_all
 from paysieve.sources.outputs import OutputFolder, Version
 from paysieve.sources.upsert_table import UpsertTable
-from paysieve.streaming.batches import UNTIL_IDLE, first_sightings, history_near, start_publishing
+from paysieve.streaming.batches import STATE_ON_DISK, UNTIL_IDLE, start_publishing
 
 
 def start_upsert(messages: DataFrame, table: UpsertTable, trigger: Mapping = UNTIL_IDLE) -> StreamingQuery:
@@ -25,40 +25,28 @@ def start_identity_join(
     identities: DataFrame,
     output: OutputFolder,
     tolerance: int = HOUR,
+    salts: int = SALTS,
     trigger: Mapping = UNTIL_IDLE,
 ) -> StreamingQuery:
     """Left-join two message streams by ``match_identities``; read the result with ``joined_messages``.
 
-    Spark's own outer join of streams needs a watermark, which drops late messages and holds back the
-    last unmatched ones. Here every payment is written at once, matched or not, and an identity message
-    that comes later adds its pairs then.
+    Spark's outer join of streams needs a watermark, which drops late messages and holds back the last unmatched ones.
+    Its inner join does not. So every payment message is written alone when it arrives, and with each partner whenever
+    that is found.
     """
-    both = union_all(
-        [payments.select(F.struct("*").alias("payments")), identities.select(F.struct("*").alias("identities"))]
-    )
-
-    def write(batch: DataFrame, version: Version) -> None:
-        def store_new(side: str) -> DataFrame:
-            messages = batch.where(F.col(side).isNotNull()).select(f"{side}.*")
-            return version.write(side, first_sightings(messages, output, side, [DELIVERY]))
-
-        new_payments, new_identities = store_new("payments"), store_new("identities")
-        old_identities = history_near(output, "identities", new_payments, RECEIVED, tolerance)
-        old_payments = history_near(output, "payments", new_identities, RECEIVED, tolerance)
-        known = new_identities if old_identities is None else new_identities.unionByName(old_identities)
-        pairs = [match_identities(new_payments, known, "left", tolerance).withColumn("is_late", F.lit(False))]
-        if old_payments is not None:
-            pairs.append(
-                match_identities(old_payments, new_identities, "inner", tolerance).withColumn("is_late", F.lit(True))
-            )
-        version.write("joined", union_all(pairs))
-
-    return start_publishing(both, output, write, trigger)
+    payments = payments.dropDuplicates([DELIVERY])
+    pairs = match_identities(payments, identities.dropDuplicates([DELIVERY]), "inner", tolerance, salts)
+    rows = union_all([pairs, payments])
+    return start_publishing(rows, output, _write_joined, trigger, settings=STATE_ON_DISK)
 
 
 def joined_messages(output: OutputFolder) -> DataFrame:
     """The join so far: every pair, and one row for each payment message that is still without a match."""
     rows = output.read_all("joined")
     is_pair = F.col(IDENTITY_DELIVERY).isNotNull()
-    still_alone = rows.where(~is_pair).join(rows.where("is_late").select(DELIVERY).distinct(), DELIVERY, "left_anti")
-    return rows.where(is_pair).unionByName(still_alone).drop("is_late")
+    still_alone = rows.where(~is_pair).join(rows.where(is_pair).select(DELIVERY).distinct(), DELIVERY, "left_anti")
+    return rows.where(is_pair).unionByName(still_alone)
+
+
+def _write_joined(batch: DataFrame, version: Version) -> None:
+    version.write("joined", batch)

@@ -7,19 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.models.scorer import Scorer
 from paysieve.names import KEY, TIME
-from paysieve.sources.outputs import OutputFolder
-from paysieve.streaming.batches import UNTIL_IDLE, checkpoint_path
+from paysieve.sources.outputs import OutputFolder, Version
+from paysieve.streaming.batches import UNTIL_IDLE, start_publishing
 
 
 def start_scoring(
     scorer: Scorer, payments: DataFrame, identities: DataFrame, output: OutputFolder, trigger: Mapping = UNTIL_IDLE
 ) -> StreamingQuery:
     """Append each payment's score to a table. ``identities`` is a fixed table, and nothing is learnt here."""
-    scores = scorer.score(payments, identities, keep=[KEY, TIME])
-    writer = scores.writeStream.format("parquet").option("checkpointLocation", checkpoint_path(output))
-    return writer.trigger(**trigger).start(f"{output.path}/scores")
+
+    def write(batch: DataFrame, version: Version) -> None:
+        version.write("scores", scorer.score(batch, identities, keep=[KEY, TIME]))
+
+    return start_publishing(payments, output, write, trigger)
 
 
 def streamed_scores(output: OutputFolder) -> DataFrame:
-    """The scores so far. The file sink's log hides the files of batches that did not finish."""
-    return output.spark.read.parquet(f"{output.path}/scores")
+    """The scores of all the batches that have finished."""
+    return output.read_all("scores")

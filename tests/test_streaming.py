@@ -3,13 +3,18 @@
 import shutil
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paysieve.operators.messages import match_identities
 from paysieve.plans import jobs, loading_sql, streams, streams_sql
 from paysieve.sources import files, outputs
 from paysieve.sources.outputs import OutputFolder
-from tests.support import assert_matches_sql, assert_rows
+from paysieve.sources.tables import read_table, stream_table
+from paysieve.streaming import aggregates, feeds
+from paysieve.streaming.batches import current_table
+from tests.support import assert_matches_sql, assert_rows, table
 
 CASES = [
     (streams.hourly_fraud_rate, streams_sql.HOURLY_FRAUD_RATE, ["train_transaction"]),
@@ -57,6 +62,47 @@ def test_restarts_neither_lose_nor_double_input(spark, awkward_tables, tmp_path,
     assert [version.number for version in OutputFolder(spark, tmp_path / "out").versions()] == [0, 1, 2]
 
 
+def test_twenty_batches_in_any_order_never_reread_their_history(spark, small_tables, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+
+    def shuffled_stream(name: str):
+        rows = pd.read_parquet(f"{small_tables}/{name}.parquet", dtype_backend="pyarrow").sample(frac=1, random_state=0)
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(20):
+            rows[part::20].to_parquet(tmp_path / f"{name}.parquet/{part}.parquet", index=False)
+        return stream_table(session, str(tmp_path), name, files_per_batch=1)
+
+    counts, pairs = OutputFolder(session, tmp_path / "counts"), OutputFolder(session, tmp_path / "pairs")
+    labels = read_table(session, small_tables, "train_transaction")
+    with monkeypatch.context() as patch:
+        patch.delattr(OutputFolder, "read_all")
+        patch.delattr(outputs.Version, "read")
+        queries = [
+            aggregates.start_daily_confusion(shuffled_stream("risk_scores"), labels, counts),
+            feeds.start_identity_join(shuffled_stream("transaction_feed"), shuffled_stream("identity_feed"), pairs),
+        ]
+        for query in queries:
+            query.awaitTermination()
+            reads = [batch.numInputRows for batch in query.recentProgress]
+            # The files of a table differ by one row at most, and a batch scans three.
+            assert len(reads) == 20 and max(reads) <= min(reads) + 3
+            assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert_matches_sql(current_table(counts), streams_sql.DAILY_CONFUSION, small_tables)
+    joined = feeds.joined_messages(pairs).select("delivery_id", "transactionid", "identity_delivery_id", "devicetype")
+    assert_matches_sql(joined, streams_sql.MESSAGES_WITH_DEVICES, small_tables)
+
+
+def test_a_burst_of_messages_on_one_payment_is_spread_over_tasks(spark):
+    session, fields = spark.newSession(), "delivery_id long, receiveddt long, transactionid long"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    payments = table(session, [(number, 5, 1) for number in range(400)], fields)
+    identities = table(session, [(1, -3595, 1), (2, 3605, 1), (3, 3606, 1)], fields)
+    sizes = match_identities(payments, identities).rdd.glom().map(len).collect()
+    assert sum(sizes) == 800 and max(sizes) <= 400
+
+
 def test_a_stream_refuses_a_folder_that_another_job_wrote(spark, small_tables, tmp_path):
     with OutputFolder(spark, tmp_path).publish():
         pass
