@@ -5,4 +5,4 @@ DataFrames to DataFrames, ``models`` trains and applies classifiers, ``streaming
 current, and ``plans`` wires them into jobs that run on a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,11 +1,11 @@
 """The command line: ``python -m paysieve <group> <job> <folder> [--output <folder>]``."""
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
-from paysieve.models.search import METRICS
 from paysieve.plans import evaluation, exploration, jobs, loading, modelling, preparation, profiling, shaping, streams
 from paysieve.session import build_session
 from paysieve.sources.outputs import OutputFolder
@@ -17,8 +17,6 @@ JOB_ARGUMENTS = {
     "folder": {"help": "the folder with the input tables"},
     "model": {"help": "the folder of a saved preparation and model"},
     "output": {"help": "the folder for the job's outputs; by default one under spark.checkpoint.dir"},
-    "metric": {"help": "what to choose the settings by", "choices": METRICS, "default": "accuracy"},
-    "leak_free": {"help": "learn the preparation from the fit rows alone", "action": "store_true"},
 }
 
 
@@ -33,6 +31,20 @@ def _jobs_of(group: ModuleType) -> dict[str, Callable]:
     }
 
 
+def _setting_fields(job: Callable) -> tuple[dataclasses.Field, ...]:
+    parameter = inspect.signature(job).parameters.get("settings")
+    return dataclasses.fields(parameter.default) if parameter else ()
+
+
+def _with_settings(job: Callable, arguments: dict) -> dict:
+    """Gather the options that are fields of the job's ``settings``; those not given keep the job's defaults."""
+    options = {setting.name: arguments.pop(setting.name) for setting in _setting_fields(job)}
+    given = {name: value for name, value in options.items() if value is not None}
+    if given:
+        arguments["settings"] = dataclasses.replace(inspect.signature(job).parameters["settings"].default, **given)
+    return arguments
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("``", "").replace("%", "%%")
 
@@ -51,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
                 if parameter.name in JOB_ARGUMENTS:
                     prefix = "" if parameter.default is parameter.empty else "--"
                     command.add_argument(prefix + parameter.name.replace("_", "-"), **JOB_ARGUMENTS[parameter.name])
+            for setting in _setting_fields(job):
+                command.add_argument(f"--{setting.name.replace('_', '-')}", default=None, **setting.metadata)
             command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
             command.add_argument("--save", metavar="FOLDER", help="also publish the whole result, as Parquet")
             command.add_argument("--master", help="the Spark master, when not run by spark-submit")
@@ -65,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, rows, save, master, conf = map(arguments.pop, ("job", "show", "save", "master", "conf"))
     try:
         spark = build_session(master, dict(setting.split("=", 1) for setting in conf))
-        result = job(spark, **arguments)
+        result = job(spark, **_with_settings(job, arguments))
     except (FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"paysieve: {problem}\n")
     if result is None:

@@ -115,7 +115,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], frequency:
     """Inner join to a table of narrow rows with one row per ``key``, in which ``frequency`` says how common it is.
 
     The ``BROADCAST_KEYS`` commonest keys are broadcast. Only rows with other keys are shuffled, and none of those can
-    hold more than one row in ``BROADCAST_KEYS``. Both inputs are read more than once, so they should be stored or cheap.
+    hold more than one row in ``BROADCAST_KEYS``. Both inputs are read twice, so they should be stored or cheap.
     """
     keys = [key] if isinstance(key, str) else key
     hot = F.broadcast(table.orderBy(F.desc(frequency), *keys).limit(BROADCAST_KEYS))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.scalars import DECISION_THRESHOLD, surprise
 from paysieve.names import LABEL, PROBABILITY
-from paysieve.operators.joins import null_safe_join
+from paysieve.operators.joins import look_up, null_safe_join
 from paysieve.operators.ordering import SLICE, Slicing, running_totals
-from paysieve.workspace import checkpointed
+from paysieve.workspace import checkpointed, stored
 
 BANDS_PER_LOGIT = 256
 
@@ -129,6 +129,42 @@ def approx_roc_auc(
     return result.withColumnRenamed("auc", "auc_estimate")
 
 
+def compare_aucs(df: DataFrame, by: Sequence[str], first: str, second: str, label: str = LABEL) -> DataFrame:
+    """The ROC areas ``auc_a`` and ``auc_b`` of two scores of the same rows, and the standard error of their difference.
+
+    This is the method of DeLong et al. (1988). A row's *placement* is the share of the other class that it is ranked
+    rightly against, and the error comes from how much the difference of its two placements varies within each class.
+    It is null if a class has fewer than two rows.
+    """
+    rows = stored(df.select(*by, label, F.col(first).alias("a"), F.col(second).alias("b")), "paired-scores")
+    groups = [*by, "side"]
+    per_score = rows.unpivot([*by, label], ["a", "b"], "side", "score").groupBy(*groups, "score")
+    ties = stored(per_score.agg(*_class_counts(label)), "ties")
+    placements = running_totals(ties, ["score"], ["frauds", "honest"], groups).select(
+        *groups,
+        "score",
+        F.expr("frauds + honest AS ties"),
+        F.expr("try_divide(running_honest - honest / 2, total_honest) AS of_fraud"),
+        F.expr("1 - try_divide(running_frauds - frauds / 2, total_frauds) AS of_honest"),
+    )
+    placements, is_fraud = stored(placements, "placements"), F.col(label) == 1
+    for side in "ab":
+        own = placements.where(F.col("side") == side).withColumnRenamed("score", side)
+        placement = F.when(is_fraud, F.col("of_fraud")).otherwise(F.col("of_honest"))
+        placed = look_up(rows, own, [*by, side], "ties").withColumn(side, placement)
+        rows = stored(placed.select(*rows.columns), "placed")
+    variances = [
+        F.try_divide(F.var_samp(F.when(is_own, F.col("a") - F.col("b"))), F.count_if(is_own))
+        for is_own in (is_fraud, ~is_fraud)
+    ]
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_fraud).alias("fraud_count"),
+        *[F.avg(F.when(is_fraud, F.col(side))).alias(f"auc_{side}") for side in "ab"],
+        F.sqrt(sum(variances)).alias("standard_error"),
+    )
+
+
 def _thresholds(df: DataFrame, by: Sequence[str], label: str, probability: str, slicing: Slicing | None) -> DataFrame:
     """One row per distinct score, with ``tp`` and ``fp`` counting the rows that score at least as much."""
     slicing = slicing or Slicing.of(df, [*by, probability])

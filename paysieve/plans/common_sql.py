@@ -23,7 +23,7 @@ FROM ({STACK})
 """
 
 LABELLED_SCORES = """
-SELECT scorer, score, r.card1, isfraud, transactiondt, floor(transactiondt / 604800)::BIGINT AS week
+SELECT transactionid, scorer, score, r.card1, isfraud, transactiondt, floor(transactiondt / 604800)::BIGINT AS week
 FROM (SELECT DISTINCT * FROM risk_scores) r JOIN train_transaction USING (transactionid)
 WHERE score BETWEEN 0 AND 1 AND isfraud IS NOT NULL
 """

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.scalars import WEEK, period_number
-from paysieve.names import PROBABILITY, SCORER, TIME
+from paysieve.names import KEY, PROBABILITY, SCORER, TIME
 from paysieve.operators import metrics, roc, scores
 from paysieve.operators.ordering import Slicing
 from paysieve.sources.payments import read_source
 from paysieve.sources.tables import read_table
+from paysieve.workspace import leaves_only_its_result
 
 
 class _ScoreLog:
@@ -107,3 +108,16 @@ def auc_by_card(spark: SparkSession, folder: str) -> DataFrame:
     log = _ScoreLog(spark, folder, keep=["card1"])
     areas = roc.roc_auc(log.rows.where(F.col("card1").isNotNull()), [SCORER, "card1"], slicing=log.slicing("card1"))
     return areas.where(F.col("auc").isNotNull())
+
+
+@leaves_only_its_result
+def paired_scorer_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one scorer really beats another: their ROC areas on the payments that both rated, with a standard error.
+
+    The error is that of the difference between the two areas.
+    """
+    rows = _ScoreLog(spark, folder).rows
+    first = rows.withColumnsRenamed({SCORER: "scorer_a", PROBABILITY: "first"})
+    second = rows.select(KEY, F.col(SCORER).alias("scorer_b"), F.col(PROBABILITY).alias("second"))
+    shared = first.join(second, KEY).where(F.col("scorer_a") < F.col("scorer_b"))
+    return roc.compare_aucs(shared, ["scorer_a", "scorer_b"], "first", "second")

@@ -103,3 +103,29 @@ FROM (SELECT *, 1000 * fp <= budget_per_mille * coalesce(all_honest, 0) AS fits
       FROM (SELECT *, unnest([1, 10, 50]) AS budget_per_mille FROM ({_THRESHOLDS})))
 GROUP BY scorer, budget_per_mille
 """
+
+
+def _placement(score: str) -> str:
+    """A row's midrank among all rows, less that within its class, counts the other class's rows below it."""
+    pair = "PARTITION BY scorer_a, scorer_b"
+    midranks = [
+        f"(rank() OVER ({groups} ORDER BY {score}) + (count(*) OVER ({groups}, {score}) - 1) / 2)"
+        for groups in (pair, f"{pair}, isfraud")
+    ]
+    below = f"({' - '.join(midranks)}) / nullif(count(*) OVER ({pair}) - count(*) OVER ({pair}, isfraud), 0)"
+    return f"if(isfraud = 1, {below}, 1 - {below})"
+
+
+PAIRED_AUCS = f"""
+WITH scores AS ({LABELLED_SCORES}),
+shared AS (
+    SELECT a.scorer AS scorer_a, b.scorer AS scorer_b, a.isfraud, a.score AS score_a, b.score AS score_b
+    FROM scores a JOIN scores b ON a.transactionid = b.transactionid AND a.scorer < b.scorer
+)
+SELECT scorer_a, scorer_b, count(*) AS row_count, count(*) FILTER (isfraud = 1) AS fraud_count,
+       avg(a) FILTER (isfraud = 1) AS auc_a, avg(b) FILTER (isfraud = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (isfraud = 1) / fraud_count
+            + var_samp(a - b) FILTER (isfraud = 0) / (row_count - fraud_count)) AS standard_error
+FROM (SELECT *, {_placement("score_a")} AS a, {_placement("score_b")} AS b FROM shared)
+GROUP BY scorer_a, scorer_b
+"""

@@ -1,6 +1,5 @@
 """Fitting, tuning and inspecting classifiers. Models learn from the earliest four fifths of the labelled rows."""
 
-from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -18,18 +17,21 @@ from paysieve.models.search import Search
 from paysieve.models.training import TrainingSet
 from paysieve.names import FEATURES, FIT, FOLD, KEY, LABEL, PROBABILITY, SPLIT, TRAIN, VALIDATION
 from paysieve.operators.features import Preparation
+from paysieve.operators.profile import MAX_MISSING
 from paysieve.operators.relational import union_all
 from paysieve.operators.roc import evaluate
 from paysieve.operators.splits import time_segment
 from paysieve.plans.preparation import PreparedData
+from paysieve.settings import JobSettings
 from paysieve.sources.outputs import OutputFolder
 from paysieve.sources.payments import PaymentTables
-from paysieve.workspace import checkpointed, run_together, spread
+from paysieve.workspace import leaves_only_its_result, run_together, spread, stored
 
 JOURNAL = "search"
 BACKTEST_PIECES = 5
 
 
+@leaves_only_its_result
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of one logistic regression with C = 1, on the features' own scales."""
     data = PreparedData.read(spark, folder)
@@ -39,11 +41,13 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     return constant_table(spark, rows, "feature_name string, coefficient double")
 
 
+@leaves_only_its_result
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled payment's fraud probability from a random forest of 100 trees of depth 12."""
     return _fit_and_score(FOREST, PreparedData.read(spark, folder))
 
 
+@leaves_only_its_result
 def boosted_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled payment's fraud probability from 100 boosted trees of depth 6."""
     return _fit_and_score(BOOSTED, PreparedData.read(spark, folder))
@@ -54,21 +58,23 @@ def _fit_and_score(family: Family, data: PreparedData) -> DataFrame:
     return scored.select(KEY, SPLIT, LABEL, PROBABILITY)
 
 
+@leaves_only_its_result
 def mllib_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Every validation payment's fraud probability from a stock MLlib forest, as a yardstick for tuned models."""
     data = PreparedData.read(spark, folder)
     fit_rows, validation = (data.split(name).withColumn(FEATURES, feature_vector()) for name in (FIT, VALIDATION))
-    model = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, seed=42).fit(checkpointed(fit_rows))
+    model = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, seed=42).fit(stored(fit_rows, "training"))
     return model.transform(validation).select(
         KEY, LABEL, positive_probability(model.getProbabilityCol()).alias(PROBABILITY)
     )
 
 
+@leaves_only_its_result
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by their share of the random forest's Gini decrease."""
     data = PreparedData.read(spark, folder)
     names, sources = data.preparation.feature_names, data.preparation.feature_sources
-    importances = FOREST.fit(data.training_set()).importances(len(names)).tolist()
+    importances = FOREST.fit(data.training_set()).importances().tolist()
     ranked = sorted(zip(names, sources, importances), key=lambda feature: (-feature[2], feature[0]))
     rows = [
         {"feature_name": name, "source_column": source, "importance": importance, "place": place}
@@ -77,24 +83,27 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return constant_table(spark, rows, "feature_name string, source_column string, importance double, place int")
 
 
+@leaves_only_its_result
 def boosted_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and validation log loss after each boosted tree, to see where overfitting starts."""
     data = PreparedData.read(spark, folder)
     losses = staged_log_loss(BOOSTED.fit(data.training_set()), spread(data.split(FIT, VALIDATION)), [SPLIT])
     curve = losses.groupBy("tree_count").pivot(SPLIT, [FIT, VALIDATION]).max("log_loss")
-    curve = checkpointed(curve.toDF("tree_count", "fit_log_loss", "validation_log_loss"))
+    curve = stored(curve.toDF("tree_count", "fit_log_loss", "validation_log_loss"), "curve")
     best = curve.orderBy("validation_log_loss", "tree_count").limit(1).select("tree_count").scalar()
     return curve.withColumn("is_best", F.col("tree_count") == best)
 
 
+@leaves_only_its_result
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The three families with their default settings, measured on the same validation rows."""
     data = PreparedData.read(spark, folder)
     training = data.training_set().stored()
     models = run_together(spark, [partial(family.fit, training) for family in FAMILIES.values()])
-    return evaluate(checkpointed(predict_with_each(dict(zip(FAMILIES, models)), data.split(VALIDATION))), ["model"])
+    return evaluate(predict_with_each(dict(zip(FAMILIES, models)), data.split(VALIDATION)), ["model"])
 
 
+@leaves_only_its_result
 def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the logistic model holds up over time: it is refitted after each fifth and measured on the next.
 
@@ -107,15 +116,13 @@ def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
     def predictions(period: int) -> DataFrame:
         past, following = tables.where(piece < period), tables.where(piece == period)
-        preparation = Preparation.learn(past.blocks(), tables.columns)
+        preparation = Preparation.learn(past.blocks_within(MAX_MISSING), tables.columns)
         fit_rows, validation = (
             preparation.transform(part.stack(preparation.columns), [KEY, LABEL]) for part in (past, following)
         )
         training = TrainingSet.of(fit_rows, len(preparation.feature_names), least_classes=1)
         scored = predict_probability(LOGISTIC.fit(training), validation)
-        return checkpointed(
-            scored.withColumns({"period": F.lit(period), "fit_count": F.lit(training.row_count).cast("long")})
-        )
+        return scored.withColumns({"period": F.lit(period), "fit_count": F.lit(training.row_count).cast("long")})
 
     scored = union_all(run_together(spark, [partial(predictions, period) for period in periods]))
     return evaluate(scored, ["period", "fit_count"]).selectExpr(
@@ -123,9 +130,13 @@ def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cross_validate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+@leaves_only_its_result
+def cross_validate(
+    spark: SparkSession, folder: str, output: str | None = None, settings: JobSettings = JobSettings()
+) -> DataFrame:
     """Every logistic candidate's scores on every fold. A restart after a stop runs only the unfinished fits."""
-    training, candidates = PreparedData.read(spark, folder).training_set(LOGISTIC.fold_count), LOGISTIC.candidates()
+    training = PreparedData.read(spark, folder, settings).training_set(settings.folds(LOGISTIC))
+    candidates = settings.candidates(LOGISTIC)
     results = OutputFolder.given_or_unfinished(spark, output, "cross-validation")
     scores = search.cross_validate(LOGISTIC, training, candidates, results.subfolder(JOURNAL))
     with results.publish() as version:
@@ -133,19 +144,21 @@ def cross_validate(spark: SparkSession, folder: str, output: str | None = None)
     return saved.select("candidate", FOLD, "c", "held_out_count", "held_out_frauds", "accuracy", "auc")
 
 
-def logistic_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+@leaves_only_its_result
+def logistic_search(
+    spark: SparkSession, folder: str, output: str | None = None, settings: JobSettings = JobSettings()
+) -> DataFrame:
     """The best logistic penalty by accuracy and by ROC area, each refitted and measured on the validation rows."""
-    data = PreparedData.read(spark, folder)
+    data = PreparedData.read(spark, folder, settings)
     results = OutputFolder.given_or_unfinished(spark, output, "logistic-search")
-    found = Search.run(
-        LOGISTIC, data.training_set(LOGISTIC.fold_count), results.subfolder(JOURNAL), metrics=search.METRICS
-    )
+    training = data.training_set(settings.folds(LOGISTIC))
+    found = Search.run(LOGISTIC, training, results.subfolder(JOURNAL), settings.candidates(LOGISTIC), search.METRICS)
     with results.publish() as version:
         version.write("fold_scores", found.fold_scores)
     scored = predict_with_each(
         {metric: winner.model for metric, winner in found.winners.items()}, data.split(VALIDATION)
     )
-    measured = evaluate(checkpointed(scored), ["model"]).selectExpr(
+    measured = evaluate(scored, ["model"]).selectExpr(
         "model AS metric", "row_count AS validation_count", "accuracy AS validation_accuracy", "auc AS validation_auc"
     )
     choices = [
@@ -155,29 +168,39 @@ def logistic_search(spark: SparkSession, folder: str, output: str | None = None)
     return constant_table(spark, choices, "metric string, best_c double, mean_score double").join(measured, "metric")
 
 
+@leaves_only_its_result
 def forest_search(
-    spark: SparkSession, folder: str, output: str | None = None, candidates: Sequence | None = None
+    spark: SparkSession, folder: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """100 drawn forest settings ranked by cross-validated accuracy. Saves all fold scores and the refitted winner."""
-    return _ranked_search(FOREST, spark, folder, output, candidates)
+    return _ranked_search(FOREST, spark, folder, output, settings)
 
 
+@leaves_only_its_result
 def boosted_search(
-    spark: SparkSession, folder: str, output: str | None = None, candidates: Sequence | None = None
+    spark: SparkSession, folder: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """100 drawn boosting settings ranked by cross-validated accuracy. Saves all fold scores and the refitted winner."""
-    return _ranked_search(BOOSTED, spark, folder, output, candidates)
+    return _ranked_search(BOOSTED, spark, folder, output, settings)
 
 
 def _ranked_search(
-    family: Family, spark: SparkSession, folder: str, output: str | None, candidates: Sequence | None
+    family: Family, spark: SparkSession, folder: str, output: str | None, settings: JobSettings
 ) -> DataFrame:
-    data = PreparedData.read(spark, folder)
+    data = PreparedData.read(spark, folder, settings)
     results = OutputFolder.given_or_unfinished(spark, output, f"{family.name}-search")
-    found = Search.run(family, data.training_set(family.fold_count), results.subfolder(JOURNAL), candidates)
-    model = found.winners["accuracy"].model
+    found = tune(family, data, results, settings)
+    model = found.winners[settings.metric].model
     with results.publish() as version:
         version.write("fold_scores", found.fold_scores)
         Scorer(data.preparation, model).save(version)
-    measured = evaluate(checkpointed(predict_probability(model, data.split(VALIDATION))), [SPLIT])
-    return found.ranking().withColumn("validation_auc", F.when(F.col("is_best"), measured.select("auc").scalar()))
+    auc = evaluate(predict_probability(model, data.split(VALIDATION)), [SPLIT]).select("auc").scalar()
+    return found.ranking(settings.metric).withColumn("validation_auc", F.when(F.col("is_best"), auc))
+
+
+def tune(
+    family: Family, data: PreparedData, results: OutputFolder, settings: JobSettings, candidates: list | None = None
+) -> Search:
+    """Search one family on the fit rows, keeping the journal of finished fits in ``results``."""
+    training, candidates = data.training_set(settings.folds(family)), candidates or settings.candidates(family)
+    return Search.run(family, training, results.subfolder(JOURNAL), candidates, [settings.metric])

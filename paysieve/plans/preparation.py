@@ -8,15 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import constant_table, nan_as_null, text_columns
+from paysieve.functions.columns import constant_array, constant_table, feature_columns, nan_as_null, text_columns
 from paysieve.models.scorer import PREPARATION_FILE
 from paysieve.models.training import TrainingSet
-from paysieve.names import AMOUNT, FIT, KEY, LABEL, ORIGIN, SPLIT, TIME
+from paysieve.names import AMOUNT, FEATURES, FIT, KEY, LABEL, ORIGIN, SPLIT, TEST, TIME, VALIDATION
 from paysieve.operators import features, splits
 from paysieve.operators.features import Preparation
+from paysieve.operators.profile import MAX_MISSING, melt_numbers
+from paysieve.operators.relational import union_all
+from paysieve.settings import PreparationSettings
 from paysieve.sources.outputs import OutputFolder, Version
 from paysieve.sources.payments import PaymentTables, read_source, read_transactions
-from paysieve.workspace import run_together
+from paysieve.workspace import run_together, scratch
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class PreparedData:
     rows: DataFrame
 
     @classmethod
-    def of(cls, tables: PaymentTables, leak_free: bool = False) -> PreparedData:
+    def of(cls, tables: PaymentTables, settings: PreparationSettings = PreparationSettings()) -> PreparedData:
         """Split the tables by time and prepare them.
 
         By default, columns, fill values and levels are learnt from all rows, the unlabelled ones included.
@@ -35,20 +38,24 @@ class PreparedData:
         """
 
         def learn(teachers: PaymentTables) -> Preparation:
-            return Preparation.learn(teachers.blocks(), teachers.columns)
+            blocks = teachers.blocks_within(settings.max_missing)
+            return Preparation.learn(blocks, teachers.columns, settings.max_missing, settings.max_levels)
 
-        if leak_free:
-            tables = tables.with_split()
+        split = partial(tables.with_split, settings.fit_share)
+        if settings.leak_free:
+            tables = split()
             preparation = learn(tables.where(F.col(SPLIT) == FIT))
         else:
-            tables, preparation = run_together(tables.spark, [tables.with_split, partial(learn, tables)])
+            tables, preparation = run_together(tables.spark, [split, partial(learn, tables)])
         stack = tables.stack([TIME, *preparation.columns])
         return cls(preparation, preparation.transform(stack, [KEY, TIME, SPLIT, F.col(LABEL).cast("int")]))
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, leak_free: bool = False) -> PreparedData:
+    def read(
+        cls, spark: SparkSession, folder: str, settings: PreparationSettings = PreparationSettings()
+    ) -> PreparedData:
         """Prepare the four sources in a folder."""
-        return cls.of(PaymentTables.read(spark, folder), leak_free)
+        return cls.of(PaymentTables.read(spark, folder, leak_free=settings.leak_free), settings)
 
     def split(self, *names: str) -> DataFrame:
         """The rows of some splits."""
@@ -101,22 +108,56 @@ def one_hot(spark: SparkSession, folder: str, output: str | None = None) -> Data
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """One complete feature vector per payment, in a fixed feature order."""
     tables = PaymentTables.read(spark, folder)
-    preparation = Preparation.learn(tables.blocks(), tables.columns)
+    preparation = Preparation.learn(tables.blocks_within(MAX_MISSING), tables.columns)
     return preparation.transform(tables.stack(preparation.columns), [ORIGIN, KEY, LABEL])
 
 
-def prepare_features(spark: SparkSession, folder: str, output: str | None = None, leak_free: bool = False) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, folder: str, output: str | None = None, settings: PreparationSettings = PreparationSettings()
+) -> DataFrame:
     """Save complete, all-numeric fit, validation and test sets and their preparation; describe each saved row."""
-    data = PreparedData.read(spark, folder, leak_free)
-    with OutputFolder.given_or_new(spark, output, "prepared").publish() as version:
+    with scratch(spark), OutputFolder.given_or_new(spark, output, "prepared").publish() as version:
+        data = PreparedData.read(spark, folder, settings).stored(version)
         version.write_json(PREPARATION_FILE, data.preparation.to_dict())
-        data = data.stored(version)
     return data.rows.select(KEY, SPLIT, LABEL, *data.preparation.describe())
 
 
-def prepare_features_leak_free(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def prepare_features_leak_free(
+    spark: SparkSession, folder: str, output: str | None = None, settings: PreparationSettings = PreparationSettings()
+) -> DataFrame:
     """Like ``prepare_features``, but learning from the fit rows alone, so that later rows cannot leak in."""
-    return prepare_features(spark, folder, output, leak_free=True)
+    return prepare_features(spark, folder, output, replace(settings, leak_free=True))
+
+
+def named_feature_tables(
+    spark: SparkSession, folder: str, output: str | None = None, settings: PreparationSettings = PreparationSettings()
+) -> DataFrame:
+    """Save ``fit``, ``validation`` and ``test`` with a named column per feature, and describe each feature in each.
+
+    Levels may differ only in case, so read these tables with ``spark.sql.caseSensitive`` on.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    exact.conf.set("spark.sql.caseSensitive", True)
+    with scratch(exact), OutputFolder.given_or_new(exact, output, "named-features").publish() as version:
+        data = PreparedData.read(exact, folder, settings)
+        preparation = data.preparation
+        version.write_json(PREPARATION_FILE, preparation.to_dict())
+        sets = {name: data.split(name).select(KEY, LABEL, FEATURES) for name in (FIT, VALIDATION, TEST)}
+        saved = version.write_all({name: preparation.named_features(rows) for name, rows in sets.items()})
+        rows = union_all(table.withColumn(SPLIT, F.lit(name)) for name, table in saved.items())
+        value, place = F.col("value"), F.col("position")
+        summary = melt_numbers(rows, feature_columns(rows), [SPLIT, LABEL]).groupBy(SPLIT, place).agg(
+            constant_array(preparation.feature_names, "string")[place].alias("feature_name"),
+            constant_array(preparation.feature_sources, "string")[place].alias("source_column"),
+            F.count("*").alias("row_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+            F.avg(F.when(F.col(LABEL) == 1, value)).alias("fraud_mean"),
+        )
+        version.write("summary", summary.withColumnRenamed("position", "ordinal"))
+    return spark.read.parquet(version.path_of("summary"))
 
 
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.functions.columns import text_columns
-from paysieve.names import TRAIN
+from paysieve.functions.columns import numeric_columns, text_columns
+from paysieve.names import LABEL, TRAIN
 from paysieve.operators import profile, sketches
+from paysieve.operators.correlations import correlations
 from paysieve.operators.features import dense_columns
 from paysieve.operators.relational import select_by_type, union_all
 from paysieve.sources.payments import PaymentTables, read_source
@@ -43,6 +44,12 @@ def column_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map(profile.profile_by_label, PaymentTables.read(spark, folder, [TRAIN]).blocks()))
 
 
+def column_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation of every two numeric training columns, to find redundant ones and those that move with fraud."""
+    payments = select_by_type(PaymentTables.read(spark, folder, [TRAIN]).stack(), numeric=True)
+    return correlations(payments, [LABEL, *numeric_columns(payments)])
+
+
 def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How the gaps and means of numeric columns differ between the labelled period and the one to score."""
     return profile.drift(

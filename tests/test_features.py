@@ -11,6 +11,7 @@ from paysieve.operators.features import Preparation
 from paysieve.plans import preparation
 from paysieve.plans.preparation import PreparedData
 from paysieve.sources.outputs import OutputFolder
+from paysieve.settings import PreparationSettings
 from paysieve.sources.payments import PaymentTables
 from tests.awkward_tables import NAN
 from tests.support import assert_rows, physical_plan, table
@@ -100,7 +101,8 @@ def test_changing_test_rows_changes_only_the_leaky_preparation(spark, small_tabl
     tables = PaymentTables.read(spark, small_tables)
     shifted = tables.transactions["test"].withColumns({"transactionamt": F.lit(1e6), "card4": F.lit("zzz")})
     changed = PaymentTables({**tables.transactions, "test": shifted}, tables.identities)
-    assert PreparedData.of(changed, leak_free=True).preparation == PreparedData.of(tables, leak_free=True).preparation
+    leak_free = PreparationSettings(leak_free=True)
+    assert PreparedData.of(changed, leak_free).preparation == PreparedData.of(tables, leak_free).preparation
     assert "card4_zzz" in PreparedData.of(changed).preparation.feature_names
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,11 +13,14 @@ from paysieve.__main__ import build_parser, main
 from paysieve.models.boosting import BoostingSettings
 from paysieve.models.families import BOOSTED, FOREST, LOGISTIC
 from paysieve.models.forest import ForestSettings
-from paysieve.models.logistic import C_VALUES, LogisticSettings
-from paysieve.plans import jobs, modelling, preparation_sql
+from paysieve.models.logistic import LogisticSettings
+from paysieve.models.scorer import Scorer
+from paysieve.plans import jobs, loading_sql, modelling, preparation, preparation_sql
+from paysieve.plans.preparation import PreparedData
+from paysieve.settings import JobSettings
 from paysieve.sources.outputs import OutputFolder
-from paysieve.sources.payments import PaymentTables
-from paysieve.workspace import run_together
+from paysieve.sources.payments import REQUIRED_COLUMNS, PaymentTables
+from paysieve.workspace import run_together, shared_folder
 from tests import brute_force
 from tests.support import assert_rows, connect, pairwise_auc
 
@@ -37,6 +41,20 @@ def fit_rows(sample_tables):
     return tuple(map(np.array, zip(*rows.fetchall())))
 
 
+@pytest.fixture(scope="module")
+def slow_results(spark, small_tables, sample_tables, awkward_tables):
+    """Single fits make many short passes that each leave most cores idle, so these run side by side."""
+    runs = {
+        "boosted_fit": (modelling.boosted_fit, sample_tables),
+        "compare_models": (modelling.compare_models, sample_tables),
+        "compare_awkward": (modelling.compare_models, awkward_tables),
+        "loss_curve": (modelling.boosted_loss_curve, small_tables),
+        "forest_fit": (modelling.forest_fit, sample_tables),
+    }
+    results = run_together(spark, [partial(job, spark, folder) for job, folder in runs.values()])
+    return {name: result.toPandas() for name, result in zip(runs, results)}
+
+
 def validation_auc(predictions: pd.DataFrame) -> float:
     validation = predictions[predictions.split == "validation"]
     return pairwise_auc(zip(validation.isfraud, validation.probability))
@@ -56,9 +74,9 @@ def test_logistic_coefficients_minimise_the_objective(spark, sample_tables, fit_
     assert (np.abs(errors @ (features - features.mean(axis=0)) + weights) < 0.01 * (1 + features.std(axis=0))).all()
 
 
-@pytest.mark.parametrize("job", [modelling.forest_fit, modelling.boosted_fit])
-def test_tree_models_recognise_later_fraud(spark, sample_tables, job):
-    predictions = job(spark, sample_tables).toPandas()
+@pytest.mark.parametrize("job", ["forest_fit", "boosted_fit"])
+def test_tree_models_recognise_later_fraud(slow_results, job):
+    predictions = slow_results[job]
     fit = predictions[predictions.split == "fit"]
     assert predictions.transactionid.is_unique
     assert predictions.probability.between(0, 1).all()
@@ -82,8 +100,8 @@ def test_important_features_are_correlated_with_fraud(spark, sample_tables, fit_
     assert ranking.feature_name.head(10).isin(correlated).sum() >= 5
 
 
-def test_the_boosting_loss_falls_on_fit_rows_and_has_one_best_point(spark, small_tables):
-    curve = modelling.boosted_loss_curve(spark, small_tables).toPandas().sort_values("tree_count")
+def test_the_boosting_loss_falls_on_fit_rows_and_has_one_best_point(slow_results, small_tables):
+    curve = slow_results["loss_curve"].sort_values("tree_count")
     fraud_share = f"SELECT avg(isfraud) FROM ({preparation_sql.TIME_SPLIT}) WHERE split = 'fit'"
     [(share,)] = connect(small_tables).sql(fraud_share).fetchall()
     assert list(curve.tree_count) == list(range(1, 101))
@@ -92,14 +110,18 @@ def test_the_boosting_loss_falls_on_fit_rows_and_has_one_best_point(spark, small
     assert list(curve.index[curve.is_best]) == [curve.validation_log_loss.idxmin()]
 
 
-def test_the_families_are_compared_on_the_same_awkward_rows(spark, awkward_tables):
-    results = modelling.compare_models(spark, awkward_tables).toPandas()
+def test_the_families_are_compared_on_the_same_awkward_rows(slow_results):
+    results = slow_results["compare_awkward"]
     assert sorted(results.model) == ["boosted", "forest", "logistic"]
     assert results.row_count.nunique() == results.fraud_count.nunique() == 1
     assert (results.tn + results.fp + results.fn + results.tp == results.row_count).all()
     assert (results.fn + results.tp == results.fraud_count).all()
 
 
+def test_every_family_recognises_later_fraud(slow_results):
+    assert (slow_results["compare_models"].auc > 0.7).all()
+
+
 def test_the_backtest_grows_its_fit_rows_fifth_by_fifth(spark, sample_tables):
     [(total,)] = connect(sample_tables).sql("SELECT count(*) FROM train_transaction").fetchall()
     periods = modelling.logistic_backtest(spark, sample_tables).toPandas().sort_values("period")
@@ -132,10 +154,121 @@ def test_the_full_forest_search_picks_one_winner(spark, sample_tables, tmp_path)
     assert OutputFolder(spark, tmp_path).current().read("fold_scores").count() == 300
 
 
-def test_the_winner_of_a_boosting_search_can_score_later(spark, small_tables, tmp_path):
-    ranking = modelling.boosted_search(spark, small_tables, str(tmp_path), FEW_CANDIDATES["boosted"])
-    assert (ranking.count(), ranking.where("is_best").count()) == (2, 1)
-    assert jobs.score_payments(spark, small_tables, str(tmp_path)).toPandas().probability.between(0, 1).all()
+@pytest.fixture(scope="module")
+def tree_jobs(spark, sample_tables, tmp_path_factory):
+    """The result and output folder of each tuning job, on the first two drawn candidates with all their trees."""
+    runs = (modelling.boosted_search, jobs.boosted_fraud_job, jobs.forest_fraud_job, jobs.tuned_model_comparison)
+    folders = [OutputFolder(spark, tmp_path_factory.mktemp(job.__name__)) for job in runs]
+    settings = JobSettings(candidate_count=2, fold_count=2)
+    results = run_together(
+        spark, [partial(job, spark, sample_tables, folder.path, settings) for job, folder in zip(runs, folders)]
+    )
+    return {job: (result.toPandas(), folder) for job, result, folder in zip(runs, results, folders)}
+
+
+def test_the_winner_of_a_boosting_search_is_accurate_and_can_score_later(spark, sample_tables, fit_rows, tree_jobs):
+    ranking, folder = tree_jobs[modelling.boosted_search]
+    means = folder.current().read("fold_scores").toPandas().groupby("candidate").accuracy.agg(["mean", "size"])
+    (best,) = ranking[ranking.is_best].itertuples()
+    assert list(means["size"]) == [2, 2]
+    assert (best.candidate, best.mean_accuracy) == (means["mean"].idxmax(), pytest.approx(means["mean"].max()))
+    assert best.mean_accuracy > 1 - fit_rows[1].mean() and best.validation_auc > 0.7
+    assert jobs.score_payments(spark, sample_tables, folder.path).toPandas().probability.between(0, 1).all()
+
+
+@pytest.mark.parametrize("job", [jobs.forest_fraud_job, jobs.boosted_fraud_job])
+def test_the_tree_jobs_recognise_later_fraud_and_publish_everything(sample_tables, tree_jobs, job):
+    predictions, folder = tree_jobs[job]
+    version = folder.current()
+    submission = pd.concat(map(pd.read_csv, Path(folder.path).glob("v*/submission.csv/*.csv")))
+    assert version.read("metrics").first().auc == pytest.approx(validation_auc(predictions))
+    assert validation_auc(predictions) > 0.7
+    assert version.read("confusion_matrix").count() == version.read("fold_scores").count() == 4
+    assert version.read("roc_curve").count() > 2 and "max_depth" in version.read_json("parameters.json")
+    assert len(submission) == len(pd.read_parquet(f"{sample_tables}/test_transaction.parquet"))
+
+
+def test_the_tuned_comparison_agrees_with_the_single_jobs(tree_jobs):
+    comparison = tree_jobs[jobs.tuned_model_comparison][0].set_index("model")
+    assert (comparison.auc > 0.7).all() and comparison.row_count.nunique() == 1
+    for name, job in {"forest": jobs.forest_fraud_job, "boosted": jobs.boosted_fraud_job}.items():
+        assert comparison.auc[name] == pytest.approx(validation_auc(tree_jobs[job][0]))
+
+
+def test_each_compared_setting_changes_the_outcome(spark, sample_tables):
+    [(total,)] = connect(sample_tables).sql("SELECT count(*) FROM train_transaction").fetchall()
+    runs = jobs.compare_job_settings(spark, sample_tables).toPandas().sort_values("run")
+    assert list(runs.fit_count) == [total // 2, total * 3 // 4, total * 9 // 10]
+    assert (list(runs.candidate_count), list(runs.score_count)) == ([20, 10, 5], [40, 40, 25])
+    assert (runs.column_count.diff().dropna() > 0).all()
+    assert list(runs.identity_column_count > 0) == [False, False, True]
+    assert (runs.validation_auc > 0.6).all()
+
+
+def test_the_command_line_passes_on_the_level_limit(spark, small_tables, capsys):
+    with pytest.raises(SystemExit):
+        main(["jobs", "forest-fraud-job", small_tables, "--max-levels", "3", "--max-bins", "8"])
+    assert "more than 3 indicators" in capsys.readouterr().err
+    assert {candidate.max_bins for candidate in JobSettings(max_bins=8).candidates(FOREST)} == {8}
+
+
+def test_a_job_from_csv_leaves_nothing_but_its_outputs(spark, small_tables, tmp_path):
+    for name in REQUIRED_COLUMNS:
+        pd.read_parquet(f"{small_tables}/{name}.parquet").iloc[:, :12].to_csv(tmp_path / f"{name}.csv", index=False)
+
+    def shared_files() -> set[Path]:
+        return {path for path in Path(shared_folder(spark)).rglob("*") if "library" not in str(path)}
+
+    before, output = shared_files(), str(tmp_path / "out")
+    predictions = jobs.forest_fraud_job(spark, str(tmp_path), output, JobSettings(candidate_count=1, metric="auc"))
+    later = jobs.score_payments(spark, str(tmp_path), output, str(tmp_path / "scores"))
+    assert shared_files() <= before
+    assert_rows(later.drop("predicted"), predictions.where("split = 'test'").drop("split", "isfraud").collect())
+
+
+def test_the_leak_free_job_chooses_by_roc_area(spark, sample_tables, tmp_path):
+    predictions = jobs.leak_free_fraud_job(spark, sample_tables, str(tmp_path)).toPandas()
+    means = OutputFolder(spark, tmp_path).current().read("fold_scores").toPandas().groupby("c").auc.mean()
+    assert predictions[["c", "mean_auc"]].drop_duplicates().values.tolist() == [
+        pytest.approx([means.idxmax(), means.max()])
+    ]
+    assert validation_auc(predictions) > 0.7
+
+
+def test_retraining_takes_in_the_feed_and_saves_the_better_model(spark, tables, tmp_path):
+    merged = connect(tables).sql(loading_sql.MERGED_PAYMENTS).df().dropna(subset=["transactiondt", "isfraud"])
+    validation = merged.sort_values(["transactiondt", "transactionid"]).iloc[len(merged) * 4 // 5 :]
+    original = connect(tables).sql(preparation_sql.TIME_SPLIT).df().query("split == 'fit'")
+    current = original[~original.transactionid.isin(validation.transactionid)]
+    models = jobs.retrain_from_feed(spark, tables, str(tmp_path)).toPandas().set_index("model").sort_index()
+    assert list(models.fit_count) == [len(current), len(merged) - len(validation)]
+    assert list(models.fit_frauds) == [current.isfraud.sum(), merged.isfraud.sum() - validation.isfraud.sum()]
+    assert set(models.validation_count) == {len(validation)}
+    assert list(models.index[models.is_chosen]) == [models.auc.idxmax()]
+    saved = Scorer.load(OutputFolder(spark, tmp_path).current())
+    assert saved.model.feature_count == models.feature_count[models.auc.idxmax()]
+
+
+def test_reasons_are_the_largest_contributions_of_the_exact_model(spark, sample_tables):
+    data = PreparedData.read(spark, sample_tables, jobs.LEAK_FREE)
+    fit, test = (data.split(name).toArrow().to_pandas().sort_values("transactionid") for name in ("fit", "test"))
+    weights, _ = brute_force.logistic_minimum(np.stack(fit.features), fit.isfraud.to_numpy(), 1.0)
+    effects = (np.stack(test.features) - np.stack(fit.features).mean(axis=0)) * weights
+    expected = np.sort(pd.DataFrame(effects.T).groupby(np.array(data.preparation.feature_sources)).sum().T)[:, :-4:-1]
+    reasons = jobs.score_reasons(spark, sample_tables).toPandas().sort_values(["transactionid", "place"])
+    np.testing.assert_allclose(reasons.contribution, expected.ravel(), atol=0.01)
+    log_odds = reasons.groupby("transactionid").contribution.transform("sum") + reasons.remainder + reasons.baseline
+    np.testing.assert_allclose(brute_force.sigmoid(log_odds), reasons.probability, atol=1e-12)
+
+
+def test_every_feature_can_be_selected_by_its_exact_name(spark, awkward_tables, tmp_path):
+    summary = preparation.named_feature_tables(spark, awkward_tables, str(tmp_path)).toPandas()
+    described = summary[summary.split == "fit"].sort_values("ordinal")
+    saved = pd.read_parquet(next(tmp_path.glob("v*/fit"))).set_index(["transactionid", "isfraud"]).sort_index()
+    vectors = PreparedData.read(spark, awkward_tables).split("fit").toPandas().sort_values("transactionid")
+    assert list(saved.columns) == [name.replace("${", "$_{") for name in described.feature_name]
+    np.testing.assert_allclose(saved, np.stack(vectors.features))
+    np.testing.assert_allclose(described[["min_value", "max_value", "mean_value"]], saved.agg(["min", "max", "mean"]).T)
 
 
 @pytest.mark.parametrize("family", [LOGISTIC, FOREST, BOOSTED], ids=lambda family: family.name)
@@ -148,8 +281,8 @@ def test_validation_labels_never_influence_a_job(spark, awkward_tables, tmp_path
     tampered = replace(tables, transactions={**tables.transactions, "train": relabelled})
 
     def predict(sources, output):
-        version = jobs.run_fraud_job(family, sources, OutputFolder(spark, output), FEW_CANDIDATES[family.name])
-        return version.read("predictions")
+        data, results = PreparedData.of(sources), OutputFolder(spark, output)
+        return jobs.run_fraud_job(family, data, results, candidates=FEW_CANDIDATES[family.name]).read("predictions")
 
     runs = [partial(predict, tables, tmp_path), partial(predict, tampered, tmp_path / "tampered")]
     predictions, after_tampering = run_together(spark, runs)
@@ -168,7 +301,7 @@ def test_the_logistic_job_publishes_outputs_that_agree_with_each_other(spark, sa
     test = predictions[predictions.split == "test"].sort_values("transactionid")
 
     assert "|TransactionID|" in capsys.readouterr().out
-    assert version.read_json("parameters.json")["c"] in C_VALUES
+    assert version.read_json("parameters.json")["c"] in [10 ** (-4 + 8 * step / 9) for step in range(10)]
     assert metrics.auc > 0.8
     assert [validation_auc(predictions), np.trapezoid(curve.tpr, curve.fpr)] == pytest.approx([metrics.auc] * 2)
     assert_rows(

@@ -89,6 +89,7 @@ CASES = [
     (evaluation.operating_points, evaluation_sql.OPERATING_POINTS),
     (evaluation.weekly_metrics, evaluation_sql.WEEKLY_METRICS),
     (evaluation.auc_by_card, evaluation_sql.AUC_BY_CARD),
+    (evaluation.paired_scorer_test, evaluation_sql.PAIRED_AUCS),
     (streams.hourly_fraud_rate, streams_sql.HOURLY_FRAUD_RATE),
     (streams.fill_statistics, streams_sql.FILL_STATISTICS),
     (streams.daily_confusion, streams_sql.DAILY_CONFUSION),
