@@ -10,6 +10,7 @@ The driver sees only the chosen splits, and hands finished nodes on whenever it
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -33,6 +34,7 @@ from paysieve.workspace import as_finished
 HISTOGRAM_BYTES_PER_RUN = 2**20
 TREES_PER_RUN = 10
 RUNS_PER_PASS = 128
+BYTES_PER_REDUCER = 8 * 2**20
 
 _NODE = np.dtype(
     [
@@ -181,16 +183,16 @@ class _Level(NamedTuple):
 def _find_splits(blocks: RDD, rule: GrowthRule, growth: _Growth) -> Splits:
     """The best split of every open node, from as many passes as keep a task's histograms small."""
     tree = growth.nodes["tree"][growth.open]
-    filled = np.cumsum(8 * rule.measures * rule.widths.mean() * rule.trees["features_tried"][tree])
-    is_cut = (np.diff(filled // HISTOGRAM_BYTES_PER_RUN) > 0) | (np.diff(tree // TREES_PER_RUN) > 0)
+    sizes = 8 * rule.measures * rule.widths.mean() * rule.trees["features_tried"][tree]
+    is_cut = (np.diff(np.cumsum(sizes) // HISTOGRAM_BYTES_PER_RUN) > 0) | (np.diff(tree // TREES_PER_RUN) > 0)
     found = []
     for bounds in batched(pairwise([0, *np.flatnonzero(is_cut) + 1, len(tree)]), RUNS_PER_PASS):
         first, last = bounds[0][0], bounds[-1][1]
         runs = [slice(start - first, stop - first) for start, stop in bounds]
         level = _Level.of(growth.towards(growth.open[first:last]), runs)
         histograms = blocks.flatMap(partial(_histograms, rule, level))
-        totals = histograms.reduceByKey(_add, min(len(runs), blocks.getNumPartitions()))
-        chosen = totals.map(partial(_choose_splits, rule, level))
+        reducers = math.ceil(sizes[first:last].sum() * blocks.getNumPartitions() / BYTES_PER_REDUCER)
+        chosen = histograms.reduceByKey(_add, min(len(runs), reducers)).map(partial(_choose_splits, rule, level))
         found += [splits for _, splits in sorted(chosen.collect())]
         chosen.cleanShuffleDependencies()
     return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)])

@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.scalars import PROBABILITY_MARGIN
@@ -96,12 +96,11 @@ class TrainingSet:
         """
         if self.digest is not None:
             return self
-        written = Observation()
         row_hash = F.xxhash64(KEY, LABEL, FOLD, F.col(FEATURES).cast("array<float>"))
         file_count = max(2, min(self.row_count // WORTHWHILE_ROWS, self.spark.sparkContext.defaultParallelism))
-        rows = self.rows.observe(written, F.bit_xor(row_hash).alias("digest"))
+        rows = self.rows.withColumn("digest", row_hash)
         rows = stored(rows, "training", rows_per_file=math.ceil(self.row_count / file_count))
-        return replace(self, rows=rows, digest=written.get["digest"])
+        return replace(self, rows=rows.drop("digest"), digest=rows.agg(F.bit_xor("digest")).first()[0])
 
     def blocks(self) -> RDD[Block]:
         """The rows as blocks of bounded size, where they are.

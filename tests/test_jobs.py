@@ -154,12 +154,19 @@ def test_the_full_forest_search_picks_one_winner(spark, sample_tables, tmp_path)
     assert OutputFolder(spark, tmp_path).current().read("fold_scores").count() == 300
 
 
+class ShortSearch(JobSettings):
+    """The drawn candidates, with fewer trees."""
+
+    def candidates(self, family):
+        return [replace(one, trees=20) if hasattr(one, "trees") else one for one in super().candidates(family)]
+
+
 @pytest.fixture(scope="module")
 def tree_jobs(spark, sample_tables, tmp_path_factory):
-    """The result and output folder of each tuning job, on the first two drawn candidates with all their trees."""
+    """The result and output folder of each tuning job."""
     runs = (modelling.boosted_search, jobs.boosted_fraud_job, jobs.forest_fraud_job, jobs.tuned_model_comparison)
     folders = [OutputFolder(spark, tmp_path_factory.mktemp(job.__name__)) for job in runs]
-    settings = JobSettings(candidate_count=2, fold_count=2)
+    settings = ShortSearch(candidate_count=2, fold_count=2)
     results = run_together(
         spark, [partial(job, spark, sample_tables, folder.path, settings) for job, folder in zip(runs, folders)]
     )

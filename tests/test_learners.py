@@ -97,7 +97,8 @@ def test_mllib_finds_no_lower_objective(training):
 def test_over_a_thousand_correlated_features_reach_the_minimum(spark):
     random = np.random.default_rng(5)
     hidden = random.normal(size=(2000, 20))
-    features = (hidden @ random.normal(size=(20, 1100)) + random.normal(size=(2000, 1100))) * random.lognormal(-3, 1, 1100)
+    features = hidden @ random.normal(size=(20, 1100)) + random.normal(size=(2000, 1100))
+    features *= random.lognormal(-3, 1, 1100)
     labels = (random.random(2000) < brute_force.sigmoid(hidden[:, 0] - 1)).astype(int)
     model = LOGISTIC.fit(training_set(spark, features, labels))
     lowest = brute_force.logistic_objective(features, labels, *brute_force.logistic_minimum(features, labels, 1.0), 1.0)
