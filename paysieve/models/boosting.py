@@ -37,7 +37,7 @@ GRID = {
 # Gradients and weights are counted in units of 1 / UNITS, which leaves 64 bits room for 8e12 rows.
 UNITS = 2**20
 
-ROWS_PER_STEP = 512
+ROWS_PER_STEP = 2**14
 
 # How many fits grow their trees in the same passes. A stopped search loses only the batches that are under way.
 FITS_PER_BATCH = 30
@@ -239,13 +239,17 @@ class _SparseIndex(NamedTuple):
         return cls(np.searchsorted(listed, np.arange(len(codes) + 1) * codes.shape[1]), bins)
 
     def add_to(self, sums: np.ndarray, rows: np.ndarray, offsets: np.ndarray, amounts: np.ndarray) -> None:
-        """Add each row's amount to ``sums`` at its offset plus each of its bins, in cache-sized steps."""
-        for first in range(0, len(rows), ROWS_PER_STEP):
-            some = slice(first, first + ROWS_PER_STEP)
-            ends = pick(self.starts[1:], rows[some])
-            sizes = ends - pick(self.starts, rows[some])
-            entries = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-            np.add.at(sums, np.repeat(offsets[some], sizes) + pick(self.bins, entries), np.repeat(amounts[some], sizes))
+        """Add each row's amount to ``sums`` at its offset plus each of its bins.
+
+        Rows are ordered by their number of bins, so those that have a first, a second, a third one are always a tail.
+        """
+        for start in range(0, len(rows), ROWS_PER_STEP):
+            some = rows[start : start + ROWS_PER_STEP]
+            sizes = pick(self.starts[1:], some) - pick(self.starts, some)
+            order = start + np.argsort(sizes.astype(np.min_scalar_type(sizes.max())), kind="stable")
+            entry, offset, amount = pick(self.starts, pick(rows, order)), pick(offsets, order), pick(amounts, order)
+            for turn, tail in enumerate(np.cumsum(np.bincount(sizes))[:-1].tolist()):
+                np.add.at(sums, offset[tail:] + pick(self.bins[turn:], entry[tail:]), amount[tail:])
 
 
 def _gradient_and_weight(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
