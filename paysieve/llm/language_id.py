@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
+from paysieve.functions.columns import constant_table, named
 from paysieve.llm.text import body, measure_texts, text_slices
 from paysieve.workspace import ship_library
 
@@ -50,9 +50,7 @@ class LanguageDictionaries:
         """
         labelled = docs.select("doc_id", F.col("lang").cast("string"), "text")
         labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        # Spark applies a limit on the rank in each task before it shuffles, so a dominant language is no hot key.
-        draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-        sample = labelled.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= sample_size)
+        sample = _sample_per_language(labelled, sample_size)
         words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(ENTRY), 0))
         counts = sample.select("lang", body()).distinct().select("lang", F.explode(words).alias("word"))
         commonest = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
@@ -60,9 +58,7 @@ class LanguageDictionaries:
         entries = counts.groupBy("lang", "word").count().withColumn("filled", filled)
         in_order = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
         contents = entries.where(F.col("filled") <= dictionary_bytes).groupBy("lang")
-        rows = contents.agg(F.array_join(in_order, SEPARATOR)).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-        if len(rows) > MAX_LANGUAGES:
-            raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values.")
+        rows = contents.agg(F.array_join(in_order, SEPARATOR)).collect()
         return cls({lang: (SEPARATOR + content + SEPARATOR).encode() + PADDING for lang, content in rows})
 
 
@@ -97,6 +93,19 @@ def keep_identified(docs: DataFrame, dictionaries: LanguageDictionaries, min_mar
     return rows.mapInArrow(identified, rows.schema).toDF(*docs.columns)
 
 
+def _sample_per_language(docs: DataFrame, size: int) -> DataFrame:
+    """The ``size`` documents of each language with the lowest hashes. Only about twice as many are shuffled."""
+    counts = docs.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values.")
+    shares = [{"lang": lang, "share": 2 * size / count} for lang, count in counts]
+    shares = F.broadcast(constant_table(docs.sparkSession, shares, "lang: string, share: double"))
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    drawn = docs.join(shares, "lang").where(draw <= F.col("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    return drawn.withColumn("place", place).where(F.col("place") <= size)
+
+
 def _classify(texts: pa.Array, contents: dict[str, bytes], min_margin: float) -> dict:
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     spaced = [SEPARATOR.encode().join([b"", *text.translate(ONLY_WORDS).split(), b""]) for text in lowered]
