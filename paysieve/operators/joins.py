@@ -114,9 +114,10 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str])
 def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], frequency: str) -> DataFrame:
     """Inner join to a table of narrow rows with one row per ``key``, in which ``frequency`` says how common it is.
 
-    The ``BROADCAST_KEYS`` commonest keys are broadcast. Only rows with other keys are shuffled, and none of those can
-    hold more than one row in ``BROADCAST_KEYS``. Both inputs are read twice, so they should be stored or cheap.
+    Keys with more than one part in ``BROADCAST_KEYS`` of the total are broadcast; there cannot be that many of them.
+    Only rows with other keys are shuffled. Both inputs are read more than once, so they should be stored or cheap.
     """
-    keys = [key] if isinstance(key, str) else key
-    hot = F.broadcast(table.orderBy(F.desc(frequency), *keys).limit(BROADCAST_KEYS))
-    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys))
+    (total,) = table.agg(F.sum(frequency)).first()
+    is_hot = F.col(frequency) > (total or 0) // BROADCAST_KEYS
+    hot = F.broadcast(table.where(is_hot))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table.where(~is_hot), key))

@@ -81,3 +81,10 @@ def test_blocks_hold_the_whole_stack_even_when_columns_clash_or_change_tables(sp
     assert tables.columns == ["both_x", "moved", "both_y"]
     assert_rows(plain.select("transactionid", "both_x"), [(1, 5), (2, 7), (4, None)])
     assert_rows(joined.select("transactionid", "moved", "both_y"), [(1, 6, 9), (2, 8, None), (4, 2, None)])
+
+
+def test_a_lookup_gives_the_rows_of_a_join_from_its_broadcast_and_its_shuffled_part(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 4)
+    rows = table(spark, [(key,) for key in [1] * 20 + [2, 2, 3, None]], "key int")
+    counts = rows.where("key <> 3").groupBy("key").count()
+    assert_rows(joins.look_up(rows, counts, "key", "count"), [(1, 20)] * 20 + [(2, 2)] * 2)
