@@ -31,6 +31,8 @@ from paysieve.workspace import ship_library, stored
 END = ""
 ENDING_LENGTH = 2
 COUNTING_BYTES = 4 << 20
+SHORT_WORD_BYTES = 64
+RANKING_MARGIN = 25
 SCORE_FIELDS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -112,7 +114,9 @@ class LanguageModel:
         The counts of the ``common_words`` commonest short words are broadcast. Each block of documents looks up its
         other words, once each, with a join. Neither size changes a result.
         """
-        short = self.vocabulary.where(F.octet_length("token") <= 64)
+        # Fewer than ``common_words * RANKING_MARGIN`` words can be this frequent, which bounds the ranking.
+        floor = self.token_count // (common_words * RANKING_MARGIN + 1)
+        short = self.vocabulary.where((F.col("count") > floor) & (F.octet_length("token") <= SHORT_WORD_BYTES))
         common = short.orderBy(F.desc("count"), "token").limit(common_words).toArrow()
         common = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
         blocks = Blocks.of(docs, body(), block_bytes=block_bytes)
