@@ -5,7 +5,7 @@ the open nodes and build histograms, ``reduceByKey`` adds these up, and the redu
 trees the same way, but for one model at a time, so that a search would repeat every pass 300 times; nor does it offer
 second-order boosting or a least size for splitting a node.
 
-The driver sees only the chosen splits, and hands finished nodes on whenever it holds a piece's worth of them.
+Only the chosen splits are collected, and finished nodes are handed on whenever they amount to a piece.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ class Piece(Protocol):
     size: int
 
     def load(self, spark: SparkSession) -> Any:
-        """Bring it to the driver."""
+        """Read it into memory."""
 
 
 class Model(ABC):
@@ -65,11 +65,11 @@ class Model(ABC):
         """Read what ``save`` wrote."""
 
     def loaded_pieces(self) -> Iterator[Any]:
-        """The pieces on the driver, one at a time."""
+        """The pieces in memory, one at a time."""
         return (piece.load(SparkSession.active()) for piece in self.pieces)
 
     def probability(self, features: np.ndarray) -> np.ndarray:
-        """The probability of fraud for a few rows on the driver. For a table, use ``predict_probability``."""
+        """The probability of fraud for a few rows in memory. For a table, use ``predict_probability``."""
         self.check_width(features.shape[1])
         return self.link(sum(self.contribution(piece, features) for piece in self.loaded_pieces()))
 

@@ -14,7 +14,7 @@ from paysieve.models.arrays import pick
 from paysieve.sources.outputs import Version
 from paysieve.workspace import scratch_folder
 
-# How many nodes the driver grows, and a scoring task holds, at a time: 20 MB. It never changes a model.
+# How many nodes are grown, or held by a scoring task, at a time: 20 MB. It never changes a model.
 PIECE_NODES = 500_000
 LEAF = -1
 PATHS_PER_STEP = 2**15
@@ -104,7 +104,7 @@ class StoredPiece:
         return spark.read.schema(f"node long, {NODE_FIELDS}").parquet(self.path)
 
     def load(self, spark: SparkSession) -> Nodes:
-        """Bring the nodes to the driver."""
+        """Read the nodes into memory."""
         table = self.table(spark).toArrow().sort_by("node")
         return Nodes(*[table[name].to_numpy() for name in Nodes._fields])
 
