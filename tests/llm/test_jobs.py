@@ -90,12 +90,12 @@ def test_empty_tables_give_empty_results_of_the_same_types(spark, empty_corpus,
 
 
 @pytest.mark.parametrize(
-    ("job", "reference"), [(jobs.repeated_spans, span_digests), (jobs.near_duplicates, brute_force.near_duplicates)]
+    ("job", "plainly"), [(jobs.repeated_spans, span_digests), (jobs.near_duplicates, brute_force.near_duplicates)]
 )
-def test_exact_jobs_equal_brute_force(sample, odd, documents, job, reference):
-    assert sorted(sample[job].itertuples(index=False)) == sorted(reference(list(zip(documents.doc_id, documents.text))))
+def test_exact_jobs_equal_brute_force(sample, odd, documents, job, plainly):
+    assert sorted(sample[job].itertuples(index=False)) == sorted(plainly(list(zip(documents.doc_id, documents.text))))
     found = [tuple(row.values()) for row in odd[job].to_pylist()]
-    assert sorted(found, key=str) == sorted(reference(ODD_DOCUMENTS), key=str)
+    assert sorted(found, key=str) == sorted(plainly(ODD_DOCUMENTS), key=str)
 
 
 @pytest.mark.parametrize(
