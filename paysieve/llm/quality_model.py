@@ -21,7 +21,10 @@ def learn_quality_model(
 ) -> AdditiveModel:
     """Fit the model to at most ``sample_size`` labelled rows of ``text_signals``, chosen by a hash of their ids."""
     labelled = with_quality(signals.select("doc_id", *FEATURES), labels)
-    sample = labelled.orderBy(F.xxhash64("doc_id"), *FEATURES).limit(sample_size).toArrow()
+    # Thinning first keeps every task from offering a whole sample of its own.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = labelled.where(draw * labelled.count() <= sample_size)
+    sample = drawn.orderBy(draw, *FEATURES).limit(sample_size).toArrow()
     return AdditiveModel.fit(_matrix(sample), sample["quality"].to_numpy(), settings)
 
 
