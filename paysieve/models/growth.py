@@ -1,6 +1,6 @@
 """Growing many trees at once over rows that stay where they were read.
 
-Each pass grows every unfinished tree by one level, as in PLANET (Panda et al., 2009). Tasks send their rows down to
+Each pass grows every unfinished tree by one level, as in PLANET (Panda et al., 2009). Tasks find their rows in
 the open nodes and build histograms, ``reduceByKey`` adds these up, and the reducers choose the splits. MLlib grows its
 trees the same way, but for one model at a time, so that a search would repeat every pass 300 times; nor does it offer
 second-order boosting or a least size for splitting a node.
@@ -23,18 +23,19 @@ import numpy as np
 from pyspark import RDD
 
 from paysieve.models import trees
-from paysieve.models.arrays import pick
 from paysieve.models.binning import Binning
+from paysieve.models.paths import Paths
 from paysieve.models.splitting import GrowthRule, Splits
 from paysieve.models.training import CACHE_LEVEL, Block, TrainingSet, Trial
-from paysieve.models.trees import LEAF, PATHS_PER_STEP, Nodes, Router, StoredPiece, store_nodes
+from paysieve.models.trees import LEAF, Nodes, StoredPiece, store_nodes
 from paysieve.workspace import as_finished
 
 # A run of open nodes shares one histogram array, which is a value of the shuffle. These bound what a task holds.
 HISTOGRAM_BYTES_PER_RUN = 2**20
+NODES_PER_RUN = 1024
 TREES_PER_RUN = 10
 RUNS_PER_PASS = 128
-BYTES_PER_REDUCER = 8 * 2**20
+BYTES_PER_REDUCER = 32 * 2**20
 
 _NODE = np.dtype(
     [
@@ -161,71 +162,44 @@ class _Growth(NamedTuple):
 
 
 class _Level(NamedTuple):
-    """What the tasks of a pass know: the way to each open node, which has a ``slot``, and how these form ``runs``."""
+    """The ``tree`` and ``draw`` of each open node of a pass, and how these nodes form ``runs``."""
 
-    router: Router
-    roots: np.ndarray
-    slots: np.ndarray
     tree: np.ndarray
     draw: np.ndarray
     runs: list[slice]
 
-    @classmethod
-    def of(cls, growth: _Growth, runs: list[slice]) -> _Level:
-        nodes, slots = growth.nodes, np.full(len(growth.nodes), -1)
-        slots[growth.open] = np.arange(len(growth.open))
-        roots = np.zeros(nodes["tree"].max() + 1, np.intp)
-        roots[nodes["tree"][nodes["depth"] == 0]] = np.flatnonzero(nodes["depth"] == 0)
-        router = Router.of(nodes["feature"], nodes["threshold"], nodes["left"])
-        return cls(router, roots, slots, nodes["tree"][growth.open], nodes["draw"][growth.open], runs)
-
 
 def _find_splits(blocks: RDD, rule: GrowthRule, growth: _Growth) -> Splits:
     """The best split of every open node, from as many passes as keep a task's histograms small."""
-    tree = growth.nodes["tree"][growth.open]
+    tree, draw = growth.nodes["tree"][growth.open], growth.nodes["draw"][growth.open]
     sizes = 8 * rule.measures * rule.widths.mean() * rule.trees["features_tried"][tree]
-    is_cut = (np.diff(np.cumsum(sizes) // HISTOGRAM_BYTES_PER_RUN) > 0) | (np.diff(tree // TREES_PER_RUN) > 0)
-    found = []
+    run_shares = np.maximum(sizes / HISTOGRAM_BYTES_PER_RUN, 1 / NODES_PER_RUN)
+    is_cut = (np.diff(np.floor(np.cumsum(run_shares))) > 0) | (np.diff(tree // TREES_PER_RUN) > 0)
+    partitions, found = blocks.getNumPartitions(), []
     for bounds in batched(pairwise([0, *np.flatnonzero(is_cut) + 1, len(tree)]), RUNS_PER_PASS):
-        first, last = bounds[0][0], bounds[-1][1]
-        runs = [slice(start - first, stop - first) for start, stop in bounds]
-        level = _Level.of(growth.towards(growth.open[first:last]), runs)
-        histograms = blocks.flatMap(partial(_histograms, rule, level))
-        reducers = math.ceil(sizes[first:last].sum() * blocks.getNumPartitions() / BYTES_PER_REDUCER)
+        served = slice(bounds[0][0], bounds[-1][1])
+        runs = [slice(start - served.start, stop - served.start) for start, stop in bounds]
+        level = _Level(tree[served], draw[served], runs)
+        histograms = blocks.flatMap(partial(_histograms, rule, level, Paths.to(growth.nodes, growth.open[served])))
+        reducers = math.ceil(sizes[served].sum() * partitions / BYTES_PER_REDUCER)
         chosen = histograms.reduceByKey(_add, min(len(runs), reducers)).map(partial(_choose_splits, rule, level))
         found += [splits for _, splits in sorted(chosen.collect())]
         chosen.cleanShuffleDependencies()
     return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)])
 
 
-def _histograms(rule: GrowthRule, level: _Level, block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    """A block's histogram for each run. The rows of a tree that spans several runs are sent down it only once."""
-    row = slot = np.empty(0, np.intp)
-    last_tree = -1
+def _histograms(rule: GrowthRule, level: _Level, paths: Paths, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """A block's histogram for each run."""
+    held_out, of_root = np.unique(rule.trees["held_out"][paths.trees], return_inverse=True)
+    at_roots = np.packbits(block.folds != held_out[:, None], axis=1)[of_root]
+    outcomes = paths.outcome_bitmaps(block.features)
     for number, run in enumerate(level.runs):
-        tree = level.tree[run]
-        fresh = np.unique(tree[tree > last_tree])
-        steps = batched(fresh, PATHS_PER_STEP // len(block.labels) + 1)
-        placed = [_occupants(rule, level, block, np.array(some)) for some in steps]
-        row, slot = map(np.concatenate, zip((row, slot), *placed))
-        is_inside, last_tree = slot < run.stop, tree[-1]
-        cells = rule.cells(tree, level.draw[run])
-        histogram = rule.histogram(block, row[is_inside], slot[is_inside] - run.start, tree, cells)
-        row, slot = row[~is_inside], slot[~is_inside]
+        row, node = paths.occupants(run, at_roots, outcomes)
+        histogram = rule.histogram(block, row, node, level.tree[run], rule.cells(level.tree[run], level.draw[run]))
         # Sums travel in the smallest signed type that holds them.
         yield number, histogram.astype(np.min_scalar_type(-np.abs(histogram).max(initial=0) - 1))
 
 
-def _occupants(rule: GrowthRule, level: _Level, block: Block, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that are in an open node of each tree, and the slots of those nodes."""
-    places = np.flatnonzero(rule.members(block, tree))
-    owner = places // len(block.labels)
-    row = places - owner * len(block.labels)
-    slot = pick(level.slots, level.router.descend(pick(level.roots[tree], owner), row, block.features))
-    is_open = np.flatnonzero(slot >= 0)
-    return pick(row, is_open), pick(slot, is_open)
-
-
 def _add(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.add(some, others, dtype=np.int64)
 

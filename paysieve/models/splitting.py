@@ -86,10 +86,6 @@ class GrowthRule(ABC):
     def value_and_size(self, statistics: np.ndarray, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What a node answers as a leaf, and how large it is."""
 
-    def members(self, block: Block, tree: np.ndarray) -> np.ndarray:
-        """Which rows each tree learns from, trees by rows."""
-        return block.folds != self.trees["held_out"][tree, None]
-
     def cells(self, tree: np.ndarray, draw: np.ndarray) -> Cells:
         """Draw each node's features, the ones whose hashes are lowest, and lay out their bins."""
         salts = scramble(np.arange(len(self.widths))).astype(np.uint32) | np.uint32(1)
