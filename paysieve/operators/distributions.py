@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named
 from paysieve.operators.joins import attach_statistics
 from paysieve.operators.ordering import Slicing, running_totals
-from paysieve.workspace import checkpointed
+from paysieve.workspace import checkpointed, stored
 
 MAX_AUTOMATIC_BINS = 50
 GRID_POINTS = 200
@@ -54,8 +54,11 @@ def quantiles(df: DataFrame, column: str, shares: Mapping[str, float], by: Seque
 
     The group's size and range come along as ``n``, ``lo`` and ``hi``.
     """
-    values = _values(df, column, by)
-    ranked = running_totals(_value_counts(values), ["value"], ["weight"], by, Slicing.of(values, [*by, "value"]))
+    return _quantiles(stored(_value_counts(_values(df, column, by)), "value-counts"), shares, by)
+
+
+def _quantiles(counts: DataFrame, shares: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    ranked = running_totals(counts, ["value"], ["weight"], by, Slicing.of(counts, [*by, "value"]))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("running_weight") > position, F.col("value")))
@@ -81,8 +84,9 @@ def density_histogram(df: DataFrame, column: str, by: Sequence[str] = ()) -> Dat
     width = 2 * (F.col("q75") - F.col("q25")) * F.pow(n, -1 / 3)
     wanted = F.when(width > 0, (F.col("hi") - F.col("lo")) / width).otherwise(F.floor(F.sqrt(n)))
     bins = F.ceil(F.least(wanted, F.lit(MAX_AUTOMATIC_BINS))).cast("int")
-    layouts = quantiles(df, column, {"q25": 0.25, "q75": 0.75}, by).select(*by, "n", "lo", "hi", bins.alias("bins"))
-    return _fill_bins(_value_counts(_values(df, column, by)), layouts, by)
+    counts = stored(_value_counts(_values(df, column, by)), "value-counts")
+    layouts = _quantiles(counts, {"q25": 0.25, "q75": 0.75}, by).select(*by, "n", "lo", "hi", bins.alias("bins"))
+    return _fill_bins(counts, layouts, by)
 
 
 def _fill_bins(counts: DataFrame, layouts: DataFrame, by: Sequence[str]) -> DataFrame:
