@@ -1,12 +1,16 @@
-"""Connected components by alternating large-star and small-star steps, as joins and aggregates.
+"""Connected components by alternating small-star and large-star steps, as joins and aggregates.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). An edge always points from the larger node
-to the smaller. No step gathers a node's neighbours: it takes their minimum, which Spark combines map-side.
+to the smaller. No step gathers a node's neighbours: it takes their minimum, which Spark combines map-side. Nor are the
+edges of a hub ever shuffled to one task, because the minima of the few nodes with that many edges are broadcast.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.joins import look_up
 from paysieve.workspace import stored
 
 
@@ -16,31 +20,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row of its own. Links with a null end are ignored.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
-    edges = stored(edges.where(F.col("node") != F.col("component")).distinct(), "edges")
-    while not _are_stars(edges):
-        edges = stored(_large_star(_small_star(edges)).distinct(), "edges")
-    return edges
+    edges, steps = edges.where(F.col("node") != F.col("component")), cycle([_small_star, _large_star])
+    while True:
+        edges = stored(edges.distinct(), "edges")
+        centres = stored(_centres(edges), "centres")
+        if _are_stars(centres):
+            return edges
+        edges = next(steps)(edges, centres)
+
 
+def _centres(edges: DataFrame) -> DataFrame:
+    """Every node as a ``centre``, with its ``degree`` and the ``smallest`` of itself and its neighbours."""
+    ends = edges.select(F.explode(F.array("node", "component")).alias("centre"), "component")
+    return ends.groupBy("centre").agg(F.count("*").alias("degree"), F.min("component").alias("smallest"))
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("centre")).agg(F.min("component").alias("smallest"))
+
+def _are_stars(centres: DataFrame) -> bool:
+    """Whether every node that points anywhere is in no other edge."""
+    return centres.where((F.col("smallest") < F.col("centre")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, centres: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("node") == F.col("centre"))
+    joined = look_up(edges, centres.withColumnRenamed("centre", "node"), "node", "degree")
     moved = F.when(F.col("component") == F.col("smallest"), F.col("node")).otherwise(F.col("component"))
-    return joined.select(moved.alias("node"), F.col("smallest").alias("component")).distinct()
+    return joined.select(moved.alias("node"), F.col("smallest").alias("component"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, centres: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("component") == F.col("centre"), "left")
-    return joined.select("node", F.coalesce("smallest", "component").alias("component"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points anywhere is in no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "component")).alias("side", "id"))
-    degrees = ends.groupBy("id").agg(F.count("*").alias("degree"), F.min("side").alias("side"))
-    return degrees.where((F.col("side") == 0) & (F.col("degree") > 1)).count() == 0
+    joined = look_up(edges, centres.withColumnRenamed("centre", "component"), "component", "degree")
+    return joined.select("node", F.col("smallest").alias("component"))

@@ -5,10 +5,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paysieve.llm import prefix_join
+from paysieve.llm import components, prefix_join
 from paysieve.llm.components import connected_components
 from paysieve.llm.near_duplicates import JoinSettings, drop_near_duplicates, near_duplicate_groups
+from paysieve.workspace import session_setting, stored
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENT, prose
 from tests.support import assert_rows, table
@@ -53,6 +55,17 @@ def test_a_long_path_becomes_one_component(spark):
     assert_rows(connected_components(table(spark, links, "a long, b long")), expected)
 
 
+@pytest.mark.parametrize(("hub", "step"), [(-1, components._large_star), (30_000, components._small_star)])
+def test_the_edges_of_a_hub_stay_spread_over_tasks(spark, hub, step):
+    ends = F.col("id"), F.lit(hub)
+    edges = spark.range(0, 30_000, 1, 6).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        moved = step(edges, stored(components._centres(edges), "centres"))
+        sizes = moved.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert [size for _, size in sizes] == [5000] * 6
+    assert_rows(connected_components(edges).groupBy("component").count(), [(min(hub, 0), 30_000)])
+
+
 def test_a_prefix_grows_only_over_tokens_that_are_cheap_to_look_up():
     assert prefix_join.choose_matches(np.r_[[2.0] * 10, [1e6] * 40], prefix=10) == 1
     assert prefix_join.choose_matches(np.r_[[2.0] * 13, [1e6] * 37], prefix=10) == 4
