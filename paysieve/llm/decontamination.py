@@ -11,10 +11,12 @@ fits "Bob has 7 pens and Bob buys 7", but not "Bob has 7 pens and Eve buys 2".
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.joins import ROWS_PER_SALT, salted_left_join
 from paysieve.workspace import scratch, stored
 
 NUMBER, UNIT, NAME = "#", "%", "@"
@@ -25,9 +27,10 @@ UNITS = """
     ms sec second min minute hr hour day week month year mph kph degree percent kb mb gb tb byte
     cent dollar euro yen rupee usd eur gbp
 """.split()
-# The windows of a benchmark are broadcast up to this size, and joined by shuffling beyond it.
+# The windows of a benchmark are broadcast up to this size. Beyond it, only a Bloom filter of their keys is.
 MAX_BROADCAST_BYTES = 64 << 20
 WINDOW_OVERHEAD_BYTES = 200
+FILTER_BITS_PER_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,8 @@ class MatchSettings:
     A document must cover ``min_tokens`` of an item's tokens, or all of a shorter item, with windows of ``window``
     tokens. Items of fewer than ``min_item_tokens`` are too short to be evidence. A template window needs at least
     ``min_literal_share`` ordinary words, so that tables of numbers and lists of names do not all match each other.
+
+    The other settings size the join and never change a result.
     """
 
     window: int = 8
@@ -44,6 +49,8 @@ class MatchSettings:
     min_item_tokens: int = 5
     min_literal_share: float = 0.35
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    filter_cells: int = 1 << 20
+    rows_per_salt: int = ROWS_PER_SALT
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -64,11 +71,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
     size = F.sum(2 * F.octet_length(F.array_join("words", "")) + WINDOW_OVERHEAD_BYTES)
     widths, size = known.agg(F.collect_set("width"), size).first()
     known = known.drop("width").withColumnsRenamed({"start": "item_start", "words": "item_words"})
-    known = F.broadcast(known) if (size or 0) <= settings.max_broadcast_bytes else known.hint("merge")
 
     texts = _tokenised(docs, "doc_id", F.xxhash64("text").alias("row"))
     texts = texts.withColumn("width", F.explode(F.lit(sorted(widths) or [settings.window])))
-    matches = _windows(texts).drop("template").join(known, "key")
+    windows = _windows(texts).drop("template")
+    if (size or 0) <= settings.max_broadcast_bytes:
+        matches = windows.join(F.broadcast(known), "key")
+    else:
+        likely = stored(_likely_known(windows, known, settings.filter_cells), "likely-windows")
+        matches = salted_left_join(likely, known, "key", settings.rows_per_salt).where(F.col("item").isNotNull())
     return _leaks(matches).where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(settings.min_tokens)))
 
 
@@ -122,6 +133,20 @@ def _windows(texts: DataFrame) -> DataFrame:
     return windows.withColumn("key", F.explode(F.array(F.xxhash64("words"), F.xxhash64("template"))))
 
 
+def _likely_known(windows: DataFrame, known: DataFrame, cells: int) -> DataFrame:
+    """The windows whose ``key`` is in ``known``, and a few others, without a shuffle of the windows.
+
+    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key sets a few bits in one 64-bit cell, and the
+    at most ``cells`` cells are broadcast. With five keys to a cell, about one unknown window in a hundred gets through.
+    """
+    places = [F.shiftright("key", 6 * turn).bitwiseAND(63).cast("int") for turn in range(FILTER_BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    cell = F.pmod(F.shiftright("key", 6 * FILTER_BITS_PER_KEY), F.lit(cells))
+    filled = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    is_likely = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return windows.join(F.broadcast(filled), is_likely, "left_semi")
+
+
 def _leaks(matches: DataFrame) -> DataFrame:
     """Check the slots of each alignment, and add up what the consistent ones cover of each item."""
     pair = ("doc_id", "item", "item_id", "item_tokens")

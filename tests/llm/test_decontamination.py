@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from paysieve.llm import decontamination
 from paysieve.llm.decontamination import MatchSettings, find_leaks
 from tests.llm.corpora import DOCUMENT, prose
 from tests.support import assert_rows, physical_plan, table
@@ -15,8 +17,16 @@ NUMBERS = " ".join(map(str, range(20)))
 BENCHMARK = [(7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (10, "yes or no"), (11, NUMBERS), (12, None)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffled"])
-def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, broadcast_bytes):
+@pytest.mark.parametrize(
+    "settings",
+    [
+        MatchSettings(),
+        MatchSettings(max_broadcast_bytes=0),
+        MatchSettings(max_broadcast_bytes=0, filter_cells=1, rows_per_salt=1),
+    ],
+    ids=["broadcast", "filtered", "salted"],
+)
+def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, settings):
     passages = {
         1: ORIGINAL,
         2: ORIGINAL.upper().replace(" ", " \n"),
@@ -30,9 +40,17 @@ def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, broadc
     }
     docs = table(spark, [(key, f"{prose(key, 9)} {text} {prose(-key, 9)}") for key, text in passages.items()], DOCUMENT)
     benchmark = table(spark, BENCHMARK, "item_id long, text string")
-    leaks = find_leaks(docs, benchmark, MatchSettings(max_broadcast_bytes=broadcast_bytes))
+    leaks = find_leaks(docs, benchmark, settings)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(leaks))
     assert_rows(
         leaks.select("doc_id", "item_id", "matched_tokens", "changed_slots"),
         [(1, 7, 23, 0), (2, 7, 23, 0), (3, 7, 23, 7), (4, 7, 14, 0), (5, 8, 6, 0)],
     )
+
+
+def test_a_large_benchmark_lets_all_its_windows_and_few_others_reach_the_shuffle(spark):
+    windows = spark.range(200_000).withColumn("key", F.xxhash64("id"))
+    likely = decontamination._likely_known(windows, windows.where("id < 5000").select("key"), cells=1000)
+    known, others = likely.agg(F.count_if(F.col("id") < 5000), F.count_if(F.col("id") >= 5000)).first()
+    assert known == 5000 and others < 0.015 * 195_000
+    assert "BroadcastHashJoin" in physical_plan(likely)
