@@ -41,11 +41,11 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame, text: Column, *carried: Column, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Deal ``doc_id``, ``text`` and the ``carried`` columns into blocks of about ``block_bytes`` at most."""
+        """Deal ``doc_id``, ``text`` and the ``carried`` columns into blocks; see ``block_count`` for their size."""
         ship_library(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), *carried)
         (total,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES)).first()
-        count = max(math.ceil((total or 0) / block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+        count = max(block_count(total or 0, block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(rows.withColumn("block", block).repartition(task_count(docs.sparkSession), "block"), count)
 
@@ -73,6 +73,16 @@ class Blocks:
         return questions.groupBy("bucket").applyInArrow(_answers, "block int, bucket int, grades binary, homes binary")
 
 
+def block_count(total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """Enough blocks to hold ``block_bytes`` each, but never many more blocks than each has bytes.
+
+    A fingerprint that is in every block sends an entry from each to one bucket. So from a few terabytes on, blocks grow
+    with the square root of the corpus, which keeps that bucket within a small multiple of the others. At 100 TB, a
+    block has 10 MB.
+    """
+    return math.ceil(total_bytes / max(block_bytes, math.isqrt(total_bytes)))
+
+
 def read_census(fingerprints: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each of a block's fingerprints, its occurrences in the corpus and its home.
 
