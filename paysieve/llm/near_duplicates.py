@@ -10,15 +10,17 @@
    any large group. Then only the sets that still share a prefix token with another component are compared with it,
    tile by tile. So no link is lost, and a large group of near copies costs time in proportion to its size.
 
+``jaccard_join`` returns the links themselves, and so compares all the chunks of a route with each other in step 3.
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysieve.functions.columns import named
 from paysieve.llm.census import BLOCK_BYTES, Blocks, read_census
 from paysieve.llm.components import connected_components
-from paysieve.llm.prefix_join import TokenSet, choose_matches, least_overlap, spanning_links
+from paysieve.llm.prefix_join import TokenSet, choose_matches, least_overlap, similar_pairs, spanning_links
 from paysieve.llm.text import Words, body, text_slices
 from paysieve.operators.joins import look_up
 from paysieve.workspace import scratch, stored
@@ -44,6 +47,7 @@ SET_COLUMNS = ("n_shingles", "tokens", "prefix", "matches", "routes")
 PROFILE_FIELDS = (
     "doc_id long, n_shingles long, digest binary, tokens binary, prefix array<long>, matches int, routes array<long>"
 )
+PAIR_FIELDS = "ends array<struct<label: long, digest: binary, copies: long>>, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,42 @@ class JoinSettings:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+class JoinResult(NamedTuple):
+    """The similar ``pairs`` of different shingle sets, and the documents that are ``members`` of each set."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> JoinResult:
+    """Every link between different shingle sets. Documents with the same set are stood for by their smallest id.
+
+    ``pairs`` has ``left_id``, ``right_id``, which is no smaller, and ``jaccard``. ``members`` has one row per input
+    row: ``doc_id``, ``representative`` and ``n_links``, the number of other rows similar to it, copies included.
+    Odd rows are as in ``near_duplicate_groups``, but rows with the same ``doc_id`` count apart.
+
+    The pairs of a group of near copies grow with the square of its size; ``near_duplicate_groups`` avoids them.
+    """
+    with scratch(docs.sparkSession):
+        profiles, sets, members = _routed_sets(docs, settings)
+        seats = _paired_seats(members, _drawn(F.col("chunks"), "chunk"), F.col("chunks"))
+        pairs = _in_tiles(seats, sets, partial(_tile_pairs, settings.ratio), PAIR_FIELDS, "digest", "copies", "routes")
+        pairs, ends = stored(pairs, "set-pairs"), F.col("ends")
+
+        both = pairs.select((ends[0]["copies"] + ends[1]["copies"]).alias("both"), F.inline(ends))
+        partners = both.groupBy("digest").agg(F.sum(F.col("both") - F.col("copies")).alias("partners"))
+        linked = sets.select("digest", "label", "copies").join(partners, "digest", "left")
+        shared = look_up(profiles.select("doc_id", "digest"), stored(linked, "linked-sets"), "digest", "copies")
+        n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+        shared = shared.select("doc_id", F.col("label").alias("representative"), n_links.alias("n_links"))
+        alone = profiles.where(F.col("digest").isNull()).select("doc_id", "doc_id", F.lit(0))
+        ids = F.array_min(ends["label"]).alias("left_id"), F.array_max(ends["label"]).alias("right_id")
+        return JoinResult(
+            stored(pairs.select(*ids, "jaccard"), "pairs", is_result=True),
+            stored(shared.union(alone), "members", is_result=True),
+        )
+
+
 def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -73,25 +113,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     and has a null component. An empty table gives an empty result.
     """
     with scratch(docs.sparkSession):
-        blocks = Blocks.of(docs, body(), block_bytes=settings.block_bytes)
-        census = blocks.census(partial(_shingle_sets, settings.width))
-        profiles = blocks.beside(census, partial(_profiles, settings), StructType.fromDDL(PROFILE_FIELDS))
-        profiles = stored(profiles, "shingle-profiles")
-        copies = profiles.where(F.col("digest").isNotNull()).groupBy("digest")
-        sets = copies.agg(
-            F.min("doc_id").alias("label"),
-            F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in SET_COLUMNS],
-        )
-        weight = F.octet_length("tokens") + settings.tile_bytes // SETS_PER_TILE
-        sets = stored(sets.withColumn("weight", weight), "shingle-sets")
-
-        members = sets.select("digest", "label", "weight", F.explode("routes").alias("route"))
-        routes = members.groupBy("route").agg(
-            F.count("*").alias("members"), _chunks(F.col("weight"), settings).alias("chunks")
-        )
-        routes = stored(routes.where(F.col("members") > 1), "routes")
-        members = look_up(members, routes, "route", "members")
+        profiles, sets, members = _routed_sets(docs, settings)
         identical = look_up(
             profiles.select("doc_id", "digest"), sets.select("digest", "label", "copies"), "digest", "copies"
         )
@@ -122,6 +144,29 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return firsts.withColumn("place", F.row_number().over(repeats)).where(F.col("place") == 1).select("row.*")
 
 
+def _routed_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profile of each document, the distinct sets that may be similar to another, and the members of each route."""
+    blocks = Blocks.of(docs, body(), block_bytes=settings.block_bytes)
+    census = blocks.census(partial(_shingle_sets, settings.width))
+    profiles = blocks.beside(census, partial(_profiles, settings), StructType.fromDDL(PROFILE_FIELDS))
+    profiles = stored(profiles, "shingle-profiles")
+    copies = profiles.where(F.col("digest").isNotNull()).groupBy("digest")
+    sets = copies.agg(
+        F.min("doc_id").alias("label"),
+        F.count("*").alias("copies"),
+        *[F.first(name).alias(name) for name in SET_COLUMNS],
+    )
+    weight = F.octet_length("tokens") + settings.tile_bytes // SETS_PER_TILE
+    sets = stored(sets.withColumn("weight", weight), "shingle-sets")
+
+    members = sets.select("digest", "label", "weight", F.explode("routes").alias("route"))
+    routes = members.groupBy("route").agg(
+        F.count("*").alias("members"), _chunks(F.col("weight"), settings).alias("chunks")
+    )
+    routes = stored(routes.where(F.col("members") > 1), "routes")
+    return profiles, sets, look_up(members, routes, "route", "members")
+
+
 def _shingle_sets(width: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text of a block in ascending order, and the row that each belongs to."""
     words = Words.of(pc.ascii_lower(block["text"].combine_chunks()))
@@ -200,32 +245,64 @@ def _remaining_seats(sets: DataFrame, components: DataFrame, settings: JoinSetti
     )
     guests, hosts = F.col("guests"), F.col("hosts")
     chunk = F.when(is_host, guests + _drawn(hosts, "chunk")).otherwise(_drawn(guests, "chunk"))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_host, guests).otherwise(guests + hosts) - 1)
-    seats = look_up(members, routes, "route", "members").select(
-        "digest", "label", "route", chunk.alias("chunk"), F.explode(partners).alias("partner")
-    )
+    partners = F.when(is_host, guests).otherwise(guests + hosts)
+    return _paired_seats(look_up(members, routes, "route", "members"), chunk, partners)
+
+
+def _paired_seats(members: DataFrame, chunk: Column, partners: Column) -> DataFrame:
+    """Seat each member of a route in the tiles that pair its ``chunk`` with each of the first ``partners`` chunks."""
+    partner = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)).alias("partner")
+    seats = members.select("digest", "label", "route", chunk.alias("chunk"), partner)
     return seats.withColumns({"row": F.least("chunk", "partner"), "column": F.greatest("chunk", "partner")})
 
 
 def _join_tiles(seats: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    contents = sets.select("digest", "n_shingles", "tokens", F.size("prefix").alias("prefix"), "matches")
-    seated = seats.join(contents, "digest").select(*TILE, "chunk", "label", *contents.columns[1:])
-    tiles = seated.repartition(*TILE).sortWithinPartitions(*TILE, "chunk")
-    return tiles.mapInArrow(partial(_links, settings.ratio), "node long, component long")
-
-
-def _links(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in text_slices(batches, column="tokens") for row in batch.to_pylist())
-    links = (link for _, tile in groupby(rows, itemgetter(*TILE)) for link in _tile_links(list(tile), threshold))
-    for some in batched(links, LINKS_PER_BATCH):
-        yield pa.record_batch([*np.array(some, np.int64).T], ["node", "component"])
-
-
-def _tile_links(tile: list[dict], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    sets = [
-        TokenSet(row["label"], row["n_shingles"], np.frombuffer(row["tokens"], np.int64), row["prefix"], row["matches"])
-        for row in tile
-    ]
-    split = sum(row["chunk"] < row["column"] for row in tile)
-    is_one_sided = tile[0]["row"] < tile[0]["column"] and not split
-    return iter(()) if is_one_sided else spanning_links(sets, threshold, split)
+    return _in_tiles(seats, sets, partial(_tile_links, settings.ratio), "node long, component long")
+
+
+class _Tile(NamedTuple):
+    """The ``rows`` of a tile and their ``sets``. If it pairs two chunks, the second begins at ``split``."""
+
+    rows: list[dict]
+    sets: list[TokenSet]
+    split: int
+
+
+def _in_tiles(
+    seats: DataFrame, sets: DataFrame, work: Callable[[_Tile], Iterable[dict]], fields: str, *carried: str
+) -> DataFrame:
+    """Bring the sets, with their ``carried`` columns, to their seats, and apply ``work`` to each tile."""
+    contents = ("n_shingles", "tokens", F.size("prefix").alias("prefix"), "matches")
+    seated = seats.join(sets.select("digest", "copies", "routes", *contents), "digest")
+    seated = seated.select(*TILE, "chunk", "label", "n_shingles", "tokens", "prefix", "matches", *carried)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in batched((link for tile in _tiles(batches) for link in work(tile)), LINKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(links), schema)
+
+    return seated.repartition(*TILE).sortWithinPartitions(*TILE, "chunk").mapInArrow(apply, fields)
+
+
+def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[_Tile]:
+    def token_set(row: dict) -> TokenSet:
+        tokens = np.frombuffer(row["tokens"], np.int64)
+        return TokenSet(row["label"], row["n_shingles"], tokens, row["prefix"], row["matches"])
+
+    seated = (row for batch in text_slices(batches, column="tokens") for row in batch.to_pylist())
+    for (_, first, second), rows in groupby(seated, itemgetter(*TILE)):
+        rows = list(rows)
+        split = sum(row["chunk"] < second for row in rows)
+        if split or first == second:
+            yield _Tile(rows, list(map(token_set, rows)), split)
+
+
+def _tile_links(threshold: Fraction, tile: _Tile) -> Iterator[dict]:
+    return ({"node": node, "component": root} for node, root in spanning_links(tile.sets, threshold, tile.split))
+
+
+def _tile_pairs(threshold: Fraction, tile: _Tile) -> Iterator[dict]:
+    """Two sets may meet on several routes, and are compared only on the first."""
+    earlier = [{route for route in row["routes"] if route < row["route"]} for row in tile.rows]
+    pairs = similar_pairs(tile.sets, threshold, tile.split, lambda own, other: earlier[own].isdisjoint(earlier[other]))
+    return ({"ends": [tile.rows[own], tile.rows[other]], "jaccard": jaccard} for own, other, jaccard in pairs)

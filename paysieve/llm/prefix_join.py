@@ -5,7 +5,7 @@ sets overlap enough, then their shortest safe prefixes share a token, and if bot
 longer they share ``m``. Longer prefixes cost more look-ups and leave fewer candidates, so each set picks its own ``m``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -48,37 +48,63 @@ def spanning_links(sets: Sequence[TokenSet], threshold: Fraction, split: int = 0
     With ``split``, only sets before that place are compared with sets from it on. A candidate that is already known to
     be connected is not verified, so a group of near copies takes one verification per member.
     """
-    labels, sizes, token_lists, prefixes, matches = zip(*sets)
-    roots, sizes, matches = np.array(labels), np.array(sizes), np.array(matches)
-    shared = np.array([len(tokens) for tokens in token_lists])
-    probes = [tokens[: prefix + extra - 1] for tokens, prefix, extra in zip(token_lists, prefixes, matches)]
-
-    indexed = probes[: split or None]
-    keys = np.concatenate(indexed)
-    order = np.argsort(keys)
-    keys, holders = keys[order], np.repeat(np.arange(len(indexed)), [len(probe) for probe in indexed])[order]
-
-    for own in range(max(split, 1), len(sets)):
-        others = split or own
-        unlinked = roots[:others] != roots[own]
-        needed = least_overlap(sizes[:others] + sizes[own], threshold / (1 + threshold))
-        unlinked &= needed <= np.minimum(shared[:others], shared[own])
-        if not unlinked.any():
-            continue
-        firsts = np.searchsorted(keys, probes[own])
-        postings = holders[ranges(firsts, np.searchsorted(keys, probes[own], "right") - firsts)]
-        hits = np.bincount(postings, minlength=others)[:others]
-        candidates = np.flatnonzero(unlinked & (hits >= np.minimum(matches[:others], matches[own])))
-        candidates = candidates[np.argsort(-hits[candidates])]
+    index, labels = _PrefixIndex(sets, threshold, split), [each.label for each in sets]
+    roots = np.array(labels)
+    for own in index.probing:
+        candidates = index.candidates(own, roots != roots[own])
         while len(candidates):
             other, candidates = candidates[0], candidates[1:]
-            if _overlap(token_lists[own], token_lists[other]) >= needed[other]:
+            if _overlap(sets[own].tokens, sets[other].tokens) >= index.needed(own, other):
                 low, high = sorted((roots[own], roots[other]))
                 roots[roots == high] = low
                 candidates = candidates[roots[candidates] != low]
     return iter({(label, root) for label, root in zip(labels, roots.tolist()) if label != root})
 
 
+def similar_pairs(
+    sets: Sequence[TokenSet], threshold: Fraction, split: int, is_wanted: Callable[[int, int], bool]
+) -> Iterator[tuple[int, int, float]]:
+    """The places and the similarity of every wanted pair of similar sets. ``split`` is as in ``spanning_links``."""
+    index, everyone = _PrefixIndex(sets, threshold, split), np.ones(len(sets), bool)
+    for own in index.probing:
+        for other in index.candidates(own, everyone).tolist():
+            if is_wanted(own, other):
+                overlap = _overlap(sets[own].tokens, sets[other].tokens)
+                if overlap >= index.needed(own, other):
+                    yield own, other, overlap / (sets[own].size + sets[other].size - overlap)
+
+
+class _PrefixIndex:
+    """An inverted index of lengthened prefixes. The sets at the places ``probing`` look up those before them."""
+
+    def __init__(self, sets: Sequence[TokenSet], threshold: Fraction, split: int) -> None:
+        self.split, self.probing = split, range(max(split, 1), len(sets))
+        self.share_of_both = threshold / (1 + threshold)
+        self.sizes, self.shared, self.matches = np.array([(own.size, len(own.tokens), own.matches) for own in sets]).T
+        self.probes = [own.tokens[: own.prefix + own.matches - 1] for own in sets]
+
+        indexed = self.probes[: split or None]
+        keys, holders = np.concatenate(indexed), np.repeat(np.arange(len(indexed)), [len(probe) for probe in indexed])
+        order = np.argsort(keys)
+        self.keys, self.holders = keys[order], holders[order]
+
+    def needed(self, own: int, others: int | slice) -> np.ndarray:
+        """How many tokens a set must share with others to be similar to them."""
+        return least_overlap(self.sizes[others] + self.sizes[own], self.share_of_both)
+
+    def candidates(self, own: int, is_eligible: np.ndarray) -> np.ndarray:
+        """The places of the eligible sets that share enough of their prefix with this one, likeliest first."""
+        others, probe = slice(self.split or own), self.probes[own]
+        may_fit = is_eligible[others] & (self.needed(own, others) <= np.minimum(self.shared[others], self.shared[own]))
+        if not may_fit.any():
+            return np.empty(0, np.intp)
+        firsts = np.searchsorted(self.keys, probe)
+        postings = self.holders[ranges(firsts, np.searchsorted(self.keys, probe, "right") - firsts)]
+        hits = np.bincount(postings, minlength=others.stop)[others]
+        candidates = np.flatnonzero(may_fit & (hits >= np.minimum(self.matches[others], self.matches[own])))
+        return candidates[np.argsort(-hits[candidates])]
+
+
 def _overlap(first: np.ndarray, second: np.ndarray) -> int:
     both = np.sort(np.concatenate([first, second]))
     return np.count_nonzero(both[1:] == both[:-1])

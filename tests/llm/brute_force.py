@@ -54,3 +54,15 @@ def near_duplicates(rows: list[tuple], width: int = 5, threshold: Fraction = Fra
     links = [(a, b) for (a, x), (b, y) in pairs if not x.isdisjoint(y) and len(x & y) >= threshold * len(x | y)]
     labels = components({doc_id for doc_id, _ in rows}, links)
     return [(doc_id, len(own), labels[doc_id]) for doc_id, own in sets]
+
+
+def jaccard_join(rows: list[tuple], width: int = 5, threshold: Fraction = Fraction(4, 5)) -> tuple[list, list]:
+    """The similar pairs of distinct sets, and each row's id, representative and number of links."""
+    sets = [(doc_id, frozenset(shingles(text, width) if doc_id is not None else ())) for doc_id, text in rows]
+    holders = {own: [doc_id for doc_id, other in sets if other == own] for _, own in sets if own}
+    pairs, links = [], {own: len(ids) - 1 for own, ids in holders.items()}
+    for x, y in combinations(holders, 2):
+        if len(x & y) >= threshold * len(x | y):
+            pairs.append((*sorted([min(holders[x]), min(holders[y])]), len(x & y) / len(x | y)))
+            links[x], links[y] = links[x] + len(holders[y]), links[y] + len(holders[x])
+    return pairs, [(doc_id, min(holders.get(own, [doc_id])), links.get(own, 0)) for doc_id, own in sets]

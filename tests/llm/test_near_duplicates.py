@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from paysieve.llm import components, prefix_join
 from paysieve.llm.components import connected_components
-from paysieve.llm.near_duplicates import JoinSettings, drop_near_duplicates, near_duplicate_groups
+from paysieve.llm.near_duplicates import JoinSettings, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from paysieve.workspace import session_setting, stored
 from tests.llm import brute_force
-from tests.llm.corpora import DOCUMENT, prose
+from tests.llm.corpora import DOCUMENT, ODD_DOCUMENTS, prose
 from tests.support import assert_rows, table
 
 
@@ -40,6 +40,23 @@ def test_groups_equal_those_from_all_pairs(spark, settings):
     assert_rows(near_duplicate_groups(table(spark, rows, DOCUMENT), settings), expected)
 
 
+@pytest.mark.parametrize(
+    ("rows", "settings"),
+    [
+        (drifting_copies(300), JoinSettings(block_bytes=5000, tile_bytes=4000)),
+        (ODD_DOCUMENTS, JoinSettings()),
+        ([], JoinSettings()),
+    ],
+    ids=["many-tiles", "odd", "empty"],
+)
+def test_the_join_gives_every_link_once_and_counts_the_links_of_each_row(spark, rows, settings):
+    pairs, members = brute_force.jaccard_join(rows)
+    assert bool(pairs) == bool(rows)
+    joined = jaccard_join(table(spark, rows, DOCUMENT), settings)
+    assert_rows(joined.pairs, pairs)
+    assert_rows(joined.members, members)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words, other = prose(1, 14).split(), prose(2, 23).split()
     texts = [(5, words), (2, words[:12]), (2, words[:12]), (7, other), (8, other[:19])]
