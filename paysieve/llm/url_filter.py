@@ -1,8 +1,8 @@
 """Judging pages by their addresses: explicit rules first, then a classifier on the words in host and path.
 
-Host names run words together, as in ``cheappills``. A unigram model of the pages' own text splits them by Viterbi
-search, and multinomial naive Bayes scores the resulting words. Both models stay tables that are joined, so neither
-has a limit on its vocabulary.
+Names in hosts and paths run words together, as in ``cheappills``. A unigram model of the pages' own text splits them
+by Viterbi search, and multinomial naive Bayes scores the resulting words. Both models stay tables that are joined, so
+neither has a limit on its vocabulary.
 """
 
 import math
@@ -47,28 +47,26 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[
 
     The longest ``rule`` that fits decides. Otherwise a page is blocked if its ``block_probability`` is above one half.
     The classifier needs no hand labels: it learns from all pages, taking a page's rule as its label and, where there
-    is none, whether its host has a blocked word. ``host_words`` shows how the host was split.
+    is none, whether its host has a blocked word. ``host_words`` and ``path_words`` show how the address was split.
 
     A null url, or one without ``://``, has an empty ``host`` and ``path`` and gets the share of blocked pages as its
     probability. Null ids and repeated rows are judged like any others. An empty table gives an empty result.
     """
     with scratch(pages.sparkSession):
         urls = stored(apply_rules(split_urls(pages), rules), "urls")
-        hosts = urls.groupBy("host").agg(F.count("*").alias("pages"))
-        hosts = stored(segment_hosts(hosts, word_counts(pages, blocked_words)), "hosts")
-        worded = look_up(urls, hosts, "host", "pages")
+        worded = segment_urls(urls, word_counts(pages, blocked_words))
 
         is_suspect = F.arrays_overlap("host_words", F.lit(list(blocked_words)).cast("array<string>"))
-        path_words = F.transform(_names(F.lower("path")), lambda word: F.concat(F.lit("/"), word))
+        path_words = F.transform("path_words", lambda word: F.concat(F.lit("/"), word))
         examples = worded.withColumns(
             {"tokens": F.concat("host_words", path_words), "blocked": F.coalesce(F.col("verdict") == BLOCK, is_suspect)}
         )
         examples = stored(examples, "url-tokens")
         scored = naive_bayes(examples, examples)
         verdict = F.coalesce("verdict", F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW))
-        judged = scored.withColumns({"verdict": verdict, "host_words": F.array_join("host_words", " ")})
-        columns = ("page_id", "host", "path", "rule", "verdict", "block_probability", "host_words")
-        return stored(judged.select(*columns), "url-verdicts", is_result=True)
+        words = [F.array_join(name, " ").alias(name) for name in ("host_words", "path_words")]
+        judged = scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_probability", *words)
+        return stored(judged, "url-verdicts", is_result=True)
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
@@ -99,15 +97,39 @@ def word_counts(pages: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
     return stored(words.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count")), "word-counts")
 
 
-def segment_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``host_words`` to distinct hosts, given a stored table of each ``word`` and its ``count``.
+def segment_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``host_words`` and ``path_words`` to a stored table, given another of each ``word`` and its ``count``.
 
-    Each distinct name is split once, after a join has fetched the counts of those of its substrings that are words.
+    Paths are percent-decoded where they can be. Addresses with the same runs of letters have one *shape*, and are
+    split together.
     """
-    ship_library(hosts.sparkSession)
+    path = F.coalesce(F.try_url_decode("path"), "path")
+    names = F.struct(_names(F.lower("host")).alias("host"), _names(F.lower(path)).alias("path"))
+    shape = F.md5(F.to_json(names))
+    shapes = stored(urls.groupBy(shape.alias("shape"), names.alias("names")).agg(F.count("*").alias("pages")), "shapes")
+    in_turn = F.posexplode(F.concat("names.host", "names.path")).alias("place", "name")
+    parts = shapes.withColumn("host_names", F.size("names.host")).select("shape", "host_names", in_turn)
+    split = stored(segment_names(parts.groupBy("name").agg(F.count("*").alias("uses")), counts), "names")
+
+    def words(is_own: Column) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(F.when(is_own, F.struct("place", "words"))))["words"])
+
+    in_host = F.col("place") < F.col("host_names")
+    pieces = look_up(parts, split, "name", "uses").unionByName(shapes.drop("names"), allowMissingColumns=True)
+    worded = pieces.groupBy("shape").agg(
+        F.sum("pages").alias("pages"), words(in_host).alias("host_words"), words(~in_host).alias("path_words")
+    )
+    shaped = evaluated_once(urls, "shape", shape)
+    return look_up(shaped, stored(worded, "shape-words"), "shape", "pages").drop("shape", "pages")
+
+
+def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the ``words`` of each distinct ``name`` beside its number of ``uses``.
+
+    A name is split after a join has fetched the counts of those of its substrings that are words.
+    """
+    ship_library(names.sparkSession)
     total = counts.agg(F.sum("count")).first()[0] or 1
-    parts = hosts.select("host", F.posexplode(_names(F.lower("host"))).alias("place", "name"))
-    names = parts.groupBy("name").agg(F.count("*").alias("hosts"))
 
     def from_start(start: Column) -> Column:
         lengths = F.sequence(F.lit(1), F.least(F.length("name") - start + 1, F.lit(LONGEST_WORD)))
@@ -120,13 +142,9 @@ def segment_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     def segmented(batches):
         for batch in batches:
             words = [segment(row["name"], dict(row["lexicon"] or ()), total) for row in batch.to_pylist()]
-            yield batch.select(["name", "hosts"]).append_column("words", pa.array(words, pa.list_(pa.string())))
+            yield batch.select(["name", "uses"]).append_column("words", pa.array(words, pa.list_(pa.string())))
 
-    split = names.join(lexicons, "name", "left").mapInArrow(segmented, "name string, hosts long, words array<string>")
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"])
-    worded = look_up(parts, stored(split, "names"), "name", "hosts").groupBy("host").agg(in_order.alias("host_words"))
-    no_words = F.array().cast("array<string>")
-    return hosts.join(worded, "host", "left").withColumn("host_words", F.coalesce("host_words", no_words))
+    return names.join(lexicons, "name", "left").mapInArrow(segmented, "name string, uses long, words array<string>")
 
 
 def segment(name: str, counts: Mapping[str, int], total: int) -> list[str]:

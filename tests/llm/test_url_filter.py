@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paysieve.llm.jobs import URL_RULES
-from paysieve.llm.url_filter import apply_rules, judge_urls, naive_bayes, segment, split_urls
+from paysieve.llm.url_filter import Rule, apply_rules, judge_urls, naive_bayes, segment, split_urls
 from tests.support import assert_rows, table
 
 
@@ -56,3 +56,17 @@ def test_names_are_split_by_the_words_of_the_pages_and_judged_by_them(spark):
     judged = judge_urls(table(spark, rows, "page_id long, url string, html string"), [])
     expected = zip(["best casino bonus test", "garden roads test", "best garden news test"], hosts.values())
     assert_rows(judged.select("host_words", "verdict").distinct(), expected)
+
+
+def test_paths_are_decoded_and_split_so_that_new_compounds_are_judged_by_their_words(spark):
+    ruled = ["http://a.bad/freebonus/1", "http://a.bad/winnow", "http://a.good/gardennews", "http://a.good/cafétips"]
+    cases = {
+        "http://a.new/7/BonusNow": ("bonus now", "block"),
+        "http://a.new/caf%C3%A9news": ("café news", "allow"),
+        "http://a.new/100%/tips": ("tips", "allow"),
+    }
+    html = "free bonus win now garden news café tips"
+    rows = [(number, url, html) for number, url in enumerate([*ruled * 9, *cases])]
+    pages = table(spark, rows, "page_id long, url string, html string")
+    judged = judge_urls(pages, [Rule("block", "bad", "/"), Rule("allow", "good", "/")])
+    assert_rows(judged.where("rule IS NULL").select("path_words", "verdict"), cases.values())
