@@ -30,6 +30,9 @@ COPYRIGHT_LINE = r"(?:©|\(c\) *\d{4}|copyright[ :]*(?:©|\(c\)|\d{4}|[<\[]y))[^
 LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]+\p{L})"
 LINE_NOISE = rf"\n[ \t#*/;%!<>-]*+(?:{COPYRIGHT_LINE}|{LIST_MARKER})"
 MAX_BROADCAST_DIGESTS = 500_000
+PARAGRAPH_BREAK = "\n\n+"
+# A paragraph's opening is one of this many hashes of its first letters, which bounds the set of known openings.
+OPENING_LETTERS, OPENING_HASHES = 12, 1 << 16
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
@@ -41,23 +44,28 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
 def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per match: ``doc_id``, ``license``, the SHA-256 ``digest``, and whether it is the ``whole_text``.
 
-    The entire text is looked up, and so is each entire paragraph and line, since a notice is usually one part of a
-    document. ``catalogue`` has ``license`` and ``text``; a wording listed under several names takes the first in
-    alphabetical order, and one without letters or digits is ignored. Null and empty texts match nothing.
+    The entire text is looked up. A licence is usually one part of a document, such as a file's header, so each entire
+    paragraph and line is looked up too, and each run of paragraphs that opens like a known wording of several.
+    ``catalogue`` has ``license`` and ``text``; a wording listed under several names takes the first in alphabetical
+    order, and one without letters or digits is ignored. Null and empty texts match nothing.
     """
-    wordings = catalogue.select("license", _respelt(F.replace(_squeezed(), F.lit("\n"))).alias("wording"))
+    wordings = _with_paragraphs(catalogue.select("license", "text")).withColumn("wording", _wording(F.col("text")))
     wordings = wordings.where(F.col("license").isNotNull() & (F.col("wording") != ""))
-    known = wordings.groupBy(F.sha2("wording", 256).alias("digest"), F.octet_length("wording").alias("size"))
-    known = stored(known.agg(F.min("license").alias("license")), "licence-digests")
+    known = wordings.groupBy(F.sha2("wording", 256).alias("digest"), F.octet_length("wording").alias("size")).agg(
+        F.min("license").alias("license"),
+        F.max(F.size("paragraphs")).alias("paragraph_count"),
+        F.collect_set(_opening(F.get("paragraphs", 0))).alias("openings"),
+    )
+    known = stored(known, "licence-digests")
     count, longest = known.agg(F.count("*"), F.max("size")).first()
 
-    texts = evaluated_once(docs.select("doc_id", "text"), "text", F.btrim(_squeezed(), F.lit("\n")))
-    parts = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n\n+"), F.split("text", "\n")))
-    parts = texts.select("doc_id", F.posexplode(parts).alias("place", "part"))
-    parts = parts.withColumn("part", F.replace("part", F.lit("\n")))
+    runs = _runs_like(known.where(F.col("paragraph_count") > 1))
+    parts = F.concat(F.array("text"), runs, "paragraphs", F.split("text", "\n"))
+    parts = F.array_distinct(F.transform(parts, lambda part: F.replace(part, F.lit("\n"))))
+    parts = _with_paragraphs(docs.select("doc_id", "text")).select("doc_id", F.posexplode(parts).alias("place", "part"))
     # Respelling never halves a text, so a longer part cannot be a known one.
     parts = parts.where(F.octet_length("part").between(1, 2 * (longest or 0)))
-    digests = evaluated_once(parts, "digest", F.sha2(_respelt(F.col("part")), 256))
+    digests = evaluated_once(parts, "digest", F.sha2(_wording(F.col("part")), 256))
     matches = digests.join(F.broadcast(known) if count <= MAX_BROADCAST_DIGESTS else known, "digest")
     return matches.select("doc_id", "license", "digest", (F.col("place") == 0).alias("whole_text"))
 
@@ -79,13 +87,39 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     return scanned.select("doc_id", F.col("licenses").isNotNull().alias("has_license"), "licenses", is_licence)
 
 
+def _with_paragraphs(texts: DataFrame) -> DataFrame:
+    squeezed = evaluated_once(texts, "text", F.btrim(_squeezed(), F.lit("\n")))
+    return evaluated_once(squeezed, "paragraphs", F.split("text", PARAGRAPH_BREAK))
+
+
+def _runs_like(known: DataFrame) -> Column:
+    """The runs of ``paragraphs`` with a known opening and size. They may be broken twice as often as any wording."""
+    opened = known.withColumn("opening", F.explode("openings"))
+    summary = opened.agg(F.collect_set("opening"), F.collect_set("size"), F.max("paragraph_count"))
+    openings, sizes, most = summary.first()
+
+    def runs_from(paragraph: Column, place: Column) -> Column:
+        counts = F.sequence(F.lit(2), F.lit(2 * (most or 1)))
+        runs = F.transform(counts, lambda count: F.array_join(F.slice("paragraphs", place + 1, count), ""))
+        fitting = F.filter(runs, lambda run: F.octet_length(_wording(run)).isin(sizes))
+        return F.when(_opening(paragraph).isin(openings), fitting)
+
+    return F.flatten(F.array_compact(F.transform("paragraphs", runs_from)))
+
+
+def _opening(paragraph: Column) -> Column:
+    letters = F.left(_wording(F.left(paragraph, F.lit(4 * OPENING_LETTERS))), F.lit(OPENING_LETTERS))
+    return F.pmod(F.hash(letters), F.lit(OPENING_HASHES))
+
+
 def _squeezed() -> Column:
     """The lower-case letters, digits and line breaks of ``text``, less copyright lines and numbering."""
     lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower("text")), LINE_NOISE, "\n")
     return F.regexp_replace(F.replace(lines, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]++", "")
 
 
-def _respelt(text: Column) -> Column:
+def _wording(squeezed: Column) -> Column:
+    text = F.replace(squeezed, F.lit("\n"))
     for variant, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
     return text

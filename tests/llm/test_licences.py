@@ -26,6 +26,21 @@ def test_formatting_is_ignored_but_wording_is_not(spark):
     assert_rows(scanned.drop("has_license"), [(number, *case[1:]) for number, case in enumerate(cases)])
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    def header(text: str) -> str:
+        return textwrap.indent(f"Copyright (c) 2031 Example Ltd\n{text}", "# ", lambda line: True)
+
+    cases = [
+        (f"{header(MIT)}\n{prose(1, 40)}", "MIT"),
+        (f"{prose(2, 9)}\n{FULL_TEXTS['BSD-3-Clause']}\n{FULL_TEXTS['ISC']}\n{prose(3, 9)}", "BSD-3-Clause,ISC"),
+        (f"{header(FULL_TEXTS['BSD-2-Clause'].replace('\n\n2.', '\n2.'))}\n{prose(4, 9)}", "BSD-2-Clause"),
+        (f"{header(MIT.replace('WITHOUT WARRANTY', 'WITH ALL WARRANTY'))}\n{prose(5, 40)}", None),
+        (f"{prose(6, 9)}\n{MIT * 500}", "MIT"),
+    ]
+    scanned = scan_licences(table(spark, [(number, text) for number, (text, _) in enumerate(cases)], DOCUMENT))
+    assert_rows(scanned.drop("has_license"), [(number, found, False) for number, (_, found) in enumerate(cases)])
+
+
 def test_a_catalogue_of_ones_own_is_joined_without_python(spark):
     wordings = [("B", "Use it freely."), ("A", "use it, freely"), ("C", "..."), (None, "other"), ("D", None)]
     docs = table(spark, [(1, "USE IT FREELY!"), (2, "?"), (3, "other")], DOCUMENT)
