@@ -18,10 +18,11 @@ def valid_scores(log: DataFrame) -> DataFrame:
 def labelled_scores(log: DataFrame, payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per valid score of a labelled payment, with the payment's label and time.
 
-    Copies collapse in the task that reads them, before the join could pile them up on one key.
+    Copies collapse in the task that reads them, before the join could pile them up on one key. The join sorts and
+    merges: Spark takes a few columns of a wide, well compressed table for small, and would broadcast every payment.
     """
     ratings = valid_scores(log).select(KEY, SCORER, PROBABILITY, *keep).distinct()
-    return ratings.join(payments.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, TIME), KEY)
+    return ratings.join(payments.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, TIME).hint("merge"), KEY)
 
 
 def decisions(log: DataFrame, payments: DataFrame) -> DataFrame:
