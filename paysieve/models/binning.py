@@ -76,7 +76,7 @@ class Binning:
         """Bin by the quantiles of all the rows, from one pass."""
         if not 2 <= max_bins <= 255:
             raise ValueError("max_bins must lie between 2 and 255.")
-        sketches = blocks.map(lambda block: [Sketch.of(values) for values in block.features.T])
+        sketches = blocks.map(lambda block: [Sketch.of(values) for values in block.features.unpacked()])
         merged = sketches.treeReduce(lambda some, others: list(map(Sketch.merge, some, others)))
         borders, median = zip(*[sketch.bins(max_bins) for sketch in merged])
         return cls(borders, np.array(median, np.uint8))

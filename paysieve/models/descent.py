@@ -152,7 +152,7 @@ def _loss_derivatives(probes: Sequence[_Probe], centre: np.ndarray, block: Block
         rows = slice(start, start + ROWS_PER_PRODUCT)
         signs, counts = 1.0 - 2 * block.labels[rows], block.folds[rows] != held_out[:, None]
         design = np.ones((len(signs), points.shape[1]))
-        np.subtract(block.features[rows], centre, out=design[:, 1:])
+        np.subtract(block.features.unpacked(rows).T, centre, out=design[:, 1:])
         against = signs * (points @ design.T)
         errors = sigmoid(against) * counts
         losses += (np.logaddexp(0, against) * counts).sum(axis=1)

@@ -62,7 +62,8 @@ class BinnedRows:
             raise ValueError("Trees need at least one feature, but no column survived preparation.")
         raw = training.blocks()
         binning = Binning.learn(raw, max_bins)
-        blocks = raw.map(lambda block: block._replace(features=binning.encode(block.features))).persist(CACHE_LEVEL)
+        blocks = raw.map(lambda block: block._replace(features=binning.encode(block.features.unpacked().T)))
+        blocks.persist(CACHE_LEVEL)
         try:
             yield cls(training, binning, blocks)
         finally:

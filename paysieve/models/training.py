@@ -6,15 +6,17 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.scalars import PROBABILITY_MARGIN
+from paysieve.models.arrays import as_matrix
+from paysieve.models.columns import FeatureColumns
 from paysieve.names import FEATURES, FOLD, KEY, LABEL
 from paysieve.operators.splits import stratified_folds
 from paysieve.workspace import ship_library, stored
@@ -25,16 +27,22 @@ CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 # Every partition adds a set of sums to each pass, which is not worth it for fewer rows than this.
 WORTHWHILE_ROWS = 12_000
 MAX_BLOCK_ROWS = 2**16
-MAX_BLOCK_VALUES = 2**23
+MAX_BLOCK_VALUES = 2**21
+
+_ROW_FIELDS = {"row_hashes": np.int64, "labels": np.int8, "folds": np.int16}
+_BLOCK_FIELDS = [*_ROW_FIELDS, *FeatureColumns._fields]
 
 
 class Block(NamedTuple):
-    """Consecutive rows of a partition as arrays. ``row_hashes`` identify rows however they are partitioned."""
+    """Consecutive rows of a partition as arrays. ``row_hashes`` identify rows however they are partitioned.
+
+    Trees replace the packed ``features`` with a rows-by-features matrix of bin numbers.
+    """
 
     row_hashes: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
-    features: np.ndarray
+    features: FeatureColumns | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -109,12 +117,13 @@ class TrainingSet:
         planning a query for each would cost more than the pass.
         """
         ship_library(self.spark)
-        rows = self.rows.select(F.xxhash64(KEY), F.col(LABEL).cast("int"), FOLD, FEATURES)
-        return rows.rdd.mapPartitions(partial(_blocks, self.feature_count))
+        rows = self.rows.select(F.xxhash64(KEY), F.col(LABEL).cast("int"), FOLD, F.col(FEATURES).cast("array<double>"))
+        fields = ", ".join(f"{name} binary" for name in _BLOCK_FIELDS)
+        return rows.mapInArrow(partial(_packed_blocks, self.feature_count), fields).rdd.map(_block_of)
 
     def means(self, blocks: RDD[Block] | None = None) -> np.ndarray:
         """Each feature's mean. Pass the set's ``blocks`` if they are cached."""
-        sums = (blocks or self.blocks()).map(lambda block: block.features.sum(axis=0))
+        sums = (blocks or self.blocks()).map(lambda block: block.features.unpacked().sum(axis=1))
         return sums.treeReduce(np.add) / self.row_count
 
     def prior_log_odds(self, held_out: int = NO_FOLD) -> float:
@@ -126,8 +135,28 @@ class TrainingSet:
         return math.log(max(frauds, PROBABILITY_MARGIN) / max(honest, PROBABILITY_MARGIN))
 
 
-def _blocks(feature_count: int, rows: Iterable[tuple]) -> Iterator[Block]:
-    record = np.dtype(list(zip(Block._fields, (np.int64, np.int8, np.int16, (np.float64, (feature_count,))))))
-    rows, size = map(tuple, rows), min(MAX_BLOCK_ROWS, MAX_BLOCK_VALUES // (feature_count + 1) + 1)
-    while len(records := np.fromiter(islice(rows, size), record)):
-        yield Block(*[np.ascontiguousarray(records[name]) for name in Block._fields])
+def _packed_blocks(feature_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block, with the bytes of its arrays."""
+    size, waiting = min(MAX_BLOCK_ROWS, MAX_BLOCK_VALUES // (feature_count + 1) + 1), []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= size:
+            rows = pa.Table.from_batches(waiting)
+            yield _packed(feature_count, rows.slice(0, size))
+            waiting = rows.slice(size).to_batches()
+    if sum(map(len, waiting)):
+        yield _packed(feature_count, pa.Table.from_batches(waiting))
+
+
+def _packed(feature_count: int, rows: pa.Table) -> pa.RecordBatch:
+    *others, features = [column.combine_chunks() for column in rows.columns]
+    if features.value_lengths().unique().to_pylist() != [feature_count]:
+        raise ValueError(f"Every fit row must have {feature_count} features.")
+    arrays = [column.to_numpy().astype(kind) for column, kind in zip(others, _ROW_FIELDS.values())]
+    arrays += FeatureColumns.of(np.ascontiguousarray(as_matrix(features).T))
+    return pa.record_batch([pa.array([array.tobytes()]) for array in arrays], _BLOCK_FIELDS)
+
+
+def _block_of(packed: tuple[bytes, ...]) -> Block:
+    arrays = [np.frombuffer(content, kind) for content, kind in zip(packed, _ROW_FIELDS.values())]
+    return Block(*arrays, FeatureColumns.from_bytes(len(arrays[0]), *packed[len(arrays) :]))
