@@ -5,7 +5,8 @@ import re
 import pytest
 
 from paysieve.plans import evaluation, exploration, preparation, profiling, shaping
-from tests.support import physical_plan
+from paysieve.sources.payments import PaymentTables
+from tests.support import physical_plan, table
 
 RELATIONAL_JOBS = [
     evaluation.roc_curve,
@@ -46,3 +47,8 @@ def test_filters_and_projections_reach_the_scan(spark, small_tables):
 
 def test_folds_are_assigned_without_a_shuffle(spark, small_tables):
     assert "Exchange" not in physical_plan(preparation.stratified_folds(spark, small_tables))
+
+
+def test_identity_records_are_joined_without_a_broadcast(spark):
+    sides = [table(spark, [(1, 2.0)], f"transactionid long, {name} double") for name in ("amount", "id_01")]
+    assert "Broadcast" not in physical_plan(PaymentTables.of({"train": sides}).stack())
