@@ -342,3 +342,14 @@ def test_the_winner_is_refitted_on_all_rows(spark, training, tmp_path):
     winner = Search.run(LOGISTIC, training, OutputFolder(spark, tmp_path), candidates).winners["accuracy"]
     assert winner.candidate == 1
     np.testing.assert_allclose(winner.model.weights, LOGISTIC.fit(training).weights)
+
+
+def test_a_partitions_rows_share_one_binned_block_and_large_nodes_are_counted_exactly(spark):
+    features, labels = make_rows(70_000)
+    training = training_set(spark, features, labels).stored()
+    training = replace(training, rows=training.rows.coalesce(1))
+    with growth.BinnedRows.cached(training, 64) as rows:
+        assert rows.blocks.map(lambda block: len(block.labels)).collect() == [70_000]
+    settings = ForestSettings(trees=1, max_features="all", bootstrap=False, max_depth=6)
+    expected = brute_force.tree_probabilities(features, labels, settings)
+    np.testing.assert_allclose(FOREST.fit(training, settings).probability(features), expected)
