@@ -18,11 +18,12 @@ from pyspark.sql import SparkSession
 from paysieve.models import grids
 from paysieve.models.arrays import pick, scramble, sigmoid
 from paysieve.models.binning import MAX_BINS
+from paysieve.models.columns import BitPlanes
 from paysieve.models.growth import BinnedRows, fit_batches, grow
 from paysieve.models.scoring import Model
 from paysieve.models.splitting import Cells, GrowthRule
 from paysieve.models.training import CACHE_LEVEL, Block, TrainingSet, Trial
-from paysieve.models.trees import Nodes, StoredPiece, load_trees, save_trees
+from paysieve.models.trees import LEAF, Nodes, StoredPiece, load_trees, save_trees
 from paysieve.sources import files
 from paysieve.sources.outputs import Version
 
@@ -198,11 +199,14 @@ class _CachedState:
 
 
 class _ScoredBlock(NamedTuple):
-    """A block of binned rows with their ``log_odds`` in each fit, and an index for each set of features in use."""
+    """A block of binned rows with their ``log_odds`` in each fit, and an index for each set of features in use.
+
+    An index is built anew only in a round that draws other features.
+    """
 
     labels: np.ndarray
     folds: np.ndarray
-    features: np.ndarray
+    features: BitPlanes
     log_odds: np.ndarray
     indexes: Sequence[_SparseIndex] = ()
     index_of_tree: np.ndarray | None = None
@@ -210,33 +214,39 @@ class _ScoredBlock(NamedTuple):
     @classmethod
     def of(cls, priors: Sequence[float], block: Block) -> _ScoredBlock:
         log_odds = np.repeat(np.array(priors, np.float32)[:, None], len(block.labels), axis=1)
-        return cls(block.labels, block.folds, block.features, log_odds)
+        return cls(block.labels, block.folds, BitPlanes.of(block.features), log_odds)
 
     def corrected(self, piece: Nodes) -> _ScoredBlock:
         roots, log_odds = piece.roots(range(len(self.log_odds))), self.log_odds.copy()
-        for tree, leaves in zip(piece.tree[roots], piece.router().leaves(roots, self.features)):
+        codes = self.features.unpacked(piece.feature[piece.left != LEAF])
+        for tree, leaves in zip(piece.tree[roots], piece.router().leaves(roots, codes)):
             log_odds[tree] += pick(piece.value, leaves)
-        return self._replace(log_odds=log_odds, indexes=())
+        return self._replace(log_odds=log_odds)
 
     def indexed(self, rule: _BoostingRule) -> _ScoredBlock:
         _, examples, index_of_tree = np.unique(rule.trees[["draw", "features_tried"]], True, True)
         layouts = [rule.cells(tree, rule.trees["draw"][tree]) for tree in examples[:, None]]
-        indexes = [_SparseIndex.of(self.features, cells, rule.median) for cells in layouts]
+        built = {index.features.tobytes(): index for index in self.indexes}
+        indexes = [
+            built.get(cells.feature.tobytes()) or _SparseIndex.of(self.features, cells, rule.median)
+            for cells in layouts
+        ]
         return self._replace(indexes=indexes, index_of_tree=index_of_tree)
 
 
 class _SparseIndex(NamedTuple):
     """Row by row from ``starts``, the cells of a node's histogram that the row falls in, other than median bins."""
 
+    features: np.ndarray
     starts: np.ndarray
     bins: np.ndarray
 
     @classmethod
-    def of(cls, codes: np.ndarray, cells: Cells, median: np.ndarray) -> _SparseIndex:
-        codes = pick(codes, cells.feature, 1)
+    def of(cls, planes: BitPlanes, cells: Cells, median: np.ndarray) -> _SparseIndex:
+        codes = np.ascontiguousarray(planes.unpacked(cells.feature)[:, cells.feature])
         listed = np.flatnonzero(codes != median[cells.feature])
         bins = pick(codes + cells.start.astype(np.min_scalar_type(cells.count)), listed)
-        return cls(np.searchsorted(listed, np.arange(len(codes) + 1) * codes.shape[1]), bins)
+        return cls(cells.feature, np.searchsorted(listed, np.arange(len(codes) + 1) * codes.shape[1]), bins)
 
     def add_to(self, sums: np.ndarray, rows: np.ndarray, offsets: np.ndarray, amounts: np.ndarray) -> None:
         """Add each row's amount to ``sums`` at its offset plus each of its bins.
@@ -269,6 +279,10 @@ class _BoostingRule(GrowthRule):
 
     measures = 2
     size_measure = 1
+    shares_features = True
+
+    def codes(self, block: _ScoredBlock, features: np.ndarray) -> np.ndarray:
+        return block.features.unpacked(features)
 
     def child_draw(self, draw: np.ndarray, side: np.ndarray) -> np.ndarray:
         return draw

@@ -50,3 +50,28 @@ class FeatureColumns(NamedTuple):
         columns[self.is_coded] = pick(self.levels, codes + LEVELS * np.arange(len(codes))[:, None])
         columns[~self.is_coded] = self.plain[:, rows]
         return columns
+
+
+class BitPlanes(NamedTuple):
+    """Bin numbers in as few bits as each feature needs: per feature, a bitmap of rows for each bit, highest first."""
+
+    row_count: int
+    planes: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray) -> BitPlanes:
+        """Pack a rows-by-features matrix."""
+        masks = [(1 << np.arange(int(top).bit_length())[::-1, None]).astype(np.uint8) for top in codes.max(axis=0)]
+        planes = [np.packbits(column & own, axis=1) for column, own in zip(codes.T, masks)]
+        return cls(len(codes), np.concatenate(planes), np.cumsum([0, *map(len, planes)]))
+
+    def unpacked(self, features: np.ndarray) -> np.ndarray:
+        """The matrix, laid out by column, with zeros for all but the given ``features``."""
+        columns = np.zeros((len(self.starts) - 1, self.row_count), np.uint8)
+        for feature in np.unique(features):
+            column = columns[feature]
+            for plane in self.planes[self.starts[feature] : self.starts[feature + 1]]:
+                column += column
+                column += np.unpackbits(plane, count=self.row_count)
+        return columns.T

@@ -5,7 +5,9 @@ the open nodes and build histograms, ``reduceByKey`` adds these up, and the redu
 trees the same way, but for one model at a time, so that a search would repeat every pass 300 times; nor does it offer
 second-order boosting or a least size for splitting a node.
 
-Only the chosen splits are collected, and finished nodes are handed on whenever they amount to a piece.
+The chosen splits are collected, and finished nodes are handed on whenever they amount to a piece. Where a tree's nodes
+share their features, so are the histograms of the few largest nodes: the next pass then counts only the smaller child
+of each, and gets the larger one by subtraction.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ HISTOGRAM_BYTES_PER_RUN = 2**20
 NODES_PER_RUN = 1024
 TREES_PER_RUN = 10
 RUNS_PER_PASS = 128
+KEPT_HISTOGRAM_BYTES = 4 * 2**20
 BYTES_PER_REDUCER = 32 * 2**20
 
 # Every block pays for a histogram of each open node, so binned blocks are joined until they reach one of these sizes.
@@ -119,7 +122,7 @@ def grow(blocks: RDD, rule: GrowthRule) -> Iterator[Nodes]:
     waiting = _Growth.of_roots(rule).divided()
     while waiting:
         growth = waiting.pop()
-        growth = growth.extended(rule, _find_splits(blocks, rule, growth))
+        growth = growth.extended(rule, *_find_splits(blocks, rule, growth))
         if len(growth.open) and growth.next_size <= trees.PIECE_NODES:
             waiting.append(growth)
         else:
@@ -128,10 +131,14 @@ def grow(blocks: RDD, rule: GrowthRule) -> Iterator[Nodes]:
 
 
 class _Growth(NamedTuple):
-    """The records of some nodes, and which of them are ``open``, in the order of their trees."""
+    """The records of some nodes, and which of them are ``open``, in the order of their trees.
+
+    ``inherited`` pairs the place of an open node that is the larger of two children with the histogram of its parent.
+    """
 
     nodes: np.ndarray
     open: np.ndarray
+    inherited: Sequence[tuple[int, np.ndarray]] = ()
 
     @classmethod
     def of_roots(cls, rule: GrowthRule) -> _Growth:
@@ -143,7 +150,7 @@ class _Growth(NamedTuple):
     def next_size(self) -> int:
         return len(self.nodes) + 2 * len(self.open)
 
-    def extended(self, rule: GrowthRule, splits: Splits) -> _Growth:
+    def extended(self, rule: GrowthRule, splits: Splits, kept: dict[int, np.ndarray]) -> _Growth:
         """Settle the open nodes, add their children, and open those that may split in turn."""
         split = np.flatnonzero(splits.gain > 0)
         both, side = np.repeat(split, 2), np.arange(2 * len(split)) % 2
@@ -154,13 +161,21 @@ class _Growth(NamedTuple):
         sums = np.where(side, splits.total[:, both] - splits.left[:, both], splits.left[:, both])
         tree = children["tree"]
         is_open = (children["depth"] < rule.trees["max_depth"][tree]) & rule.may_split(sums, tree)
+        children["size"] = rule.value_and_size(sums, tree)[1]
+
+        inherited, open_places = [], np.cumsum(is_open) - 1
+        for place, histogram in kept.items():
+            left = 2 * split.searchsorted(place)
+            larger = left + children["size"][left : left + 2].argmax()
+            if is_open[larger]:
+                inherited.append((int(open_places[larger]), histogram))
 
         settled, sums = np.r_[self.open, numbers[~is_open]], np.c_[splits.total, sums[:, ~is_open]]
         nodes["value"][settled], nodes["size"][settled] = rule.value_and_size(sums, nodes["tree"][settled])
         nodes["left"][self.open[split]] = numbers[::2]
         for name, values in {"feature": splits.feature, "threshold": splits.bin, "gain": splits.gain}.items():
             nodes[name][self.open] = values
-        return _Growth(nodes, numbers[is_open])
+        return _Growth(nodes, numbers[is_open], inherited)
 
     def towards(self, wanted: np.ndarray) -> _Growth:
         """Only the ``wanted`` open nodes and the ways to them, which carry no values."""
@@ -189,30 +204,73 @@ class _Level(NamedTuple):
     runs: list[slice]
 
 
-def _find_splits(blocks: RDD, rule: GrowthRule, growth: _Growth) -> Splits:
-    """The best split of every open node, from as many passes as keep a task's histograms small."""
+class _Remainder(NamedTuple):
+    """The histogram at a ``place`` of a run is its ``parent``'s less the one that is counted at the place ``sibling``.
+
+    A sibling that is not in the run is counted at the node's own place.
+    """
+
+    place: int
+    sibling: int
+    parent: np.ndarray
+
+
+def _remainders(growth: _Growth, start: int, stop: int) -> list[_Remainder]:
+    """Those of a run's nodes that need not be counted."""
+    parents, found = growth.nodes["parent"][growth.open[start:stop]], []
+    for place, histogram in growth.inherited:
+        if start <= place < stop:
+            own = place - start
+            kin = np.flatnonzero(parents == parents[own])
+            found.append(_Remainder(own, kin[-1] if kin[0] == own else kin[0], histogram))
+    return found
+
+
+def _find_splits(blocks: RDD, rule: GrowthRule, growth: _Growth) -> tuple[Splits, dict[int, np.ndarray]]:
+    """The best split of every open node, from as many passes as keep a task's histograms small.
+
+    Also returns the histograms that are kept for the next level, by their places among the open nodes.
+    """
     tree, draw = growth.nodes["tree"][growth.open], growth.nodes["draw"][growth.open]
     sizes = 8 * rule.measures * rule.widths.mean() * rule.trees["features_tried"][tree]
     run_shares = np.maximum(sizes / HISTOGRAM_BYTES_PER_RUN, 1 / NODES_PER_RUN)
     is_cut = (np.diff(np.floor(np.cumsum(run_shares))) > 0) | (np.diff(tree // TREES_PER_RUN) > 0)
-    partitions, found = blocks.getNumPartitions(), []
+    has_grandchildren = growth.nodes["depth"][growth.open] + 1 < rule.trees["max_depth"][tree]
+    largest = np.flatnonzero(has_grandchildren & rule.shares_features)
+    largest = largest[np.argsort(-growth.nodes["size"][growth.open[largest]])]
+    is_kept = np.zeros(len(tree), bool)
+    is_kept[largest] = np.cumsum(sizes[largest]) <= KEPT_HISTOGRAM_BYTES
+    partitions, found, kept = blocks.getNumPartitions(), [], {}
     for bounds in batched(pairwise([0, *np.flatnonzero(is_cut) + 1, len(tree)]), RUNS_PER_PASS):
         served = slice(bounds[0][0], bounds[-1][1])
         runs = [slice(start - served.start, stop - served.start) for start, stop in bounds]
         level = _Level(tree[served], draw[served], runs)
-        histograms = blocks.flatMap(partial(_histograms, rule, level, Paths.to(growth.nodes, growth.open[served])))
+        remainders = [_remainders(growth, *bound) for bound in bounds]
+        paths = _without_remainders(Paths.to(growth.nodes, growth.open[served]), runs, remainders)
+        histograms = blocks.flatMap(partial(_histograms, rule, level, paths))
         reducers = math.ceil(sizes[served].sum() * partitions / BYTES_PER_REDUCER)
-        chosen = histograms.reduceByKey(_add, min(len(runs), reducers)).map(partial(_choose_splits, rule, level))
-        found += [splits for _, splits in sorted(chosen.collect())]
+        totals = histograms.reduceByKey(_add, min(len(runs), reducers))
+        chosen = totals.map(partial(_choose_splits, rule, level, remainders, is_kept[served]))
+        for number, splits, own in sorted(chosen.collect()):
+            found.append(splits)
+            kept |= {bounds[number][0] + place: histogram for place, histogram in own.items()}
         chosen.cleanShuffleDependencies()
-    return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)])
+    return Splits(*[np.concatenate(parts, axis=-1) for parts in zip(*found)]), kept
+
+
+def _without_remainders(paths: Paths, runs: Sequence[slice], remainders: Sequence[Sequence[_Remainder]]) -> Paths:
+    to_sibling, to_nowhere = [], []
+    for run, own in zip(runs, remainders):
+        for place, sibling, _ in own:
+            (to_sibling if place == sibling else to_nowhere).append(run.start + place)
+    return paths.diverted(to_sibling, to_nowhere)
 
 
 def _histograms(rule: GrowthRule, level: _Level, paths: Paths, block: Block) -> Iterator[tuple[int, np.ndarray]]:
     """A block's histogram for each run."""
     held_out, of_root = np.unique(rule.trees["held_out"][paths.trees], return_inverse=True)
     at_roots = np.packbits(block.folds != held_out[:, None], axis=1)[of_root]
-    outcomes = paths.outcome_bitmaps(block.features)
+    outcomes = paths.outcome_bitmaps(rule.codes(block, paths.features))
     for number, run in enumerate(level.runs):
         row, node = paths.occupants(run, at_roots, outcomes)
         histogram = rule.histogram(block, row, node, level.tree[run], rule.cells(level.tree[run], level.draw[run]))
@@ -224,7 +282,22 @@ def _add(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.add(some, others, dtype=np.int64)
 
 
-def _choose_splits(rule: GrowthRule, level: _Level, total: tuple[int, np.ndarray]) -> tuple[int, Splits]:
-    number, histogram = total
-    tree, draw = level.tree[level.runs[number]], level.draw[level.runs[number]]
-    return number, rule.best_splits(tree, rule.cells(tree, draw), histogram.astype(np.int64, copy=False))
+def _choose_splits(
+    rule: GrowthRule,
+    level: _Level,
+    remainders: Sequence[Sequence[_Remainder]],
+    is_kept: np.ndarray,
+    total: tuple[int, np.ndarray],
+) -> tuple[int, Splits, dict[int, np.ndarray]]:
+    number, histogram = total[0], total[1].astype(np.int64)
+    run = level.runs[number]
+    cells = rule.cells(level.tree[run], level.draw[run])
+    bounds = np.r_[0, np.cumsum(cells.per_node)]
+
+    def of_node(place: int) -> np.ndarray:
+        return histogram[:, bounds[place] : bounds[place + 1]]
+
+    for place, sibling, parent in remainders[number]:
+        of_node(place)[:] = parent - of_node(sibling)
+    splits = rule.best_splits(level.tree[run], cells, histogram)
+    return number, splits, {place: of_node(place) for place in np.flatnonzero(is_kept[run] & (splits.gain > 0))}

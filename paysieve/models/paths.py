@@ -42,14 +42,31 @@ class Paths(NamedTuple):
         outcomes = [(2 * distinct.searchsorted(test) + side).astype(np.int32) for test, side in zip(tests, sides)]
         return cls(nodes["tree"][wanted], distinct, parents, outcomes)
 
+    @property
+    def features(self) -> np.ndarray:
+        """The feature of each test."""
+        return self.tests // BIN_CODES
+
+    def diverted(self, to_sibling: list[int], to_nowhere: list[int]) -> Paths:
+        """Give some of the wanted nodes the rows of their siblings instead of their own, and others no rows."""
+        if not self.outcomes:
+            return self
+        last = self.outcomes[0].copy()
+        last[to_sibling] ^= 1
+        last[to_nowhere] = 2 * len(self.tests)
+        return self._replace(outcomes=[last, *self.outcomes[1:]])
+
     def outcome_bitmaps(self, codes: np.ndarray) -> np.ndarray:
-        """For each test in turn, a bitmap of the rows of ``codes`` that go left, and one of those that go right."""
+        """For each test in turn, a bitmap of the rows of ``codes`` that go left, and one of those that go right.
+
+        An empty bitmap comes last.
+        """
         features, bins = np.divmod(self.tests, BIN_CODES)
-        bitmaps = np.empty((2 * len(self.tests), -(-len(codes) // 8)), np.uint8)
+        bitmaps = np.zeros((2 * len(self.tests) + 1, -(-len(codes) // 8)), np.uint8)
         for feature, first, count in zip(*np.unique(features, return_index=True, return_counts=True)):
             own = slice(first, first + count)
             bitmaps[::2][own] = np.packbits(codes[:, feature].copy() <= bins[own, None].astype(np.uint8), axis=1)
-        bitmaps[1::2] = ~bitmaps[::2]
+        bitmaps[1::2] = ~bitmaps[:-1:2]
         return bitmaps
 
     def occupants(self, run: slice, at_roots: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

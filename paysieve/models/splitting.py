@@ -49,6 +49,8 @@ class GrowthRule(ABC):
     ``trees`` is a record array of the trees that grow together. It has at least ``held_out``, ``max_depth``,
     ``features_tried`` and the ``draw`` that seeds the choice of features at the root.
     Statistics are arrays with one row per measure, such as row count and fraud count.
+    With ``shares_features``, all nodes of a tree have the same features, so two children's histograms add up to their
+    parent's.
     """
 
     trees: np.ndarray
@@ -57,6 +59,11 @@ class GrowthRule(ABC):
 
     measures = 0
     size_measure = 0
+    shares_features = False
+
+    def codes(self, block: Block, features: np.ndarray) -> np.ndarray:
+        """A block's bin numbers, rows by features. Only those of the given ``features`` will be read."""
+        return block.features
 
     @abstractmethod
     def child_draw(self, draw: np.ndarray, side: np.ndarray) -> np.ndarray:

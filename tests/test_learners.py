@@ -353,3 +353,20 @@ def test_a_partitions_rows_share_one_binned_block_and_large_nodes_are_counted_ex
     settings = ForestSettings(trees=1, max_features="all", bootstrap=False, max_depth=6)
     expected = brute_force.tree_probabilities(features, labels, settings)
     np.testing.assert_allclose(FOREST.fit(training, settings).probability(features), expected)
+
+
+@pytest.mark.parametrize(("run_bytes", "share"), [(2**20, 0.6), (3000, 0.8)], ids=["same-run", "separate-runs"])
+def test_subtracting_siblings_spares_rows_and_changes_no_boosted_tree(spark, training, monkeypatch, run_bytes, share):
+    settings, visited = BoostingSettings(trees=2, max_depth=5), spark.sparkContext.accumulator(0)
+
+    class CountingRule(boosting._BoostingRule):
+        def histogram(self, block, row, *arguments):
+            visited.add(len(row))
+            return super().histogram(block, row, *arguments)
+
+    monkeypatch.setattr(boosting, "_BoostingRule", CountingRule)
+    monkeypatch.setattr(growth, "HISTOGRAM_BYTES_PER_RUN", run_bytes)
+    subtracted, visits = all_nodes(BOOSTED.fit(training, settings)), visited.value
+    monkeypatch.setattr(growth, "KEPT_HISTOGRAM_BYTES", 0)
+    np.testing.assert_equal(tuple(subtracted), tuple(all_nodes(BOOSTED.fit(training, settings))))
+    assert visits < share * (visited.value - visits)
