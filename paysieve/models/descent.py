@@ -4,12 +4,15 @@ Unscaled features range from 0/1 flags to times in the millions, and neighbourin
 so plain L-BFGS needs hundreds of passes. This one sets out from the Hessian's diagonal blocks, each over ``BAND``
 neighbouring features, which it measures anew after 0, 1, 2, 4, 8... steps. A pass costs time in proportion to the
 number of features, however many there are.
+
+Fits on the same rows with neighbouring penalties give most rows nearly the same curvature, so each takes over the
+blocks of the one before it and corrects them for the rows that differ. Losses and gradients are always exact.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -23,6 +26,10 @@ from paysieve.models.training import Block, TrainingSet, Trial
 BAND = 256
 MEMORY = 30
 ROWS_PER_PRODUCT = 1024
+# A row's curvature is taken over from another fit while it is right to within this share.
+CURVATURE_SLACK = 0.05
+# A correction that takes back nearly all of a row's curvature would leave mostly rounding errors.
+LEAST_CURVATURE_LEFT = 1e-4
 SUFFICIENT_DECREASE = 1e-4
 SMALLEST_STEP = 2.0**-30
 
@@ -151,15 +158,33 @@ def _loss_derivatives(probes: Sequence[_Probe], centre: np.ndarray, block: Block
     for start in range(0, len(block.labels), ROWS_PER_PRODUCT):
         rows = slice(start, start + ROWS_PER_PRODUCT)
         signs, counts = 1.0 - 2 * block.labels[rows], block.folds[rows] != held_out[:, None]
-        design = np.ones((len(signs), points.shape[1]))
+        design = np.ones((len(signs), points.shape[1]), order="F")
         np.subtract(block.features.unpacked(rows).T, centre, out=design[:, 1:])
         against = signs * (points @ design.T)
         errors = sigmoid(against) * counts
-        losses += (np.logaddexp(0, against) * counts).sum(axis=1)
+        losses += ((np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))) * counts).sum(axis=1)
         gradients += (signs * errors) @ design
-        for fit, sums in bands.items():
-            weighted = design[counts[fit]]
-            weighted *= np.sqrt(errors[fit] * (1 - errors[fit]))[counts[fit], None]
-            for total, part in zip(sums, _in_bands(weighted)):
-                total += part.T @ part
+        for fold in np.unique(held_out[wanted]):
+            fits = np.flatnonzero(wanted & (held_out == fold))
+            own = np.flatnonzero(counts[fits[0]])
+            curvatures = (errors[fits] * (1 - errors[fits]))[:, own]
+            for fit, parts in zip(fits, _hessian_bands(np.ascontiguousarray(design[own]), curvatures)):
+                for total, part in zip(bands[fit], parts):
+                    total += part
     return [(fit, [losses[fit], gradients[fit], *bands.get(fit, ())]) for fit in range(len(points))]
+
+
+def _hessian_bands(design: np.ndarray, curvatures: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For each fit's ``curvatures`` of the same rows, the Hessian's diagonal blocks to within ``CURVATURE_SLACK``."""
+    bands, counted, highest = [], np.zeros(len(design)), np.zeros(len(design))
+    for curvature in curvatures:
+        change = curvature - counted
+        stale = np.flatnonzero(np.abs(change) > CURVATURE_SLACK * curvature)
+        if not bands or 3 * len(stale) > len(design) or (curvature < LEAST_CURVATURE_LEFT * highest).any():
+            bands = [part.T @ part for part in _in_bands(design * np.sqrt(curvature)[:, None])]
+            counted, highest = curvature.copy(), curvature
+        elif len(stale):
+            bands = [band + (part.T * change[stale]) @ part for band, part in zip(bands, _in_bands(design[stale]))]
+            counted[stale] = curvature[stale]
+            highest = np.maximum(highest, counted)
+        yield bands
