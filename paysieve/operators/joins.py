@@ -93,8 +93,11 @@ def combine_columns(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFr
 
 
 def attach_label(rows: DataFrame, labels: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
-    """Add each row's label, null where it is unknown. The key must be unique in ``labels``."""
-    return rows.join(labels.select(key, label), key, "left")
+    """Add each row's label, null where it is unknown. The key must be unique in ``labels``.
+
+    The labels are never broadcast: Spark underrates the size of two columns of a wide table many times over.
+    """
+    return rows.join(labels.select(key, label).hint("merge"), key, "left")
 
 
 def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -88,3 +88,10 @@ def test_a_lookup_gives_the_rows_of_a_join_from_its_broadcast_and_its_shuffled_p
     rows = table(spark, [(key,) for key in [1] * 20 + [2, 2, 3, None]], "key int")
     counts = rows.where("key <> 3").groupBy("key").count()
     assert_rows(joins.look_up(rows, counts, "key", "count"), [(1, 20)] * 20 + [(2, 2)] * 2)
+
+
+def test_labels_are_attached_without_being_broadcast(spark):
+    rows = table(spark, [(1,), (1,), (2,), (None,)], "transactionid long")
+    labelled = joins.attach_label(rows, table(spark, [(1, 1), (3, 0)], "transactionid long, isfraud int"))
+    assert "Broadcast" not in physical_plan(labelled)
+    assert_rows(labelled, [(1, 1), (1, 1), (2, None), (None, None)])
