@@ -1,5 +1,6 @@
 """Fitting, tuning and inspecting classifiers. Models learn from the earliest four fifths of the labelled rows."""
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -30,6 +31,9 @@ from paysieve.workspace import leaves_only_its_result, run_together, spread, sto
 JOURNAL = "search"
 BACKTEST_PIECES = 5
 
+# MLlib caches four bytes for every feature of a row, however well its files compress.
+MLLIB_VALUES_PER_TASK = 2**24
+
 
 @leaves_only_its_result
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +67,12 @@ def mllib_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Every validation payment's fraud probability from a stock MLlib forest, as a yardstick for tuned models."""
     data = PreparedData.read(spark, folder)
     fit_rows, validation = (data.split(name).withColumn(FEATURES, feature_vector()) for name in (FIT, VALIDATION))
-    model = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, seed=42).fit(stored(fit_rows, "training"))
+    fit_rows = stored(fit_rows, "training")
+    tasks = math.ceil(fit_rows.count() * len(data.preparation.feature_names) / MLLIB_VALUES_PER_TASK)
+    if tasks > fit_rows.rdd.getNumPartitions():
+        # The bootstrap draws by a row's place in its partition, so a retried task must see the same order.
+        fit_rows = fit_rows.repartition(tasks, KEY).sortWithinPartitions(KEY)
+    model = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, seed=42).fit(fit_rows)
     return model.transform(validation).select(
         KEY, LABEL, positive_probability(model.getProbabilityCol()).alias(PROBABILITY)
     )
