@@ -4,9 +4,6 @@ Unscaled features range from 0/1 flags to times in the millions, and neighbourin
 so plain L-BFGS needs hundreds of passes. This one sets out from the Hessian's diagonal blocks, each over ``BAND``
 neighbouring features, which it measures anew after 0, 1, 2, 4, 8... steps. A pass costs time in proportion to the
 number of features, however many there are.
-
-Fits on the same rows with neighbouring penalties give most rows nearly the same curvature, so each takes over the
-blocks of the one before it and corrects them for the rows that differ. Losses and gradients are always exact.
 """
 
 from __future__ import annotations
@@ -26,10 +23,6 @@ from paysieve.models.training import Block, TrainingSet, Trial
 BAND = 256
 MEMORY = 30
 ROWS_PER_PRODUCT = 1024
-# A row's curvature is taken over from another fit while it is right to within this share.
-CURVATURE_SLACK = 0.05
-# A correction that takes back nearly all of a row's curvature would leave mostly rounding errors.
-LEAST_CURVATURE_LEFT = 1e-4
 SUFFICIENT_DECREASE = 1e-4
 SMALLEST_STEP = 2.0**-30
 
@@ -175,16 +168,10 @@ def _loss_derivatives(probes: Sequence[_Probe], centre: np.ndarray, block: Block
 
 
 def _hessian_bands(design: np.ndarray, curvatures: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """For each fit's ``curvatures`` of the same rows, the Hessian's diagonal blocks to within ``CURVATURE_SLACK``."""
-    bands, counted, highest = [], np.zeros(len(design)), np.zeros(len(design))
-    for curvature in curvatures:
-        change = curvature - counted
-        stale = np.flatnonzero(np.abs(change) > CURVATURE_SLACK * curvature)
-        if not bands or 3 * len(stale) > len(design) or (curvature < LEAST_CURVATURE_LEFT * highest).any():
-            bands = [part.T @ part for part in _in_bands(design * np.sqrt(curvature)[:, None])]
-            counted, highest = curvature.copy(), curvature
-        elif len(stale):
-            bands = [band + (part.T * change[stale]) @ part for band, part in zip(bands, _in_bands(design[stale]))]
-            counted[stale] = curvature[stale]
-            highest = np.maximum(highest, counted)
+    """The Hessian's diagonal blocks for each fit's ``curvatures`` of the same rows. Fits at one point share them."""
+    weighted = np.empty_like(design)
+    for number, curvature in enumerate(curvatures):
+        if not number or (curvature != curvatures[number - 1]).any():
+            np.multiply(design, np.sqrt(curvature)[:, None], out=weighted)
+            bands = [part.T @ part for part in _in_bands(weighted)]
         yield bands

@@ -1,18 +1,15 @@
-"""Sharing the work on the Hessians of neighbouring logistic fits."""
+"""Sharing the work on the Hessians of logistic fits on the same rows."""
 
 import numpy as np
 
 from paysieve.models import descent
 
 
-def test_like_fits_share_a_hessian_that_stays_within_the_slack_in_every_direction():
+def test_fits_at_one_point_share_a_hessian_and_every_hessian_is_exact():
     random = np.random.default_rng(4)
-    design, first = random.normal(size=(300, 5)), random.uniform(0.01, 0.25, 300)
-    design[10:, 0] = 0
-    is_rare = design[:, 0] != 0
-    curvatures = first * np.array([np.where(is_rare, rare, 1.02) for rare in (1, 1.01, 0.1, 1e-20, 3)])
+    design = random.normal(size=(300, 5))
+    curvatures = np.outer([1, 1, 1.001, 1e-20], random.uniform(0.01, 0.25, 300))
     found = [band for (band,) in descent._hessian_bands(design, curvatures)]
     assert found[1] is found[0]
-    for band, curvature in zip(found, curvatures):
-        ratios = np.linalg.eigvals(np.linalg.solve((design.T * curvature) @ design, band))
-        np.testing.assert_allclose(ratios, 1, atol=descent.CURVATURE_SLACK)
+    for band, curvature in zip(found, curvatures, strict=True):
+        np.testing.assert_allclose(band, (design.T * curvature) @ design, rtol=1e-10)
