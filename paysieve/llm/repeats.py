@@ -9,7 +9,8 @@ one machine, so windows are dealt to shards instead, in such a way that equal wi
    *passage*. Rare anchors go to the place that first holds them, so a copied text stays in one piece. Common anchors
    get a route each, and the windows of very common anchors are routed one by one, so no route outgrows a task.
 3. A shard is a few whole routes. Its suffix array and common prefixes put equal windows side by side, and all but
-   those of the first document are reported back to their blocks.
+   those of the first document are reported back to their blocks. The commoner a copied text is, the shorter its
+   passages are, so a task joins the runs that touch and sends a block many of them in one row.
 
 Hashes only decide where bytes are compared, so a collision costs time and never changes a result.
 """
@@ -36,11 +37,13 @@ ANCHOR_BYTES = 24
 PASSAGE_WINDOWS = 2048
 HASHING_STEP = 1 << 15
 BLOCKS_PER_COMBINER = 1024
+RUNS_PER_REPORT = 1 << 19
 MAX_CHARACTER_BYTES = 4
 SEPARATOR = 0xFF
 LAST_ID = np.iinfo(np.int64).max
 
 PASSAGE_FIELDS = "route long, passage binary, doc_id long, block int, start long, windows long"
+REPORT_FIELDS = "block int, starts array<long>, windows array<long>"
 RESULT_FIELDS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -77,9 +80,7 @@ def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings(), *
     census = blocks.census(partial(_anchor_places, settings.width))
     passages = blocks.beside(census, partial(_passages, settings), StructType.fromDDL(PASSAGE_FIELDS))
     shards = _without_later_copies(passages).repartition(task_count(docs.sparkSession), "route")
-    repeated = shards.sortWithinPartitions("route").mapInArrow(
-        partial(_search_shards, settings), "block int, start long, windows long"
-    )
+    repeated = shards.sortWithinPartitions("route").mapInArrow(partial(_search_shards, settings), REPORT_FIELDS)
     schema = StructType([*StructType.fromDDL(RESULT_FIELDS), *docs.select(*carried).schema])
     return blocks.beside(repeated, partial(_cut, settings), schema)
 
@@ -255,6 +256,36 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 
 
 def _search_shards(settings: RepeatSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Report the repeated windows of a task's passages, whenever ``RUNS_PER_REPORT`` runs of them are found."""
+    found, count = [], 0
+    for runs in _repeated_runs(settings, batches):
+        found.append(runs)
+        count += len(runs)
+        if count >= RUNS_PER_REPORT:
+            yield _report(found)
+            found, count = [], 0
+    if count:
+        yield _report(found)
+
+
+def _report(found: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row per block with its runs of windows. Runs that touch become one; those of two texts never touch."""
+    blocks, starts, windows = (np.concatenate([runs[name] for runs in found]) for name in ("block", "start", "windows"))
+    order = np.lexsort((starts, blocks))
+    blocks, starts, windows = blocks[order], starts[order], windows[order]
+    firsts = np.flatnonzero(np.r_[True, (np.diff(blocks) != 0) | (np.diff(starts) != windows[:-1])])
+    blocks, starts, windows = blocks[firsts], starts[firsts], np.add.reduceat(windows, firsts)
+    offsets = np.append(run_starts(blocks), len(blocks))
+    return pa.record_batch(
+        {
+            "block": blocks[offsets[:-1]],
+            "starts": pa.ListArray.from_arrays(offsets, starts),
+            "windows": pa.ListArray.from_arrays(offsets, windows),
+        }
+    )
+
+
+def _repeated_runs(settings: RepeatSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _shards(batches, settings.shard_bytes):
         yield from table.filter(pc.invert(table["is_open"])).select(["block", "start", "windows"]).to_batches()
         rows = table.filter(table["is_open"])
@@ -267,9 +298,10 @@ def _search_shards(settings: RepeatSettings, batches: Iterable[pa.RecordBatch])
 
 def _cut(settings: RepeatSettings, block: pa.Table, repeated: pa.Table) -> dict:
     """Merge a block's runs of repeated windows into spans of bytes, and take these out of its texts."""
-    text, repeated = _text_of(block, "text", settings.width), repeated.sort_by("start")
-    starts = repeated["start"].to_numpy()
-    ends = np.maximum.accumulate(starts + repeated["windows"].to_numpy() + settings.width - 1)
+    text = _text_of(block, "text", settings.width)
+    runs = pa.table({name: pc.list_flatten(repeated[name]) for name in ("starts", "windows")}).sort_by("starts")
+    starts = runs["starts"].to_numpy()
+    ends = np.maximum.accumulate(starts + runs["windows"].to_numpy() + settings.width - 1)
     owners = text.string_at(starts)
     if settings.whole_characters:
         is_inside = np.append(text.data >> 6 == 0b10, False)

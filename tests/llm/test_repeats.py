@@ -8,8 +8,10 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from paysieve.llm.census import Blocks
 from paysieve.llm.repeats import RepeatSettings, find_repeats, remove_repeats
 from paysieve.llm.suffix_array import permuted_lcp, suffix_array
+from paysieve.workspace import task_count
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENT, prose
 from tests.support import assert_rows, table
@@ -58,3 +60,17 @@ def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     rows = [(1, f"{shared}é", 0, "a"), (2, f"new {shared}è!", 0, "b"), (3, f" {shared}", 0, "c"), (4, None, None, None)]
     cut = remove_repeats(table(spark, rows, f"{DOCUMENT}, n_chars long, spans string"))
     assert_rows(cut, [rows[0], (2, "new !", 5, "b"), rows[3]])
+
+
+def test_a_common_passage_is_reported_in_one_row_per_task_and_block(spark, monkeypatch):
+    rows, sent, beside = [(doc_id, f"{doc_id} {prose(1, 200)}") for doc_id in range(100)], [], Blocks.beside
+
+    def recorded(blocks, other, *arguments):
+        sent.append((blocks.count, other))
+        return beside(blocks, other, *arguments)
+
+    monkeypatch.setattr(Blocks, "beside", recorded)
+    found = find_repeats(table(spark, rows, DOCUMENT), RepeatSettings(common_anchor=10)).collect()
+    block_count, reports = sent[-1]
+    assert sorted(found) == sorted(brute_force.repeats(rows, 50))
+    assert reports.count() <= block_count * task_count(spark)
