@@ -1,5 +1,7 @@
 """Storing the nodes of trees."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import SparkSession
 
@@ -13,3 +15,18 @@ def test_nodes_are_stored_exactly_without_becoming_a_local_table(spark, monkeypa
     monkeypatch.delattr(SparkSession, "createDataFrame")
     (piece,) = store_nodes(spark, [nodes])
     np.testing.assert_equal(tuple(piece.load(spark)), tuple(nodes))
+
+
+def test_a_router_is_built_in_little_memory_and_no_value_leads_past_a_leaf():
+    number = np.arange(300_000, dtype=np.int32)
+    is_root, zeros = number % 3 == 0, np.zeros(len(number))
+    stumps = Nodes(number // 3, 1 - is_root, 0 * number, zeros, np.where(is_root, number + 1, LEAF), *[zeros] * 3)
+    tracemalloc.start()
+    try:
+        router = stumps.router()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * len(number)
+    features = np.array([[-np.inf], [0.0], [np.nan], [1e-300], [np.inf]])
+    assert router.leaves(np.array([0, 3]), features).tolist() == [[1, 1, 1, 2, 2], [4, 4, 4, 5, 5]]
