@@ -9,7 +9,7 @@ number of features, however many there are.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -17,12 +17,18 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from paysieve.models.arrays import sigmoid
+from paysieve.models.arrays import pick, sigmoid
 from paysieve.models.training import Block, TrainingSet, Trial
 
 BAND = 256
 MEMORY = 30
 ROWS_PER_PRODUCT = 1024
+# From this many Hessians on it pays to pick out each column's unusual rows, and to take more rows at a time.
+MANY_HESSIANS = 5
+ROWS_PER_SHARED_PRODUCT = 8192
+ROWS_PER_COPY = 256
+# How many rows suggest a column's usual value. A wrong guess costs only time.
+ROWS_PER_GUESS = 64
 SUFFICIENT_DECREASE = 1e-4
 SMALLEST_STEP = 2.0**-30
 
@@ -148,8 +154,9 @@ def _loss_derivatives(probes: Sequence[_Probe], centre: np.ndarray, block: Block
     points, held_out, _, wanted = map(np.array, zip(*probes))
     losses, gradients = np.zeros(len(points)), np.zeros(points.shape)
     bands = {fit: [np.zeros((len(part), len(part))) for part in _in_bands(points[0])] for fit in np.flatnonzero(wanted)}
-    for start in range(0, len(block.labels), ROWS_PER_PRODUCT):
-        rows = slice(start, start + ROWS_PER_PRODUCT)
+    step = ROWS_PER_PRODUCT if len(bands) < MANY_HESSIANS else ROWS_PER_SHARED_PRODUCT
+    for start in range(0, len(block.labels), step):
+        rows = slice(start, start + step)
         signs, counts = 1.0 - 2 * block.labels[rows], block.folds[rows] != held_out[:, None]
         design = np.ones((len(signs), points.shape[1]), order="F")
         np.subtract(block.features.unpacked(rows).T, centre, out=design[:, 1:])
@@ -157,21 +164,59 @@ def _loss_derivatives(probes: Sequence[_Probe], centre: np.ndarray, block: Block
         errors = sigmoid(against) * counts
         losses += ((np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))) * counts).sum(axis=1)
         gradients += (signs * errors) @ design
-        for fold in np.unique(held_out[wanted]):
-            fits = np.flatnonzero(wanted & (held_out == fold))
-            own = np.flatnonzero(counts[fits[0]])
-            curvatures = (errors[fits] * (1 - errors[fits]))[:, own]
-            for fit, parts in zip(fits, _hessian_bands(np.ascontiguousarray(design[own]), curvatures)):
-                for total, part in zip(bands[fit], parts):
+        if bands:
+            for totals, parts in zip(bands.values(), _hessian_bands(design, errors[wanted] * (1 - errors[wanted]))):
+                for total, part in zip(totals, parts):
                     total += part
     return [(fit, [losses[fit], gradients[fit], *bands.get(fit, ())]) for fit in range(len(points))]
 
 
-def _hessian_bands(design: np.ndarray, curvatures: np.ndarray) -> Iterator[list[np.ndarray]]:
+def _hessian_bands(design: np.ndarray, curvatures: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """The Hessian's diagonal blocks for each fit's ``curvatures`` of the same rows. Fits at one point share them."""
-    weighted = np.empty_like(design)
-    for number, curvature in enumerate(curvatures):
-        if not number or (curvature != curvatures[number - 1]).any():
-            np.multiply(design, np.sqrt(curvature)[:, None], out=weighted)
-            bands = [part.T @ part for part in _in_bands(weighted)]
-        yield bands
+    is_new = np.r_[True, (curvatures[1:] != curvatures[:-1]).any(axis=1)]
+    products = _dense_products if is_new.sum() < MANY_HESSIANS else _sparse_products
+    distinct = list(zip(*[products(part, curvatures[is_new]) for part in _in_bands(design)]))
+    return [distinct[number] for number in np.cumsum(is_new) - 1]
+
+
+def _dense_products(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``design.T @ diag(w) @ design`` for each row ``w`` of ``weights``."""
+    weighted = (design * root[:, None] for root in np.sqrt(weights))
+    return np.array([part.T @ part for part in weighted])
+
+
+def _sparse_products(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The same sums as ``_dense_products``, from far fewer terms.
+
+    Flags, counts and filled gaps have one usual value in most rows. With that taken off, a column's products need only
+    its other rows, which are picked once for all the weights. The usual values are put back into the sums at the end.
+    """
+    columns, row_count = design.T, len(design)
+    usual = np.median(columns[:, :: row_count // ROWS_PER_GUESS + 1], axis=1)
+    is_unusual = columns != usual[:, None]
+    counts = np.count_nonzero(is_unusual, axis=1)
+    is_full, order = counts > row_count / 2, np.argsort(-counts, kind="stable")
+    usual[is_full] = 0
+
+    # A column of ones comes first, and then the others from the fullest to the emptiest.
+    shifted = np.ones((row_count, len(order) + 1))
+    for start in range(0, row_count, ROWS_PER_COPY):
+        rows = slice(start, start + ROWS_PER_COPY)
+        shifted[rows, 1:] = (columns[order, rows] - usual[order, None]).T
+    full, products = 1 + is_full.sum(), np.zeros((len(weights), len(order) + 1, len(order) + 1))
+    products[:, :full, :full] = _dense_products(np.asfortranarray(shifted[:, :full]), weights)
+    by_row = weights.T.copy()
+    for place in range(full, 1 + np.count_nonzero(counts)):
+        rows = np.flatnonzero(is_unusual[order[place - 1]])
+        own = shifted[rows, : place + 1]
+        sums = (pick(by_row, rows, 0) * own[:, -1:]).T @ own
+        products[:, place, : place + 1] = products[:, : place + 1, place] = sums
+
+    places = 1 + np.argsort(order)
+    halves = products[:, 0, places] + products[:, 0, :1] * usual / 2
+    restored = np.empty((len(weights), len(order), len(order)))
+    for result, product, half in zip(restored, products, halves):
+        result[:] = pick(pick(product, places, 0), places, 1) + np.c_[half, usual] @ np.c_[usual, half].T
+        # Cancellation must not leave a sum of squares below its own rounding error.
+        np.fill_diagonal(result, np.maximum(result.diagonal(), np.finfo(float).eps * product.diagonal()[places]))
+    return restored

@@ -13,3 +13,28 @@ def test_fits_at_one_point_share_a_hessian_and_every_hessian_is_exact():
     assert found[1] is found[0]
     for band, curvature in zip(found, curvatures, strict=True):
         np.testing.assert_allclose(band, (design.T * curvature) @ design, rtol=1e-10)
+
+
+def test_hessians_of_mostly_constant_columns_are_exact_and_need_few_products():
+    class Counted(np.ndarray):
+        """Counts the multiplications in the matrix products that it, or anything made from it, takes part in."""
+
+        products = 0
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            if ufunc is np.matmul:
+                Counted.products += inputs[0].size * inputs[1].shape[-1]
+            options |= {"out": tuple(map(np.asarray, options["out"]))} if "out" in options else {}
+            return np.asarray(getattr(ufunc, method)(*map(np.asarray, inputs), **options)).view(Counted)
+
+    random = np.random.default_rng(6)
+    rare = random.integers(1, 9, (2000, 60)) * (random.random((2000, 60)) < 0.05)
+    features = np.c_[1e7 * random.random(2000), rare, 1e6 - rare[:, 0], np.full(2000, 3.0)]
+    design = np.c_[np.ones(2000), features - features.mean(axis=0)]
+    curvatures = random.uniform(0, 0.25, (6, 2000)) * (np.arange(2000) % 6 != np.arange(6)[:, None])
+    found = list(descent._hessian_bands(design.view(Counted), curvatures.view(Counted)))
+    assert 0 < Counted.products < curvatures.size * design.shape[1] ** 2 / 10
+    for (band,), curvature in zip(found, curvatures, strict=True):
+        expected = (design.T * curvature) @ design
+        scales = np.sqrt(np.outer(expected.diagonal(), expected.diagonal()))
+        assert (np.abs(np.asarray(band) - expected) <= 1e-12 * scales).all()
