@@ -28,6 +28,8 @@ CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 WORTHWHILE_ROWS = 12_000
 MAX_BLOCK_ROWS = 2**16
 MAX_BLOCK_VALUES = 2**21
+# A task reads its whole cached partition in every pass, at one to eight bytes for each value.
+VALUES_PER_TASK = 2**26
 
 _ROW_FIELDS = {"row_hashes": np.int64, "labels": np.int8, "folds": np.int16}
 _BLOCK_FIELDS = [*_ROW_FIELDS, *FeatureColumns._fields]
@@ -111,7 +113,10 @@ class TrainingSet:
         return replace(self, rows=rows.drop("digest"), digest=rows.agg(F.bit_xor("digest")).first()[0])
 
     def blocks(self) -> RDD[Block]:
-        """The rows as blocks of bounded size, where they are.
+        """The rows as blocks of bounded size.
+
+        They stay where they are, unless a core's share exceeds ``VALUES_PER_TASK``. Then the packed blocks are dealt
+        out to more tasks, because the size of a compressed file says little about the size of its rows.
 
         Learners work on this RDD, as MLlib's do: they make hundreds of short passes over the same cached arrays, and
         planning a query for each would cost more than the pass.
@@ -119,7 +124,10 @@ class TrainingSet:
         ship_library(self.spark)
         rows = self.rows.select(F.xxhash64(KEY), F.col(LABEL).cast("int"), FOLD, F.col(FEATURES).cast("array<double>"))
         fields = ", ".join(f"{name} binary" for name in _BLOCK_FIELDS)
-        return rows.mapInArrow(partial(_packed_blocks, self.feature_count), fields).rdd.map(_block_of)
+        packed = rows.mapInArrow(partial(_packed_blocks, self.feature_count), fields)
+        cores = self.spark.sparkContext.defaultParallelism
+        waves = math.ceil(self.row_count * self.feature_count / (VALUES_PER_TASK * cores))
+        return (packed.repartition(waves * cores, "row_hashes") if waves > 1 else packed).rdd.map(_block_of)
 
     def means(self, blocks: RDD[Block] | None = None) -> np.ndarray:
         """Each feature's mean. Pass the set's ``blocks`` if they are cached."""

@@ -17,3 +17,15 @@ def test_cached_blocks_are_compact_and_keep_every_value(spark):
     assert len(pickle.dumps(block)) < features.nbytes / 4
     np.testing.assert_array_equal(block.features.unpacked().T, features)
     np.testing.assert_array_equal(block.labels, np.arange(8000) % 2)
+
+
+def test_more_rows_lead_to_more_tasks_and_every_row_is_kept_once(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("paysieve.models.training.VALUES_PER_TASK", 100, raising=False)
+    for waves in (1, 3):
+        rows = spark.range(50 * cores * waves, numPartitions=cores)
+        rows = rows.selectExpr("id AS transactionid", "id % 2 AS isfraud", "array(double(id), 1D) AS features")
+        blocks = TrainingSet.of(rows, 2).blocks()
+        assert blocks.getNumPartitions() == cores * waves
+        found = [pair for block in blocks.collect() for pair in zip(block.features.unpacked()[0], block.labels)]
+        assert sorted(found) == [(key, key % 2) for key in range(50 * cores * waves)]
