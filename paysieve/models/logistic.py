@@ -88,9 +88,9 @@ def candidates(count: int = CANDIDATE_COUNT) -> list[LogisticSettings]:
 
 def fit_trials(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[dict[Trial, LogisticModel]]:
     """Fit all the trials, yielding them batch by batch as they finish."""
-    blocks = training.stored().blocks().persist(CACHE_LEVEL)
+    blocks = training.spread().blocks().persist(CACHE_LEVEL)
     batch_size = min(FITS_PER_BATCH, BYTES_PER_PASS // descent.bytes_per_fit(training.feature_count) or 1)
-    # Fits on the same rows share a batch, in which they pick those rows once and start from the same Hessian.
+    # Fits on the same rows share a batch, in which they start from the same Hessian.
     trials = sorted(trials, key=lambda trial: trial.held_out)
 
     def fit(batch: Sequence[Trial], centre: np.ndarray) -> dict[Trial, LogisticModel]:

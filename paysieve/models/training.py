@@ -30,6 +30,7 @@ MAX_BLOCK_ROWS = 2**16
 MAX_BLOCK_VALUES = 2**21
 # A task reads its whole cached partition in every pass, at one to eight bytes for each value.
 VALUES_PER_TASK = 2**26
+MAX_UNEVENNESS = 1.75
 
 _ROW_FIELDS = {"row_hashes": np.int64, "labels": np.int8, "folds": np.int16}
 _BLOCK_FIELDS = [*_ROW_FIELDS, *FeatureColumns._fields]
@@ -59,7 +60,7 @@ class Trial:
 class TrainingSet:
     """Rows with key, label, ``fold`` and ``features``, and their counts by fold and label.
 
-    A set that is ``stored`` also has a ``digest`` of its rows.
+    A set that is ``stored`` also has a ``digest`` of its rows. No task read more than ``task_rows`` while counting.
     """
 
     rows: DataFrame
@@ -67,6 +68,7 @@ class TrainingSet:
     fold_count: int
     counts: Mapping[tuple[int, int], int]
     digest: int | None = None
+    task_rows: float = math.inf
 
     @classmethod
     def of(cls, rows: DataFrame, feature_count: int, fold_count: int = 1, least_classes: int = 2) -> TrainingSet:
@@ -77,7 +79,10 @@ class TrainingSet:
         fold = stratified_folds(rows, [fold_count])[0] if fold_count > 1 else F.lit(0)
         rows = rows.select(KEY, LABEL, fold.alias(FOLD), FEATURES)
         label = F.when(F.col(LABEL).isin(0, 1), F.col(LABEL).cast("int"))
-        counts = {(fold, label): count for fold, label, count in rows.groupBy(FOLD, label).count().collect()}
+        by_task = rows.select(FOLD, label.alias(LABEL), F.spark_partition_id().alias("task"))
+        by_task = by_task.groupBy(FOLD, LABEL, "task").count()
+        groups = by_task.groupBy(FOLD, LABEL).agg(F.sum("count"), F.max("count")).collect()
+        counts = {(fold, label): count for fold, label, count, _ in groups}
         classes = {label for _, label in counts}
         if None in classes:
             raise ValueError(f"{LABEL} must be 0 or 1 on every fit row.")
@@ -87,7 +92,7 @@ class TrainingSet:
             )
         if sum(counts.values()) < fold_count:
             raise ValueError(f"{sum(counts.values())} fit rows cannot fill {fold_count} folds.")
-        return cls(rows, feature_count, fold_count, counts)
+        return cls(rows, feature_count, fold_count, counts, task_rows=sum(most for *_, most in groups))
 
     @property
     def spark(self) -> SparkSession:
@@ -99,6 +104,15 @@ class TrainingSet:
         """The number of rows in all folds together."""
         return sum(self.counts.values())
 
+    @property
+    def _even_share(self) -> int:
+        tasks = max(2, min(self.row_count // WORTHWHILE_ROWS, self.spark.sparkContext.defaultParallelism))
+        return math.ceil(self.row_count / tasks)
+
+    def spread(self) -> TrainingSet:
+        """The same set over enough tasks, for callers that read it once. It is ``stored`` only if it lies unevenly."""
+        return self if self.task_rows <= MAX_UNEVENNESS * self._even_share else self.stored()
+
     def stored(self) -> TrainingSet:
         """The same set with its features computed once and written, unshuffled, for callers that read it often.
 
@@ -107,9 +121,8 @@ class TrainingSet:
         if self.digest is not None:
             return self
         row_hash = F.xxhash64(KEY, LABEL, FOLD, F.col(FEATURES).cast("array<float>"))
-        file_count = max(2, min(self.row_count // WORTHWHILE_ROWS, self.spark.sparkContext.defaultParallelism))
         rows = self.rows.withColumn("digest", row_hash)
-        rows = stored(rows, "training", rows_per_file=math.ceil(self.row_count / file_count))
+        rows = stored(rows, "training", rows_per_file=self._even_share)
         return replace(self, rows=rows.drop("digest"), digest=rows.agg(F.bit_xor("digest")).first()[0])
 
     def blocks(self) -> RDD[Block]:

@@ -4,6 +4,7 @@ import pickle
 
 import numpy as np
 
+from paysieve.models.families import LOGISTIC
 from paysieve.models.training import TrainingSet
 from tests.support import table
 
@@ -29,3 +30,16 @@ def test_more_rows_lead_to_more_tasks_and_every_row_is_kept_once(spark, monkeypa
         assert blocks.getNumPartitions() == cores * waves
         found = [pair for block in blocks.collect() for pair in zip(block.features.unpacked()[0], block.labels)]
         assert sorted(found) == [(key, key % 2) for key in range(50 * cores * waves)]
+
+
+def numbered_set(spark, partitions: int) -> TrainingSet:
+    columns = ["id AS transactionid", "int(id % 7 + id % 3 > 5) AS isfraud", "array(id % 7 / 2, id / 9) AS features"]
+    return TrainingSet.of(spark.range(400, numPartitions=partitions).selectExpr(*columns), 2)
+
+
+def test_a_logistic_fit_writes_no_copy_of_rows_that_lie_evenly(spark, monkeypatch):
+    lopsided = numbered_set(spark, 1).spread()
+    assert lopsided.blocks().getNumPartitions() == 2
+    expected = LOGISTIC.fit(lopsided)
+    monkeypatch.delattr(TrainingSet, "stored")
+    np.testing.assert_allclose(LOGISTIC.fit(numbered_set(spark, 2)).weights, expected.weights, rtol=1e-9)
