@@ -93,11 +93,14 @@ def predict_with_each(models: Mapping[str, Model], rows: DataFrame) -> DataFrame
 
 def staged_log_loss(model: Model, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``log_loss`` of a boosted model cut off after each ``tree_count``."""
+
+    def losses(scored: DataFrame) -> DataFrame:
+        staged = scored.select(*by, LABEL, F.posexplode(TOTALS).alias("stage", PROBABILITY))
+        tree_count = (F.col("stage") + 1).alias("tree_count")
+        return staged.groupBy(*by, tree_count).agg(F.avg(row_log_loss(LABEL, PROBABILITY)).alias("log_loss"))
+
     singles = [replace(model, trees=range(tree, tree + 1)) for tree in model.trees]
-    scored = _scored(rows.select(*by, LABEL, FEATURES), [singles], combine=partial(np.cumsum, axis=0))
-    staged = scored.select(*by, LABEL, F.posexplode(TOTALS).alias("stage", PROBABILITY))
-    tree_count = (F.col("stage") + 1).alias("tree_count")
-    return staged.groupBy(*by, tree_count).agg(F.avg(row_log_loss(LABEL, PROBABILITY)).alias("log_loss"))
+    return _scored(rows.select(*by, LABEL, FEATURES), [singles], combine=partial(np.cumsum, axis=0), summarise=losses)
 
 
 def predict_held_out(models: Mapping[tuple[int, int], Model], training: TrainingSet) -> DataFrame:
@@ -112,11 +115,16 @@ def predict_held_out(models: Mapping[tuple[int, int], Model], training: Training
 
 
 def _scored(
-    rows: DataFrame, panels: Sequence[Sequence[Model]], panel: Column | None = None, combine: Callable = np.asarray
+    rows: DataFrame,
+    panels: Sequence[Sequence[Model]],
+    panel: Column | None = None,
+    combine: Callable = np.asarray,
+    summarise: Callable[[DataFrame], DataFrame] = lambda scored: scored,
 ) -> DataFrame:
     """Replace ``features`` with an array of the probabilities from each model of the row's ``panel``.
 
     ``combine`` may turn the models' totals, models by rows, into others before they become probabilities.
+    ``summarise`` may reduce the scored rows before they are written.
     """
     spark, panel = rows.sparkSession, F.lit(0) if panel is None else panel
     ship_library(spark)
@@ -135,7 +143,7 @@ def _scored(
         shared = spark.sparkContext.broadcast([(piece.load(spark), users[piece]) for piece in pieces])
         try:
             rows = rows.withColumn(TOTALS, _adder(panels, shared, finish)(FEATURES, panel, TOTALS))
-            rows = rows.drop(FEATURES) if finish else rows
+            rows = summarise(rows.drop(FEATURES)) if finish else rows
             own_folders.append(scratch_folder(spark, "scores"))
             rows.write.parquet(own_folders[-1])
         finally:

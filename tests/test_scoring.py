@@ -53,3 +53,11 @@ def test_feature_arrays_of_any_length_come_back_from_bytes():
     features = pa.array([[9.0], [1 / 3, -np.inf], None, [], [5e-324]])
     assert arrays.as_lists(arrays.as_bytes(features[1:])).to_pylist() == features[1:].to_pylist()
     assert arrays.as_lists(arrays.as_bytes(features)[2:]).to_pylist() == features[2:].to_pylist()
+
+
+def test_the_loss_curve_is_summed_up_before_it_is_written(spark, model, written_types):
+    curve = scoring.staged_log_loss(model, table(spark, ROWS, ROW))
+    assert written_types[-1] == {"tree_count": "int", "log_loss": "double"}
+    log_odds = np.cumsum(np.where(FEATURES[:, :1] > np.arange(3) / 3, 0.25, -0.5), axis=1)
+    losses = np.log1p(np.exp(log_odds * [[1], [-1], [-1]])).mean(axis=0)
+    assert_rows(curve, list(enumerate(losses.tolist(), start=1)))
