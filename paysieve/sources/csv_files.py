@@ -1,7 +1,9 @@
 """Header CSV files, read and written with Spark's CSV source. To set bad lines aside instead, see ``csv_lines``."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,14 +90,20 @@ def apply_schema(text: DataFrame, schema: T.StructType, source: str = "The CSV s
     """Type a table of strings by column name. A value that does not fit stops the job instead of turning null."""
     require_columns(text, schema.names, source)
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-
-    def typed(field: T.StructField) -> str:
-        name, data_type = quoted(field.name), field.dataType.simpleString()
-        complaint = text_literal(f"{source}: {field.name} is not a valid {data_type}: ")
-        converted = f"coalesce(try_cast({name} AS {data_type}), raise_error({complaint} || {name}))"
-        return f"if({name} NOT IN ({tokens}), {name if data_type == 'string' else converted}, NULL) AS {name}"
-
-    return text.selectExpr(*map(typed, schema))
+    by_type, columns = defaultdict(list), []
+    for field in schema:
+        data_type = field.dataType.simpleString()
+        columns.append(f"{quoted(data_type)}[{len(by_type[data_type])}] AS {quoted(field.name)}")
+        by_type[data_type].append(field.name)
+
+    # One lambda types all the columns of a type. An expression per column would be far more code for the JVM to run.
+    def typed(data_type: str, names: list[str]) -> str:
+        complaints = ", ".join(text_literal(f"{source}: {name} is not a valid {data_type}: ") for name in names)
+        converted = f"coalesce(try_cast(field AS {data_type}), raise_error(array({complaints})[place] || field))"
+        value = f"if(field NOT IN ({tokens}), {'field' if data_type == 'string' else converted}, NULL)"
+        return f"transform(array({', '.join(map(quoted, names))}), (field, place) -> {value}) AS {quoted(data_type)}"
+
+    return text.selectExpr(*starmap(typed, by_type.items())).selectExpr(*columns)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from paysieve.sources.csv_types import MISSING_TOKENS
 from paysieve.sources.outputs import OutputFolder
 from paysieve.sources.payments import REQUIRED_COLUMNS, PaymentTables, read_source, read_sources
 from tests.awkward_tables import AWKWARD_TEXT
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, physical_plan, table
 
 
 @pytest.fixture(scope="module")
@@ -175,3 +175,15 @@ def test_absent_sources_and_columns_are_named(spark, tmp_path):
     (tmp_path / "train_transaction.csv").write_text("TransactionID,amount\n1,2\n")
     with pytest.raises(ValueError, match="train_transaction lacks .* transactiondt, isfraud"):
         read_source(spark, str(tmp_path), "train_transaction")
+
+
+def test_columns_of_one_type_share_one_conversion_that_still_names_a_misfit(spark, tmp_path):
+    schema = StructType.fromDDL("field double, `double` int, place double, note string, last double")
+    (tmp_path / "good.csv").write_text("field,double,place,note,last\n1.5,2,NA, x ,-0.25\nnan,,3,null\n")
+    loaded = read_csv(spark, str(tmp_path / "good.csv"), schema)
+    assert physical_plan(loaded).count("try_cast(") == 2
+    assert loaded.schema == schema
+    assert_rows(loaded, [(1.5, 2, None, " x ", -0.25), (None, None, 3.0, None, None)])
+    (tmp_path / "bad.csv").write_text("field,double,place,note,last\n1,2,3,x,oops\n")
+    with pytest.raises(PySparkException, match="last is not a valid double: oops"):
+        read_csv(spark, str(tmp_path / "bad.csv"), schema).collect()
