@@ -32,20 +32,25 @@ def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     if padded:
         padding = _packed(df.sparkSession.range(1, numPartitions=1), ["NULL"] * len(cells), "double", ())
         packed = packed.unionByName(padding, allowMissingColumns=True)
-    melted = packed.select(*keep, F.posexplode("_cells").alias("position", "value"))
+    melted = packed.select(*keep, _unpacked(columns, "value"))
     return melted.withColumn("value", F.nanvl("value", F.lit(None)))
 
 
 def melt_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``position`` in ``columns`` and ``level``."""
     packed = _packed(df, [f"string({quoted(name)})" for name in columns], "string", keep)
-    return packed.select(*keep, F.posexplode("_cells").alias("position", "level"))
+    return packed.select(*keep, _unpacked(columns, "level"))
 
 
 def _packed(df: DataFrame, cells: Sequence[str], cell_type: str, keep: Sequence[str]) -> DataFrame:
     return df.select(*keep, F.expr(f"array({', '.join(cells)})").cast(f"array<{cell_type}>").alias("_cells"))
 
 
+def _unpacked(columns: Sequence[str], name: str) -> Column:
+    """Before an inner explode, Spark would build every row's array a second time only to see that it is not empty."""
+    return (F.posexplode_outer if columns else F.posexplode)("_cells").alias("position", name)
+
+
 def column_name_at(columns: Sequence[str]) -> Column:
     """Turn the ``position`` of a melted cell back into ``column_name``."""
     return constant_array(columns, "string")[F.col("position")].alias("column_name")

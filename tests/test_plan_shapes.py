@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from paysieve.operators import profile
 from paysieve.plans import evaluation, exploration, preparation, profiling, shaping
 from paysieve.sources.payments import PaymentTables
 from tests.support import physical_plan, table
@@ -52,3 +53,12 @@ def test_folds_are_assigned_without_a_shuffle(spark, small_tables):
 def test_identity_records_are_joined_without_a_broadcast(spark):
     sides = [table(spark, [(1, 2.0)], f"transactionid long, {name} double") for name in ("amount", "id_01")]
     assert "Broadcast" not in physical_plan(PaymentTables.of({"train": sides}).stack())
+
+
+@pytest.mark.parametrize(("melt", "cell"), [(profile.melt_numbers, 0.0), (profile.melt_text, "0")])
+def test_melting_builds_the_cells_of_a_row_only_once(spark, melt, cell):
+    rows = spark.range(1).selectExpr("id AS amount", "nullif(id, 0) AS gap")
+    melted = melt(rows, ["amount", "gap"])
+    assert "Filter" not in physical_plan(melted)
+    assert list(map(tuple, melted.collect())) == [(0, cell), (1, None)]
+    assert melt(rows, []).count() == 0
