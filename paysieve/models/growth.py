@@ -105,7 +105,7 @@ def fit_batches[M](
     fit: Callable[[BinnedRows, Sequence[Sequence[Trial]]], dict[Trial, M]],
 ) -> Iterator[dict[Trial, M]]:
     """Apply ``fit`` to a few batches of groups of trials at a time, and yield each batch when it is finished."""
-    training, by_bins = training.stored(), defaultdict(list)
+    training, by_bins = training.spread(), defaultdict(list)
     for group in groups:
         by_bins[group[0].settings.max_bins].append(group)
     for max_bins, alike in by_bins.items():

@@ -4,7 +4,8 @@ import pickle
 
 import numpy as np
 
-from paysieve.models.families import LOGISTIC
+from paysieve.models.families import FOREST, LOGISTIC
+from paysieve.models.forest import ForestSettings
 from paysieve.models.training import TrainingSet
 from tests.support import table
 
@@ -43,3 +44,10 @@ def test_a_logistic_fit_writes_no_copy_of_rows_that_lie_evenly(spark, monkeypatc
     expected = LOGISTIC.fit(lopsided)
     monkeypatch.delattr(TrainingSet, "stored")
     np.testing.assert_allclose(LOGISTIC.fit(numbered_set(spark, 2)).weights, expected.weights, rtol=1e-9)
+
+
+def test_a_forest_writes_no_copy_of_rows_that_lie_evenly(spark, monkeypatch):
+    settings = ForestSettings(trees=3, max_depth=2)
+    expected = FOREST.fit(numbered_set(spark, 1), settings).importances()
+    monkeypatch.delattr(TrainingSet, "stored")
+    np.testing.assert_array_equal(FOREST.fit(numbered_set(spark, 2), settings).importances(), expected)
