@@ -107,7 +107,7 @@ def boosted_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The three families with their default settings, measured on the same validation rows."""
     data = PreparedData.read(spark, folder)
-    training = data.training_set().stored()
+    training = data.training_set().spread()
     models = run_together(spark, [partial(family.fit, training) for family in FAMILIES.values()])
     return evaluate(predict_with_each(dict(zip(FAMILIES, models)), data.split(VALIDATION)), ["model"])
 

@@ -1,12 +1,14 @@
 """The blocks that learners cache: exact, and much smaller than a matrix of doubles."""
 
 import pickle
+from types import SimpleNamespace
 
 import numpy as np
 
 from paysieve.models.families import FOREST, LOGISTIC
 from paysieve.models.forest import ForestSettings
 from paysieve.models.training import TrainingSet
+from paysieve.plans import modelling
 from tests.support import table
 
 
@@ -51,3 +53,13 @@ def test_a_forest_writes_no_copy_of_rows_that_lie_evenly(spark, monkeypatch):
     expected = FOREST.fit(numbered_set(spark, 1), settings).importances()
     monkeypatch.delattr(TrainingSet, "stored")
     np.testing.assert_array_equal(FOREST.fit(numbered_set(spark, 2), settings).importances(), expected)
+
+
+def test_comparing_models_writes_no_copy_of_rows_that_lie_evenly(spark, monkeypatch):
+    training = numbered_set(spark, 2)
+    data = SimpleNamespace(training_set=lambda: training, split=lambda name: training.rows)
+    monkeypatch.setattr(modelling.PreparedData, "read", lambda *arguments: data)
+    monkeypatch.setattr(modelling, "FAMILIES", {"logistic": LOGISTIC})
+    monkeypatch.delattr(TrainingSet, "stored")
+    (result,) = modelling.compare_models(spark, "unused").collect()
+    assert (result.model, result.row_count, result.fraud_count) == ("logistic", 400, training.counts[0, 1])
