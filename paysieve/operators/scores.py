@@ -1,5 +1,6 @@
 """Cleaning a log of third-party risk scores, in which repeats of a scorer and key are exact copies."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from paysieve.functions.scalars import is_probability, threshold_predict
 from paysieve.names import KEY, LABEL, PROBABILITY, SCORE, SCORER, TIME
 from paysieve.operators.joins import attach_label
+from paysieve.workspace import task_count
+
+# A task holds its distinct rows in a hash table and then sorts them, which takes about 350 bytes for each.
+ROWS_PER_TASK = 1_000_000
 
 
 def valid_scores(log: DataFrame) -> DataFrame:
@@ -18,11 +23,15 @@ def valid_scores(log: DataFrame) -> DataFrame:
 def labelled_scores(log: DataFrame, payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per valid score of a labelled payment, with the payment's label and time.
 
-    Copies collapse in the task that reads them, before the join could pile them up on one key. The join sorts and
-    merges: Spark takes a few columns of a wide, well compressed table for small, and would broadcast every payment.
+    The number of tasks grows with the tables. The copies that each task read collapse first, before the join could pile
+    them up on one key. The join sorts and merges: Spark takes a few columns of a wide, well compressed table for small,
+    and would broadcast every payment.
     """
-    ratings = valid_scores(log).select(KEY, SCORER, PROBABILITY, *keep).distinct()
-    return ratings.join(payments.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, TIME).hint("merge"), KEY)
+    tasks = max(task_count(log.sparkSession), math.ceil(max(log.count(), payments.count()) / ROWS_PER_TASK))
+    ratings = valid_scores(log).select(KEY, SCORER, PROBABILITY, *keep, F.spark_partition_id().alias("_reader"))
+    ratings = ratings.repartition(tasks, KEY, SCORER, "_reader").distinct().drop("_reader")
+    labels = payments.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, TIME).repartition(tasks, KEY)
+    return ratings.repartition(tasks, KEY).distinct().join(labels.hint("merge"), KEY)
 
 
 def decisions(log: DataFrame, payments: DataFrame) -> DataFrame:

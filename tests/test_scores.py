@@ -11,3 +11,13 @@ def test_scores_meet_their_labels_without_a_broadcast_of_either_table(spark):
     labelled = scores.labelled_scores(log, payments)
     assert "Broadcast" not in physical_plan(labelled)
     assert_rows(labelled, [(1, "a", 0.2, 0, 5)])
+
+
+def test_a_longer_log_is_joined_in_more_tasks_and_copies_from_all_readers_count_once(spark, monkeypatch):
+    monkeypatch.setattr(scores, "ROWS_PER_TASK", 200, raising=False)
+    log = spark.range(6000, numPartitions=5).selectExpr("id % 3000 AS transactionid", "'a' AS scorer", "0.5D AS score")
+    payments = spark.range(3000).selectExpr("id AS transactionid", "int(id % 2) AS isfraud", "id AS transactiondt")
+    labelled = scores.labelled_scores(log, payments)
+    sizes = labelled.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(size for _, size in sizes) <= 200
+    assert_rows(labelled, [(key, "a", 0.5, key % 2, key) for key in range(3000)])
