@@ -370,3 +370,30 @@ def test_subtracting_siblings_spares_rows_and_changes_no_boosted_tree(spark, tra
     monkeypatch.setattr(growth, "KEPT_HISTOGRAM_BYTES", 0)
     np.testing.assert_equal(tuple(subtracted), tuple(all_nodes(BOOSTED.fit(training, settings))))
     assert visits < share * (visited.value - visits)
+
+
+def test_boosted_fits_of_one_seed_share_an_index_and_equal_those_made_alone(spark, training, monkeypatch):
+    shares = [(0.34, 1), (0.5, 1), (0.7, 1), (1.0, 1), (0.5, 2), (0.7, 2)]
+    trials = [Trial(BoostingSettings(3, feature_share=share, trees=2, seed=seed)) for share, seed in shares]
+    index_counts = set()
+
+    def grow(blocks, rule):
+        index_counts.update(blocks.map(lambda block: len(block.indexes)).collect())
+        return growth.grow(blocks, rule)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "grow", grow)
+        together = fit_all(BOOSTED, training, trials)
+    assert index_counts == {2}
+    for trial in trials[::2]:
+        alone = BOOSTED.fit(training, trial.settings)
+        np.testing.assert_array_equal(together[trial].probability(FEATURES), alone.probability(FEATURES))
+
+
+@pytest.mark.parametrize(("module", "settings"), [(forest, SMALL_SETTINGS[1][1]), (boosting, SMALL_SETTINGS[2][1])])
+def test_a_partition_of_several_blocks_gives_the_same_trees(training, module, settings):
+    trial = Trial(replace(settings, trees=2))
+    with growth.BinnedRows.cached(training, 64) as rows:
+        thirds = rows.blocks.flatMap(lambda block: map(block._make, zip(*[np.array_split(part, 3) for part in block])))
+        whole, cut = [module._fit_batch(own, [[trial]])[trial] for own in (rows, replace(rows, blocks=thirds))]
+    np.testing.assert_equal(tuple(all_nodes(cut)), tuple(all_nodes(whole)))

@@ -1,8 +1,11 @@
 """Finding rows by bitmaps against walking each row down its tree."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from paysieve.models.columns import BitPlanes
 from paysieve.models.paths import Paths
 from paysieve.models.trees import LEAF
 
@@ -41,3 +44,30 @@ def test_each_run_gets_exactly_the_rows_that_reach_its_nodes(row_count, depth):
         rows, places = paths.occupants(slice(start, start + 5), at_roots, outcomes)
         found += zip(wanted[start + places], rows)
     assert found == sorted(pair for pair in reached if pair[0] in wanted)
+
+
+@pytest.mark.parametrize("row_count", [1, 64, 203])
+@pytest.mark.parametrize("widths", [[1, 2, 3, 64, 256], [1] * FEATURE_COUNT])
+def test_packed_bins_give_the_outcomes_of_plain_ones(row_count, widths):
+    codes = np.random.default_rng(3).integers(0, widths, (row_count, FEATURE_COUNT)).astype(np.uint8)
+    paths = Paths(np.arange(1), np.arange(256 * FEATURE_COUNT), [], [])
+    rows = np.packbits(np.arange(64 * -(-row_count // 64)) < row_count).view(np.uint64)
+    packed, plain = paths.outcome_bitmaps(BitPlanes.of(codes)), paths.outcome_bitmaps(codes)
+    np.testing.assert_array_equal(packed & rows, plain & rows)
+
+
+def test_the_rows_of_many_nodes_are_found_without_holding_a_bitmap_for_each():
+    depth, leaf = 10, np.arange(2**17) % 1024
+    levels = [(number + 1).bit_length() - 1 for number in range(2047)]
+    nodes = np.array([(0, level, (at - 1) // 2, 2 * at + 1, level, 0) for at, level in enumerate(levels)], NODE)
+    codes = (leaf[:, None] >> np.arange(depth)[::-1] & 1).astype(np.uint8)
+    paths = Paths.to(nodes, np.flatnonzero(nodes["depth"] == depth))
+    at_roots, outcomes = np.packbits([np.arange(len(leaf)) < 4096], axis=1), paths.outcome_bitmaps(codes)
+    tracemalloc.start()
+    try:
+        rows, places = paths.occupants(slice(0, 1024), at_roots, outcomes)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1024 * at_roots.nbytes / 2
+    assert list(zip(places, rows)) == sorted(zip(leaf, range(4096)))
