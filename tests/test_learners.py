@@ -397,3 +397,24 @@ def test_a_partition_of_several_blocks_gives_the_same_trees(training, module, se
         thirds = rows.blocks.flatMap(lambda block: map(block._make, zip(*[np.array_split(part, 3) for part in block])))
         whole, cut = [module._fit_batch(own, [[trial]])[trial] for own in (rows, replace(rows, blocks=thirds))]
     np.testing.assert_equal(tuple(all_nodes(cut)), tuple(all_nodes(whole)))
+
+
+@pytest.mark.parametrize("run_bytes", [2**20, 3000], ids=["same-run", "separate-runs"])
+def test_forests_that_sample_alike_share_histograms_and_equal_those_grown_alone(
+    spark, training, monkeypatch, run_bytes
+):
+    plain, visited = ForestSettings(trees=3, max_depth=5), spark.sparkContext.accumulator(0)
+    variants = [replace(plain, criterion=name, min_leaf_rows=rows) for name in ("gini", "entropy") for rows in (4, 8)]
+
+    class CountingRule(forest._ForestRule):
+        def histogram(self, block, row, *arguments):
+            visited.add(len(row))
+            return super().histogram(block, row, *arguments)
+
+    monkeypatch.setattr(forest, "_ForestRule", CountingRule)
+    monkeypatch.setattr(growth, "HISTOGRAM_BYTES_PER_RUN", run_bytes)
+    together, visits = fit_all(FOREST, training, list(map(Trial, variants))), visited.value
+    alone = [FOREST.fit(training, settings).probability(FEATURES) for settings in variants]
+    np.testing.assert_array_equal([together[Trial(settings)].probability(FEATURES) for settings in variants], alone)
+    assert len(np.unique(alone, axis=0)) == 4
+    assert visits < 0.6 * (visited.value - visits)
