@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from paysieve.models import arrays, scoring, trees
 from paysieve.models.boosting import BoostedModel
+from paysieve.models.forest import ForestModel
 from tests.support import assert_rows, table
 
 ROW = "transactionid long, isfraud int, features array<double>"
@@ -61,3 +62,37 @@ def test_the_loss_curve_is_summed_up_before_it_is_written(spark, model, written_
     log_odds = np.cumsum(np.where(FEATURES[:, :1] > np.arange(3) / 3, 0.25, -0.5), axis=1)
     losses = np.log1p(np.exp(log_odds * [[1], [-1], [-1]])).mean(axis=0)
     assert_rows(curve, list(enumerate(losses.tolist(), start=1)))
+
+
+def test_forests_cut_from_the_same_trees_send_each_row_down_once_per_size_limit(monkeypatch):
+    random, number = np.random.default_rng(4), np.arange(1023, dtype=np.int32)
+    depth = np.log2(number + 1).astype(np.int32)
+
+    def full_tree(tree: int) -> trees.Nodes:
+        splits = random.integers(0, 4, 1023), random.random(1023), np.where(depth < 9, 2 * number + 1, trees.LEAF)
+        return trees.Nodes(0 * number + tree, depth, *splits, random.random(1023), 1000 / (number + 1), 0 * number)
+
+    def walked(model: ForestModel, row: np.ndarray) -> float:
+        total = 0.0
+        for node in piece.roots(model.trees):
+            while piece.depth[node] < min(model.max_depth, 9) and piece.size[node] >= model.min_split_rows:
+                node = piece.left[node] + (row[piece.feature[node]] > piece.threshold[node])
+            total += piece.value[node]
+        return total
+
+    def counted(router: trees.Router, node: np.ndarray, *arguments) -> np.ndarray:
+        reached = descend(router, node, *arguments)
+        steps.append((piece.depth[reached] - piece.depth[node]).sum())
+        return reached
+
+    piece, features = trees.Nodes.joined([full_tree(tree) for tree in (0, 3, 1, 4, 2)]), random.random((41, 4))
+    owned = [range(2), range(3), range(3, 5), range(7, 9)]
+    models = [ForestModel((), 4, own, most, least) for own in owned for most in (1, 5, 30) for least in (2, 21)][:-1]
+    steps, descend = [], trees.Router.descend
+    monkeypatch.setattr(trees.Router, "descend", counted)
+    monkeypatch.setattr(trees, "PATHS_PER_STEP", 50)
+    for some in (models, models[::5]):
+        steps.clear()
+        expected = [[walked(model, row) for row in features] for model in some]
+        np.testing.assert_array_equal(ForestModel.contributions(some, piece, features), expected)
+        assert sum(steps) <= 5 * len(features) * (9 + 6)
